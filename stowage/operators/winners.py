@@ -1,0 +1,18 @@
+"""Keeping one version of each record."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def keep_greatest(rows: DataFrame, key: list[str], precedence: list[str], *aggregates: Column) -> DataFrame:
+    """Per key, the ``precedence`` columns of the row that is greatest in them (null is least), and ``aggregates``.
+
+    Unlike a window this picks a winner in every task first, so a flood of copies is gone before the shuffle.
+    """
+    # Spark sorts to aggregate a struct. Leading with a hash settles nearly all comparisons without reading
+    # the long, similar names.
+    grouped = rows.groupBy(F.xxhash64(*key).alias("_hash"), *key)
+    winners = grouped.agg(F.max(F.struct(*precedence)).alias("_winner"), *aggregates)
+    return winners.select("*", "_winner.*").drop("_hash", "_winner")

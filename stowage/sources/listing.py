@@ -1,0 +1,26 @@
+"""A file listing taken from the file system, in the form of the stored one."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stowage import filesystem
+
+
+def list_files(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+    """``path`` and ``size`` of the files at any depth under absolute ``folders``; no file is opened.
+
+    A missing folder has no files. Spark skips empty files and names that begin with ``.`` or ``_``, and keeps
+    the listing in memory while it plans, so this suits up to some millions of files.
+    """
+    present = {folder for folder in folders if filesystem.exists(spark, folder)}
+    outermost = sorted(folder for folder in present if not any(folder.startswith(f"{other}/") for other in present))
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load(outermost)
+        .select(F.regexp_replace("path", r"^[^/]+:(//[^/]*)?", "").alias("path"), F.col("length").alias("size"))
+    )
