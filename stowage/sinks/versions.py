@@ -1,11 +1,15 @@
-"""A Parquet table that can be updated safely although Parquet files cannot be."""
+"""Parquet tables that can be updated safely although Parquet files cannot be. Each has one writer at a time.
+
+An update is an ordinary Spark write to ``<folder>/version=<n>``, which counts once Spark has marked it
+complete. So a stopped write leaves the previous state readable, and a version number that is written
+again, as when a stream replays a batch, takes effect once. Superseded versions are left in place.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from stowage import filesystem
 from stowage.operators.bounded import distinct_values, local_frame
@@ -14,22 +18,17 @@ from stowage.sinks.folders import SUCCESS_MARKER, is_complete, replacing
 MAX_PARTS = 100_000
 
 
-class VersionedTable:
-    """A table stored as ``<folder>/version=<n>/part=<p>``, for one writer at a time.
+def _number(folder_name: str) -> int:
+    return int(folder_name.partition("=")[2])
 
-    A version holds the parts that it changed, and counts once Spark has marked it complete. The table is
-    the newest complete copy of each part. So a stopped write leaves the previous state readable, and a
-    version number that is written again, as when a stream replays a batch, takes effect once.
 
-    ``part`` maps a row to a whole number. It should put rows that change together, such as those of one
-    day, in one part. Without it the table is a single part, of as many files as Spark writes.
-    """
+class VersionedTable:
+    """A table whose content is its newest complete version."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, part: Column | None = None):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.folder = folder
+        self._spark = spark
         self._schema = schema
-        self._part = part
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
@@ -40,44 +39,50 @@ class VersionedTable:
         """Whether ``version`` is complete."""
         return is_complete(self._spark, self._version_folder(version))
 
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The current rows of the given parts, or of all."""
-        paths = [path for part, path in self._current_parts().items() if parts is None or part in parts]
-        if not paths:
-            return local_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def read(self) -> DataFrame:
+        """The current rows; none before the first version."""
+        return self._read_folders([self._version_folder(version) for version in self.versions()[-1:]])
 
     def replace(self, version: int, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the parts that they fall in; of the whole table if it has no parts."""
-        if self.has(version):
-            return
-        part = F.lit(0) if self._part is None else self._part
-        self._write(version, rows, part)
-
-    def append(self, version: int, rows: DataFrame) -> None:
-        """Add ``rows`` as a new part, numbered like the version, to a table that only grows."""
+        """Write ``rows`` as ``version``, unless that is already complete."""
         if not self.has(version):
-            self._write(version, rows, F.lit(version))
-
-    def merge(self, version: int, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the parts that ``rows`` fall in by ``combine(their stored rows, rows)``."""
-        touched = None
-        if self._part is not None:
-            touched = set(distinct_values(rows.select(self._part.alias("part")), "part", MAX_PARTS))
-        self.replace(version, combine(self.read(touched), rows))
+            self._writer(rows).parquet(self._version_folder(version))
 
     def _version_folder(self, version: int) -> str:
         return f"{self.folder}/version={version}"
 
-    def _write(self, version: int, rows: DataFrame, part: Column) -> None:
-        replacing(rows.withColumn("part", part)).partitionBy("part").parquet(self._version_folder(version))
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return replacing(rows)
 
-    def _current_parts(self) -> dict[int, str]:
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return local_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+
+class PartitionedTable(VersionedTable):
+    """A table whose versions hold only the parts that they change; its content is the newest copy of each part.
+
+    ``part`` maps a row to a whole number. It should put rows that change together, such as those of one
+    day, in one part. A part may have any number of files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, part: Column):
+        super().__init__(spark, folder, schema)
+        self._part = part
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows of the given parts, or of all."""
         complete = set(self.versions())
-        paths = filesystem.glob(self._spark, f"{self.folder}/version=*/part=*")
-        copies = sorted((*map(_number, path.split("/")[-2:]), path) for path in paths)
-        return {part: path for version, part, path in copies if version in complete}
+        folders = filesystem.glob(self._spark, f"{self.folder}/version=*/part=*")
+        copies = sorted((*map(_number, folder.split("/")[-2:]), folder) for folder in folders)
+        newest = {part: folder for version, part, folder in copies if version in complete}
+        return self._read_folders([folder for part, folder in newest.items() if parts is None or part in parts])
 
+    def merge(self, version: int, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the parts that ``rows`` fall in by ``combine(their stored rows, rows)``, which may not empty one."""
+        touched = set(distinct_values(rows.select(self._part.alias("part")), "part", MAX_PARTS)) if self.versions() else ()
+        self.replace(version, combine(self.read(touched), rows))
 
-def _number(folder_name: str) -> int:
-    return int(folder_name.partition("=")[2])
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return replacing(rows.withColumn("part", self._part)).partitionBy("part")
