@@ -20,7 +20,7 @@ def _options(command: Callable) -> list[inspect.Parameter]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per query or job."""
-    parser = argparse.ArgumentParser(prog="stowage", description="Analytics of a storage system's catalog and replicas.")
+    parser = argparse.ArgumentParser(prog="stowage", description="Analytics of a storage catalog and its replicas.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command).replace("``", "")

@@ -16,6 +16,11 @@ def total(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
+def array_total(values: Column | str) -> Column:
+    """The sum of an array of non-null bigints."""
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
+
+
 def wide(value: Column | str) -> Column:
     """A whole number with 38 digits of room, so that multiplying it cannot overflow."""
     return (F.col(value) if isinstance(value, str) else value).cast("decimal(38,0)")

@@ -151,7 +151,9 @@ def campaign_jobs_run(
     return reduce(DataFrame.unionByName, accounts)
 
 
-def campaign_jobs_month_start(spark: SparkSession, root: str, out: str | None = None, month: str = "201703") -> DataFrame:
+def campaign_jobs_month_start(
+    spark: SparkSession, root: str, out: str | None = None, month: str = "201703"
+) -> DataFrame:
     """The monthly run of both campaign jobs: ``campaign_jobs_run`` on the first day of ``month`` (``YYYYMM``)."""
     return campaign_jobs_run(spark, root, out, f"{month}01")
 

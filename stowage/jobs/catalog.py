@@ -18,6 +18,7 @@ from stowage.sources.schemas import ACCESS_TYPES, BLOCKS, DATASETS, FILES, Table
 from stowage.sources.tables import read_table
 from stowage.workspace import output_folder
 
+DATASET_TOTALS_FOLDER = "datasets"
 ID_COLUMNS = {DATASETS: "dataset_id", BLOCKS: "block_id", FILES: "file_id", ACCESS_TYPES: "access_type_id"}
 
 
@@ -27,7 +28,7 @@ def dataset_file_totals(
     """Declared files, events and bytes per dataset name. Writes ``<out>/datasets`` only if ``out`` is given."""
     totals = declared_dataset_totals(Catalog.of_instance(spark, root, instance))
     if out:
-        write_csv(totals, f"{out}/datasets")
+        write_csv(totals, f"{out}/{DATASET_TOTALS_FOLDER}")
     return totals
 
 

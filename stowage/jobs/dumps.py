@@ -39,7 +39,7 @@ def _field_value(field: Column) -> Column:
 def parse_dump_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status`` and, where that is ``ok``, its six typed fields.
 
-    Every line is judged by itself, so an open quote cannot swallow the lines after it.
+    Every line is parsed by itself, so an open quote cannot swallow the lines after it.
     """
     line = F.col("line")
     status = (

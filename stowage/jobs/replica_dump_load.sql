@@ -8,7 +8,7 @@ WITH matched AS (
         lambda text: nullif(nullif(if(starts_with(text, '"'), replace(text[2:-2], '""', '"'), text), ''), 'null')
     ) AS fields
     FROM matched
-), judged AS (
+), classified AS (
     SELECT *, CASE
         WHEN line = '' THEN 'blank'
         WHEN line = 'node_name,dataset_name,block_name,block_bytes,replica_time_create,br_user_group_id' THEN 'header'
@@ -21,4 +21,4 @@ WITH matched AS (
 )
 SELECT dump_date, file_name, line_no, status, kept[1] AS node_name, kept[2] AS dataset_name, kept[3] AS block_name,
        kept[4]::BIGINT AS block_bytes, kept[5]::BIGINT AS replica_time_create, kept[6]::BIGINT AS br_user_group_id
-FROM judged
+FROM classified

@@ -66,5 +66,9 @@ def csv_roundtrip_totals(spark: SparkSession, root: str, out: str | None = None,
         through_csv(rows.toDF(*REPLICAS.stored_names), folder)
         .toDF(*rows.columns)
         .groupBy(site_class().alias("site_class"))
-        .agg(F.count("*").alias("row_count"), F.count_distinct("dataset").alias("datasets"), total("size").alias("bytes"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("dataset").alias("datasets"),
+            total("size").alias("bytes"),
+        )
     )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.arguments import parse_day
 from stowage.functions.times import loading_day
 from stowage.operators.bounded import MAX_DAYS, collect_bounded
-from stowage.operators.winners import keep_greatest
-from stowage.plans.replicas.base import having
+from stowage.operators.copies import keep_greatest
+from stowage.operators.filters import having
 from stowage.sinks.versions import VersionedTable
 from stowage.sources.schemas import REPLICAS
 from stowage.sources.tables import read_table
@@ -37,6 +37,20 @@ def merge_load(state: VersionedTable, rows: DataFrame) -> None:
     state.replace(max(state.versions(), default=-1) + 1, merged)
 
 
+def _arrivals(rows: DataFrame) -> list[Row]:
+    """The days on which rows arrived, in order, each with the range of snapshots that they belong to."""
+    days = rows.groupBy(loading_day().alias("day")).agg(
+        F.min("snapshot_date").alias("first_snapshot"), F.max("snapshot_date").alias("last_snapshot")
+    )
+    return sorted(collect_bounded(days, MAX_DAYS, "loading days"))
+
+
+def _arrived_in(load: list[Row]) -> Column:
+    """The rows of consecutive arrival days. Naming their snapshots as well lets the scan skip all others."""
+    first, last = min(arrival.first_snapshot for arrival in load), max(arrival.last_snapshot for arrival in load)
+    return loading_day().between(load[0].day, load[-1].day) & F.col("snapshot_date").between(first, last)
+
+
 def replica_state_upsert(
     spark: SparkSession, root: str, out: str | None = None, loaded_from: str | None = None, days_per_load: int = 7
 ) -> DataFrame:
@@ -49,13 +63,12 @@ def replica_state_upsert(
         raise ValueError(f"days_per_load must be at least 1, got {days_per_load}")
     start = parse_day(loaded_from) if loaded_from else None
     rows = read_table(spark, root, REPLICAS)
-    arrivals = dict(collect_bounded(rows.groupBy(loading_day()).agg(F.max("snapshot_date")), MAX_DAYS, "loading days"))
-    days = sorted(day for day in arrivals if start is None or day >= start)
+    arrivals = _arrivals(rows)
+    pending = [arrival for arrival in arrivals if start is None or arrival.day >= start]
 
     state = state_table(spark, output_folder(spark, out, "replica_state"))
-    for offset in range(0, len(days), days_per_load):
-        load = days[offset : offset + days_per_load]
-        merge_load(state, rows.where(loading_day().between(load[0], load[-1])))
+    for offset in range(0, len(pending), days_per_load):
+        merge_load(state, rows.where(_arrived_in(pending[offset : offset + days_per_load])))
 
-    latest_snapshot = max(arrivals.values(), default=None)
+    latest_snapshot = max((arrival.last_snapshot for arrival in arrivals), default=None)
     return state.read().drop("loaded_at").withColumn("present", F.col("last_seen") == F.lit(latest_snapshot))

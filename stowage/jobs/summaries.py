@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions.names import is_disk, with_tier
 from stowage.functions.sketches import distinct_sketch, fingerprint
-from stowage.plans.replicas.base import having
+from stowage.operators.filters import having
 from stowage.sources.schemas import REPLICAS
 from stowage.sources.tables import read_table
 from stowage.workspace import output_folder

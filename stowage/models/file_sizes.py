@@ -9,6 +9,7 @@ from stowage.arguments import parse_day
 from stowage.functions.names import with_tier
 from stowage.functions.times import day_start
 from stowage.operators.bounded import MAX_TIERS, collect_bounded, local_frame
+from stowage.operators.filters import having
 from stowage.operators.joins import salted_join
 from stowage.sources.catalog import DATASET_KEY, FILE_KEY, Catalog
 
@@ -45,7 +46,7 @@ def file_size_model(spark: SparkSession, root: str, train_before: str = "2016070
     is_early = F.col("created") < day_start(parse_day(train_before))
     catalog = Catalog(spark, root, instances)
     datasets = with_tier(catalog.datasets).select(*DATASET_KEY, "tier", F.upper(F.trim("tier")).alias("tier_kind"))
-    files = catalog.distinct_files("dataset_id", "events", "size", "created").where("events > 0 AND created IS NOT NULL")
+    files = having(catalog.distinct_files("dataset_id", "events", "size", "created"), "created").where("events > 0")
 
     rates = median_bytes_per_event(files.where(is_early & (F.col("size") > 0)), datasets)
     overall = rates.pop(None, UNTRAINED_BYTES_PER_EVENT)

@@ -15,12 +15,13 @@ MIN_SNAPSHOTS = 3
 def site_growth_forecast(spark: SparkSession, root: str, days_ahead: int = 30) -> DataFrame:
     """Each site's least-squares storage trend: its value on the latest snapshot day and ``days_ahead`` later."""
     x, y = F.col("days_after_latest"), wide("size")
+    latest = F.max("snapshot_date").over(Window.partitionBy())
     sums = (
         read_table(spark, root, REPLICAS)
         .groupBy("site", "snapshot_date")
         .agg(total("size").alias("size"))
         # One row per site and day is left. Rows without a site still tell which snapshot is the latest.
-        .withColumn("days_after_latest", F.date_diff("snapshot_date", F.max("snapshot_date").over(Window.partitionBy())))
+        .withColumn("days_after_latest", F.date_diff("snapshot_date", latest))
         .where(F.col("site").isNotNull())
         .groupBy("site")
         .agg(

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.arguments import DEFAULT_DAY, parse_day_range
 from stowage.functions.names import TIER, is_disk, name_piece, site_class
 from stowage.operators.bounded import broadcast_if_small
-from stowage.plans.replicas.base import having
+from stowage.operators.filters import having
 from stowage.plans.replicas.usage import age_band
 from stowage.sources.catalog import ACCESS_TYPE_KEY, Catalog
 from stowage.sources.schemas import REPLICAS
@@ -24,8 +24,12 @@ HASHED_FEATURES = 8_192
 PRIOR_STRENGTH = 10.0
 
 
+def _next_snapshot(*key: str) -> Column:
+    return F.lead("snapshot_date").over(Window.partitionBy(*key).orderBy("snapshot_date"))
+
+
 def daily_holdings(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per snapshot day, site and dataset, with the ``TRAITS`` that it had on that day."""
+    """One row per snapshot day, site and dataset, with its ``TRAITS`` then and the day it is ``next_seen``."""
     access_types = (
         catalog.datasets.join(catalog.access_types, ACCESS_TYPE_KEY)
         .groupBy("dataset")
@@ -41,7 +45,7 @@ def daily_holdings(rows: DataFrame, catalog: Catalog) -> DataFrame:
         )
         .join(access_types, "dataset", "left")
         .withColumns({"tier": name_piece(TIER), "site_class": site_class(), "age_band": age_band()})
-        .select("snapshot_date", "site", "dataset", *TRAITS)
+        .select("snapshot_date", "site", "dataset", *TRAITS, _next_snapshot("dataset", "site").alias("next_seen"))
     )
 
 
@@ -50,12 +54,9 @@ def removal_history(holdings: DataFrame) -> DataFrame:
 
     The next look is the site's own next snapshot, so that a day missed by the whole site is not a removal.
     """
-    site_days = holdings.select("site", "snapshot_date").distinct()
-    looks = site_days.withColumn("next_look", F.lead("snapshot_date").over(Window.partitionBy("site").orderBy("snapshot_date")))
-    next_seen = F.lead("snapshot_date").over(Window.partitionBy("dataset", "site").orderBy("snapshot_date"))
+    looks = holdings.select("site", "snapshot_date").distinct().withColumn("next_look", _next_snapshot("site"))
     return (
-        holdings.withColumn("next_seen", next_seen)
-        .join(broadcast_if_small(having(looks, "next_look")), ["site", "snapshot_date"])
+        holdings.join(broadcast_if_small(having(looks, "next_look")), ["site", "snapshot_date"])
         .groupBy(*TRAITS, F.expr("double(NOT next_seen <=> next_look) AS label"))
         .count()
     )
@@ -80,7 +81,7 @@ def replica_removal_model(
     """For each dataset on a site's disks on ``day``, the chance that it is gone by ``outcome_day``.
 
     The ``score`` is learned from the snapshots up to ``day`` and the catalog. ``removed`` says what the
-    snapshot of ``outcome_day`` shows, to judge the scores by. The regression runs on counts per combination
+    snapshot of ``outcome_day`` shows, to check the scores by. The regression runs on counts per combination
     of traits, so its iterations do not grow with the snapshots.
     """
     today, later = parse_day_range(day, outcome_day)

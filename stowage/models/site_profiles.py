@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stowage.arguments import DEFAULT_DAY
 from stowage.functions.names import with_tier
 from stowage.operators.bounded import collect_bounded, local_frame
-from stowage.plans.replicas.base import having
+from stowage.operators.filters import having
 from stowage.sources.tables import read_snapshot
 
 MAX_PROFILE_CELLS = 1_000_000
@@ -65,7 +65,8 @@ def site_profile_clusters(spark: SparkSession, root: str, day: str = DEFAULT_DAY
     assignments = []
     if cells := collect_bounded(shares, MAX_PROFILE_CELLS, "pairs of site and tier"):
         site, tier, share = zip(*cells)
-        (sites, row), (tiers, column) = (np.unique(np.array(names, object), return_inverse=True) for names in (site, tier))
+        sites, row = np.unique(np.array(site, object), return_inverse=True)
+        tiers, column = np.unique(np.array(tier, object), return_inverse=True)
         profiles = np.zeros((len(sites), len(tiers)))
         profiles[row, column] = share
         assignments = zip(sites, *k_means(profiles, clusters))

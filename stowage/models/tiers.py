@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stowage.arguments import parse_day
 from stowage.functions.names import TIER, name_piece
 from stowage.functions.times import day_start
-from stowage.plans.replicas.base import having
+from stowage.operators.filters import having
 from stowage.sources.catalog import DATASET_KEY, Catalog
 from stowage.workspace import pin
 
@@ -48,4 +48,5 @@ def dataset_tier_classifier(
     ]
     labels, assembler, classifier = Pipeline(stages=stages).fit(training).stages
     naming = IndexToString(inputCol="prediction", outputCol="predicted_tier", labels=labels.labels)
-    return naming.transform(classifier.transform(assembler.transform(others))).select(*DATASET_KEY, "tier", "predicted_tier")
+    predictions = classifier.transform(assembler.transform(others))
+    return naming.transform(predictions).select(*DATASET_KEY, "tier", "predicted_tier")

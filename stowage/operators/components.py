@@ -13,12 +13,14 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.operators.joins import salted_join
 from stowage.workspace import pin
 
+ROWS_PER_BATCH = 10_000
+
 
 def _least_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes 0, 1, ..., the least node that each can reach over the edges ``left[i]`` to ``right[i]``."""
@@ -41,13 +43,14 @@ def _local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ranked = ends.group_by(["rank", "node"], use_threads=False).aggregate([])
     nodes = ranked.sort_by([("rank", "ascending"), ("node", "ascending")])["node"].combine_chunks()
     left, right = (pc.index_in(edges[end], nodes).to_numpy() for end in "ab")
-    yield from pa.table({"node": nodes, "root": nodes.take(_least_connected(len(nodes), left, right))}).to_batches(10_000)
+    roots = nodes.take(_least_connected(len(nodes), left, right))
+    yield from pa.table({"node": nodes, "root": roots}).to_batches(ROWS_PER_BATCH)
 
 
 def _contract(edges: DataFrame, level: int) -> DataFrame:
     """Each node with the distinct ``roots`` that tasks gave it, lowest rank first."""
 
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(level), node)
 
     return (

@@ -75,7 +75,9 @@ def membership(site_lists: pa.ListArray, sites: list[str]) -> np.ndarray:
     return held
 
 
-def _suggest(sites: list[str], affinity: np.ndarray, limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _suggest(
+    sites: list[str], affinity: np.ndarray, limit: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held = membership(batch["sites"], sites)
         best = np.argsort(np.where(held, np.inf, -(held @ affinity)), axis=1, kind="stable")[:, :limit]

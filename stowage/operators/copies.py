@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,3 +19,17 @@ def keep_greatest(rows: DataFrame, key: list[str], precedence: list[str], *aggre
     grouped = rows.groupBy(F.xxhash64(*key).alias("_hash"), *key)
     winners = grouped.agg(F.max(F.struct(*precedence)).alias("_winner"), *aggregates)
     return winners.select("*", "_winner.*").drop("_hash", "_winner")
+
+
+def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
+def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
+    """A stream without the rows whose key has been seen before, however long ago.
+
+    Spark's streaming deduplication has no map-side step, so a flood of copies would all reach one task.
+    They are thinned out where they are read first.
+    """
+    return stream.mapInArrow(_distinct_per_batch, stream.schema).dropDuplicates(key)

@@ -16,7 +16,6 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,9 +117,10 @@ def _match_lone_sets(sets: DataFrame, sites: list[str], minimum: float) -> DataF
 
 
 def nearest_sets(members: DataFrame, sites: list[str], minimum: float) -> DataFrame:
-    """For each ``name`` with its sorted ``sites``: a ``neighbour`` and their exact ``similarity``, if ``minimum`` is met.
+    """For each ``name``, a ``neighbour`` and their exact ``similarity``, where that reaches ``minimum``.
 
-    ``sites`` lists all sites that occur. ``members`` is read more than once, so it should be pinned.
+    ``members`` has each ``name`` with its sorted ``sites``; it is read more than once, so it should be
+    pinned. The argument ``sites`` lists all sites that occur.
     """
     if not 0 < minimum <= 1:
         raise ValueError(f"the least similarity must be above 0 and at most 1, got {minimum}")

@@ -10,9 +10,9 @@ from stowage.functions.names import PRIMARY, is_disk, name_piece, with_campaign
 from stowage.operators.bounded import site_names
 from stowage.operators.components import connected_components
 from stowage.operators.cover import greedy_cover
+from stowage.operators.filters import having
 from stowage.operators.joins import salted_join
 from stowage.operators.neighbours import nearest_sets
-from stowage.plans.replicas.base import having
 from stowage.sources.catalog import Catalog
 from stowage.sources.tables import read_snapshot
 from stowage.workspace import pin

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from stowage.arguments import DEFAULT_DAY
 from stowage.functions.names import with_campaign
-from stowage.functions.numbers import or_zero, wide
+from stowage.functions.numbers import array_total, or_zero, wide
 from stowage.operators.bounded import site_names
+from stowage.operators.filters import having
 from stowage.operators.ranking import top
 from stowage.plans.campaigns.sizes import both_rankings, catalog_sizes
-from stowage.plans.replicas.base import having
 from stowage.sources.catalog import Catalog
 from stowage.sources.tables import read_snapshot
 from stowage.workspace import pin
@@ -43,17 +43,14 @@ def text_array(values: list[str]) -> Column:
 
 def size_vectors(site_sizes: DataFrame, sites: list[str]) -> DataFrame:
     """Per campaign, ``sizes`` with its bytes at each of ``sites`` (0 where it has none) and their ``total``."""
-    return (
-        site_sizes.groupBy("campaign")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("site", "size"))).alias("held"),
-            or_zero(F.sum("size")).alias("total"),
-        )
-        .select(
-            "campaign",
-            F.transform(text_array(sites), lambda site: or_zero(F.col("held")[site])).alias("sizes"),
-            "total",
-        )
+    held = F.col("held")
+    per_campaign = site_sizes.groupBy("campaign").agg(
+        F.map_from_entries(F.collect_list(F.struct("site", or_zero("size")))).alias("held")
+    )
+    return per_campaign.select(
+        "campaign",
+        F.transform(text_array(sites), lambda site: or_zero(held[site])).alias("sizes"),
+        array_total(F.map_values(held)).alias("total"),
     )
 
 

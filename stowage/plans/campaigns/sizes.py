@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from stowage.arguments import DEFAULT_DAY
 from stowage.functions.names import with_campaign, with_tier
 from stowage.functions.numbers import total, wide
+from stowage.operators.filters import having
 from stowage.operators.ranking import top, with_position
 from stowage.plans.catalog.totals import file_totals, summed, valid_file_totals
-from stowage.plans.replicas.base import having, snapshot_calendar
+from stowage.plans.replicas.base import snapshot_calendar
 from stowage.plans.replicas.usage import replicated_dataset_sizes
 from stowage.sources.catalog import DATASET_KEY, VALID, Catalog
 from stowage.sources.schemas import REPLICAS
@@ -117,18 +118,17 @@ def campaign_rank_changes(spark: SparkSession, root: str, limit: int = RANKING_L
     daily = replica_sizes(read_table(spark, root, REPLICAS), "snapshot_date").fillna(0)
     # A campaign can enter from any depth, so every day is ranked in full.
     ranked = with_position(daily, [F.desc("replica_size"), "campaign"], ["snapshot_date"])
-    previous = ranked.join(F.broadcast(snapshot_calendar(ranked)), "snapshot_date").selectExpr(
-        "next_day AS snapshot_date", "campaign", "position AS previous_position", "replica_size AS previous_size"
+    leaders = ranked.where(F.col("position") <= limit)
+    key = ["snapshot_date", "campaign"]
+    previous = (
+        ranked.join(F.broadcast(snapshot_calendar(ranked)), "snapshot_date")
+        .selectExpr("next_day AS snapshot_date", "campaign", "position AS previous_position", "replica_size AS before")
+        .join(F.broadcast(leaders), key, "left_semi")
     )
-    return (
-        ranked.where(F.col("position") <= limit)
-        .join(previous, ["snapshot_date", "campaign"], "left")
-        .selectExpr(
-            "snapshot_date",
-            "campaign",
-            "replica_size",
-            "int(position) AS position",
-            "int(previous_position) AS previous_position",
-            "replica_size - previous_size AS growth",
-        )
+    return leaders.join(previous, key, "left").selectExpr(
+        *key,
+        "replica_size",
+        "int(position) AS position",
+        "int(previous_position) AS previous_position",
+        "replica_size - before AS growth",
     )

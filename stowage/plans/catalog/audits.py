@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.functions.numbers import or_zero
+from stowage.functions.numbers import array_total, or_zero
 from stowage.operators.bounded import distinct_values
 from stowage.operators.joins import salted_join
 from stowage.sources.catalog import ACCESS_TYPE_KEY, BLOCK_KEY, DATASET_KEY, FILE_KEY, Catalog
@@ -97,7 +97,6 @@ def cross_instance_files(spark: SparkSession, root: str, instances: str = "") ->
     """Files that several instances list, with the bytes by which they inflate an all-instance total."""
     named = Catalog(spark, root, instances).files.where(F.col("file_name").isNotNull())
     largest = F.array_max("found.value")
-    together = F.aggregate("found.value", F.lit(0).cast("bigint"), lambda so_far, size: so_far + size)
     return (
         _per_instance(named, "file_name", F.max, or_zero("size"))
         .where(F.size("found") > 1)
@@ -105,6 +104,6 @@ def cross_instance_files(spark: SparkSession, root: str, instances: str = "") ->
             "file_name",
             F.col("found.inst").alias("instances"),
             largest.alias("size"),
-            (together - largest).alias("surplus_bytes"),
+            (array_total("found.value") - largest).alias("surplus_bytes"),
         )
     )

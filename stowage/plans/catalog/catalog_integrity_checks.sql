@@ -1,5 +1,6 @@
 SELECT 'dataset_without_type' AS rule, inst, d_dataset_id AS id
-FROM catalog_datasets d ANTI JOIN access_types a ON a.inst = d.inst AND dataset_access_type_id = d_dataset_access_type_id
+FROM catalog_datasets d
+ANTI JOIN access_types a ON a.inst = d.inst AND dataset_access_type_id = d_dataset_access_type_id
 UNION
 SELECT 'block_without_dataset', inst, b_block_id
 FROM catalog_blocks b ANTI JOIN catalog_datasets d ON d.inst = b.inst AND d_dataset_id = b_dataset_id

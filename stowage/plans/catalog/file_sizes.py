@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.names import with_tier
@@ -47,7 +47,7 @@ def file_size_outliers(
         .distinct()
     )
 
-    def far_off(value: str):
+    def far_off(value: str) -> Column:
         return (F.col(value) > wide("dataset_median") * factor) | (F.col("dataset_median") > wide(value) * factor)
 
     suspect_datasets = (

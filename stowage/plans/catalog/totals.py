@@ -14,6 +14,7 @@ from stowage.functions.times import utc_day
 from stowage.plans.tiers import rank_tiers
 from stowage.sources.catalog import BLOCK_KEY, DATASET_KEY, Catalog
 
+DATASET_TOTALS_SCHEMA = "dataset string, nfiles bigint, nevents bigint, size bigint"
 FILE_MEASURES = ["nfiles", "nevents", "size"]
 
 

@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.functions.numbers import or_zero
 from stowage.functions.times import day_text, utc_day
+from stowage.operators.filters import having
 
 ENTRY_SCHEMA = "date string, site string, dataset string, size bigint, replica_date string, groupid bigint"
 
 
-def having(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which none of ``columns`` is null. Unlike ``dropna``, the test reaches the file scan."""
-    return rows.where(reduce(operator.and_, (F.col(column).isNotNull() for column in columns)))
-
-
 def distinct_sized(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per complete key, however often it was sent, with its largest ``size`` (0 if it has none)."""
     return having(rows, *keys).groupBy(*keys).agg(or_zero(F.max("size")).alias("size"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stowage.functions.names import is_disk
 from stowage.functions.numbers import quotient, total, wide
-from stowage.plans.replicas.base import having, snapshot_calendar
+from stowage.operators.filters import having
+from stowage.plans.replicas.base import snapshot_calendar
 from stowage.sources.schemas import REPLICAS
 from stowage.sources.tables import read_table
 
@@ -33,9 +34,10 @@ def replica_steps(rows: DataFrame, calendar: DataFrame) -> DataFrame:
         .groupBy("block_name", "site", "span")
         .agg(*(F.expr(f"max(if(slot = {slot}, size, NULL)) AS size_{slot}") for slot in slots))
     )
-    steps = ", ".join(f"{slot}, size_{slot - 1}, size_{slot}" for slot in slots[1:])
+    pairs = ", ".join(f"{slot}, size_{slot - 1}, size_{slot}" for slot in slots[1:])
+    steps = f"stack({DAYS_PER_SPAN}, {pairs}) AS (slot, before, after)"
     return (
-        side_by_side.selectExpr("site", "block_name", "span", f"stack({DAYS_PER_SPAN}, {steps}) AS (slot, before, after)")
+        side_by_side.selectExpr("site", "block_name", "span", steps)
         .where("before IS NOT NULL OR after IS NOT NULL")
         .selectExpr("site", "block_name", f"int(span * {DAYS_PER_SPAN} + slot) AS day_no", "before", "after")
     )

@@ -17,9 +17,9 @@ from stowage.arguments import DEFAULT_DAY
 from stowage.functions.names import CAMPAIGN, is_disk, name_piece
 from stowage.functions.numbers import or_zero, quotient
 from stowage.operators.bounded import MAX_SITES, collect_bounded, local_frame
+from stowage.operators.filters import having
 from stowage.operators.joins import salted_join
 from stowage.operators.ranking import with_running_total
-from stowage.plans.replicas.base import having
 from stowage.sources.tables import read_snapshot
 from stowage.workspace import pin
 
@@ -74,8 +74,9 @@ def _fill_rooms(leaving: DataFrame, room: dict[str, int]) -> DataFrame:
     ]
     rooms = local_frame(leaving.sparkSession, cells, "cell bigint, to_site string, start bigint, end bigint")
     fitting = leaving.where(F.col("size") <= max(room.values(), default=0))
+    # All first copies come before all second ones, which keeps copies of one block away from one room.
     return (
-        with_running_total(fitting, "size", ["campaign", "copy_no", "block_name"])
+        with_running_total(fitting, "size", ["copy_no", "campaign", "block_name"])
         .withColumn("cell", quotient("running_total", width))
         .join(F.broadcast(rooms), "cell")
         .where("running_total - size >= start AND running_total <= end AND NOT array_contains(holders, to_site)")

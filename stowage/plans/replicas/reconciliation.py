@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.arguments import DEFAULT_DAY, DEFAULT_INSTANCE, parse_day
 from stowage.functions.names import is_disk, is_tape, with_tier
 from stowage.functions.numbers import or_zero, total
 from stowage.functions.times import day_start
+from stowage.operators.filters import having
 from stowage.operators.joins import salted_join
 from stowage.operators.ranking import quantile, ranked_values
-from stowage.plans.replicas.base import distinct_sized, having
+from stowage.plans.replicas.base import distinct_sized
 from stowage.sources.catalog import ACCESS_TYPE_KEY, BLOCK_KEY, DATASET_KEY, Catalog
 from stowage.sources.schemas import REPLICAS
 from stowage.sources.tables import read_snapshot, read_table
@@ -132,22 +133,28 @@ def dataset_site_completeness(spark: SparkSession, root: str, day: str = DEFAULT
     )
 
 
+def tape_waits(blocks: DataFrame, rows: DataFrame) -> DataFrame:
+    """The blocks that reached tape, with the ``wait`` until their first copy that is not older than they are.
+
+    This is an as-of join. Blocks and copies share one timeline per name, so repeated names never multiply.
+    """
+    copies = having(rows, "block_name", "created").where(is_tape()).select("block_name", "created").distinct()
+    timeline = blocks.select(*BLOCK_KEY, "dataset_id", "block_name", "created").unionByName(
+        copies.withColumn("copied", F.col("created")), allowMissingColumns=True
+    )
+    next_copy = F.min("copied").over(Window.partitionBy("block_name").orderBy(F.desc("created")))
+    return having(timeline.withColumn("wait", next_copy - F.col("created")), "block_id", "wait")
+
+
 def tape_archival_latency(spark: SparkSession, root: str, instance: str = DEFAULT_INSTANCE) -> DataFrame:
     """Per tier, how many blocks reached tape and how long they waited: exact median, 90th percentile and maximum."""
     catalog = Catalog.of_instance(spark, root, instance)
     tiers = with_tier(catalog.datasets).select(*DATASET_KEY, "tier")
     blocks = having(catalog.blocks, "block_name", "created")
-    block_counts = (
-        blocks.groupBy(*DATASET_KEY).count().join(tiers, DATASET_KEY).groupBy("tier").agg(F.sum("count").alias("blocks"))
-    )
+    per_dataset = blocks.groupBy(*DATASET_KEY).count().join(tiers, DATASET_KEY)
+    block_counts = per_dataset.groupBy("tier").agg(F.sum("count").alias("blocks"))
 
-    tape_copies = read_table(spark, root, REPLICAS).where(is_tape()).selectExpr("block_name", "created AS copied")
-    waits = (
-        blocks.join(tape_copies.distinct(), "block_name")
-        .where("copied >= created")
-        .groupBy(*BLOCK_KEY, "dataset_id")
-        .agg(F.min(F.col("copied") - F.col("created")).alias("wait"))
-    )
+    waits = tape_waits(blocks, read_table(spark, root, REPLICAS))
     latencies = (
         ranked_values(salted_join(waits, tiers, DATASET_KEY, "block_id", like=catalog.blocks), "wait", ["tier"])
         .groupBy("tier")

@@ -9,8 +9,9 @@ from stowage.arguments import DEFAULT_DAY
 from stowage.functions.names import is_disk, is_tape, with_tier
 from stowage.functions.numbers import or_zero, total, wide
 from stowage.operators.bounded import broadcast_if_small
+from stowage.operators.filters import having
 from stowage.operators.ranking import with_running_total
-from stowage.plans.replicas.base import distinct_sized, having
+from stowage.plans.replicas.base import distinct_sized
 from stowage.sources.tables import read_snapshot
 from stowage.workspace import pin
 

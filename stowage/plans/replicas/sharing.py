@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from stowage.arguments import DEFAULT_DAY
 from stowage.operators.bounded import local_frame, site_names
 from stowage.operators.cooccurrence import site_cooccurrence, symmetric_matrix
-from stowage.plans.replicas.base import distinct_sized, having
+from stowage.operators.filters import having
+from stowage.plans.replicas.base import distinct_sized
 from stowage.sources.tables import read_snapshot
 
 JUMP_PROBABILITY = 0.15

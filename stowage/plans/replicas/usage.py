@@ -12,8 +12,9 @@ from stowage.functions.formatting import readable_size
 from stowage.functions.names import is_disk, site_class, with_tier
 from stowage.functions.numbers import total
 from stowage.functions.times import utc_day
+from stowage.operators.filters import having
 from stowage.operators.ranking import with_running_total
-from stowage.plans.replicas.base import having, replica_entries
+from stowage.plans.replicas.base import replica_entries
 from stowage.plans.tiers import rank_tiers
 from stowage.sources.tables import read_snapshot
 

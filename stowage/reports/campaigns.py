@@ -139,7 +139,8 @@ def report_campaign_overview(
     campaigns, shares = _campaign_lines(tables), _share_lines(tables)
     sites = site_count_lines(tables.site_counts(REPORTED_SITES))
 
-    sections = [*_campaign_sections(campaigns), *_share_sections(shares), site_count_section(sites), _pair_section(pairs)]
+    sections = _campaign_sections(campaigns) + _share_sections(shares)
+    sections += [site_count_section(sites), _pair_section(pairs)]
     path = f"{output_folder(spark, out, 'campaign_report')}/campaign_overview.md"
     write_report(spark, path, f"Campaign overview on {parse_day(day)}", sections)
 

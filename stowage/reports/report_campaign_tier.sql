@@ -23,8 +23,8 @@ WITH valid_files AS (
     GROUP BY ALL
 ), cells AS (
     SELECT *, list_transform([catalog_size, replica_size, size_on_disk], lambda size: concat(
-        regexp_replace((((size::HUGEINT * 100 + 500000000000000) // 1000000000000000)::BIGINT * 0.01)::VARCHAR, '0$', ''),
-        ' - ', ((size::HUGEINT * 10 + 562949953421312) // 1125899906842624)::BIGINT * 0.1
+        regexp_replace((((size + 5_000_000_000_000) // 10_000_000_000_000)::BIGINT * 0.01)::VARCHAR, '0$', ''),
+        ' - ', ((size::HUGEINT * 10 + (1::BIGINT << 49)) // (1::BIGINT << 50))::BIGINT * 0.1
     )) AS texts,
     ((replica_size::HUGEINT * 200 + catalog_size) // nullif(2::HUGEINT * catalog_size, 0))::BIGINT * 0.01 AS ratio
     FROM pairs

@@ -32,8 +32,8 @@ WITH site_sizes AS (
     FROM (SELECT *, unnest(['catalog', 'replica']) AS ranking FROM catalogued JOIN replicated USING (campaign))
 ), cells AS (
     SELECT *, list_transform([replica_size, catalog_size, sizes[1], sizes[2]], lambda size: concat(
-        regexp_replace((((size::HUGEINT * 100 + 500000000000000) // 1000000000000000)::BIGINT * 0.01)::VARCHAR, '0$', ''),
-        ' - ', ((size::HUGEINT * 10 + 562949953421312) // 1125899906842624)::BIGINT * 0.1
+        regexp_replace((((size + 5_000_000_000_000) // 10_000_000_000_000)::BIGINT * 0.01)::VARCHAR, '0$', ''),
+        ' - ', ((size::HUGEINT * 10 + (1::BIGINT << 49)) // (1::BIGINT << 50))::BIGINT * 0.1
     )) AS texts,
     ((replica_size::HUGEINT * 200 + catalog_size) // nullif(2::HUGEINT * catalog_size, 0))::BIGINT * 0.01 AS ratio
     FROM ranked JOIN contest USING (campaign)

@@ -7,17 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.arguments import DEFAULT_DAY, DEFAULT_INSTANCE, parse_day
+from stowage.arguments import DEFAULT_DAY, DEFAULT_INSTANCE, parse_day, parse_instance
 from stowage.functions.formatting import markdown_row, terabytes_text
-from stowage.jobs.catalog import dataset_file_totals
+from stowage.jobs.catalog import DATASET_TOTALS_FOLDER, dataset_file_totals
 from stowage.jobs.replicas import replica_daily
 from stowage.jobs.together import run_together
+from stowage.plans.catalog.totals import DATASET_TOTALS_SCHEMA
+from stowage.plans.replicas.base import ENTRY_SCHEMA
 from stowage.plans.replicas.usage import REPORTED_SITE_CLASSES, rank_tiers_by_site_class
 from stowage.plans.tiers import rank_tiers
 from stowage.reports.storage import footprint_section, listed_footprint
-from stowage.sinks.csv import through_csv
 from stowage.sinks.folders import dated_folder
 from stowage.sinks.markdown import Section, ordered_lines_by, write_report
+from stowage.sources.csv import read_csv
 from stowage.workspace import output_folder, pin
 
 REPORTED_TIERS = 5
@@ -49,20 +51,19 @@ def report_tiers(
     The replica entries go to ``<out>/replicas/YYYY/MM/DD`` and the dataset totals to ``<out>/datasets``. The
     report is made from those files, and not at all if either fails.
     """
-    entries = replica_daily(spark, root, day=day)
-    totals = dataset_file_totals(spark, root, instance=instance)
+    snapshot_date = parse_day(day)
+    parse_instance(instance)
     out = output_folder(spark, out, "tier_report")
-    written = run_together(
-        spark,
-        {
-            "replica entries": partial(through_csv, entries, dated_folder(f"{out}/replicas", parse_day(day))),
-            "dataset totals": partial(through_csv, totals, f"{out}/datasets"),
-        },
-    )
+    aggregates = {
+        "replica entries": partial(replica_daily, spark, root, f"{out}/replicas", day),
+        "dataset totals": partial(dataset_file_totals, spark, root, out, instance),
+    }
+    run_together(spark, aggregates)
 
-    rows = pin(tier_lines(written["replica entries"], written["dataset totals"]))
+    entries = read_csv(spark, dated_folder(f"{out}/replicas", snapshot_date), ENTRY_SCHEMA)
+    rows = pin(tier_lines(entries, read_csv(spark, f"{out}/{DATASET_TOTALS_FOLDER}", DATASET_TOTALS_SCHEMA)))
     lines = ordered_lines_by(rows, "section")
     sections = [Section(heading, TIER_HEADER, lines[name]) for name, heading in HEADINGS.items()]
     sections.append(footprint_section(listed_footprint(spark, root)))
-    write_report(spark, f"{out}/tiers.md", f"Data tiers on {parse_day(day)}", sections)
+    write_report(spark, f"{out}/tiers.md", f"Data tiers on {snapshot_date}", sections)
     return rows

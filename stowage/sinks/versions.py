@@ -81,7 +81,8 @@ class PartitionedTable(VersionedTable):
 
     def merge(self, version: int, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the parts that ``rows`` fall in by ``combine(their stored rows, rows)``, which may not empty one."""
-        touched = set(distinct_values(rows.select(self._part.alias("part")), "part", MAX_PARTS)) if self.versions() else ()
+        parts = rows.select(self._part.alias("part"))
+        touched = set(distinct_values(parts, "part", MAX_PARTS)) if self.versions() else set()
         self.replace(version, combine(self.read(touched), rows))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from stowage.functions.names import with_campaign, with_tier
 from stowage.functions.numbers import or_zero, quotient, total
 from stowage.functions.times import SECONDS_PER_DAY
+from stowage.operators.copies import first_arrivals
+from stowage.operators.filters import having
 from stowage.operators.joins import salted_join
 from stowage.operators.ranking import nth_smallest, ranked_values
 from stowage.plans.catalog.totals import file_totals
-from stowage.plans.replicas.base import having
 from stowage.sinks.versions import PartitionedTable, VersionedTable
 from stowage.sources.catalog import BLOCK_KEY, DATASET_KEY, FILE_KEY, Catalog
 from stowage.sources.schemas import BLOCKS, FILES
@@ -44,7 +45,7 @@ def _part_by_range(column: str, width: int) -> Column:
 def _new_files(spark: SparkSession, root: str, files_per_batch: int, needed: list[str], *kept: str) -> DataFrame:
     """The first arrival of each file that has all ``needed`` columns."""
     files = having(stream_table(spark, root, FILES, files_per_batch), *needed)
-    return files.select(*FILE_KEY, *needed, *kept).dropDuplicates(FILE_KEY)
+    return first_arrivals(files.select(*FILE_KEY, *needed, *kept), FILE_KEY)
 
 
 def stream_valid_campaign_sizes(
@@ -137,7 +138,7 @@ def stream_block_completion(
     """Keep in ``<out>/block_completion`` whether, and since when, each block has all its declared files.
 
     Blocks and files may arrive in any order. They are logged to ``<out>/block_registrations``, and only the
-    blocks that a batch touches are judged again.
+    blocks that a batch touches are assessed again.
     """
     out = output_folder(spark, out, "stream")
     log = PartitionedTable(spark, f"{out}/block_registrations", REGISTRATION_SCHEMA, F.col("batch"))

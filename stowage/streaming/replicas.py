@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stowage.functions.numbers import or_zero, total, wide
 from stowage.functions.times import is_late
-from stowage.operators.winners import keep_greatest
-from stowage.plans.replicas.base import having, snapshot_calendar
+from stowage.operators.copies import keep_greatest
+from stowage.operators.filters import having
+from stowage.plans.replicas.base import snapshot_calendar
 from stowage.sinks.versions import PartitionedTable, VersionedTable
 from stowage.sources.schemas import REPLICAS
 from stowage.sources.tables import stream_table

@@ -24,7 +24,8 @@ TIMES = [0, -5, 1_400_000_000, 1_427_846_399, 1_427_846_400, 1_467_331_199, 1_46
 # Made-up dump lines, most of them broken on purpose.
 LINES = [
     *("", " ", HEADER, HEADER + " ", HEADER.upper(), f"a,b,c,1,2,3{HEADER}", "a,b,c,1,2,3", ",,,,,", "a;b;c;1;2;3"),
-    *('"a,""x""",b,"",null,"null","007"', 'a,"b,c,1,2,3', 'a,b"x,c,1,2,3', '"a"x,b,c,1,2,3', "a,b,c,1,2", "a,b,c,1,2,3,"),
+    *('"a,""x""",b,"",null,"null","007"', 'a,"b,c,1,2,3', 'a,b"x,c,1,2,3', '"a"x,b,c,1,2,3'),
+    *("a,b,c,1,2", "a,b,c,1,2,3,", "a,b,c,1,2,3,4"),
     *("a,b,c,1.2E9,2,3", "a,b,c,-1,2,3", "a,b,c, 1,2,3", "a,b,c,١,2,3", "a,b,c,NULL,2,3", " a ,NULL,null,1,2,3"),
     *(f"a,b,c,{'9' * 18},2,3", f"a,b,c,{'9' * 19},2,3", '"' + 'é""' * 4000 + '",b,c,1,2,3', '"""",\\,#,1,2,"3"""'),
 ]
@@ -41,7 +42,8 @@ def _replicas(rng, maybe):
             site = rng.choice(SITES) if rng.random() < 0.05 else site
             for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 2])):
                 size = rng.choice(SIZES) if rng.random() < 0.1 else size
-                loaded_at = datetime.combine(day, time(23, 59, 59)) + timedelta(seconds=rng.choice([0, 0, 0, 1, 300_000]))
+                delay = timedelta(seconds=rng.choice([0, 0, 0, 1, 300_000]))
+                loaded_at = datetime.combine(day, time(23, 59, 59)) + delay
                 others = {"created": maybe(created), "groupid": rng.choice([None, 1, 1, 2]), "loaded_at": loaded_at}
                 rows.append(tables.replica(maybe(site), maybe(name), maybe(block_name), maybe(size), day, **others))
     rows.append(tables.replica(site=None, day=DAYS[-1] + timedelta(days=2)))

@@ -48,6 +48,10 @@ def rows_of(frame, *columns):
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(frame, query, root):
     """The frame has the columns, types and rows of the query's SQL."""
     with connect(root) as connection:

@@ -1,12 +1,15 @@
 """The session and the input tables that the tests share."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from stowage.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.checking import plan_of
 from tests.tables import write_tables
 
 
@@ -18,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         # Far from UTC, so that anything that leans on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -26,6 +30,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def scalable_plans(monkeypatch):
+    """Fail any test in which a pinned or collected plan has a cross join or a row-at-a-time Python function."""
+
+    def checked(action):
+        def run(frame):
+            assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))
+            return action(frame)
+
+        return run
+
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(DataFrame, name, checked(getattr(DataFrame, name)))
+
+
 @pytest.fixture
 def configure(spark):
     """Change Spark settings for the length of one test."""

@@ -54,7 +54,7 @@ def write_tables(root, *rows):
         folder = Path(root) / f"{table.name}.parquet"
         if own or not folder.exists():
             folder.mkdir(parents=True, exist_ok=True)
-            columns = [pa.array([row.get(field.name) for row in own], ARROW_TYPES[field.type]) for field in table.fields]
+            columns = [pa.array([row.get(name) for row in own], ARROW_TYPES[kind]) for _, kind, name in table.fields]
             part = folder / f"part-{len(list(folder.iterdir())):05}.parquet"
             pq.write_table(pa.table(columns, names=table.stored_names), part)
     return str(root)

@@ -16,7 +16,10 @@ from stowage.workspace import output_folder, shared_folder
 from tests.checking import csv_parts, rows_of
 from tests.tables import DAY, replica, write_tables
 
-TEXTS = ["a", " a ", "", None, "null", 'a,"b"', '"', "x\ny", "x\r\ny", "\r", "\\", 'a\\"', "#c", "\t", "é\U0001d518", "text"]
+TEXTS = [
+    *("a", " a ", "", None, "null", "text", "#c", "\t", "é\U0001d518"),
+    *('a,"b"', '"', "x\ny", "x\r\ny", "\r", "\\", 'a\\"'),
+]
 
 
 def test_any_text_survives_csv_and_other_tools_can_read_it(spark, tmp_path):

@@ -36,7 +36,7 @@ def out(tmp_path):
     return tmp_path / "out"
 
 
-@pytest.mark.parametrize(("option", "value"), [("day", "2017-02-28"), ("instance", "phys04"), ("instances", "global,x")])
+@pytest.mark.parametrize(("option", "value"), [("day", "2017-02-28"), ("instance", "x"), ("instances", "global,x")])
 def test_every_command_rejects_a_wrong_argument_before_writing(spark, small_root, out, option, value):
     for command in COMMANDS.values():
         parameters = inspect.signature(command).parameters

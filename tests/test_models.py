@@ -1,4 +1,4 @@
-"""Models are judged on data that they have not seen, and must not be swayed by it."""
+"""Models are scored on data that they have not seen, and must not be swayed by it."""
 
 import math
 from collections import Counter
@@ -32,7 +32,8 @@ def test_a_small_trend_on_a_huge_base_is_exact(spark, tmp_path):
 
 
 def test_each_site_is_nearest_to_its_own_cluster_mean(spark, root):
-    sql = "SELECT site, tier, sum(block_bytes) FROM replicas WHERE today AND tier NOT NULL AND block_bytes > 0 GROUP BY ALL"
+    sql = """SELECT site, tier, sum(block_bytes) FROM replicas
+             WHERE today AND tier NOT NULL AND block_bytes > 0 GROUP BY ALL"""
     sizes = pd.DataFrame(ask(root, sql), columns=["site", "tier", "size"]).astype({"size": float})
     sizes = sizes.pivot(index="site", columns="tier", values="size").fillna(0)
     profiles = sizes.div(sizes.sum(axis=1), axis=0)
@@ -80,7 +81,8 @@ def test_file_size_model_ignores_outliers_and_later_sizes(spark, tmp_path):
 
 
 def test_every_new_or_unnamed_dataset_gets_a_trained_tier(spark, root):
-    sql = f"""SELECT DISTINCT inst, f_dataset_id, nullif(tier, '') AS known, d_creation_date < {CUTOFF} AND known NOT NULL
+    sql = f"""SELECT DISTINCT inst, f_dataset_id, nullif(tier, '') AS known,
+                  d_creation_date < {CUTOFF} AND known NOT NULL
               FROM {FILES_WITH_TIER} WHERE f_event_count > 0 AND f_file_size > 0 AND d_creation_date NOT NULL"""
     used = ask(root, sql)
     rows = rows_of(dataset_tier_classifier(spark, root))
@@ -130,8 +132,8 @@ def test_later_snapshots_change_no_score_or_suggestion(spark, tmp_path):
 
 
 def placements(root, period):
-    sql = f"SELECT campaign, site FROM replicas WHERE disk AND campaign NOT NULL AND snapshot_date {period} '2017-02-28'"
-    return set(ask(root, sql))
+    sql = "SELECT campaign, site FROM replicas WHERE disk AND campaign NOT NULL"
+    return set(ask(root, f"{sql} AND snapshot_date {period} '2017-02-28'"))
 
 
 def test_each_campaign_gets_five_new_sites_or_all_that_are_left(spark, root):

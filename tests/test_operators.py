@@ -22,7 +22,8 @@ pytestmark = pytest.mark.usefixtures("many_tasks")
 def skewed():
     """Rows of (group, id, value); one group has most of them."""
     rng = random.Random(3)
-    return [(rng.choice(["hot"] * 12 + list("abcxyz")), number, rng.choice([0, 0, 1, 7, 2**53])) for number in range(400)]
+    groups = ["hot"] * 12 + list("abcxyz")
+    return [(rng.choice(groups), number, rng.choice([0, 0, 1, 7, 2**53])) for number in range(400)]
 
 
 def frame_of(spark, rows):
@@ -61,7 +62,8 @@ def test_quantiles_are_exact(spark, skewed, percent):
 
 
 def test_ties_at_the_limit_go_by_the_next_column(spark):
-    leaders = top(frame_of(spark, [("c", 0, 5), ("a", 0, 5), ("b", 0, 5), ("n", 0, None)]), 2, [F.desc("value"), "group"])
+    rows = frame_of(spark, [("c", 0, 5), ("a", 0, 5), ("b", 0, 5), ("n", 0, None)])
+    leaders = top(rows, 2, [F.desc("value"), "group"])
     assert rows_of(leaders, "position", "group") == [(1, "a"), (2, "b")]
 
 

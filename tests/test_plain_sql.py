@@ -7,6 +7,7 @@ from stowage.plain_sql import plain_sql
 from tests.checking import assert_matches_sql
 
 
+@pytest.mark.parametrize("root", ["sample", "awkward", "empty"], indirect=True)
 @pytest.mark.parametrize("name", [name for name, query in COMMANDS.items() if plain_sql(query)])
 def test_query_matches_its_sql(spark, root, name):
     query = COMMANDS[name]

@@ -44,7 +44,7 @@ def test_footprint_of_real_folders(spark, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(b"." * size)
     folders = {"All": "a b", "Retries": "a b/try=1", "Missing": "none"}
-    root = write_tables(tmp_path / "in", *(storage_stream(name, f"{tmp_path}/{path}") for name, path in folders.items()))
+    root = write_tables(tmp_path, *(storage_stream(name, f"{tmp_path}/{path}") for name, path in folders.items()))
     expected = [(1, "All", 1024), (2, "Retries", 24), (3, "Missing", 0), (4, "Total", 1048)]
     assert rows_of(live_storage_footprint(spark, root), "position", "stream", "bytes") == expected
 
@@ -93,7 +93,8 @@ def test_the_overview_holds_every_campaign_table(spark, root, tmp_path):
     expected += [("campaign_tiers", row[0], row[-1]) for row in ask(root, plain_sql(report_campaign_tier))]
     sites = ask(root, plain_sql(site_campaign_count))
     expected += [("sites", position, f"| {site} | {count} |") for site, count, position in sites if position <= 10]
-    shares = f"""SELECT 'shares_by_' || ranking, row_number() OVER (PARTITION BY ranking ORDER BY position, -size, site),
+    shares = f"""SELECT 'shares_by_' || ranking,
+                 row_number() OVER (PARTITION BY ranking ORDER BY position, -size, site),
                  printf('| %s | %s | %.1f |', campaign, site, share * 100) FROM ({plain_sql(campaign_site_share)})"""
     expected += ask(root, shares)
 

@@ -72,7 +72,8 @@ def test_empty_criteria_do_not_restrict_a_selection(result):
 
 def test_a_range_includes_both_ends_and_days_without_a_snapshot(result):
     rows = [replica(day=DAY + timedelta(days=offset)) for offset in (-1, 0, 2, 3)]
-    days = result("replica_snapshot_range", rows, "snapshot_date", "row_count", first_day="20170228", last_day="20170302")
+    period = {"first_day": "20170228", "last_day": "20170302"}
+    days = result("replica_snapshot_range", rows, "snapshot_date", "row_count", **period)
     assert days == [(DAY, 1), (date(2017, 3, 1), 0), (date(2017, 3, 2), 1)]
 
 
