@@ -58,5 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
         result = spark.read.schema(result.schema).parquet(arguments.save)
+    if "position" in result.columns:
+        result = result.orderBy("position")
     result.show(arguments.show, truncate=False)
     log.info("%s took %.1f s", arguments.command, time.monotonic() - started)

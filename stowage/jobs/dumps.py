@@ -12,8 +12,8 @@ from stowage.jobs.together import run_together
 from stowage.operators.bounded import MAX_DAYS, distinct_values
 from stowage.operators.ranking import with_position
 from stowage.sinks.folders import replacing
-from stowage.sources.schemas import DUMP_LINES, REPLICAS
-from stowage.sources.tables import read_table
+from stowage.sources.dumps import read_dump_lines
+from stowage.sources.schemas import REPLICAS
 from stowage.workspace import output_folder
 
 TEXT_FIELDS = ("node_name", "dataset_name", "block_name")
@@ -79,7 +79,7 @@ def replica_dump_load(spark: SparkSession, root: str, out: str | None = None) ->
     Bad lines go to ``<out>/quarantine`` with their text and reason. Lines loaded before are not added again.
     """
     out = output_folder(spark, out, "replica_dump_load")
-    parsed = parse_dump_lines(read_table(spark, root, DUMP_LINES))
+    parsed = parse_dump_lines(read_dump_lines(spark, root))
     records = parsed.where("status = 'ok'").selectExpr(
         "dump_date AS snapshot_date",
         *FIELDS,
@@ -106,7 +106,7 @@ def csv_parts_merge(spark: SparkSession, root: str, out: str | None = None) -> D
     The text goes to ``<out>/merged/dump_date=<day>``. A day too large for one task is cut into parts that
     give the whole text when joined in name order; only the first has the header.
     """
-    lines = read_table(spark, root, DUMP_LINES)
+    lines = read_dump_lines(spark, root)
     # A header has no file name, and null sorts first.
     headers = lines.select("dump_date").distinct().withColumn("line", F.lit(HEADER))
     merged = headers.unionByName(lines.where(F.col("line") != HEADER), allowMissingColumns=True)

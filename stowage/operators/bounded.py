@@ -1,4 +1,4 @@
-"""The only ways in which rows leave the executors or are broadcast: behind a check of their number."""
+"""Gathering and broadcasting rows that should be few, behind a check of their number."""
 
 from __future__ import annotations
 

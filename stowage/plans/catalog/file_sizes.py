@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.names import with_tier
@@ -41,28 +41,25 @@ def file_size_outliers(
     Such files are likely truncated or miscounted. Datasets with fewer than ``min_files`` have no norm.
     """
     catalog = Catalog(spark, root, instances)
-    files = pin(
-        catalog.files.where("dataset_id IS NOT NULL AND size > 0 AND events > 0")
-        .select(*FILE_KEY, "dataset_id", quotient("size", F.col("events")).alias("bytes_per_event"))
-        .distinct()
+    rate, median = F.col("bytes_per_event"), F.col("dataset_median")
+    rows = catalog.files.where("size > 0 AND events > 0").select(
+        *FILE_KEY, "dataset_id", quotient("size", F.col("events")).alias("bytes_per_event")
     )
-
-    def far_off(value: str) -> Column:
-        return (F.col(value) > wide("dataset_median") * factor) | (F.col("dataset_median") > wide(value) * factor)
-
-    suspect_datasets = (
+    # The median lies between a dataset's extremes, so only where those are far apart must files be ranked.
+    spread_out = (
+        rows.groupBy(*DATASET_KEY)
+        .agg((F.max(rate) > wide(F.min(rate)) * factor).alias("spread_out"))
+        .where("spread_out")
+    )
+    files = pin(salted_join(rows.distinct(), spread_out, DATASET_KEY, "file_id", like=catalog.files))
+    medians = (
         ranked_values(files, "bytes_per_event", DATASET_KEY)
         .where(F.col("group_total") >= min_files)
         .groupBy(*DATASET_KEY)
-        .agg(
-            quantile("bytes_per_event", 50).alias("dataset_median"),
-            F.min("bytes_per_event").alias("lowest"),
-            F.max("bytes_per_event").alias("highest"),
-        )
-        .where(far_off("lowest") | far_off("highest"))
+        .agg(quantile("bytes_per_event", 50).alias("dataset_median"))
     )
     return (
-        salted_join(files, suspect_datasets, DATASET_KEY, "file_id", like=catalog.files)
-        .where(far_off("bytes_per_event"))
+        salted_join(files, medians, DATASET_KEY, "file_id")
+        .where((rate > wide(median) * factor) | (median > wide(rate) * factor))
         .select(*FILE_KEY, "dataset_id", "bytes_per_event", "dataset_median")
     )

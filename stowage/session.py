@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The library itself works in any session."""
+"""Spark sessions. The library works in any session, and never changes the settings of one it is given."""
 
 from __future__ import annotations
 
@@ -24,3 +24,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("stowage").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def derive_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster, with the settings of ``spark`` overridden by ``settings``."""
+    derived = spark.newSession()
+    initial = derived.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(name) != value:
+            derived.conf.set(name, value)
+    return derived

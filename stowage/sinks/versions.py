@@ -2,11 +2,13 @@
 
 An update is an ordinary Spark write to ``<folder>/version=<n>``, which counts once Spark has marked it
 complete. So a stopped write leaves the previous state readable, and a version number that is written
-again, as when a stream replays a batch, takes effect once. Superseded versions are left in place.
+again, as when a stream replays a batch, takes effect once. Nothing is deleted here, as a reader may still
+be at work; ``superseded`` says what may go.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -43,6 +45,10 @@ class VersionedTable:
         """The current rows; none before the first version."""
         return self._read_folders([self._version_folder(version) for version in self.versions()[-1:]])
 
+    def superseded(self) -> list[str]:
+        """The folders that no longer hold current rows."""
+        return [self._version_folder(version) for version in self.versions()[:-1]]
+
     def replace(self, version: int, rows: DataFrame) -> None:
         """Write ``rows`` as ``version``, unless that is already complete."""
         if not self.has(version):
@@ -73,11 +79,12 @@ class PartitionedTable(VersionedTable):
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows of the given parts, or of all."""
-        complete = set(self.versions())
-        folders = filesystem.glob(self._spark, f"{self.folder}/version=*/part=*")
-        copies = sorted((*map(_number, folder.split("/")[-2:]), folder) for folder in folders)
-        newest = {part: folder for version, part, folder in copies if version in complete}
-        return self._read_folders([folder for part, folder in newest.items() if parts is None or part in parts])
+        copies = self._copies()
+        return self._read_folders([copies[part][-1] for part in copies if parts is None or part in parts])
+
+    def superseded(self) -> list[str]:
+        """The folders that no longer hold current rows. An old version can still hold the newest copy of a part."""
+        return [folder for folders in self._copies().values() for folder in folders[:-1]]
 
     def merge(self, version: int, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the parts that ``rows`` fall in by ``combine(their stored rows, rows)``, which may not empty one."""
@@ -87,3 +94,12 @@ class PartitionedTable(VersionedTable):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return replacing(rows.withColumn("part", self._part)).partitionBy("part")
+
+    def _copies(self) -> dict[int, list[str]]:
+        """Each part's folders in complete versions, oldest first."""
+        complete, copies = set(self.versions()), defaultdict(list)
+        folders = filesystem.glob(self._spark, f"{self.folder}/version=*/part=*")
+        for version, part, folder in sorted((*map(_number, folder.split("/")[-2:]), folder) for folder in folders):
+            if version in complete:
+                copies[part].append(folder)
+        return copies

@@ -52,7 +52,9 @@ def stream_table(spark: SparkSession, root: str, table: Table, files_per_batch:
         # A file stream accepts folders and patterns only, so a lone file is given as a pattern.
         folder, name = location["path"].rsplit("/", 1)
         location["path"] = f"{folder}/{{{name}}}"
-    return _with_working_names(spark.readStream.load(**location, maxFilesPerTrigger=files_per_batch), table)
+    # By default Spark ignores a new file whose time stamp is a week older than the newest one's.
+    stream = spark.readStream.load(**location, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return _with_working_names(stream, table)
 
 
 def register_views(spark: SparkSession, root: str) -> list[str]:

@@ -17,7 +17,7 @@ from stowage.sinks.versions import PartitionedTable, VersionedTable
 from stowage.sources.catalog import BLOCK_KEY, DATASET_KEY, FILE_KEY, Catalog
 from stowage.sources.schemas import BLOCKS, FILES
 from stowage.sources.tables import stream_table
-from stowage.streaming.runner import FILES_PER_BATCH, LARGE_STATE_SETTINGS, catch_up
+from stowage.streaming.runner import FILES_PER_BATCH, catch_up, for_large_state
 from stowage.workspace import output_folder, pin
 
 SIZES_SCHEMA = "campaign string, tier string, nfiles bigint, nevents bigint, catalog_size bigint"
@@ -64,8 +64,8 @@ def stream_valid_campaign_sizes(
         sizes = total("nfiles").alias("nfiles"), total("nevents").alias("nevents"), total("size").alias("catalog_size")
         table.replace(version, pairs.agg(*sizes))
 
-    files = _new_files(spark, root, files_per_batch, ["dataset_id"], "events", "size")
-    return catch_up(file_totals(files, *DATASET_KEY), "complete", table, commit, LARGE_STATE_SETTINGS)
+    files = _new_files(for_large_state(spark), root, files_per_batch, ["dataset_id"], "events", "size")
+    return catch_up(file_totals(files, *DATASET_KEY), "complete", table, commit)
 
 
 def _fused(activity: DataFrame, key: str) -> DataFrame:
@@ -92,7 +92,7 @@ def stream_production_bursts(
         table.merge(version, files, lambda stored, new: _fused(stored.unionByName(new), "slot"))
 
     created = F.col("created")
-    files = _new_files(spark, root, files_per_batch, ["dataset_id", "created"], "size").select(
+    files = _new_files(for_large_state(spark), root, files_per_batch, ["dataset_id", "created"], "size").select(
         *DATASET_KEY,
         (created - F.pmod(created, F.lit(BURST_GAP_SECONDS))).alias("slot"),
         created.alias("first_time"),
@@ -100,7 +100,7 @@ def stream_production_bursts(
         F.lit(1).alias("nfiles"),
         or_zero("size").alias("size"),
     )
-    slots = catch_up(files, "append", table, commit, LARGE_STATE_SETTINGS)
+    slots = catch_up(files, "append", table, commit)
 
     in_time = Window.partitionBy(*DATASET_KEY).orderBy("slot")
     paused = slots.withColumn("paused", F.col("first_time") - F.lag("last_time").over(in_time) > BURST_GAP_SECONDS)
@@ -154,7 +154,8 @@ def stream_block_completion(
         changed = pin(block_completion(history))
         table.merge(version, changed, lambda stored, new: stored.join(new, BLOCK_KEY, "left_anti").unionByName(new))
 
-    blocks = stream_table(spark, root, BLOCKS, files_per_batch).where("declared_files >= 1")
-    files = _new_files(spark, root, files_per_batch, ["block_id", "created"])
+    session = for_large_state(spark)
+    blocks = stream_table(session, root, BLOCKS, files_per_batch).where("declared_files >= 1")
+    files = _new_files(session, root, files_per_batch, ["block_id", "created"])
     arrivals = blocks.select(*BLOCK_KEY, "declared_files").unionByName(files, allowMissingColumns=True)
-    return catch_up(arrivals, "append", table, commit, LARGE_STATE_SETTINGS)
+    return catch_up(arrivals, "append", table, commit)

@@ -15,7 +15,7 @@ from stowage.plans.replicas.base import snapshot_calendar
 from stowage.sinks.versions import PartitionedTable, VersionedTable
 from stowage.sources.schemas import REPLICAS
 from stowage.sources.tables import stream_table
-from stowage.streaming.runner import FILES_PER_BATCH, catch_up
+from stowage.streaming.runner import FILES_PER_BATCH, catch_up, for_small_state
 from stowage.workspace import output_folder
 
 TOTALS_SCHEMA = "snapshot_date date, site string, row_count bigint, size bigint, late_rows bigint"
@@ -60,8 +60,8 @@ def stream_site_daily_totals(
 ) -> DataFrame:
     """Keep rows and bytes per snapshot day and site current in ``<out>/site_daily_totals``."""
     table = VersionedTable(spark, f"{output_folder(spark, out, 'stream')}/site_daily_totals", TOTALS_SCHEMA)
-    totals = daily_site_totals(having(stream_table(spark, root, REPLICAS, files_per_batch), "site"))
-    return catch_up(totals, "complete", table, table.replace)
+    rows = stream_table(for_small_state(spark), root, REPLICAS, files_per_batch)
+    return catch_up(daily_site_totals(having(rows, "site")), "complete", table, table.replace)
 
 
 def stream_site_drop_alerts(
@@ -76,7 +76,8 @@ def stream_site_drop_alerts(
     def commit(version: int, totals: DataFrame) -> None:
         table.replace(version, drop_alerts(totals, percent))
 
-    return catch_up(daily_site_totals(stream_table(spark, root, REPLICAS, files_per_batch)), "complete", table, commit)
+    rows = stream_table(for_small_state(spark), root, REPLICAS, files_per_batch)
+    return catch_up(daily_site_totals(rows), "complete", table, commit)
 
 
 def clean_replica_table(spark: SparkSession, out: str) -> PartitionedTable:

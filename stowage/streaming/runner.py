@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowage import filesystem
+from stowage.session import derive_session
 from stowage.sinks.versions import VersionedTable
 from stowage.workspace import pin
 
 FILES_PER_BATCH = 10_000
 
-# For state with a row per catalog file, which must live on the executors' disks and not in their heaps.
+SMALL_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,17 +23,14 @@ LARGE_STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just long enough for a starting query to copy them."""
-    missing = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in missing.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+def for_small_state(spark: SparkSession) -> SparkSession:
+    """A session for state of some rows per day, which needs no store for each of a cluster's shuffle partitions."""
+    return derive_session(spark, SMALL_STATE_SETTINGS)
+
+
+def for_large_state(spark: SparkSession) -> SparkSession:
+    """A session for state of a row per catalog file, which belongs on the executors' disks, not in their heaps."""
+    return derive_session(spark, LARGE_STATE_SETTINGS)
 
 
 def catch_up(
@@ -40,7 +38,6 @@ def catch_up(
     mode: str,
     table: VersionedTable,
     commit: Callable[[int, DataFrame], None],
-    settings: Mapping[str, str] | None = None,
     stateless: bool = False,
 ) -> DataFrame:
     """Feed all input that has arrived to ``commit(version, batch)``, and return the table's rows.
@@ -48,6 +45,9 @@ def catch_up(
     ``commit`` must write that version of ``table`` as its last step. The batch number is the version, so
     a batch that is replayed after a crash is recognised. Progress is kept beside the table.
     """
+    checkpoint = f"{table.folder}.checkpoint"
+    if table.versions() and not filesystem.exists(stream.sparkSession, checkpoint):
+        raise ValueError(f"{table.folder} has lost its checkpoint and cannot be resumed; choose a new output folder")
 
     def on_batch(batch: DataFrame, version: int) -> None:
         # Spark updates a stream's state by reading the batch, which must happen once whatever ``commit`` does.
@@ -55,14 +55,13 @@ def catch_up(
         if not table.has(version):
             commit(version, rows)
 
-    writer = (
+    query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(on_batch)
-        .option("checkpointLocation", f"{table.folder}.checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
+        .start()
     )
-    with _defaults(stream.sparkSession, settings or {}):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -10,7 +10,7 @@ from stowage.plans.storage.footprint import with_stream
 from stowage.sinks.versions import VersionedTable
 from stowage.sources.schemas import STORAGE_FILES, STORAGE_STREAMS
 from stowage.sources.tables import read_table, stream_table
-from stowage.streaming.runner import FILES_PER_BATCH, catch_up
+from stowage.streaming.runner import FILES_PER_BATCH, catch_up, for_small_state
 from stowage.workspace import output_folder
 
 GROWTH_SCHEMA = "stream string, last_day date, files bigint, bytes bigint"
@@ -29,7 +29,7 @@ def stream_storage_growth(
         windows = daily.withColumn("last_day", window_ends("day", days)).groupBy("stream", "last_day")
         table.replace(version, windows.agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes")))
 
-    files = stream_table(spark, root, STORAGE_FILES, files_per_batch)
+    files = stream_table(for_small_state(spark), root, STORAGE_FILES, files_per_batch)
     per_day = (
         with_stream(files, read_table(spark, root, STORAGE_STREAMS))
         .groupBy("stream", F.col("modified_at").cast("date").alias("day"))

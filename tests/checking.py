@@ -9,6 +9,13 @@ import pytest
 from stowage.plain_sql import plain_sql
 from stowage.sources.schemas import TABLES
 
+# Settings that make small inputs run as large ones do: in several tasks per stage, without automatic broadcasts.
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -20,7 +27,7 @@ SPARK_TYPES = {
 
 def connect(root):
     """A view per table, and ``replicas``: the snapshot rows with their campaign, tier and kind of site."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for table in TABLES:
         path = Path(root) / f"{table.name}.parquet"
         connection.execute(f"CREATE VIEW {table.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")

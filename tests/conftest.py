@@ -9,7 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from stowage.session import build_session
 from tests.awkward import write_awkward_tables
-from tests.checking import plan_of
+from tests.checking import MANY_TASKS, plan_of
 from tests.tables import write_tables
 
 
@@ -25,13 +25,13 @@ def spark(tmp_path_factory):
         # Far from UTC, so that anything that leans on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-@pytest.fixture(autouse=True)
-def scalable_plans(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def scalable_plans():
     """Fail any test in which a pinned or collected plan has a cross join or a row-at-a-time Python function."""
 
     def checked(action):
@@ -41,8 +41,10 @@ def scalable_plans(monkeypatch):
 
         return run
 
-    for name in ("checkpoint", "collect"):
-        monkeypatch.setattr(DataFrame, name, checked(getattr(DataFrame, name)))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect"):
+            patch.setattr(DataFrame, name, checked(getattr(DataFrame, name)))
+        yield
 
 
 @pytest.fixture
@@ -65,14 +67,7 @@ def configure(spark):
 
 @pytest.fixture
 def many_tasks(configure):
-    """Make small inputs run as large ones do: in several tasks per stage, and without automatic broadcasts."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "5",
-        }
-    )
+    configure(MANY_TASKS)
 
 
 @pytest.fixture(scope="session")

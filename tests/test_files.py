@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stowage.operators.bounded import local_frame
 from stowage.sinks.csv import through_csv
 from stowage.sinks.versions import PartitionedTable, VersionedTable
+from stowage.sources.dumps import read_dump_lines
 from stowage.sources.schemas import REPLICAS, TABLES
 from stowage.sources.tables import read_snapshot, read_table, register_views
 from stowage.workspace import output_folder, shared_folder
@@ -47,6 +48,16 @@ def test_a_snapshot_is_read_from_its_own_partition_only(spark, tmp_path):
     assert rows_of(read_snapshot(spark, str(tmp_path), "20170228"), "snapshot_date", "site") == [(DAY, "T2_A")]
 
 
+def test_raw_dump_files_are_numbered_across_their_splits(spark, tmp_path, configure, many_tasks):
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
+    files = {"part 1+é": [f"line {number}" * (number % 3) for number in range(120)], "part-2": ["only"]}
+    (tmp_path / "replica_dumps/2017-02-28").mkdir(parents=True)
+    for name, lines in files.items():
+        (tmp_path / "replica_dumps/2017-02-28" / name).write_text("\n".join(lines) + "\n")
+    expected = [(name, DAY, number, line) for name in files for number, line in enumerate(files[name], start=1)]
+    assert rows_of(read_dump_lines(spark, str(tmp_path))) == expected
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="block_replicas"):
         read_table(spark, str(tmp_path), REPLICAS)
@@ -75,6 +86,7 @@ def test_a_merge_rewrites_only_its_parts_and_only_once(spark, tmp_path):
         table.merge(version, rows, lambda stored, new: stored.union(new))
     assert rows_of(table.read()) == [(0,), (1,), (3,)]
     assert [part.name for part in (tmp_path / "version=1").glob("part=*")] == ["part=1"]
+    assert table.superseded() == [f"file:{tmp_path}/version=0/part=1"]
 
 
 def test_a_failed_or_half_moved_version_is_invisible_and_can_be_redone(spark, tmp_path):
@@ -97,3 +109,4 @@ def test_a_table_can_be_replaced_by_nothing(spark, tmp_path, configure):
     table.replace(0, spark.range(3))
     table.replace(1, spark.range(0))
     assert table.versions() == [0, 1] and rows_of(table.read()) == []
+    assert table.superseded() == [f"{tmp_path}/version=0"]

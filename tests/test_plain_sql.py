@@ -1,14 +1,35 @@
 """Every query that SQL can state gives the same result as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stowage.commands import COMMANDS
 from stowage.plain_sql import plain_sql
-from tests.checking import assert_matches_sql
+from stowage.session import derive_session
+from tests.checking import MANY_TASKS, assert_matches_sql
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side because each spends most of its time waiting for Spark."""
+
+    def compare(session, query, root):
+        assert_matches_sql(query(session, root), query, root)
+
+    sessions = {"sample": spark, "awkward": derive_session(spark, MANY_TASKS), "empty": spark}
+    started = {}
+    with ThreadPoolExecutor(4) as pool:
+        for item in request.session.items:
+            if item.module is request.module:
+                name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+                root = request.getfixturevalue(f"{tables}_root")
+                started[name, tables] = pool.submit(compare, sessions[tables], COMMANDS[name], root)
+        yield started
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("root", ["sample", "awkward", "empty"], indirect=True)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name, query in COMMANDS.items() if plain_sql(query)])
-def test_query_matches_its_sql(spark, root, name):
-    query = COMMANDS[name]
-    assert_matches_sql(query(spark, root), query, root)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

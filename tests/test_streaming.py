@@ -1,5 +1,6 @@
 """Streams reach the batch result however their input is cut up, and wherever they are stopped."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -8,7 +9,12 @@ from pyspark.errors import StreamingQueryException
 from stowage.commands import COMMANDS
 from stowage.sinks.versions import VersionedTable
 from stowage.streaming.catalog import stream_block_completion, stream_production_bursts
-from stowage.streaming.replicas import clean_replica_table, stream_replica_dedup, stream_site_drop_alerts
+from stowage.streaming.replicas import (
+    clean_replica_table,
+    stream_replica_dedup,
+    stream_site_daily_totals,
+    stream_site_drop_alerts,
+)
 from stowage.streaming.runner import LARGE_STATE_SETTINGS
 from tests.awkward import awkward_rows
 from tests.checking import assert_matches_sql, rows_of
@@ -48,6 +54,22 @@ def test_a_stream_survives_crashes_before_and_after_it_writes(feed, tmp_path, mo
     assert_matches_sql(feed(query), query, tmp_path / "in")
 
 
+def test_a_backlog_is_taken_in_small_batches_including_files_with_old_time_stamps(spark, feed, tmp_path):
+    feed(stream_site_daily_totals, replica(size=1))
+    for size in (2, 4):
+        root = write_tables(tmp_path / "in", replica(size=size))
+    os.utime(max((tmp_path / "in/block_replicas.parquet").iterdir()), (10**9, 10**9))
+    totals = stream_site_daily_totals(spark, root, str(tmp_path / "out"), files_per_batch=1)
+    assert rows_of(totals, "row_count", "size") == [(3, 7)]
+    assert len(list((tmp_path / "out/site_daily_totals").glob("version=*"))) == 3
+
+
+def test_a_table_without_its_checkpoint_is_not_resumed(spark, feed, tmp_path):
+    VersionedTable(spark, str(tmp_path / "out/site_daily_totals"), "id bigint").replace(0, spark.range(1))
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        feed(stream_site_daily_totals, replica())
+
+
 def test_late_rows_withdraw_the_last_alert(feed):
     yesterday = DAY - timedelta(days=1)
     rows = [replica(site, size=100, day=yesterday) for site in ("T2_A", "T2_B")]
