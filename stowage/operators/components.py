@@ -1,6 +1,6 @@
 """Connected components by repeated contraction.
 
-Each task joins up the edges that it happens to hold, and names a root for each of its nodes. Where tasks
+Each task joins up a bounded share of the edges, and names a root for each of its nodes. Where tasks
 name different roots for one node, those roots are linked, and these links are the next, smaller graph.
 A node is reported once per task however many edges it has, so hubs cause no skew. Roots are chosen by a
 fresh hash at each level, which shrinks even a long chain by a constant factor.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stowage.operators.joins import salted_join
 from stowage.workspace import pin
 
+EDGES_PER_TASK = 500_000
 ROWS_PER_BATCH = 10_000
 
 
@@ -61,16 +62,14 @@ def _contract(edges: DataFrame, level: int) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected edges ``a`` to ``b`` (non-null text), with a label for its ``component``."""
-    levels = []
-    while True:
-        nodes = pin(_contract(edges, len(levels)))
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each ``node`` of the distinct undirected edges ``a`` to ``b`` (non-null text), with its ``component``'s label."""
+    levels, edge_count = [], edges.count()
+    while edge_count or not levels:
+        nodes = pin(_contract(edges.repartition(edge_count // edges_per_task + 1, "a", "b"), len(levels)))
         levels.append(nodes.selectExpr("node", "roots[0] AS component"))
-        disputed = nodes.where("size(roots) > 1")
-        if disputed.isEmpty():
-            break
-        edges = disputed.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b").distinct()
+        edges = nodes.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b").distinct()
+        edge_count = edges.count()
 
     labels = levels.pop()
     while levels:

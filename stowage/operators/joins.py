@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT_SETTING = "spark.stowage.rowsPerSalt"
+DEFAULT_ROWS_PER_SALT = 100_000
 MAX_SALTS = 20_000
 # Any key beyond the heaviest 100 holds under 1% of the rows, and is left to adaptive execution.
 MAX_HOT_KEYS = 100
@@ -18,15 +19,17 @@ def salted_join(
 
     One pre-aggregated count finds the heavy keys. Their rows get a salt from the hash of ``spread_by``, so
     a retried task salts alike, and only their lookup rows are repeated. ``like`` may name a cheaper frame
-    with the same heavy keys to count instead. ``how`` is an inner or a left join of any kind.
+    with the same heavy keys to count instead. ``how`` is an inner or a left join of any kind, and the
+    ``on`` columns must have the same types on both sides.
     """
+    per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, None) or DEFAULT_ROWS_PER_SALT)
     key = F.xxhash64(*on)
     counts = (rows if like is None else like).groupBy(key.alias("key")).count()
-    hot = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    hot = counts.where(F.col("count") > per_salt).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     if not hot:
         return rows.join(lookup, on, how)
 
-    entries = ", ".join(f"{hashed}L, {min(count // ROWS_PER_SALT + 1, MAX_SALTS)}" for hashed, count in hot)
+    entries = ", ".join(f"{hashed}L, {min(count // per_salt + 1, MAX_SALTS)}" for hashed, count in hot)
     salts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

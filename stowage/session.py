@@ -26,6 +26,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def derive_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A second session on the same cluster, with the settings of ``spark`` overridden by ``settings``."""
     derived = spark.newSession()

@@ -7,13 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from stowage import filesystem
-from stowage.session import derive_session
+from stowage.session import derive_session, is_local
 from stowage.sinks.versions import VersionedTable
 from stowage.workspace import pin
 
 FILES_PER_BATCH = 10_000
 
-SMALL_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+SMALL_STATE_SETTINGS = {PARTITIONS_SETTING: "4"}
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,7 +31,11 @@ def for_small_state(spark: SparkSession) -> SparkSession:
 
 def for_large_state(spark: SparkSession) -> SparkSession:
     """A session for state of a row per catalog file, which belongs on the executors' disks, not in their heaps."""
-    return derive_session(spark, LARGE_STATE_SETTINGS)
+    settings = dict(LARGE_STATE_SETTINGS)
+    if is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        # Adaptive execution cannot merge state partitions, and Spark's default of 200 swamps one machine.
+        settings[PARTITIONS_SETTING] = str(spark.sparkContext.defaultParallelism)
+    return derive_session(spark, settings)
 
 
 def catch_up(

@@ -6,14 +6,16 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from stowage.operators.joins import ROWS_PER_SALT_SETTING
 from stowage.plain_sql import plain_sql
 from stowage.sources.schemas import TABLES
 
-# Settings that make small inputs run as large ones do: in several tasks per stage, without automatic broadcasts.
+# Settings that make small inputs run as large ones do: in several tasks, salted, and not broadcast.
 MANY_TASKS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "5",
+    ROWS_PER_SALT_SETTING: "5",
 }
 
 SPARK_TYPES = {

@@ -8,9 +8,9 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from stowage.operators import joins
 from stowage.operators.bounded import broadcast_if_small, collect_bounded, local_frame
 from stowage.operators.components import connected_components
+from stowage.operators.joins import salted_join
 from stowage.operators.ranking import quantile, ranked_values, top, with_position, with_running_total
 from tests.brute_force import components_of
 from tests.checking import in_order, rows_of
@@ -68,16 +68,14 @@ def test_ties_at_the_limit_go_by_the_next_column(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_join_result(spark, skewed, monkeypatch, how):
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+def test_salting_changes_no_join_result(spark, skewed, how):
     rows = frame_of(spark, skewed + [(None, None, 1)] * 50)
     lookup = local_frame(spark, [("hot", 1), ("a", 2), ("unused", 3), (None, 4)], "group string, found int")
-    assert rows_of(joins.salted_join(rows, lookup, ["group"], "id", how)) == rows_of(rows.join(lookup, "group", how))
+    assert rows_of(salted_join(rows, lookup, ["group"], "id", how)) == rows_of(rows.join(lookup, "group", how))
 
 
-def test_salting_spreads_a_hot_key_over_tasks(spark, skewed, monkeypatch):
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
-    joined = joins.salted_join(frame_of(spark, skewed), local_frame(spark, [("hot",)], "group string"), ["group"], "id")
+def test_salting_spreads_a_hot_key_over_tasks(spark, skewed):
+    joined = salted_join(frame_of(spark, skewed), local_frame(spark, [("hot",)], "group string"), ["group"], "id")
     per_task = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert max(per_task) < sum(per_task) / 2
 
@@ -87,8 +85,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(150)] + [("hub", f"spoke{n}") for n in range(150)]
     edges += [(str(rng.randrange(120)), str(rng.randrange(120))) for _ in range(60)] + [("loop", "loop")]
     rng.shuffle(edges)
-    found = defaultdict(list)
-    for node, component in rows_of(connected_components(local_frame(spark, edges, "a string, b string"))):
+    graph, found = local_frame(spark, edges, "a string, b string"), defaultdict(list)
+    for node, component in rows_of(connected_components(graph, edges_per_task=30)):
         found[component].append(node)
     assert in_order(found.values()) == in_order(map(sorted, components_of(edges)))
 
