@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT_SETTING = "spark.stowage.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 100_000
 MAX_SALTS = 20_000
-# Any key beyond the heaviest 100 holds under 1% of the rows, and is left to adaptive execution.
-MAX_HOT_KEYS = 100
+# Any key beyond the heaviest 1,000 holds under 0.1% of the rows, and is joined without salt.
+MAX_HOT_KEYS = 1_000
 
 
 def salted_join(
@@ -29,8 +29,8 @@ def salted_join(
     if not hot:
         return rows.join(lookup, on, how)
 
-    entries = ", ".join(f"{hashed}L, {min(count // per_salt + 1, MAX_SALTS)}" for hashed, count in hot)
-    salts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key), F.lit(1))
+    ways = min(hot[0]["count"] // per_salt + 1, MAX_SALTS)
+    salts = F.when(key.isin([row["key"] for row in hot]), ways).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

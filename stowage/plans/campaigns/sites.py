@@ -36,8 +36,8 @@ def campaign_site_sizes(spark: SparkSession, root: str, day: str = DEFAULT_DAY)
     )
 
 
-def text_array(values: list[str]) -> Column:
-    """A constant array that is typed even when it is empty."""
+def _text_array(values: list[str]) -> Column:
+    """A constant array that reaches Spark in one piece, and is typed even when it is empty."""
     return F.from_json(F.lit(json.dumps(values)), "array<string>")
 
 
@@ -49,7 +49,7 @@ def size_vectors(site_sizes: DataFrame, sites: list[str]) -> DataFrame:
     )
     return per_campaign.select(
         "campaign",
-        F.transform(text_array(sites), lambda site: or_zero(held[site])).alias("sizes"),
+        F.transform(_text_array(sites), lambda site: or_zero(held[site])).alias("sizes"),
         array_total(F.map_values(held)).alias("total"),
     )
 
@@ -113,7 +113,7 @@ class CampaignTables:
         theirs = self.site_sizes.join(F.broadcast(leaders), "campaign", "left_semi")
         contest = F.zip_with(
             "sizes",
-            text_array(self.sites),
+            _text_array(self.sites),
             lambda size, site: F.struct((-size).alias("order"), site.alias("site"), size.alias("size")),
         )
         return (

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.numbers import array_total, or_zero
-from stowage.operators.bounded import distinct_values
+from stowage.operators.bounded import broadcast_if_small, distinct_values
 from stowage.operators.joins import salted_join
 from stowage.sources.catalog import ACCESS_TYPE_KEY, BLOCK_KEY, DATASET_KEY, FILE_KEY, Catalog
+from stowage.workspace import pin
 
 MAX_INSTANCES = 100
 
@@ -43,25 +44,29 @@ def id_counts(rows: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def _findings(records: DataFrame, id_column: str, rules: dict[str, Column]) -> DataFrame:
-    broken = F.array(*(F.when(violated, rule) for rule, violated in rules.items()))
-    findings = records.select(F.explode(broken).alias("rule"), "inst", F.col(id_column).alias("id"))
-    return findings.where(F.col("rule").isNotNull())
+def _misfiled(catalog: Catalog) -> DataFrame:
+    """The files that break a rule about their block or dataset, once for each ``rule``.
 
-
-def _file_findings(catalog: Catalog) -> DataFrame:
-    files = catalog.files.groupBy(*FILE_KEY, "block_id", "dataset_id").count()
+    Many files share one link to a block and a dataset. The links are checked, and only faulty ones go back.
+    """
     blocks = catalog.blocks.select(*BLOCK_KEY, F.col("dataset_id").alias("block_dataset"), F.lit(1).alias("block"))
     datasets = catalog.datasets.select(*DATASET_KEY, F.lit(1).alias("dataset"))
-    files = salted_join(files, blocks, BLOCK_KEY, "file_id", "left", like=catalog.files)
-    files = salted_join(files, datasets, DATASET_KEY, "file_id", "left", like=catalog.files)
+    links = catalog.files.select(*BLOCK_KEY, "dataset_id").distinct().join(blocks, BLOCK_KEY, "left")
     rules = {
         "file_without_block": F.col("block").isNull(),
         "file_without_dataset": F.col("dataset").isNull(),
         "file_dataset_mismatch": F.col("block_dataset") != F.col("dataset_id"),
-        "file_repeated": F.col("count") > 1,
     }
-    return _findings(files, "file_id", rules)
+    broken_rules = F.array_compact(F.array(*(F.when(violated, rule) for rule, violated in rules.items())))
+    # Structs are equal where both hold a null, so files with a null id find their link too.
+    link = F.struct(*BLOCK_KEY, "dataset_id").alias("link")
+    faulty = pin(
+        salted_join(links, datasets, DATASET_KEY, "block_id", "left", like=catalog.files)
+        .select(link, broken_rules.alias("rules"))
+        .where("size(rules) > 0")
+    )
+    files = salted_join(catalog.files.select(link, *FILE_KEY), broadcast_if_small(faulty), ["link"], "file_id")
+    return files.select(F.explode("rules").alias("rule"), *FILE_KEY).distinct()
 
 
 def catalog_integrity_checks(spark: SparkSession, root: str, instances: str = "") -> DataFrame:
@@ -69,12 +74,14 @@ def catalog_integrity_checks(spark: SparkSession, root: str, instances: str = ""
     catalog = Catalog(spark, root, instances)
     untyped = catalog.datasets.join(catalog.access_types, ACCESS_TYPE_KEY, "left_anti")
     homeless = salted_join(catalog.blocks, catalog.datasets, DATASET_KEY, "block_id", "left_anti")
+    repeated = catalog.files.groupBy(*FILE_KEY).count().where("count > 1")
     findings = [
-        untyped.selectExpr("'dataset_without_type' AS rule", "inst", "dataset_id AS id"),
-        homeless.selectExpr("'block_without_dataset' AS rule", "inst", "block_id AS id"),
-        _file_findings(catalog),
+        untyped.select(F.lit("dataset_without_type"), *DATASET_KEY),
+        homeless.select(F.lit("block_without_dataset"), *BLOCK_KEY),
+        repeated.select(F.lit("file_repeated"), *FILE_KEY),
+        _misfiled(catalog),
     ]
-    return reduce(DataFrame.unionByName, findings)
+    return reduce(DataFrame.union, findings).toDF("rule", "inst", "id")
 
 
 def block_declaration_audit(spark: SparkSession, root: str, instances: str = "") -> DataFrame:

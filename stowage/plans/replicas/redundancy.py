@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.arguments import DEFAULT_DAY
 from stowage.functions.names import is_disk, is_tape, with_tier
-from stowage.functions.numbers import or_zero, total, wide
+from stowage.functions.numbers import or_zero, quotient, total, wide
+from stowage.functions.times import SECONDS_PER_DAY
 from stowage.operators.bounded import broadcast_if_small
 from stowage.operators.filters import having
 from stowage.operators.ranking import with_running_total
@@ -59,6 +60,27 @@ def site_loss_impact(spark: SparkSession, root: str, day: str = DEFAULT_DAY) ->
     )
 
 
+def _still_needed(freed: Column, percent: int) -> Column:
+    return wide(freed) * 100 < wide("site_size") * percent
+
+
+def _cleanup_targets(replicas: DataFrame, percent: int) -> DataFrame:
+    """Each site's bytes, and a ``cutoff`` after which nothing need go; replicas that must stay have no ``created``.
+
+    Totals per creation day find the cutoff, so that only the oldest replicas have to be sorted.
+    """
+    site = Window.partitionBy("site")
+    freed = F.sum("size").over(site.orderBy(F.asc_nulls_last("cutoff"))) - F.col("size")
+    return (
+        replicas.groupBy("site", quotient("created", SECONDS_PER_DAY))
+        .agg(F.sum("size").alias("size"), F.max("created").alias("cutoff"))
+        .withColumns({"site_size": F.sum("size").over(site), "freed": freed})
+        .where(_still_needed(F.col("freed"), percent))
+        .groupBy("site", "site_size")
+        .agg(F.max("cutoff").alias("cutoff"))
+    )
+
+
 def disk_cleanup_candidates(spark: SparkSession, root: str, day: str = DEFAULT_DAY, percent: int = 10) -> DataFrame:
     """The replicas that each disk site should drop to free ``percent`` of its bytes.
 
@@ -74,14 +96,11 @@ def disk_cleanup_candidates(spark: SparkSession, root: str, day: str = DEFAULT_D
         )
     )
     on_tape = F.bool_or(is_tape()).over(Window.partitionBy("block_name"))
-    on_disk = pin(replicas.withColumn("on_tape", on_tape).where(is_disk()))
-    site_sizes = on_disk.groupBy("site").agg(F.sum("size").alias("site_size"))
+    on_disk = pin(replicas.withColumn("created", F.when(on_tape, F.col("created"))).where(is_disk()))
 
-    eligible = having(on_disk.where("on_tape"), "created")
-    freed_before = wide(F.col("running_total") - F.col("size"))
+    old_enough = on_disk.join(broadcast_if_small(_cleanup_targets(on_disk, percent)), "site").where("created <= cutoff")
     return (
-        with_running_total(eligible, "size", ["created", "block_name"], ["site"])
-        .join(broadcast_if_small(site_sizes), "site")
-        .where(freed_before * 100 < wide("site_size") * percent)
+        with_running_total(old_enough, "size", ["created", "block_name"], ["site"])
+        .where(_still_needed(F.col("running_total") - F.col("size"), percent))
         .select("site", "block_name", "created", "size", F.col("running_total").alias("freed_bytes"))
     )

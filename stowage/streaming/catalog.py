@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.functions.names import with_campaign, with_tier
-from stowage.functions.numbers import or_zero, quotient, total
+from stowage.functions.numbers import or_zero, quotient
 from stowage.functions.times import SECONDS_PER_DAY
+from stowage.operators.bounded import broadcast_if_small
 from stowage.operators.copies import first_arrivals
 from stowage.operators.filters import having
 from stowage.operators.joins import salted_join
 from stowage.operators.ranking import nth_smallest, ranked_values
-from stowage.plans.catalog.totals import file_totals
+from stowage.plans.catalog.totals import FILE_MEASURES, file_totals, summed
 from stowage.sinks.versions import PartitionedTable, VersionedTable
 from stowage.sources.catalog import BLOCK_KEY, DATASET_KEY, FILE_KEY, Catalog
 from stowage.sources.schemas import BLOCKS, FILES
@@ -42,10 +43,9 @@ def _part_by_range(column: str, width: int) -> Column:
     return F.pmod(quotient(column, width), F.lit(TABLE_PARTS))
 
 
-def _new_files(spark: SparkSession, root: str, files_per_batch: int, needed: list[str], *kept: str) -> DataFrame:
-    """The first arrival of each file that has all ``needed`` columns."""
-    files = having(stream_table(spark, root, FILES, files_per_batch), *needed)
-    return first_arrivals(files.select(*FILE_KEY, *needed, *kept), FILE_KEY)
+def _once(files: DataFrame, *columns: str) -> DataFrame:
+    """The first arrival of each file, with its key and the given columns."""
+    return first_arrivals(files.select(*FILE_KEY, *columns), FILE_KEY)
 
 
 def stream_valid_campaign_sizes(
@@ -60,15 +60,28 @@ def stream_valid_campaign_sizes(
     valid = with_tier(with_campaign(Catalog(spark, root).valid_datasets))
 
     def commit(version: int, per_dataset: DataFrame) -> None:
-        pairs = valid.join(per_dataset, DATASET_KEY).groupBy("campaign", "tier")
-        sizes = total("nfiles").alias("nfiles"), total("nevents").alias("nevents"), total("size").alias("catalog_size")
-        table.replace(version, pairs.agg(*sizes))
+        pairs = valid.join(per_dataset, DATASET_KEY).groupBy("campaign", "tier").agg(*summed(*FILE_MEASURES))
+        table.replace(version, pairs.fillna(0).withColumnRenamed("size", "catalog_size"))
 
-    files = _new_files(for_large_state(spark), root, files_per_batch, ["dataset_id"], "events", "size")
+    files = _once(stream_table(for_large_state(spark), root, FILES, files_per_batch), "dataset_id", "events", "size")
     return catch_up(file_totals(files, *DATASET_KEY), "complete", table, commit)
 
 
+def _file_activity(files: DataFrame) -> DataFrame:
+    """Each file as a stretch of activity of its own, with the start of its time ``slot``."""
+    created = F.col("created")
+    return _once(having(files, "dataset_id", "created"), "dataset_id", "created", "size").select(
+        *DATASET_KEY,
+        (created - F.pmod(created, F.lit(BURST_GAP_SECONDS))).alias("slot"),
+        created.alias("first_time"),
+        created.alias("last_time"),
+        F.lit(1).alias("nfiles"),
+        or_zero("size").alias("size"),
+    )
+
+
 def _fused(activity: DataFrame, key: str) -> DataFrame:
+    """A dataset's stretches of activity that share ``key``, joined into one."""
     return activity.groupBy(*DATASET_KEY, key).agg(
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
@@ -88,19 +101,11 @@ def stream_production_bursts(
     folder = f"{output_folder(spark, out, 'stream')}/production_activity"
     table = PartitionedTable(spark, folder, ACTIVITY_SCHEMA, _part_by_range("slot", SECONDS_PER_RANGE))
 
-    def commit(version: int, files: DataFrame) -> None:
-        table.merge(version, files, lambda stored, new: _fused(stored.unionByName(new), "slot"))
+    def commit(version: int, activity: DataFrame) -> None:
+        table.merge(version, activity, lambda stored, new: _fused(stored.unionByName(new), "slot"))
 
-    created = F.col("created")
-    files = _new_files(for_large_state(spark), root, files_per_batch, ["dataset_id", "created"], "size").select(
-        *DATASET_KEY,
-        (created - F.pmod(created, F.lit(BURST_GAP_SECONDS))).alias("slot"),
-        created.alias("first_time"),
-        created.alias("last_time"),
-        F.lit(1).alias("nfiles"),
-        or_zero("size").alias("size"),
-    )
-    slots = catch_up(files, "append", table, commit)
+    files = stream_table(for_large_state(spark), root, FILES, files_per_batch)
+    slots = catch_up(_file_activity(files), "append", table, commit)
 
     in_time = Window.partitionBy(*DATASET_KEY).orderBy("slot")
     paused = slots.withColumn("paused", F.col("first_time") - F.lag("last_time").over(in_time) > BURST_GAP_SECONDS)
@@ -149,13 +154,15 @@ def stream_block_completion(
         log.replace(version, arrived.withColumn("batch", F.lit(version)))
         history = log.read([version])
         if version > 0:
-            touched = history.select(*BLOCK_KEY).distinct()
+            touched = broadcast_if_small(history.select(*BLOCK_KEY).distinct())
             history = history.unionByName(salted_join(log.read(range(version)), touched, BLOCK_KEY, "file_id"))
         changed = pin(block_completion(history))
         table.merge(version, changed, lambda stored, new: stored.join(new, BLOCK_KEY, "left_anti").unionByName(new))
 
     session = for_large_state(spark)
     blocks = stream_table(session, root, BLOCKS, files_per_batch).where("declared_files >= 1")
-    files = _new_files(session, root, files_per_batch, ["block_id", "created"])
-    arrivals = blocks.select(*BLOCK_KEY, "declared_files").unionByName(files, allowMissingColumns=True)
+    files = having(stream_table(session, root, FILES, files_per_batch), "block_id", "created")
+    arrivals = blocks.select(*BLOCK_KEY, "declared_files").unionByName(
+        _once(files, "block_id", "created"), allowMissingColumns=True
+    )
     return catch_up(arrivals, "append", table, commit)

@@ -15,7 +15,7 @@ FILES_PER_BATCH = 10_000
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 SMALL_STATE_SETTINGS = {PARTITIONS_SETTING: "4"}
-LARGE_STATE_SETTINGS = {
+LARGE_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,11 +31,11 @@ def for_small_state(spark: SparkSession) -> SparkSession:
 
 def for_large_state(spark: SparkSession) -> SparkSession:
     """A session for state of a row per catalog file, which belongs on the executors' disks, not in their heaps."""
-    settings = dict(LARGE_STATE_SETTINGS)
-    if is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+    defaults = dict(LARGE_STATE_DEFAULTS)
+    if is_local(spark):
         # Adaptive execution cannot merge state partitions, and Spark's default of 200 swamps one machine.
-        settings[PARTITIONS_SETTING] = str(spark.sparkContext.defaultParallelism)
-    return derive_session(spark, settings)
+        defaults[PARTITIONS_SETTING] = str(spark.sparkContext.defaultParallelism)
+    return derive_session(spark, {name: spark.conf.get(name, None) or value for name, value in defaults.items()})
 
 
 def catch_up(

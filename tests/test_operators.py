@@ -50,6 +50,15 @@ def test_positions_split_a_hot_group_over_tasks(spark, skewed):
     assert max(size for _, size in rows_of(numbered.groupBy(F.spark_partition_id()).count())) < len(skewed) / 3
 
 
+def test_results_stay_the_same_after_all_shuffle_output_is_lost(spark, skewed):
+    frame = frame_of(spark, skewed)
+    results = [with_position(frame, ["id"]), with_running_total(frame, "value", ["id"], ["group"])]
+    before = [rows_of(result) for result in results]
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert [rows_of(result) for result in results] == before
+
+
 @pytest.mark.parametrize("percent", [1, 50, 90, 100])
 def test_quantiles_are_exact(spark, skewed, percent):
     rows = [(group, number, number % 37) for group, number, _ in skewed]

@@ -15,7 +15,7 @@ from stowage.streaming.replicas import (
     stream_site_daily_totals,
     stream_site_drop_alerts,
 )
-from stowage.streaming.runner import LARGE_STATE_SETTINGS
+from stowage.streaming.runner import LARGE_STATE_DEFAULTS
 from tests.awkward import awkward_rows
 from tests.checking import assert_matches_sql, rows_of
 from tests.tables import DAY, block, file, replica, write_tables
@@ -90,7 +90,7 @@ def test_a_late_file_fuses_two_bursts(spark, feed):
     assert rows_of(bursts, "first_time", "last_time", "nfiles") == [(0, 21_600, 2), (43_201, 43_201, 1)]
     bursts = feed(stream_production_bursts, file(4, created=21_601), file(1, created=0))
     assert rows_of(bursts, "first_time", "last_time", "nfiles") == [(0, 43_201, 4)]
-    assert all(spark.conf.get(setting, None) is None for setting in LARGE_STATE_SETTINGS)
+    assert all(spark.conf.get(setting, None) is None for setting in LARGE_STATE_DEFAULTS)
 
 
 def test_a_block_follows_its_files_from_open_to_overfull(feed):
