@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.arguments import DEFAULT_DAY, DEFAULT_INSTANCE, parse_day, parse_instance
-from stowage.functions.numbers import total
+from stowage.functions.numbers import array_total, total
 from stowage.jobs.together import run_together
 from stowage.plans.campaigns.sites import CampaignTables, size_vectors
 from stowage.plans.campaigns.sizes import (
@@ -59,8 +59,9 @@ def _report_common_campaigns(tables: CampaignTables) -> None:
 
 
 def _write_ranking(tables: CampaignTables, ranking: str, out: str) -> DataFrame:
-    leaders = tables.with_leading_sites(largest_campaigns(tables.sizes, ranking, RANKING_LENGTH))
-    in_order = leaders.coalesce(1).sortWithinPartitions("position")
+    leaders = largest_campaigns(tables.sizes, ranking, RANKING_LENGTH)
+    vectors = size_vectors(tables.site_sizes_of(leaders), tables.sites)
+    in_order = tables.with_leading_sites(leaders).join(vectors, "campaign").coalesce(1).sortWithinPartitions("position")
     written = through_csv(with_site_columns(in_order, RANKING_COLUMNS, tables.sites), f"{out}/by_{ranking}")
     return written.select(*RANKING_COLUMNS)
 
@@ -167,4 +168,4 @@ def campaign_site_matrix(spark: SparkSession, root: str, out: str | None = None,
     matrix = size_vectors(tables.site_sizes, tables.sites)
     folder = f"{output_folder(spark, out, 'campaigns')}/campaign_site_matrix"
     write_csv(with_site_columns(matrix, ["campaign"], tables.sites), folder)
-    return matrix
+    return matrix.withColumn("total", array_total("sizes"))

@@ -6,7 +6,6 @@ no more such rows than there are sites, so windows and lists per campaign stay s
 
 from __future__ import annotations
 
-import json
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stowage.arguments import DEFAULT_DAY
 from stowage.functions.names import with_campaign
-from stowage.functions.numbers import array_total, or_zero, wide
+from stowage.functions.numbers import or_zero, wide
 from stowage.operators.bounded import site_names
 from stowage.operators.filters import having
 from stowage.operators.ranking import top
@@ -36,26 +35,17 @@ def campaign_site_sizes(spark: SparkSession, root: str, day: str = DEFAULT_DAY)
     )
 
 
-def _text_array(values: list[str]) -> Column:
-    """A constant array that reaches Spark in one piece, and is typed even when it is empty."""
-    return F.from_json(F.lit(json.dumps(values)), "array<string>")
-
-
 def size_vectors(site_sizes: DataFrame, sites: list[str]) -> DataFrame:
-    """Per campaign, ``sizes`` with its bytes at each of ``sites`` (0 where it has none) and their ``total``."""
-    held = F.col("held")
-    per_campaign = site_sizes.groupBy("campaign").agg(
-        F.map_from_entries(F.collect_list(F.struct("site", or_zero("size")))).alias("held")
-    )
-    return per_campaign.select(
-        "campaign",
-        F.transform(_text_array(sites), lambda site: or_zero(held[site])).alias("sizes"),
-        array_total(F.map_values(held)).alias("total"),
-    )
+    """Per campaign, the list ``sizes`` with its bytes at each of ``sites``, 0 where it has none."""
+    cells = [f"site_{index}" for index in range(len(sites))]
+    # Bringing a campaign's few rows together first shuffles them, not a mostly empty wide row for each.
+    matrix = site_sizes.repartition("campaign").groupBy("campaign").pivot("site", sites).sum("size")
+    filled = ", ".join(f"coalesce({cell}, 0)" for cell in cells)
+    return matrix.toDF("campaign", *cells).selectExpr("campaign", f"CAST(array({filled}) AS array<bigint>) AS sizes")
 
 
-def campaign_top_sites(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """Every campaign's number of sites with bytes, and the two that hold most (``mss``: most significant site)."""
+def leading_holders(site_sizes: DataFrame) -> DataFrame:
+    """Per campaign, the number of ``sites`` with bytes and the two with most, ties by name; null where missing."""
     by_size = Window.partitionBy("campaign").orderBy(F.desc("size"), "site")
     place = F.when(F.col("size") > 0, F.row_number().over(by_size))
 
@@ -63,8 +53,7 @@ def campaign_top_sites(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -
         return F.max(F.when(F.col("place") == wanted, F.col(column)))
 
     return (
-        campaign_site_sizes(spark, root, day)
-        .withColumn("place", place)
+        site_sizes.withColumn("place", place)
         .groupBy("campaign")
         .agg(
             F.count("place").cast("int").alias("sites"),
@@ -76,6 +65,26 @@ def campaign_top_sites(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -
     )
 
 
+def _filled_with_idle_sites(holders: DataFrame, sites: list[str]) -> DataFrame:
+    """Give the places that no holder takes to the first other ``sites``, with 0 bytes."""
+    first, second = (F.lit(name).cast("string") for name in [*sites, None, None][:2])
+    winner = F.coalesce("mss_name", first)
+    runner_up = F.coalesce("second_mss_name", F.when(winner == first, second).otherwise(first))
+    return holders.withColumns(
+        {
+            "mss_name": winner,
+            "mss": or_zero("mss"),
+            "second_mss_name": runner_up,
+            "second_mss": F.when(runner_up.isNotNull(), or_zero("second_mss")),
+        }
+    )
+
+
+def campaign_top_sites(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Every campaign's number of sites with bytes, and the two that hold most (``mss``: most significant site)."""
+    return leading_holders(campaign_site_sizes(spark, root, day))
+
+
 class CampaignTables:
     """What the campaign rankings, charts and reports of one day share. Each table is computed once, on first use."""
 
@@ -104,32 +113,18 @@ class CampaignTables:
         counts = self.site_sizes.groupBy("site").agg(F.count("*").alias("campaign_count"))
         return top(counts, limit, [F.desc("campaign_count"), "site"])
 
+    def site_sizes_of(self, leaders: DataFrame) -> DataFrame:
+        """The rows of ``site_sizes`` that belong to a top list of campaigns."""
+        return self.site_sizes.join(F.broadcast(leaders), "campaign", "left_semi")
+
     def with_leading_sites(self, leaders: DataFrame) -> DataFrame:
-        """Add to a top list of campaigns their ``sizes`` per site, their number of sites and the two largest.
+        """Add to a top list of campaigns their number of sites and the two largest.
 
         All sites compete, with 0 bytes where a campaign is absent, and ties go by name. So the runner-up of
         a campaign with a single site holds none of it; ``campaign_top_sites`` names only real holders.
         """
-        theirs = self.site_sizes.join(F.broadcast(leaders), "campaign", "left_semi")
-        contest = F.zip_with(
-            "sizes",
-            _text_array(self.sites),
-            lambda size, site: F.struct((-size).alias("order"), site.alias("site"), size.alias("size")),
-        )
-        return (
-            size_vectors(theirs, self.sites)
-            .join(F.broadcast(leaders), "campaign")
-            .withColumn("contest", F.sort_array(contest))
-            .selectExpr(
-                *leaders.columns,
-                "sizes",
-                "size(array_remove(sizes, 0)) AS sites",
-                "get(contest, 0).size AS mss",
-                "get(contest, 0).site AS mss_name",
-                "get(contest, 1).size AS second_mss",
-                "get(contest, 1).site AS second_mss_name",
-            )
-        )
+        holders = leading_holders(self.site_sizes_of(leaders))
+        return _filled_with_idle_sites(holders, self.sites).join(F.broadcast(leaders), "campaign")
 
     def site_shares(self, limit: int) -> DataFrame:
         """For the first ``limit`` campaigns of both rankings, the sites that hold enough to show in a pie chart."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -35,7 +37,11 @@ def derive_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSes
     """A second session on the same cluster, with the settings of ``spark`` overridden by ``settings``."""
     derived = spark.newSession()
     initial = derived.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
+    for name, value in spark.conf.getAll.items():
         if initial.get(name) != value:
-            derived.conf.set(name, value)
+            # A session may list settings that only the whole cluster can have; those need no copying.
+            with suppress(AnalysisException):
+                derived.conf.set(name, value)
+    for name, value in settings.items():
+        derived.conf.set(name, value)
     return derived

@@ -1,13 +1,15 @@
-"""Sources, sinks and the shared folder."""
+"""Sources, sinks, sessions and the shared folder."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators.bounded import local_frame
+from stowage.session import derive_session
 from stowage.sinks.csv import through_csv
 from stowage.sinks.versions import PartitionedTable, VersionedTable
 from stowage.sources.dumps import read_dump_lines
@@ -73,6 +75,14 @@ def test_default_outputs_are_new_folders_in_the_shared_folder(spark):
     assert first != second and first.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_derived_session_inherits_settings_and_keeps_its_own(spark, configure):
+    configure({"spark.sql.ansi.enabled": "false", "spark.stowage.example": "inherited"})
+    SparkSession.builder.config("spark.executor.memory", "2g").getOrCreate()
+    derived = derive_session(spark, {"spark.sql.ansi.enabled": "true"})
+    assert derived.conf.get("spark.stowage.example") == "inherited"
+    assert [session.conf.get("spark.sql.ansi.enabled") for session in (spark, derived)] == ["false", "true"]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
