@@ -6,6 +6,7 @@ from stowage.jobs import campaigns as campaign_jobs
 from stowage.jobs import catalog as catalog_jobs
 from stowage.jobs import dumps, state, summaries
 from stowage.jobs import replicas as replica_jobs
+from stowage.jobs import tiers as tier_jobs
 from stowage.models import file_sizes as file_size_models
 from stowage.models import growth, recommendations, removals, site_profiles
 from stowage.models import tiers as tier_models
@@ -15,7 +16,6 @@ from stowage.plans.replicas import estimates, history, quality, rebalancing, rec
 from stowage.plans.storage import footprint
 from stowage.reports import campaigns as campaign_reports
 from stowage.reports import storage as storage_reports
-from stowage.reports import tiers as tier_reports
 from stowage.streaming import catalog as catalog_streams
 from stowage.streaming import replicas as replica_streams
 from stowage.streaming import storage as storage_streams
@@ -42,7 +42,7 @@ COMMANDS = {
         state.replica_state_upsert,
         summaries.approx_weekly_blocks,
         # Reports
-        tier_reports.report_tiers,
+        tier_jobs.report_tiers,
         campaign_reports.report_campaigns,
         campaign_reports.report_campaign_tier,
         campaign_reports.report_campaign_overview,

@@ -1,26 +1,14 @@
-"""The tier report: which data tiers dominate each class of sites and the catalog."""
+"""The tier tables: which data tiers dominate each class of sites and the catalog."""
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.arguments import DEFAULT_DAY, DEFAULT_INSTANCE, parse_day, parse_instance
 from stowage.functions.formatting import markdown_row, terabytes_text
-from stowage.jobs.catalog import DATASET_TOTALS_FOLDER, dataset_file_totals
-from stowage.jobs.replicas import replica_daily
-from stowage.jobs.together import run_together
-from stowage.plans.catalog.totals import DATASET_TOTALS_SCHEMA
-from stowage.plans.replicas.base import ENTRY_SCHEMA
 from stowage.plans.replicas.usage import REPORTED_SITE_CLASSES, rank_tiers_by_site_class
 from stowage.plans.tiers import rank_tiers
-from stowage.reports.storage import footprint_section, listed_footprint
-from stowage.sinks.folders import dated_folder
-from stowage.sinks.markdown import Section, ordered_lines_by, write_report
-from stowage.sources.csv import read_csv
-from stowage.workspace import output_folder, pin
+from stowage.sinks.markdown import Section, ordered_lines_by
 
 REPORTED_TIERS = 5
 TIER_HEADER = ("Tier", "Count", "Size (TB)")
@@ -43,27 +31,7 @@ def tier_lines(entries: DataFrame, dataset_totals: DataFrame) -> DataFrame:
     )
 
 
-def report_tiers(
-    spark: SparkSession, root: str, out: str | None = None, day: str = DEFAULT_DAY, instance: str = DEFAULT_INSTANCE
-) -> DataFrame:
-    """From the raw tables to ``<out>/tiers.md``: the leading tiers per site class and in the catalog, then streams.
-
-    The replica entries go to ``<out>/replicas/YYYY/MM/DD`` and the dataset totals to ``<out>/datasets``. The
-    report is made from those files, and not at all if either fails.
-    """
-    snapshot_date = parse_day(day)
-    parse_instance(instance)
-    out = output_folder(spark, out, "tier_report")
-    aggregates = {
-        "replica entries": partial(replica_daily, spark, root, f"{out}/replicas", day),
-        "dataset totals": partial(dataset_file_totals, spark, root, out, instance),
-    }
-    run_together(spark, aggregates)
-
-    entries = read_csv(spark, dated_folder(f"{out}/replicas", snapshot_date), ENTRY_SCHEMA)
-    rows = pin(tier_lines(entries, read_csv(spark, f"{out}/{DATASET_TOTALS_FOLDER}", DATASET_TOTALS_SCHEMA)))
+def tier_sections(rows: DataFrame) -> list[Section]:
+    """The tables of ``tier_lines``: the site classes in order, then the catalog."""
     lines = ordered_lines_by(rows, "section")
-    sections = [Section(heading, TIER_HEADER, lines[name]) for name, heading in HEADINGS.items()]
-    sections.append(footprint_section(listed_footprint(spark, root)))
-    write_report(spark, f"{out}/tiers.md", f"Data tiers on {snapshot_date}", sections)
-    return rows
+    return [Section(heading, TIER_HEADER, lines[name]) for name, heading in HEADINGS.items()]
