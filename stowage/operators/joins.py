@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT_SETTING = "spark.stowage.rowsPerSalt"
@@ -10,6 +10,21 @@ DEFAULT_ROWS_PER_SALT = 100_000
 MAX_SALTS = 20_000
 # Any key beyond the heaviest 1,000 holds under 0.1% of the rows, and is joined without salt.
 MAX_HOT_KEYS = 1_000
+# Key sizes are estimated from about this many rows for each salt's worth.
+PROBES_PER_SALT = 100
+
+
+def _salts_per_key(rows: DataFrame, on: list[str]) -> Column | None:
+    """How many salts each key needs, as an expression; None if no key is heavy."""
+    per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, None) or DEFAULT_ROWS_PER_SALT)
+    probes = min(PROBES_PER_SALT, per_salt)
+    key = F.xxhash64(*on)
+    counts = rows.select(key.alias("key")).sample(probes / per_salt, seed=0).groupBy("key").count()
+    hot = counts.where(F.col("count") > probes).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    if not hot:
+        return None
+    ways = min(hot[0]["count"] // probes + 1, MAX_SALTS)
+    return F.when(key.isin([row["key"] for row in hot]), ways).otherwise(1)
 
 
 def salted_join(
@@ -17,20 +32,14 @@ def salted_join(
 ) -> DataFrame:
     """Join many ``rows`` per key to a ``lookup`` with one row per key, spreading heavy keys over many tasks.
 
-    One pre-aggregated count finds the heavy keys. Their rows get a salt from the hash of ``spread_by``, so
-    a retried task salts alike, and only their lookup rows are repeated. ``like`` may name a cheaper frame
-    with the same heavy keys to count instead. ``how`` is an inner or a left join of any kind, and the
-    ``on`` columns must have the same types on both sides.
+    The result is that of the plain join; an estimate of the key sizes only decides where rows are sent.
+    Rows of heavy keys get a salt from the hash of ``spread_by``, so a retried task salts alike, and only
+    their lookup rows are repeated. ``like`` may name a cheaper frame with the same heavy keys to estimate
+    from. ``how`` is an inner or a left join of any kind, and ``on`` must have the same types on both sides.
     """
-    per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, None) or DEFAULT_ROWS_PER_SALT)
-    key = F.xxhash64(*on)
-    counts = (rows if like is None else like).groupBy(key.alias("key")).count()
-    hot = counts.where(F.col("count") > per_salt).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    if not hot:
+    salts = _salts_per_key(rows if like is None else like, on)
+    if salts is None:
         return rows.join(lookup, on, how)
-
-    ways = min(hot[0]["count"] // per_salt + 1, MAX_SALTS)
-    salts = F.when(key.isin([row["key"] for row in hot]), ways).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -72,7 +72,9 @@ def with_running_total(frame: DataFrame, value: str, order_by: Ordering, group_b
     within = Window.partitionBy(*piece).orderBy(*order_by)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.join(F.broadcast(carried), piece, "left").select(
+    # Hashing would put several slices in one task and none in others.
+    slice_per_task = rows.repartitionById(max(rows.rdd.getNumPartitions(), 1), "_slice")
+    return slice_per_task.join(F.broadcast(carried), piece, "left").select(
         *frame.columns,
         (or_zero("_rows_before") + F.row_number().over(within)).alias("position"),
         (or_zero("_sum_before") + F.sum(value).over(so_far)).alias("running_total"),

@@ -48,11 +48,12 @@ def catalog_replica_reconciliation(spark: SparkSession, root: str, day: str = DE
 
 def orphan_replicas(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Stored blocks that no catalog instance knows, per site and dataset."""
-    known = having(Catalog(spark, root).blocks, "block_name").select("block_name").distinct()
+    rows = read_snapshot(spark, root, day)
+    replicas = distinct_sized(rows, "block_name", "dataset", "site")
+    known = Catalog(spark, root).blocks.select("block_name", F.lit(True).alias("known")).distinct()
     orphan = F.col("known").isNull()
     return (
-        distinct_sized(read_snapshot(spark, root, day), "block_name", "dataset", "site")
-        .join(known.withColumn("known", F.lit(True)), "block_name", "left")
+        salted_join(replicas, known, ["block_name"], "dataset", "left", like=rows)
         .groupBy("site", "dataset")
         .agg(
             F.count("*").alias("blocks"),
@@ -73,12 +74,9 @@ def unreplicated_blocks(spark: SparkSession, root: str, day: str = DEFAULT_DAY)
         .groupBy("block_name")
         .agg(F.max("snapshot_date").alias("last_seen"))
     )
-    missing = (
-        having(catalog.blocks, "block_name")
-        .where(F.col("created") < day_start(today))
-        .join(sightings, "block_name", "left")
-        .where(~F.col("last_seen").eqNullSafe(today))
-    )
+    due = having(catalog.blocks, "block_name").where(F.col("created") < day_start(today))
+    sighted = salted_join(due, sightings, ["block_name"], "block_id", "left")
+    missing = sighted.where(~F.col("last_seen").eqNullSafe(today))
     valid = catalog.valid_datasets.select(*DATASET_KEY, "dataset")
     return salted_join(missing, valid, DATASET_KEY, "block_id", like=catalog.blocks).select(
         *BLOCK_KEY, "dataset", F.col("declared_bytes").alias("size"), "last_seen"

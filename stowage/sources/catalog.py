@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stowage.arguments import parse_instance, parse_list
 from stowage.sources.schemas import ACCESS_TYPES, BLOCKS, DATASETS, FILES, Table
-from stowage.sources.tables import read_table
+from stowage.sources.tables import read_table, stored_bytes
 
 # Every instance numbers its own rows, so an id means something only together with its instance.
 DATASET_KEY = ["inst", "dataset_id"]
@@ -19,6 +19,7 @@ FILE_KEY = ["inst", "file_id"]
 ACCESS_TYPE_KEY = ["inst", "access_type_id"]
 
 VALID = "VALID"
+MAX_BROADCAST_BYTES = 1024**2
 
 
 class Catalog:
@@ -57,8 +58,13 @@ class Catalog:
 
     @cached_property
     def access_types(self) -> DataFrame:
-        """What each access type id means in each instance."""
-        return self.read(ACCESS_TYPES)
+        """What each access type id means in each instance.
+
+        Most datasets share one type, which a shuffled join would send to one task, so this is broadcast if small.
+        """
+        types = self.read(ACCESS_TYPES)
+        is_small = stored_bytes(self._spark, self._root, ACCESS_TYPES) <= MAX_BROADCAST_BYTES
+        return F.broadcast(types) if is_small else types
 
     @cached_property
     def valid_datasets(self) -> DataFrame:

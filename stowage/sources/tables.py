@@ -39,6 +39,11 @@ def read_table(spark: SparkSession, root: str, table: Table) -> DataFrame:
     return _with_working_names(spark.read.load(**_location(spark, root, table)), table)
 
 
+def stored_bytes(spark: SparkSession, root: str, table: Table) -> int:
+    """The size of a table's files."""
+    return filesystem.size(spark, _location(spark, root, table)["path"])
+
+
 def read_snapshot(spark: SparkSession, root: str, day: str) -> DataFrame:
     """The replica rows of one snapshot day, given as ``YYYYMMDD``."""
     on_day = F.col("snapshot_date") == parse_day(day)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from stowage.commands import COMMANDS
+from stowage.sources import catalog
 from tests.checking import plan_of
 
 
@@ -48,6 +49,16 @@ def test_site_overlap_joins_nothing(plan):
     assert "Join" not in plan("site_overlap")
 
 
+def test_each_slice_of_a_running_total_gets_a_task_of_its_own(plan):
+    before_carry = plan("dataset_concentration").partition("BroadcastExchange")[0]
+    assert re.findall(r"Exchange (\w+)", before_carry) == ["shufflepartitionidpassthrough"]
+
+
+def test_access_types_are_broadcast_even_where_spark_would_not(plan):
+    assert re.findall(r"BroadcastExchange.*?/(\w+)\.parquet", plan("campaign_sizes"), re.DOTALL) == ["access_types"]
+
+
 @pytest.mark.parametrize("name", ["campaign_sizes", "dataset_file_totals", "retired_data_on_disk", "orphan_replicas"])
-def test_nothing_that_grows_is_forced_into_a_broadcast(plan, name):
+def test_nothing_is_forced_into_a_broadcast_beyond_the_size_check(plan, monkeypatch, name):
+    monkeypatch.setattr(catalog, "MAX_BROADCAST_BYTES", 0)
     assert "Broadcast" not in plan(name)
