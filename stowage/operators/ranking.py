@@ -45,43 +45,57 @@ def with_position(frame: DataFrame, order_by: Ordering, group_by: Sequence[str]
     )
 
 
+class _Slices:
+    """Rows cut into pinned slices. A piece is the part of one group that lies in one slice."""
+
+    def __init__(self, frame: DataFrame, order_by: Ordering, group_by: Sequence[str]):
+        self._rows = pin(_sliced(frame, [*group_by, *order_by]))
+        self._piece = [*group_by, "_slice"]
+        self.all_pieces = Window.partitionBy(*group_by)
+        self.earlier_pieces = self.all_pieces.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        in_piece = Window.partitionBy(*self._piece).orderBy(*order_by)
+        self.piece_so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        self.whole_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def carry(self, subtotals: Sequence[Column], carried: dict[str, Column]) -> DataFrame:
+        """The rows with the ``carried`` columns, which are window functions over the pieces' ``subtotals``.
+
+        They are null for a group that lies within one slice. That leaves at most two rows per slice to broadcast.
+        """
+        pieces = self._rows.groupBy(*self._piece).agg(*subtotals)
+        cut = pieces.withColumns({**carried, "_pieces": F.count("*").over(self.all_pieces)}).where("_pieces > 1")
+        # Hashing would put several slices in one task and none in others.
+        slice_per_task = self._rows.repartitionById(max(self._rows.rdd.getNumPartitions(), 1), "_slice")
+        return slice_per_task.join(F.broadcast(cut), self._piece, "left")
+
+
 def with_running_total(frame: DataFrame, value: str, order_by: Ordering, group_by: Sequence[str] = ()) -> DataFrame:
     """Add up a non-null ``value`` in order within each group.
 
     Adds ``position`` (from 1), ``running_total`` (including the row) and ``group_total``.
     """
-    piece = [*group_by, "_slice"]
-    rows = pin(_sliced(frame, [*group_by, *order_by]))
-
-    # Only a group that a boundary cuts needs anything from other slices: at most two rows per slice.
-    group = Window.partitionBy(*group_by)
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.groupBy(*piece)
-        .agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
-        .select(
-            *piece,
-            F.sum("_rows").over(earlier).alias("_rows_before"),
-            F.sum("_sum").over(earlier).alias("_sum_before"),
-            F.sum("_sum").over(group).alias("_group_sum"),
-            F.count("*").over(group).alias("_pieces"),
-        )
-        .where("_pieces > 1")
-    )
-
-    within = Window.partitionBy(*piece).orderBy(*order_by)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Hashing would put several slices in one task and none in others.
-    slice_per_task = rows.repartitionById(max(rows.rdd.getNumPartitions(), 1), "_slice")
-    return slice_per_task.join(F.broadcast(carried), piece, "left").select(
+    slices = _Slices(frame, order_by, group_by)
+    carried = {
+        "_rows_before": F.sum("_rows").over(slices.earlier_pieces),
+        "_sum_before": F.sum("_sum").over(slices.earlier_pieces),
+        "_group_sum": F.sum("_sum").over(slices.all_pieces),
+    }
+    return slices.carry([F.count("*").alias("_rows"), F.sum(value).alias("_sum")], carried).select(
         *frame.columns,
-        (or_zero("_rows_before") + F.row_number().over(within)).alias("position"),
-        (or_zero("_sum_before") + F.sum(value).over(so_far)).alias("running_total"),
-        F.coalesce("_group_sum", F.sum(value).over(whole)).alias("group_total"),
+        (or_zero("_rows_before") + F.row_number().over(slices.piece_so_far)).alias("position"),
+        (or_zero("_sum_before") + F.sum(value).over(slices.piece_so_far)).alias("running_total"),
+        F.coalesce("_group_sum", F.sum(value).over(slices.whole_piece)).alias("group_total"),
     )
 
 
+def with_running_min(frame: DataFrame, value: str, order_by: Ordering, group_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``running_min``: the least non-null ``value`` of the group up to and including the row."""
+    slices = _Slices(frame, order_by, group_by)
+    rows = slices.carry([F.min(value).alias("_min")], {"_min_before": F.min("_min").over(slices.earlier_pieces)})
+    least = F.least("_min_before", F.min(value).over(slices.piece_so_far))
+    return rows.select(*frame.columns, least.alias("running_min"))
+
+
 def ranked_values(frame: DataFrame, value: str, group_by: Sequence[str]) -> DataFrame:
     """Each group's distinct non-null values with their ranks, to aggregate with ``nth_smallest`` or ``quantile``."""
     counted = frame.where(F.col(value).isNotNull()).groupBy(*group_by, value).count()

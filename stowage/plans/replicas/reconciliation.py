@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.arguments import DEFAULT_DAY, DEFAULT_INSTANCE, parse_day
@@ -11,7 +11,7 @@ from stowage.functions.numbers import or_zero, total
 from stowage.functions.times import day_start
 from stowage.operators.filters import having
 from stowage.operators.joins import salted_join
-from stowage.operators.ranking import quantile, ranked_values
+from stowage.operators.ranking import quantile, ranked_values, with_running_min
 from stowage.plans.replicas.base import distinct_sized
 from stowage.sources.catalog import ACCESS_TYPE_KEY, BLOCK_KEY, DATASET_KEY, Catalog
 from stowage.sources.schemas import REPLICAS
@@ -134,14 +134,16 @@ def dataset_site_completeness(spark: SparkSession, root: str, day: str = DEFAULT
 def tape_waits(blocks: DataFrame, rows: DataFrame) -> DataFrame:
     """The blocks that reached tape, with the ``wait`` until their first copy that is not older than they are.
 
-    This is an as-of join. Blocks and copies share one timeline per name, so repeated names never multiply.
+    This is an as-of join. Blocks and copies share one timeline per name, which is read backwards with a
+    copy before a block of the same second. So repeated names neither multiply nor crowd into one task.
     """
     copies = having(rows, "block_name", "created").where(is_tape()).select("block_name", "created").distinct()
     timeline = blocks.select(*BLOCK_KEY, "dataset_id", "block_name", "created").unionByName(
         copies.withColumn("copied", F.col("created")), allowMissingColumns=True
     )
-    next_copy = F.min("copied").over(Window.partitionBy("block_name").orderBy(F.desc("created")))
-    return having(timeline.withColumn("wait", next_copy - F.col("created")), "block_id", "wait")
+    backwards = [F.desc("created"), F.asc_nulls_first("block_id")]
+    next_copies = with_running_min(timeline, "copied", backwards, ["block_name"])
+    return having(next_copies.withColumn("wait", F.col("running_min") - F.col("created")), "block_id", "wait")
 
 
 def tape_archival_latency(spark: SparkSession, root: str, instance: str = DEFAULT_INSTANCE) -> DataFrame:
