@@ -127,10 +127,12 @@ def block_completion(registrations: DataFrame) -> DataFrame:
     )
     # A complete block was completed by its latest file. Only an overfull one needs its files ranked.
     settled = blocks.where(seen <= declared).withColumn("completed_at", F.when(seen == declared, F.col("latest")))
-    times = registrations.drop("declared_files")
+    their_files = salted_join(
+        registrations.drop("declared_files"), broadcast_if_small(blocks.where(seen > declared)), BLOCK_KEY, "file_id"
+    )
     status = [*BLOCK_KEY, "declared_files", "seen_files", "state"]
     overfull = (
-        ranked_values(salted_join(times, blocks.where(seen > declared), BLOCK_KEY, "file_id"), "created", status)
+        ranked_values(their_files, "created", status)
         .groupBy(*status)
         .agg(nth_smallest("created", declared).alias("completed_at"))
     )
@@ -142,8 +144,8 @@ def stream_block_completion(
 ) -> DataFrame:
     """Keep in ``<out>/block_completion`` whether, and since when, each block has all its declared files.
 
-    Blocks and files may arrive in any order. They are logged to ``<out>/block_registrations``, and only the
-    blocks that a batch touches are assessed again.
+    Blocks and files may arrive in any order. Which file completed a block can change with any late file, so
+    all are kept, in ``<out>/block_registrations``. Only the blocks that a batch touches are assessed again.
     """
     out = output_folder(spark, out, "stream")
     log = PartitionedTable(spark, f"{out}/block_registrations", REGISTRATION_SCHEMA, F.col("batch"))
@@ -151,18 +153,18 @@ def stream_block_completion(
     table = PartitionedTable(spark, f"{out}/block_completion", COMPLETION_SCHEMA, part)
 
     def commit(version: int, arrived: DataFrame) -> None:
-        log.replace(version, arrived.withColumn("batch", F.lit(version)))
+        log.replace(version, arrived.distinct().withColumn("batch", F.lit(version)))
         history = log.read([version])
         if version > 0:
             touched = broadcast_if_small(history.select(*BLOCK_KEY).distinct())
-            history = history.unionByName(salted_join(log.read(range(version)), touched, BLOCK_KEY, "file_id"))
+            earlier = salted_join(log.read(range(version)), touched, BLOCK_KEY, "file_id")
+            history = history.unionByName(earlier).distinct()
         changed = pin(block_completion(history))
         table.merge(version, changed, lambda stored, new: stored.join(new, BLOCK_KEY, "left_anti").unionByName(new))
 
-    session = for_large_state(spark)
-    blocks = stream_table(session, root, BLOCKS, files_per_batch).where("declared_files >= 1")
-    files = having(stream_table(session, root, FILES, files_per_batch), "block_id", "created")
+    blocks = stream_table(spark, root, BLOCKS, files_per_batch).where("declared_files >= 1")
+    files = having(stream_table(spark, root, FILES, files_per_batch), "block_id", "created")
     arrivals = blocks.select(*BLOCK_KEY, "declared_files").unionByName(
-        _once(files, "block_id", "created"), allowMissingColumns=True
+        files.select(*BLOCK_KEY, "file_id", "created"), allowMissingColumns=True
     )
-    return catch_up(arrivals, "append", table, commit)
+    return catch_up(arrivals, "append", table, commit, stateless=True)
