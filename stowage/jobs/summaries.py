@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stowage.arguments import parse_day
 from stowage.functions.names import is_disk, with_tier
 from stowage.functions.sketches import distinct_sketch, fingerprint
 from stowage.operators.filters import having
@@ -40,8 +41,16 @@ def trailing_blocks(spark: SparkSession, folder: str, days: int) -> DataFrame:
     )
 
 
-def approx_weekly_blocks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Estimated distinct blocks on disk per tier, by day and trailing week. Keeps ``<out>/block_summaries``."""
+def approx_weekly_blocks(
+    spark: SparkSession, root: str, out: str | None = None, refresh_from: str | None = None
+) -> DataFrame:
+    """Estimated distinct blocks on disk per tier, by day and trailing week. Keeps ``<out>/block_summaries``.
+
+    A regular run passes ``refresh_from``, so that only the snapshots from that day on are read again.
+    """
+    rows = read_table(spark, root, REPLICAS)
+    if refresh_from:
+        rows = rows.where(F.col("snapshot_date") >= parse_day(refresh_from))
     folder = f"{output_folder(spark, out, 'block_summaries')}/block_summaries"
-    store_block_summaries(read_table(spark, root, REPLICAS), folder)
+    store_block_summaries(rows, folder)
     return trailing_blocks(spark, folder, WEEK_DAYS).withColumnRenamed("period_blocks", "week_blocks")

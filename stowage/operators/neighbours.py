@@ -5,7 +5,8 @@ in several random orders of the sites and sorted, which is MinHash with bands of
 similar sets land close together, and no bucket can grow hot. Nearby sets are compared exactly.
 
 How wide the search must be depends on the data, so it is not fixed. A sample of the sets is searched
-exhaustively, and the search is widened until it does as well on that sample.
+exhaustively, and the search is widened until it does nearly as well on that sample. A few of the other
+sets may still miss their best match.
 """
 
 from __future__ import annotations
@@ -113,7 +114,7 @@ def _match_lone_sets(sets: DataFrame, sites: list[str], minimum: float) -> DataF
     for attempt in count():
         found = pin(_best(found.unionByName(_search(sets, sites, minimum, attempt))))
         if found.join(goals, "name").where("similarity > goal").count() >= needed:
-            return found
+            return _best(found.unionByName(exact))
 
 
 def nearest_sets(members: DataFrame, sites: list[str], minimum: float) -> DataFrame:

@@ -53,6 +53,14 @@ def test_summaries_stored_day_by_day_answer_any_period(spark, tmp_path):
     assert rows_of(trailing_blocks(spark, folder, 11)) == [(DAY, "RAW", 2, 2), (later, "RAW", 1, 2)]
 
 
+def test_a_week_needs_only_the_summaries_of_its_earlier_days(spark, tmp_path):
+    later, out = DAY + timedelta(days=1), str(tmp_path / "out")
+    approx_weekly_blocks(spark, write_tables(tmp_path / "first", replica(block="a"), replica(block="b")), out)
+    root = write_tables(tmp_path / "second", replica(block="not read"), replica(block="c", day=later))
+    weeks = approx_weekly_blocks(spark, root, out, refresh_from="20170301")
+    assert rows_of(weeks) == [(DAY, "RAW", 2, 2), (later, "RAW", 1, 3)]
+
+
 @with_large_input
 def test_file_size_quantiles(spark, root):
     sql = """SELECT string_split(d_dataset, '/')[4] AS tier, list(f_file_size ORDER BY f_file_size)

@@ -49,6 +49,11 @@ def test_footprint_of_real_folders(spark, tmp_path):
     assert rows_of(live_storage_footprint(spark, root), "position", "stream", "bytes") == expected
 
 
+def test_footprint_when_no_folder_exists(spark, tmp_path):
+    footprint = live_storage_footprint(spark, write_tables(tmp_path, storage_stream("Gone", f"{tmp_path}/gone")))
+    assert rows_of(footprint) == [(1, "Gone", 0, "0.0 B"), (2, "Total", 0, "0.0 B")]
+
+
 def test_tier_report_has_its_sections_in_order(spark, sample_root, tmp_path):
     rows = rows_of(report_tiers(spark, sample_root, str(tmp_path)))
     title, tables = tables_of(tmp_path / "tiers.md")
