@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stowage.workspace import pin
+
 # Sites are physical places, some hundreds of them however much data they hold.
 MAX_SITES = 5_000
 MAX_DAYS = 50_000
@@ -44,8 +46,6 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``frame`` ready for a join: broadcast if it proves to be small, otherwise left to be shuffled."""
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    """``frame`` computed once and ready for a join: broadcast if it proves to be small, otherwise shuffled."""
+    pinned = pin(frame)
+    return F.broadcast(pinned) if pinned.count() <= max_rows else pinned

@@ -23,7 +23,7 @@ EDGES_PER_TASK = 500_000
 ROWS_PER_BATCH = 10_000
 
 
-def _least_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes 0, 1, ..., the least node that each can reach over the edges ``left[i]`` to ``right[i]``."""
     root = np.arange(nodes)
     while (apart := root[left] != root[right]).any():
@@ -44,7 +44,7 @@ def _local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ranked = ends.group_by(["rank", "node"], use_threads=False).aggregate([])
     nodes = ranked.sort_by([("rank", "ascending"), ("node", "ascending")])["node"].combine_chunks()
     left, right = (pc.index_in(edges[end], nodes).to_numpy() for end in "ab")
-    roots = nodes.take(_least_connected(len(nodes), left, right))
+    roots = nodes.take(least_connected(len(nodes), left, right))
     yield from pa.table({"node": nodes, "root": roots}).to_batches(ROWS_PER_BATCH)
 
 
@@ -54,16 +54,17 @@ def _contract(edges: DataFrame, level: int) -> DataFrame:
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(level), node)
 
+    kind = edges.schema["a"].dataType.simpleString()
     return (
         edges.select("a", "b", rank("a").alias("rank_a"), rank("b").alias("rank_b"))
-        .mapInArrow(_local_roots, "node string, root string")
+        .mapInArrow(_local_roots, f"node {kind}, root {kind}")
         .groupBy("node")
         .agg(F.sort_array(F.collect_set(F.struct(rank("root"), "root")))["root"].alias("roots"))
     )
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Each ``node`` of the distinct undirected edges ``a`` to ``b`` (non-null text), with its ``component``'s label."""
+    """Each ``node`` of the distinct undirected edges ``a`` to ``b`` (never null), with its ``component``'s label."""
     levels, edge_count = [], edges.count()
     while edge_count or not levels:
         nodes = pin(_contract(edges.repartition(edge_count // edges_per_task + 1, "a", "b"), len(levels)))

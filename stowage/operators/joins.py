@@ -2,44 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowage.operators.bounded import MAX_BROADCAST_ROWS
+from stowage.workspace import pin
+
 ROWS_PER_SALT_SETTING = "spark.stowage.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 100_000
-MAX_SALTS = 20_000
-# Any key beyond the heaviest 1,000 holds under 0.1% of the rows, and is joined without salt.
-MAX_HOT_KEYS = 1_000
 # Key sizes are estimated from about this many rows for each salt's worth.
 PROBES_PER_SALT = 100
 
 
-def _salts_per_key(rows: DataFrame, on: list[str]) -> Column | None:
-    """How many salts each key needs, as an expression; None if no key is heavy."""
+def _heavy_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
+    """The hash ``_key`` of each key that overfills a task, with the ``_salts`` it needs; None if there is none.
+
+    A salt's worth is never less than one part in ``MAX_BROADCAST_ROWS`` of the heavy keys' rows, so no more
+    keys than that can be heavy.
+    """
     per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, None) or DEFAULT_ROWS_PER_SALT)
     probes = min(PROBES_PER_SALT, per_salt)
-    key = F.xxhash64(*on)
-    counts = rows.select(key.alias("key")).sample(probes / per_salt, seed=0).groupBy("key").count()
-    hot = counts.where(F.col("count") > probes).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    if not hot:
+    sample = rows.select(F.xxhash64(*on).alias("_key")).sample(probes / per_salt, seed=0)
+    heavy = pin(sample.groupBy("_key").count().where(F.col("count") > probes))
+    if heavy.isEmpty():
         return None
-    ways = min(hot[0]["count"] // probes + 1, MAX_SALTS)
-    return F.when(key.isin([row["key"] for row in hot]), ways).otherwise(1)
+    probes = max(probes, heavy.agg(F.sum("count")).first()[0] // MAX_BROADCAST_ROWS)
+    salts = F.ceil(F.col("count") / probes).cast("int")
+    return F.broadcast(heavy.where(salts > 1).select("_key", salts.alias("_salts")))
 
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: str, how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
-    """Join many ``rows`` per key to a ``lookup`` with one row per key, spreading heavy keys over many tasks.
+    """Join many ``rows`` per key to a ``lookup`` with few rows per key, spreading heavy keys over many tasks.
 
     The result is that of the plain join; an estimate of the key sizes only decides where rows are sent.
-    Rows of heavy keys get a salt from the hash of ``spread_by``, so a retried task salts alike, and only
-    their lookup rows are repeated. ``like`` may name a cheaper frame with the same heavy keys to estimate
-    from. ``how`` is an inner or a left join of any kind, and ``on`` must have the same types on both sides.
+    Each heavy key gets salts in proportion to its size, and only its lookup rows are repeated. A row's salt
+    comes from the hash of ``spread_by``, so a retried task salts alike. ``like`` may name a cheaper frame with
+    the same heavy keys to estimate from. ``how`` is an inner or a left join of any kind, and ``on`` must have
+    the same types on both sides.
     """
-    salts = _salts_per_key(rows if like is None else like, on)
-    if salts is None:
+    heavy = _heavy_keys(rows if like is None else like, on)
+    if heavy is None:
         return rows.join(lookup, on, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+    def with_salts(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_key", F.xxhash64(*on)).join(heavy, "_key", "left").drop("_key")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = with_salts(rows).withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")

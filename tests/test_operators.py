@@ -13,7 +13,7 @@ from stowage.operators.components import connected_components
 from stowage.operators.joins import salted_join
 from stowage.operators.ranking import quantile, ranked_values, top, with_position, with_running_min, with_running_total
 from tests.brute_force import components_of
-from tests.checking import in_order, rows_of
+from tests.checking import in_order, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -114,5 +114,7 @@ def test_too_many_rows_are_neither_gathered_nor_broadcast(spark):
     rows = spark.range(11)
     with pytest.raises(ValueError, match="at most 10 things"):
         collect_bounded(rows, 10, "things")
-    assert broadcast_if_small(rows, 10) is rows
-    assert rows_of(broadcast_if_small(rows, 11)) == rows_of(rows)
+    for bound, is_broadcast in ((10, False), (11, True)):
+        joined = spark.range(20).join(broadcast_if_small(rows, bound), "id")
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+        assert rows_of(joined) == rows_of(rows)
