@@ -28,17 +28,11 @@ def pieces_between_words(text: str, length: int = PIECE_LENGTH) -> Iterator[str]
     yield text[start:]
 
 
-def overlapping_pieces(text: str | bytes, overlap: int, length: int = PIECE_LENGTH) -> Iterator[str | bytes]:
-    """The whole text in pieces, such that every run of ``overlap + 1`` items lies within exactly one of them."""
+def overlapping_pieces(text: bytes, overlap: int, length: int = PIECE_LENGTH) -> Iterator[bytes]:
+    """The whole text in pieces, such that every run of ``overlap + 1`` bytes lies within exactly one of them."""
     return (text[start : start + length + overlap] for start in range(0, max(len(text) - overlap, 1), length))
 
 
 def code_points(text: str) -> np.ndarray:
     """The text as an array of its code points."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
-
-
-def sorted_distinct(values: np.ndarray) -> np.ndarray:
-    """The distinct values in ascending order; on integers this is several times faster than ``np.unique``."""
-    ordered = np.sort(values)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])

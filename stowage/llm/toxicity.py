@@ -1,9 +1,10 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
-A text is the set of its hashed n-grams of 3 to 5 characters, in lower case with white space evened out. Each
-n-gram's feature value is the log of how much likelier it is in toxic texts than in others, so the regression's
-penalty holds back the n-grams that tell little and leaves the telling ones free (Wang and Manning, "Baselines and
-bigrams", 2012). Counting and fitting are distributed and use every labelled row.
+A text is a bag of the hashed n-grams of 3 to 8 characters in its lower-case words, with a space on either side of
+each word. Each feature is scaled by the log of how much likelier its n-gram is in toxic texts than in others, so
+the regression's penalty holds back the n-grams that tell little and leaves the telling ones free (Wang and Manning,
+"Baselines and bigrams", 2012). Repeats count logarithmically and long texts are damped, since a long text holds
+almost any n-gram once by chance. Counting and fitting are distributed and use every labelled row.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from stowage.llm.batches import code_points, overlapping_pieces, pieces_between_words, sorted_distinct, texts_of
+from stowage.llm.batches import code_points, pieces_between_words, texts_of
 from stowage.operators.bounded import broadcast_if_small
 from stowage.workspace import pin
 
-SHORTEST_GRAM, LONGEST_GRAM = 3, 5
+SHORTEST_GRAM, LONGEST_GRAM = 3, 8
+# Features are damped in texts beyond about this many characters.
+ORDINARY_LENGTH = 1000
 HASH_BITS = 22
 # 2^32 over the golden ratio, the usual factor of multiplicative hashing.
 HASH_FACTOR = np.uint32(0x9E3779B1)
@@ -37,27 +40,34 @@ EXAMPLES_PER_TASK = 20_000
 
 
 class ToxicityModel(NamedTuple):
-    """The log-odds of a text are the ``intercept`` plus the ``weights`` of the hashed ``grams`` that it holds."""
+    """The log-odds of a text are the ``intercept`` plus the ``weights`` of the hashed ``grams`` times their amounts."""
 
     grams: np.ndarray
     weights: np.ndarray
     intercept: float
 
 
-def hashed_grams(text: str, wanted: np.ndarray | None = None) -> np.ndarray:
-    """The distinct hashes of a text's n-grams, ascending. ``wanted`` may mark the only hashes of interest."""
-    pieces = (" ".join(piece.lower().split()) for piece in pieces_between_words(text))
-    found = np.empty(0, np.uint32)
-    for piece in overlapping_pieces(f" {' '.join(filter(None, pieces))} ", LONGEST_GRAM - 1):
-        points = code_points(piece)
-        rolling, hashes = points * HASH_FACTOR, []
-        for length in range(2, LONGEST_GRAM + 1):
-            rolling = ((rolling[:-1] ^ (rolling[:-1] >> 15)) + points[length - 1 :]) * HASH_FACTOR
-            if length >= SHORTEST_GRAM:
-                hashes.append(rolling)
-        grams = np.concatenate(hashes) >> (32 - HASH_BITS)
-        found = sorted_distinct(np.concatenate([found, grams if wanted is None else grams[wanted.take(grams)]]))
-    return found
+def _piece_grams(piece: str, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    points = code_points(f" {' '.join(piece.lower().split())} ")
+    rolling, letter, found = points * HASH_FACTOR, points != ord(" "), []
+    in_word = np.ones(len(points) - 1, bool)
+    for length in range(2, LONGEST_GRAM + 1):
+        rolling = ((rolling[:-1] ^ (rolling[:-1] >> 15)) + points[length - 1 :]) * HASH_FACTOR
+        if length >= SHORTEST_GRAM:
+            grams = rolling >> (32 - HASH_BITS)
+            found.append(grams[in_word if wanted is None else in_word & wanted.take(grams)])
+        in_word = in_word[:-1] & letter[length - 1 : -1]
+    return np.unique(np.concatenate(found), return_counts=True)
+
+
+def hashed_grams(text: str, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of a text's n-grams, ascending, and their amounts. ``wanted`` may mark those of interest."""
+    pieces = (_piece_grams(piece, wanted) for piece in pieces_between_words(text))
+    grams, counts = next(pieces)
+    for more_grams, more_counts in pieces:
+        grams, places = np.unique(np.concatenate([grams, more_grams]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, more_counts]))
+    return grams, (1 + np.log(counts)) / math.sqrt(1 + len(text) / ORDINARY_LENGTH)
 
 
 def _mask(grams: np.ndarray) -> np.ndarray:
@@ -71,7 +81,7 @@ def _count_texts_per_gram(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
     for batch in batches:
         counts = np.zeros((2, 1 << HASH_BITS), np.int32) if counts is None else counts
         for text, label in zip(texts_of(batch["text"]), batch["label"].to_pylist()):
-            counts[label][hashed_grams(text)] += 1
+            counts[label][hashed_grams(text)[0]] += 1
     if counts is not None:
         grams = np.flatnonzero(counts[0] | counts[1])
         yield pa.record_batch({"gram": grams, "clean": counts[0, grams], "toxic": counts[1, grams]})
@@ -110,11 +120,16 @@ def _feature_vectors(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray)
     vector = to_arrow_type(VectorUDT())
 
     def sparse_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, values = shared.value
+        known, scales = shared.value
         wanted = _mask(known)
+
+        def sparse_vector(text: str) -> dict:
+            held, amounts = hashed_grams(text, wanted)
+            places = np.searchsorted(known, held).astype(np.int32)
+            return {"type": 0, "size": len(known), "indices": places, "values": scales[places] * amounts}
+
         for batch in batches:
-            places = (np.searchsorted(known, hashed_grams(text, wanted)) for text in texts_of(batch["text"]))
-            features = pa.array([(0, len(known), at.astype(np.int32), values[at]) for at in places], vector)
+            features = pa.array(map(sparse_vector, texts_of(batch["text"])), vector, size=len(batch))
             yield pa.record_batch({"label": batch["label"], "features": features})
 
     return examples.mapInArrow(sparse_vectors, StructType().add("label", "integer").add("features", VectorUDT()))
@@ -149,7 +164,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         grams, weights, intercept = shared.value
         wanted = _mask(grams)
         for texts in batches:
-            sums = [weights[np.searchsorted(grams, hashed_grams(text, wanted))].sum() for text in texts_of(texts)]
-            yield pa.array(np.exp(-np.logaddexp(0, -(np.array(sums) + intercept))))
+            bags = (hashed_grams(text, wanted) for text in texts_of(texts))
+            sums = np.array([weights[np.searchsorted(grams, held)] @ amounts for held, amounts in bags])
+            yield pa.array(np.exp(-np.logaddexp(0, -(sums + intercept))))
 
     return docs.withColumn("score", F.arrow_udf(toxicity, "double")("text"))
