@@ -3,8 +3,8 @@
 A text is a bag of the hashed n-grams of 3 to 8 characters in its lower-case words, with a space on either side of
 each word. Each feature is scaled by the log of how much likelier its n-gram is in toxic texts than in others, so
 the regression's penalty holds back the n-grams that tell little and leaves the telling ones free (Wang and Manning,
-"Baselines and bigrams", 2012). Repeats count logarithmically and long texts are damped, since a long text holds
-almost any n-gram once by chance. Counting and fitting are distributed and use every labelled row.
+"Baselines and bigrams", 2012). Repeats count logarithmically. Nothing is divided by the text's length, so a toxic
+passage cannot hide in a long one. Counting and fitting are distributed and use every labelled row.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ from stowage.operators.bounded import broadcast_if_small
 from stowage.workspace import pin
 
 SHORTEST_GRAM, LONGEST_GRAM = 3, 8
-# Features are damped in texts beyond about this many characters.
-ORDINARY_LENGTH = 1000
 HASH_BITS = 22
 # 2^32 over the golden ratio, the usual factor of multiplicative hashing.
 HASH_FACTOR = np.uint32(0x9E3779B1)
@@ -67,7 +65,7 @@ def hashed_grams(text: str, wanted: np.ndarray | None = None) -> tuple[np.ndarra
     for more_grams, more_counts in pieces:
         grams, places = np.unique(np.concatenate([grams, more_grams]), return_inverse=True)
         counts = np.bincount(places, np.concatenate([counts, more_counts]))
-    return grams, (1 + np.log(counts)) / math.sqrt(1 + len(text) / ORDINARY_LENGTH)
+    return grams, 1 + np.log(counts)
 
 
 def _mask(grams: np.ndarray) -> np.ndarray:
