@@ -1,14 +1,15 @@
 """Reading results and comparing them with what DuckDB computes from the same files."""
 
 import csv
+import os
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from stowage.operators.joins import ROWS_PER_SALT_SETTING
 from stowage.plain_sql import plain_sql
-from stowage.sources.schemas import TABLES
 
 # Settings that make small inputs run as large ones do: in several tasks, salted, and not broadcast.
 MANY_TASKS = {
@@ -27,12 +28,18 @@ SPARK_TYPES = {
 }
 
 
+def data_folder(name):
+    """One set of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def connect(root):
     """A view per table, and ``replicas``: the snapshot rows with their campaign, tier and kind of site."""
     connection = duckdb.connect(config={"threads": 2})
-    for table in TABLES:
-        path = Path(root) / f"{table.name}.parquet"
-        connection.execute(f"CREATE VIEW {table.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(root).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     connection.execute(
         r"""CREATE VIEW replicas AS
         SELECT *, node_name AS site, dataset_name AS dataset, snapshot_date = DATE '2017-02-28' AS today,
@@ -84,3 +91,8 @@ def csv_parts(folder):
         records += rest
     (header,) = headers
     return list(header), records
+
+
+def stored_rows(folder):
+    """The number of rows in all Parquet files at any depth under a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))

@@ -1,20 +1,20 @@
 """The session and the input tables that the tests share."""
 
-import os
 import re
-from pathlib import Path
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from stowage.session import build_session
+from stowage.commands import COMMANDS
+from stowage.session import RECOMMENDED_SETTINGS, build_session
 from tests.awkward import write_awkward_tables
-from tests.checking import MANY_TASKS, plan_of
+from tests.checking import MANY_TASKS, data_folder, plan_of, rows_of
 from tests.tables import write_tables
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="package")
 def spark(tmp_path_factory):
+    """The suite's session. It ends with the suite, and leaves no settings behind for a later one."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -27,10 +27,14 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    system = session._jvm.System
+    session.stop()
+    for name in {*RECOMMENDED_SETTINGS, *settings}:
+        system.clearProperty(name)
 
 
-@pytest.fixture(scope="session", autouse=True)
+@pytest.fixture(scope="module", autouse=True)
 def scalable_plans():
     """Fail any test in which a pinned or collected plan has a cross join or a row-at-a-time Python function."""
 
@@ -72,12 +76,12 @@ def many_tasks(configure):
 
 @pytest.fixture(scope="session")
 def sample_root():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_root():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -96,3 +100,14 @@ def root(request):
     if request.param == "awkward":
         request.getfixturevalue("many_tasks")
     return request.getfixturevalue(f"{request.param}_root")
+
+
+@pytest.fixture
+def result(spark, tmp_path_factory):
+    """Run a command on tables that hold just the given rows, and return the given columns or all."""
+
+    def run(name, rows, *columns, **options):
+        root = write_tables(tmp_path_factory.mktemp("tables"), *rows)
+        return rows_of(COMMANDS[name](spark, root, **options), *columns)
+
+    return run
