@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.operators.bounded import MAX_BROADCAST_ROWS
@@ -14,13 +14,12 @@ DEFAULT_ROWS_PER_SALT = 100_000
 PROBES_PER_SALT = 100
 
 
-def _heavy_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
+def _heavy_keys(rows: DataFrame, on: list[str], per_salt: int) -> DataFrame | None:
     """The hash ``_key`` of each key that overfills a task, with the ``_salts`` it needs; None if there is none.
 
     A salt's worth is never less than one part in ``MAX_BROADCAST_ROWS`` of the heavy keys' rows, so no more
     keys than that can be heavy.
     """
-    per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, None) or DEFAULT_ROWS_PER_SALT)
     probes = min(PROBES_PER_SALT, per_salt)
     sample = rows.select(F.xxhash64(*on).alias("_key")).sample(probes / per_salt, seed=0)
     heavy = pin(sample.groupBy("_key").count().where(F.col("count") > probes))
@@ -32,7 +31,13 @@ def _heavy_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: str, how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    like: DataFrame | None = None,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """Join many ``rows`` per key to a ``lookup`` with few rows per key, spreading heavy keys over many tasks.
 
@@ -40,9 +45,10 @@ def salted_join(
     Each heavy key gets salts in proportion to its size, and only its lookup rows are repeated. A row's salt
     comes from the hash of ``spread_by``, so a retried task salts alike. ``like`` may name a cheaper frame with
     the same heavy keys to estimate from. ``how`` is an inner or a left join of any kind, and ``on`` must have
-    the same types on both sides.
+    the same types on both sides. The session's ``spark.stowage.rowsPerSalt`` overrides ``rows_per_salt``.
     """
-    heavy = _heavy_keys(rows if like is None else like, on)
+    per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, None) or rows_per_salt)
+    heavy = _heavy_keys(rows if like is None else like, on, per_salt)
     if heavy is None:
         return rows.join(lookup, on, how)
 

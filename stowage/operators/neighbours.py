@@ -1,22 +1,22 @@
-"""Each site set's most similar other set, by Jaccard similarity, in near-linear time.
+"""Each site set's most similar other set, by Jaccard similarity, without comparing all pairs.
 
-Equal sets are paired exactly, and only one of them goes on. The distinct sets are written as bit strings
-in several random orders of the sites and sorted, which is MinHash with bands of every length at once:
-similar sets land close together, and no bucket can grow hot. Nearby sets are compared exactly.
+Equal sets are paired exactly, and only one of them goes on. The others meet in MinHash buckets. The search goes
+down a ladder of similarities, and on each rung it has enough bands for any pair at least that similar to meet with
+a chance of 99%. A set that then has a match within the tolerance of the rung can gain no more from the lower,
+costlier rungs, and stops seeking. So the recall follows from the method, whatever the data are.
 
-How wide the search must be depends on the data, so it is not fixed. A sample of the sets is searched
-exhaustively, and the search is widened until it does nearly as well on that sample. A few of the other
-sets may still miss their best match.
+Every seeker is compared exactly with its whole bucket. A large bucket's seekers are shared out over tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,70 +24,38 @@ from stowage.operators.cooccurrence import membership
 from stowage.operators.joins import salted_join
 from stowage.workspace import pin
 
-MATCH_SCHEMA = "name string, neighbour string, similarity double"
-
-ORDERS_PER_ATTEMPT = 16
-FIRST_REACH = 16
-
-AUDITED_SETS = 256
-# The search ends once this share of the audited sets has a match within the tolerance of its best.
-TARGET_RECALL = 0.97
 TOLERANCE = 0.1
+RUNGS = (0.9, 0.7, 0.5, 0.3)
+MISS_CHANCE = 0.01
+MAX_BANDS, MAX_HASHES_PER_BAND = 150, 16
+SEEKERS_PER_SALT = 2_000
+BUCKET_SCHEMA = "bucket bigint, name string, seeking boolean, bits array<bigint>"
 
 
-def _packed(held: np.ndarray) -> np.ndarray:
-    """Rows of booleans as rows of 64-bit words, whose bytes keep the order of the columns."""
-    padded = np.pad(held, ((0, 0), (0, -held.shape[1] % 64)))
-    return np.ascontiguousarray(np.packbits(padded, axis=1)).view(np.uint64)
-
-
-def _jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(left & right).sum(axis=-1) / np.bitwise_count(left | right).sum(axis=-1)
-
-
-def _matches(names: pa.Array, neighbours: pa.Array, similarity: np.ndarray, wanted: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([names, neighbours, similarity], names=["name", "neighbour", "similarity"]).filter(wanted)
+def banding(similarity: float) -> tuple[int, int]:
+    """How many bands, of how many hashes, make sets of that similarity meet but for the ``MISS_CHANCE``."""
 
+    def bands(hashes: int) -> int:
+        return math.ceil(math.log(MISS_CHANCE) / math.log1p(-min(similarity**hashes, 1 - MISS_CHANCE)))
 
-def _bit_strings(sites: list[str], orders: range, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        held = membership(batch["sites"], sites)
-        for order in orders:
-            words = _packed(held[:, np.random.default_rng(order).permutation(len(sites))])
-            bits = pa.Array.from_buffers(pa.binary(words.shape[1] * 8), len(words), [None, pa.py_buffer(words)])
-            columns = [np.full(len(words), order, np.int32), bits.cast(pa.binary()), batch["first"], batch["alone"]]
-            yield pa.record_batch(columns, names=["order", "bits", "first", "alone"])
+    hashes = max((n for n in range(1, MAX_HASHES_PER_BAND + 1) if bands(n) <= MAX_BANDS), default=1)
+    return bands(hashes), hashes
 
 
-def _compare_nearby(reach: int, minimum: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The best match of each set among the ``reach`` sets before and after it in its order."""
-    for batch in batches:
-        rows = np.arange(len(batch))
-        order = batch["order"].to_numpy()
-        words = np.frombuffer(b"".join(batch["bits"].to_numpy(zero_copy_only=False)), np.uint64).reshape(len(rows), -1)
-        best, partner = np.zeros(len(rows)), rows.copy()
-        for distance in range(1, min(reach + 1, len(rows))):
-            earlier, later = slice(None, -distance), slice(distance, None)
-            similarity = _jaccard(words[earlier], words[later]) * (order[earlier] == order[later])
-            for own, other in ((earlier, later), (later, earlier)):
-                partner[own] = np.where(similarity > best[own], rows[other], partner[own])
-                best[own] = np.maximum(best[own], similarity)
-        wanted = (best >= minimum) & batch["alone"].to_numpy(zero_copy_only=False)
-        yield _matches(batch["first"], batch["first"].take(partner), best, wanted)
-
-
-def _compare_with_all(
-    sites: list[str], sample: pa.Table, minimum: float, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The best match in each batch for each set of a sample of fixed size."""
-    names = sample["first"].combine_chunks()
-    probes = _packed(membership(sample["sites"].combine_chunks(), sites))
+def _buckets(sites: list[str], rung: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set once per band, with the hash of that band's MinHashes and its sites as ``bits``."""
+    bands, hashes = banding(rung)
     for batch in batches:
-        similarity = _jaccard(probes[:, None], _packed(membership(batch["sites"], sites)))
-        # The sets are distinct, so only a set itself is fully similar.
-        similarity[similarity == 1] = 0
-        best = similarity.max(axis=1)
-        yield _matches(names, batch["first"].take(similarity.argmax(axis=1)), best, best >= minimum)
+        held = np.pad(membership(batch["sites"], sites), ((0, 0), (0, -len(sites) % 64)))
+        words = pa.FixedSizeListArray.from_arrays(np.packbits(held).view(np.int64), held.shape[1] // 64)
+        bits = words.cast(pa.list_(pa.int64()))
+        members = pc.index_in(batch["sites"].flatten(), pa.array(sites)).to_numpy()
+        lengths = batch["sites"].value_lengths().to_numpy()
+        starts, generator = np.cumsum(lengths) - lengths, np.random.default_rng(hashes)
+        for _ in range(bands):
+            values = generator.integers(1 << 63, size=(hashes, len(sites)))
+            bucket = np.bitwise_xor.reduce([np.minimum.reduceat(row[members], starts) for row in values])
+            yield pa.record_batch({"bucket": bucket, "name": batch["name"], "seeking": batch["seeking"], "bits": bits})
 
 
 def _best(matches: DataFrame) -> DataFrame:
@@ -95,42 +63,43 @@ def _best(matches: DataFrame) -> DataFrame:
     return matches.groupBy("name").agg(best["neighbour"].alias("neighbour"), best["similarity"].alias("similarity"))
 
 
-def _search(sets: DataFrame, sites: list[str], minimum: float, attempt: int) -> DataFrame:
-    orders = range(attempt * ORDERS_PER_ATTEMPT, (attempt + 1) * ORDERS_PER_ATTEMPT)
+def _search(sets: DataFrame, sites: list[str], rung: float, minimum: float) -> DataFrame:
+    """The matches of the ``seeking`` sets in their buckets that are good enough for this rung."""
+    rows = sets.mapInArrow(partial(_buckets, sites, rung), BUCKET_SCHEMA)
+    others = rows.selectExpr("bucket", "name AS neighbour", "bits AS other")
+
+    def count(operator: str) -> str:
+        return " + ".join(["0", *(f"bit_count(bits[{n}] {operator} other[{n}])" for n in range(-(-len(sites) // 64)))])
+
     return (
-        sets.mapInArrow(partial(_bit_strings, sites, orders), "order int, bits binary, first string, alone boolean")
-        .orderBy("order", "bits")
-        .mapInArrow(partial(_compare_nearby, FIRST_REACH << attempt, minimum), MATCH_SCHEMA)
+        salted_join(rows.where("seeking"), others, ["bucket"], "name", rows_per_salt=SEEKERS_PER_SALT)
+        .selectExpr("name", "neighbour", f"try_divide({count('&')}, {count('|')}) AS similarity")
+        .where((F.col("name") != F.col("neighbour")) & (F.col("similarity") >= max(minimum, rung - TOLERANCE)))
     )
 
 
 def _match_lone_sets(sets: DataFrame, sites: list[str], minimum: float) -> DataFrame:
-    sample = sets.where("alone").orderBy(F.xxhash64("first")).limit(AUDITED_SETS).toArrow()
-    exact = pin(_best(sets.mapInArrow(partial(_compare_with_all, sites, sample, minimum), MATCH_SCHEMA)))
-    goals = F.broadcast(exact.select("name", (F.col("similarity") - TOLERANCE).alias("goal")))
-    needed = TARGET_RECALL * exact.count()
-
-    found = exact.limit(0)
-    for attempt in count():
-        found = pin(_best(found.unionByName(_search(sets, sites, minimum, attempt))))
-        if found.join(goals, "name").where("similarity > goal").count() >= needed:
-            return _best(found.unionByName(exact))
+    found = None
+    for rung in [*(rung for rung in RUNGS if rung > minimum), minimum]:
+        seekers = sets
+        if found is not None:
+            seekers = sets.join(found, "name", "left").withColumn("seeking", F.expr("seeking AND neighbour IS NULL"))
+        matches = pin(_best(_search(seekers, sites, rung, minimum)))
+        found = matches if found is None else found.unionByName(matches)
+    return found
 
 
 def nearest_sets(members: DataFrame, sites: list[str], minimum: float) -> DataFrame:
     """For each ``name``, a ``neighbour`` and their exact ``similarity``, where that reaches ``minimum``.
 
-    ``members`` has each ``name`` with its sorted ``sites``; it is read more than once, so it should be
-    pinned. The argument ``sites`` lists all sites that occur.
+    ``members`` has each ``name`` with its sorted, non-empty ``sites``; it is read more than once, so it should
+    be pinned. The argument ``sites`` lists all sites that occur.
     """
     if not 0 < minimum <= 1:
         raise ValueError(f"the least similarity must be above 0 and at most 1, got {minimum}")
-    sets = pin(
-        members.groupBy("sites")
-        .agg(F.min("name").alias("first"), F.max("name").alias("last"))
-        .withColumn("alone", F.col("first") == F.col("last"))
-    )
-    twins = salted_join(members, sets.where("NOT alone"), ["sites"], "name").selectExpr(
+    sets = pin(members.groupBy("sites").agg(F.min("name").alias("first"), F.max("name").alias("last")))
+    twins = salted_join(members, sets.where("first != last"), ["sites"], "name").selectExpr(
         "name", "if(name = first, last, first) AS neighbour", "1D AS similarity"
     )
-    return twins.unionByName(_match_lone_sets(sets.drop("last"), sites, minimum))
+    distinct = sets.selectExpr("first AS name", "sites", "first = last AS seeking")
+    return twins.unionByName(_match_lone_sets(distinct, sites, minimum))

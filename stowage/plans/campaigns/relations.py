@@ -55,8 +55,8 @@ def similar_campaign_placement(
 ) -> DataFrame:
     """For each campaign at ``min_sites`` or more sites, another that sits at nearly the same and would fail with it.
 
-    The similarity, common sites over the sites of either, is exact. The neighbour is the best or within 0.1
-    of it for nearly all campaigns.
+    The similarity, common sites over the sites of either, is exact. With a chance of 99% or more for each
+    campaign, the neighbour is the best or within 0.1 of it.
     """
     rows = with_campaign(having(read_snapshot(spark, root, day), "site"))
     placements = (

@@ -9,6 +9,7 @@ from stowage.operators.bounded import local_frame
 from stowage.operators.cover import greedy_cover
 from stowage.plans.campaigns.relations import campaign_families, campaign_site_cover, similar_campaign_placement
 from stowage.plans.replicas.sharing import site_centrality
+from stowage.workspace import pin
 from tests.brute_force import components_of, greedy_cover_of, jaccard, sets_by_key, walk_shares
 from tests.checking import ask, rows_of
 from tests.tables import dataset, replica, write_tables
@@ -73,10 +74,26 @@ def test_similar_placements_among_many_campaigns(spark, large_root):
     assert_finds_near_best_neighbours(spark, large_root)
 
 
-def test_a_search_that_starts_too_narrow_widens_itself(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(neighbours, "ORDERS_PER_ATTEMPT", 1)
-    monkeypatch.setattr(neighbours, "FIRST_REACH", 1)
+def test_crowded_buckets_are_shared_out_and_lose_no_match(spark, tmp_path, many_tasks):
     rng = random.Random(4)
     placements = [rng.sample(range(16), rng.randint(2, 7)) for _ in range(200)] + [[1, 2, 3]] * 100
     rows = [replica(f"T2_{site}", f"/p/c{number}/RAW") for number, sites in enumerate(placements) for site in sites]
     assert_finds_near_best_neighbours(spark, write_tables(tmp_path, *rows))
+
+
+@pytest.mark.parametrize("similarity", [0.05, 0.3, 0.5, 0.7, 0.9, 1.0])
+def test_the_bands_of_every_rung_promise_a_meeting(similarity):
+    bands, hashes = neighbours.banding(similarity)
+    assert (1 - similarity**hashes) ** bands <= 0.01
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_rare_matches_just_above_the_threshold_are_found(spark, seed):
+    rng, sites = random.Random(seed), [f"T2_{number:03}" for number in range(160)]
+    held = {f"c{number}": rng.sample(sites, 60) for number in range(20_000)}
+    for number in range(20):
+        own = held[f"c{number}"]
+        held[f"twin{number}"] = own[:42] + rng.sample(sorted(set(sites) - set(own)), 18)
+    members = local_frame(spark, [(name, sorted(own)) for name, own in held.items()], "name string, sites array<string>")
+    found = {name for name, *_ in rows_of(neighbours.nearest_sets(pin(members), sites, 0.5))}
+    assert len(found & {f"{kind}{number}" for kind in ("c", "twin") for number in range(20)}) >= 36
