@@ -1,113 +1,158 @@
-"""A plan of block moves that evens out disk use.
+"""Plans of block moves that even out disk use, and how full the disks are.
 
-The tables know no capacities, so every disk site aims at the mean. Blocks go only from sites above the
-mean to sites below it, and no site crosses it: every byte moved removes a byte of surplus, which is the
-least that any plan needs for the same gain. Campaigns are kept together at both ends. A site gives up its
-smallest campaign fragments first, and these go where the campaign already is, or else together to one site.
+Every site has a target load. Blocks go only from sites above it to sites below it, and no site crosses it: every
+byte moved removes a byte of surplus, which is the least that any plan needs for the same gain. Campaigns are kept
+together at both ends. A site gives up its smallest campaign fragments first, and these go where the campaign
+already is, or else together to one site. Planning goes on in rounds until no such move is left.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections import Counter
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.arguments import DEFAULT_DAY
 from stowage.functions.names import CAMPAIGN, is_disk, name_piece
-from stowage.functions.numbers import or_zero, quotient
+from stowage.functions.numbers import or_zero, total
 from stowage.operators.bounded import MAX_SITES, collect_bounded, local_frame
 from stowage.operators.filters import having
 from stowage.operators.joins import salted_join
+from stowage.operators.placement import MOVE_SCHEMA, place_offers
 from stowage.operators.ranking import with_running_total
-from stowage.sources.tables import read_snapshot
+from stowage.sources.schemas import DISK_POOLS
+from stowage.sources.tables import read_snapshot, read_table
 from stowage.workspace import pin
 
-MOVE_COLUMNS = ["block_name", "campaign", "from_site", "to_site", "size"]
+OFFERS_PER_TASK = 50_000
 
-# A block that does not fit, or that its turn's site already has, gets another site in the next pass.
-FILL_PASSES = 2
+SiteBytes = dict[str, int]
 
 
-def _bytes_by(frame: DataFrame, site: str) -> dict[str, int]:
-    return dict(collect_bounded(frame.groupBy(site).sum("size"), MAX_SITES, "sites"))
-
-
-def _leaving(replicas: DataFrame, fragments: DataFrame, surplus: dict[str, int], largest_room: int) -> DataFrame:
-    """The replicas that overfull sites offer, numbered by ``copy_no`` where several offer the same block."""
-    donors = F.broadcast(local_frame(replicas.sparkSession, surplus.items(), "site string, surplus bigint"))
-    movable = replicas.join(donors, "site").where(F.col("size").between(1, F.least("surplus", F.lit(largest_room))))
-    sized = salted_join(movable, fragments, ["campaign", "site"], "block_name")
-    return (
-        with_running_total(sized, "size", ["fragment", "campaign", "block_name"], ["site"])
-        .where("running_total <= surplus")
-        .withColumn("copy_no", F.row_number().over(Window.partitionBy("block_name").orderBy("site")))
-        .selectExpr("block_name", "campaign", "site AS from_site", "size", "holders", "copy_no")
-    )
-
-
-def _join_own_campaign(leaving: DataFrame, fragments: DataFrame, room: dict[str, int]) -> DataFrame:
-    """Send blocks to the site with room that already holds most of their campaign, as far as they fit."""
-    receivers = F.broadcast(local_frame(leaving.sparkSession, room.items(), "to_site string, room bigint"))
-    homes = (
-        fragments.withColumnRenamed("site", "to_site")
-        .join(receivers, "to_site")
-        .groupBy("campaign")
-        .agg(F.max(F.struct("fragment", "to_site", "room")).alias("home"))
-        .select("campaign", "home.to_site", "home.room")
-    )
-    offers = salted_join(leaving.where("copy_no = 1"), homes, ["campaign"], "block_name")
-    welcome = offers.where("size <= room AND NOT array_contains(holders, to_site)")
-    return with_running_total(welcome, "size", ["campaign", "block_name"], ["to_site"]).where("running_total <= room")
-
-
-def _fill_rooms(leaving: DataFrame, room: dict[str, int]) -> DataFrame:
-    """Lay the blocks, campaign by campaign, along the sites' rooms; a block goes where it lies wholly inside one."""
-    sites = sorted((site for site in room if room[site] > 0), key=lambda site: (-room[site], site))
-    ends = list(accumulate(room[site] for site in sites))
-    # Cutting the line into about as many cells as sites turns the search for a room into an equi-join.
-    width = sum(room.values()) // max(len(sites), 1) + 1
-    cells = [
-        (cell, site, end - room[site], end)
-        for site, end in zip(sites, ends)
-        for cell in range((end - room[site]) // width, end // width + 1)
-    ]
-    rooms = local_frame(leaving.sparkSession, cells, "cell bigint, to_site string, start bigint, end bigint")
-    fitting = leaving.where(F.col("size") <= max(room.values(), default=0))
-    # All first copies come before all second ones, which keeps copies of one block away from one room.
+def _disk_replicas(spark: SparkSession, root: str, day: str) -> DataFrame:
     return (
-        with_running_total(fitting, "size", ["copy_no", "campaign", "block_name"])
-        .withColumn("cell", quotient("running_total", width))
-        .join(F.broadcast(rooms), "cell")
-        .where("running_total - size >= start AND running_total <= end AND NOT array_contains(holders, to_site)")
-        .withColumn("arrival", F.row_number().over(Window.partitionBy("block_name", "to_site").orderBy("copy_no")))
-        .where("arrival = 1")
+        having(read_snapshot(spark, root, day), "block_name")
+        .where(is_disk())
+        .groupBy("block_name", "site")
+        .agg(or_zero(F.max("size")).alias("size"), F.coalesce(F.max(name_piece(CAMPAIGN)), F.lit("")).alias("campaign"))
     )
 
 
-def disk_rebalance_plan(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """Block moves that bring the disk sites close to their mean load, moving few bytes and keeping campaigns together.
+def _capacities(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, DISK_POOLS).where(is_disk()).groupBy("site").agg(total("capacity").alias("capacity"))
+
+
+def _per_site(frame: DataFrame, value: str) -> SiteBytes:
+    return dict(collect_bounded(frame.groupBy("site").sum(value), MAX_SITES, "sites"))
+
+
+def _site_table(spark: SparkSession, amounts: SiteBytes, name: str) -> DataFrame:
+    """The sites with their amount and its ``rank``, from 0 for the largest."""
+    ranked = enumerate(sorted(amounts, key=lambda site: (-amounts[site], site)))
+    rows = [(site, amounts[site], rank) for rank, site in ranked]
+    return F.broadcast(local_frame(spark, rows, f"site string, {name} bigint, rank int"))
+
+
+class _Round:
+    """What can still move, given each site's ``excess`` over its target and the ``moves`` planned so far."""
+
+    def __init__(self, replicas: DataFrame, fragments: DataFrame, moves: DataFrame, excess: SiteBytes):
+        spark = replicas.sparkSession
+        self._surplus = {site: amount for site, amount in excess.items() if amount > 0}
+        self._room = {site: -amount for site, amount in excess.items() if amount < 0}
+        self._receivers = _site_table(spark, self._room, "room")
+        arrived = moves.selectExpr("block_name", "to_site AS site", "size", "campaign")
+        self._fragments = fragments
+        self._arrived = arrived.selectExpr("campaign", "site", "size AS fragment")
+
+        # The largest room that is open to a block is that of the first rank whose site does not hold it.
+        ranks = F.collect_list("rank")
+        first_free = F.array_min(F.array_except(F.sequence(F.lit(0), F.size(ranks)), ranks))
+        held = replicas.unionByName(arrived).join(self._receivers, "site").groupBy("block_name")
+        self._holders = held.agg(F.collect_list("site").alias("holders"))
+        open_room = F.broadcast(self._receivers.selectExpr("rank AS first_free", "room"))
+        self.movable = pin(
+            replicas.join(_site_table(spark, self._surplus, "surplus"), "site")
+            .where("size BETWEEN 1 AND surplus")
+            .join(moves.withColumnRenamed("from_site", "site"), ["block_name", "site"], "left_anti")
+            .join(held.agg(first_free.alias("first_free")), "block_name", "left")
+            .fillna(0, ["first_free"])
+            .join(open_room, "first_free")
+            .where("size <= room")
+            .select(*replicas.columns, "surplus")
+        )
+
+    def moves(self, offers_per_task: int) -> DataFrame:
+        """At least one further move. Sites offer twice their surplus, so that misfits can be replaced at once."""
+        sized = salted_join(self.movable, self._fragments, ["campaign", "site"], "block_name")
+        queued = with_running_total(sized, "size", ["fragment", "campaign", "block_name"], ["site"])
+        at_front = F.col("position") <= max(offers_per_task // len(self._surplus), 1)
+        offers = pin(queued.where(at_front | (F.col("running_total") / 2 <= F.col("surplus"))))
+        tasks = (offers.count() - 1) // offers_per_task + 1
+        moves = self._place(offers, tasks)
+        # Blocks that exceed a task's share of every room need the rooms undivided.
+        return self._place(offers.where(at_front), 1) if tasks > 1 and moves.isEmpty() else moves
+
+    def _place(self, offers: DataFrame, tasks: int) -> DataFrame:
+        shares = self._fragments.unionByName(self._arrived).join(self._receivers, "site")
+        homes = (
+            shares.groupBy("campaign", "site")
+            .agg(F.sum("fragment").alias("fragment"))
+            .groupBy("campaign")
+            .agg(F.sort_array(F.collect_list(F.struct("fragment", "site")), asc=False)["site"].alias("homes"))
+        )
+        informed = salted_join(offers, homes, ["campaign"], "block_name", "left")
+        return pin(place_offers(informed.join(self._holders, "block_name", "left"), self._surplus, self._room, tasks))
+
+
+def plan_moves(
+    replicas: DataFrame, targets: Callable[[SiteBytes], SiteBytes], offers_per_task: int = OFFERS_PER_TASK
+) -> DataFrame:
+    """Moves towards the ``targets`` that follow from the sites' loads, until no replica can move any more.
 
     No replica moves twice and no site gets a block that it has, so every block keeps its number of copies.
     """
-    replicas = pin(
-        having(read_snapshot(spark, root, day), "block_name")
-        .where(is_disk())
-        .groupBy("block_name", "site")
-        .agg(or_zero(F.max("size")).alias("size"), F.coalesce(F.max(name_piece(CAMPAIGN)), F.lit("")).alias("campaign"))
-        .withColumn("holders", F.collect_list("site").over(Window.partitionBy("block_name")))
-    )
+    replicas = pin(replicas)
     fragments = pin(replicas.groupBy("campaign", "site").agg(F.sum("size").alias("fragment")))
-    loads = _bytes_by(fragments.withColumnRenamed("fragment", "size"), "site")
-    mean = sum(loads.values()) // max(len(loads), 1)
-    surplus = {site: load - mean for site, load in loads.items() if load > mean}
-    room = {site: mean - load for site, load in loads.items() if load < mean}
-
-    leaving = pin(_leaving(replicas, fragments, surplus, max(room.values(), default=0)))
-    moves = pin(_join_own_campaign(leaving, fragments, room).select(*MOVE_COLUMNS))
-    for _ in range(FILL_PASSES):
-        received = _bytes_by(moves, "to_site")
-        room_left = {site: space - received.get(site, 0) for site, space in room.items()}
-        filled = _fill_rooms(leaving.join(moves, ["block_name", "from_site"], "left_anti"), room_left)
-        moves = moves.union(pin(filled.join(moves, ["block_name", "to_site"], "left_anti").select(*MOVE_COLUMNS)))
+    excess = Counter(_per_site(fragments, "fragment"))
+    excess.subtract(targets(dict(excess)))
+
+    moves = local_frame(replicas.sparkSession, [], MOVE_SCHEMA)
+    while not (current := _Round(replicas, fragments, moves, excess)).movable.isEmpty():
+        made = current.moves(offers_per_task)
+        changes = made.selectExpr("stack(2, from_site, -size, to_site, size) AS (site, size)")
+        excess.update(_per_site(changes, "size"))
+        moves = moves.unionByName(made)
     return moves
+
+
+def disk_rebalance_plan(
+    spark: SparkSession, root: str, day: str = DEFAULT_DAY, offers_per_task: int = OFFERS_PER_TASK
+) -> DataFrame:
+    """Block moves that bring the disk sites close to their mean load, moving few bytes and keeping campaigns together."""
+
+    def mean_load(loads: SiteBytes) -> SiteBytes:
+        return dict.fromkeys(loads, sum(loads.values()) // max(len(loads), 1))
+
+    return plan_moves(_disk_replicas(spark, root, day), mean_load, offers_per_task)
+
+
+def capacity_rebalance_plan(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Block moves that bring the disk sites close to one fill level. Sites without a capacity are left alone."""
+    replicas = _disk_replicas(spark, root, day)
+    capacities = _per_site(_capacities(spark, root).where("capacity > 0"), "capacity")
+
+    def even_fill(loads: SiteBytes) -> SiteBytes:
+        stored, installed = sum(loads.get(site, 0) for site in capacities), sum(capacities.values())
+        return loads | {site: capacity * stored // installed for site, capacity in capacities.items()}
+
+    return plan_moves(replicas, even_fill)
+
+
+def site_fill_levels(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Each disk site's stored bytes against the capacity of its pools; the fill level is null without a capacity."""
+    stored = _disk_replicas(spark, root, day).groupBy("site").agg(F.sum("size").alias("stored"))
+    sites = stored.join(_capacities(spark, root), "site", "full").fillna(0)
+    return sites.selectExpr("*", "capacity - stored AS free", "try_divide(stored, capacity) AS fill_level")

@@ -122,4 +122,13 @@ STORAGE_STREAMS = Table(
     ),
 )
 
-TABLES = (REPLICAS, DUMP_LINES, DATASETS, BLOCKS, FILES, ACCESS_TYPES, STORAGE_FILES, STORAGE_STREAMS)
+DISK_POOLS = Table(
+    "disk_pools",
+    (
+        Field("pool_id", "bigint", "pool_id"),
+        Field("node_name", "string", "site"),
+        Field("capacity_bytes", "bigint", "capacity"),
+    ),
+)
+
+TABLES = (REPLICAS, DUMP_LINES, DATASETS, BLOCKS, FILES, ACCESS_TYPES, STORAGE_FILES, STORAGE_STREAMS, DISK_POOLS)

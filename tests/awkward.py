@@ -121,7 +121,7 @@ def awkward_rows(seed=1):
 
     rows = [*_replicas(rng, maybe), *_catalog(rng, maybe), *_storage(rng), *_dumps(rng)]
     rng.shuffle(rows)
-    return rows
+    return rows + [tables.disk_pool(n, maybe(rng.choice(SITES)), maybe(rng.choice(SIZES))) for n in range(40)]
 
 
 def write_awkward_tables(root, seed=1):

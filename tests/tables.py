@@ -46,6 +46,10 @@ def storage_stream(name, folder):
     return schemas.STORAGE_STREAMS, {"stream": name, "folder": folder}
 
 
+def disk_pool(pool_id, site, capacity):
+    return schemas.DISK_POOLS, {"pool_id": pool_id, "site": site, "capacity": capacity}
+
+
 def write_tables(root, *rows):
     """Add the rows to their tables under ``root``, as one more file each; absent tables are created empty."""
     for table in schemas.TABLES:

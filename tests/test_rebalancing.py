@@ -2,9 +2,9 @@
 
 from collections import Counter
 
-from stowage.plans.replicas.rebalancing import disk_rebalance_plan
+from stowage.plans.replicas.rebalancing import capacity_rebalance_plan, disk_rebalance_plan
 from tests.checking import ask, rows_of
-from tests.tables import replica, write_tables
+from tests.tables import disk_pool, replica, write_tables
 
 
 def loads(placed):
@@ -14,27 +14,56 @@ def loads(placed):
     return totals
 
 
-def carry_out(spark, root):
+def carry_out(spark, root, plan=disk_rebalance_plan, **options):
     """The replicas before and after the plan, as (site, block) to (size, campaign); each move must be possible."""
     sql = """SELECT site, block_name, coalesce(max(block_bytes), 0), coalesce(max(campaign), '') FROM replicas
              WHERE today AND disk AND block_name NOT NULL GROUP BY ALL"""
     before = {row[:2]: row[2:] for row in ask(root, sql)}
     after = dict(before)
-    for block, campaign, source, target, size in rows_of(disk_rebalance_plan(spark, root)):
+    for block, campaign, source, target, size in rows_of(plan(spark, root, **options)):
         assert (source, block) in before and (target, block) not in after and size > 0
         assert after.pop((source, block)) == (size, campaign)
         after[target, block] = (size, campaign)
     return before, after
 
 
-def test_every_move_is_possible_and_no_site_crosses_the_mean(spark, root):
-    before, after = map(loads, carry_out(spark, root))
+def assert_no_move_is_left(after):
+    load = loads(after)
+    mean = load.total() // max(len(load), 1)
+    for (site, block), (size, _) in after.items():
+        if 0 < size <= load[site] - mean:
+            assert not [other for other in load if size <= mean - load[other] and (other, block) not in after]
+
+
+def assert_no_site_crosses_the_mean(before, after):
     assert after.keys() <= before.keys()
     for site, load in before.items():
         mean = before.total() // len(before)
         assert min(load, mean) <= after[site] <= max(load, mean)
 
 
+def test_every_move_is_possible_and_none_is_left(spark, root):
+    before, after = carry_out(spark, root)
+    assert_no_site_crosses_the_mean(loads(before), loads(after))
+    assert_no_move_is_left(after)
+
+
+def test_a_plan_made_by_many_tasks_also_runs_to_its_end(spark, tmp_path):
+    rows = [replica(site, block=f"b{n}", size=1 + n % 7) for n in range(90) for site in ("T2_A", "T2_B")]
+    rows += [replica("T2_C", block=f"large{n}", size=150) for n in range(5)]
+    rows += [replica(f"T3_{n}", block=f"b{n}", size=1 + n % 7) for n in range(5)]
+    before, after = carry_out(spark, write_tables(tmp_path, *rows), offers_per_task=60)
+    assert_no_site_crosses_the_mean(loads(before), loads(after))
+    assert_no_move_is_left(after)
+
+
+def test_capacities_decide_the_targets_where_they_are_known(spark, tmp_path):
+    rows = [replica(site, block=f"{site}{n}", size=10) for n in range(8) for site in ("T2_small", "T2_unknown")]
+    pools = [disk_pool(1, "T2_small", 100), disk_pool(2, "T2_new", 200), disk_pool(3, "T2_new", 100)]
+    root = write_tables(tmp_path, *rows, *pools, disk_pool(4, "T1_Buffer", 900), disk_pool(5, "T2_unknown", None))
+    assert loads(carry_out(spark, root, capacity_rebalance_plan)[1]) == {"T2_small": 20, "T2_new": 60, "T2_unknown": 80}
+
+
 def test_the_plan_evens_out_the_sites_without_scattering_campaigns(spark, large_root):
     before, after = carry_out(spark, large_root)
     mean = loads(before).total() / len(loads(before))
@@ -45,6 +74,7 @@ def test_the_plan_evens_out_the_sites_without_scattering_campaigns(spark, large_
     def fragments(placed):
         return len({(site, campaign) for (site, _), (_, campaign) in placed.items()})
 
+    assert_no_move_is_left(after)
     assert surplus(after) < 0.1 * surplus(before)
     assert fragments(after) <= fragments(before)
 
