@@ -10,7 +10,7 @@ from stowage.functions.times import loading_day
 from stowage.operators.bounded import MAX_DAYS, collect_bounded
 from stowage.operators.copies import keep_greatest
 from stowage.operators.filters import having
-from stowage.sinks.versions import VersionedTable
+from stowage.sinks.versions import LayeredTable
 from stowage.sources.schemas import REPLICAS
 from stowage.sources.tables import read_table
 from stowage.workspace import output_folder
@@ -21,20 +21,33 @@ STATE_SCHEMA = (
 )
 # Of a replica's rows the greatest in this order wins, so a late row of an older day never beats newer state.
 PRECEDENCE = ["last_seen", "loaded_at", "size", "groupid", "dataset"]
+# Beside the replicas, the table has a part with one row without a key, whose ``last_seen`` is the latest snapshot.
+REPLICA_PART, CALENDAR_PART = 0, 1
 
 
-def state_table(spark: SparkSession, out: str) -> VersionedTable:
+def _latest_state(sightings: DataFrame) -> DataFrame:
+    return keep_greatest(sightings, ["site", "block_name"], PRECEDENCE, F.min("first_seen").alias("first_seen"))
+
+
+def state_table(spark: SparkSession, out: str) -> LayeredTable:
     """The replica state stored under ``out``; empty before the first merge."""
-    return VersionedTable(spark, f"{out}/replica_state", STATE_SCHEMA)
+    part = F.when(F.col("site").isNull(), CALENDAR_PART).otherwise(REPLICA_PART)
+    return LayeredTable(spark, f"{out}/replica_state", STATE_SCHEMA, _latest_state, part)
 
 
-def merge_load(state: VersionedTable, rows: DataFrame) -> None:
+def merge_load(state: LayeredTable, rows: DataFrame) -> None:
     """Merge a load of replica rows into the state. Loads may come in any order and any number of times."""
     day = F.col("snapshot_date")
     sightings = having(rows, "site", "block_name").withColumns({"first_seen": day, "last_seen": day})
-    known = state.read().unionByName(sightings.drop("snapshot_date", "created"))
-    merged = keep_greatest(known, ["site", "block_name"], PRECEDENCE, F.min("first_seen").alias("first_seen"))
-    state.replace(max(state.versions(), default=-1) + 1, merged)
+    calendar = rows.agg(F.max(day).alias("last_seen"))
+    load = sightings.drop("snapshot_date", "created").unionByName(calendar, allowMissingColumns=True)
+    state.merge(state.next_version(), load)
+
+
+def current_state(state: LayeredTable) -> DataFrame:
+    """Every replica's state; it is ``present`` if it was seen on the latest day that any load has brought."""
+    latest_snapshot = state.read([CALENDAR_PART]).agg(F.max("last_seen")).first()[0]
+    return state.read([REPLICA_PART]).drop("loaded_at").withColumn("present", F.col("last_seen") == F.lit(latest_snapshot))
 
 
 def _arrivals(rows: DataFrame) -> list[Row]:
@@ -61,14 +74,12 @@ def replica_state_upsert(
     """
     if days_per_load < 1:
         raise ValueError(f"days_per_load must be at least 1, got {days_per_load}")
-    start = parse_day(loaded_from) if loaded_from else None
     rows = read_table(spark, root, REPLICAS)
+    if loaded_from:
+        rows = rows.where(F.col("loaded_at") >= F.lit(parse_day(loaded_from)).cast("timestamp_ntz"))
     arrivals = _arrivals(rows)
-    pending = [arrival for arrival in arrivals if start is None or arrival.day >= start]
 
     state = state_table(spark, output_folder(spark, out, "replica_state"))
-    for offset in range(0, len(pending), days_per_load):
-        merge_load(state, rows.where(_arrived_in(pending[offset : offset + days_per_load])))
-
-    latest_snapshot = max((arrival.last_snapshot for arrival in arrivals), default=None)
-    return state.read().drop("loaded_at").withColumn("present", F.col("last_seen") == F.lit(latest_snapshot))
+    for offset in range(0, len(arrivals), days_per_load):
+        merge_load(state, rows.where(_arrived_in(arrivals[offset : offset + days_per_load])))
+    return current_state(state)

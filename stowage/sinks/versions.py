@@ -9,9 +9,12 @@ be at work; ``superseded`` says what may go.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from stowage import filesystem
 from stowage.operators.bounded import distinct_values, local_frame
@@ -37,6 +40,10 @@ class VersionedTable:
         markers = filesystem.glob(self._spark, f"{self.folder}/version=*/{SUCCESS_MARKER}")
         return sorted(_number(path.split("/")[-2]) for path in markers)
 
+    def next_version(self) -> int:
+        """The number after the newest complete version."""
+        return max(self.versions(), default=-1) + 1
+
     def has(self, version: int) -> bool:
         """Whether ``version`` is complete."""
         return is_complete(self._spark, self._version_folder(version))
@@ -66,40 +73,91 @@ class VersionedTable:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
 
-class PartitionedTable(VersionedTable):
-    """A table whose versions hold only the parts that they change; its content is the newest copy of each part.
+class _Layer(NamedTuple):
+    """The rows that the versions from ``since`` on have brought to one part."""
+
+    since: int
+    folder: str
+
+
+class LayeredTable(VersionedTable):
+    """A table whose versions hold only the rows that they bring, so that an update costs what its batch costs.
 
-    ``part`` maps a row to a whole number. It should put rows that change together, such as those of one
-    day, in one part. A part may have any number of files.
+    ``resolve`` reduces rows to one per key, and must give the same result however they are grouped beforehand.
+    It is applied to each batch, and again on reading wherever several batches meet. ``part`` maps a row to a whole
+    number that its key decides, so that readers can skip parts. Once a part's newer layers have outgrown an older
+    one, the next update folds them together. That keeps both the layers and the rewrites of a row logarithmic.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, part: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        resolve: Callable[[DataFrame], DataFrame],
+        part: Column | None = None,
+    ):
         super().__init__(spark, folder, schema)
+        self._resolve = resolve
         self._part = part
 
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that ``rows`` fall in."""
+        if self._part is None:
+            return {0}
+        return set(distinct_values(rows.select(self._part.alias("part")), "part", MAX_PARTS))
+
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The current rows of the given parts, or of all."""
-        copies = self._copies()
-        return self._read_folders([copies[part][-1] for part in copies if parts is None or part in parts])
+        """The current rows of the given parts, or of all. Parts with a single layer need no shuffle."""
+        stacks = self._stacks(parts).values()
+        settled = self._read_layers(stack[0] for stack in stacks if len(stack) == 1)
+        layered = [layer for stack in stacks if len(stack) > 1 for layer in stack]
+        return settled.unionByName(self._resolve(self._read_layers(layered))) if layered else settled
 
-    def superseded(self) -> list[str]:
-        """The folders that no longer hold current rows. An old version can still hold the newest copy of a part."""
-        return [folder for folders in self._copies().values() for folder in folders[:-1]]
+    def read_unresolved(self, parts: Collection[int]) -> DataFrame:
+        """All layers of the given parts, for readers that pick a few keys before they resolve them."""
+        return self._read_layers(chain.from_iterable(self._stacks(parts).values()))
 
-    def merge(self, version: int, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the parts that ``rows`` fall in by ``combine(their stored rows, rows)``, which may not empty one."""
-        parts = rows.select(self._part.alias("part"))
-        touched = set(distinct_values(parts, "part", MAX_PARTS)) if self.versions() else set()
-        self.replace(version, combine(self.read(touched), rows))
+    def superseded(self) -> list[str]:
+        """The folders whose rows have been folded into newer ones."""
+        current = {layer.folder for stack in self._stacks().values() for layer in stack}
+        return [layer.folder for _, layer in self._layers() if layer.folder not in current]
+
+    def merge(self, version: int, rows: DataFrame) -> None:
+        """Add a batch of ``rows`` as ``version``, unless that is already complete."""
+        stacks = self._stacks(self.parts_of(rows)) if self.versions() else {}
+        folded = {part: layers for part, stack in stacks.items() if (layers := self._outgrown(stack))}
+        merged = self._resolve(self._read_layers(chain.from_iterable(folded.values())).unionByName(rows))
+
+        since = F.lit(version)
+        for first in {layers[0].since for layers in folded.values()}:
+            reaching_back = [part for part, layers in folded.items() if layers[0].since == first]
+            since = F.when(F.col("part").isin(reaching_back), first).otherwise(since)
+        placed = merged.withColumn("part", F.lit(0) if self._part is None else self._part)
+        self.replace(version, placed.withColumn("since", since))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return replacing(rows.withColumn("part", self._part)).partitionBy("part")
-
-    def _copies(self) -> dict[int, list[str]]:
-        """Each part's folders in complete versions, oldest first."""
-        complete, copies = set(self.versions()), defaultdict(list)
-        folders = filesystem.glob(self._spark, f"{self.folder}/version=*/part=*")
-        for version, part, folder in sorted((*map(_number, folder.split("/")[-2:]), folder) for folder in folders):
-            if version in complete:
-                copies[part].append(folder)
-        return copies
+        return replacing(rows).partitionBy("part", "since")
+
+    def _read_layers(self, layers: Iterable[_Layer]) -> DataFrame:
+        return self._read_folders([layer.folder for layer in layers])
+
+    def _outgrown(self, stack: list[_Layer]) -> list[_Layer]:
+        """The oldest layer that is no larger than all newer ones together, and those; or none."""
+        sizes = [filesystem.size(self._spark, layer.folder) for layer in stack]
+        return next((stack[at:] for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), [])
+
+    def _layers(self) -> list[tuple[int, _Layer]]:
+        """The layers of all complete versions with their part, oldest first."""
+        complete = set(self.versions())
+        folders = filesystem.glob(self._spark, f"{self.folder}/version=*/part=*/since=*")
+        found = sorted((*map(_number, folder.split("/")[-3:]), folder) for folder in folders)
+        return [(part, _Layer(since, folder)) for version, part, since, folder in found if version in complete]
+
+    def _stacks(self, parts: Collection[int] | None = None) -> dict[int, list[_Layer]]:
+        """The current layers of the given parts, or of all, oldest first."""
+        stacks = defaultdict(list)
+        for part, layer in self._layers():
+            if parts is None or part in parts:
+                stacks[part] = [*(older for older in stacks[part] if older.since < layer.since), layer]
+        return stacks

@@ -2,45 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.functions.names import with_campaign, with_tier
 from stowage.functions.numbers import or_zero, quotient
-from stowage.functions.times import SECONDS_PER_DAY
 from stowage.operators.bounded import broadcast_if_small
-from stowage.operators.copies import first_arrivals
+from stowage.operators.copies import first_arrivals, keep_greatest
 from stowage.operators.filters import having
 from stowage.operators.joins import salted_join
 from stowage.operators.ranking import nth_smallest, ranked_values
 from stowage.plans.catalog.totals import FILE_MEASURES, file_totals, summed
-from stowage.sinks.versions import PartitionedTable, VersionedTable
+from stowage.sinks.versions import LayeredTable, VersionedTable
 from stowage.sources.catalog import BLOCK_KEY, DATASET_KEY, FILE_KEY, Catalog
 from stowage.sources.schemas import BLOCKS, FILES
 from stowage.sources.tables import stream_table
 from stowage.streaming.runner import FILES_PER_BATCH, catch_up, for_large_state
 from stowage.workspace import output_folder, pin
 
+DATASET_SCHEMA = "inst string, dataset_id bigint, nfiles bigint, nevents bigint, size bigint"
 SIZES_SCHEMA = "campaign string, tier string, nfiles bigint, nevents bigint, catalog_size bigint"
 ACTIVITY_SCHEMA = (
     "inst string, dataset_id bigint, slot bigint, first_time bigint, last_time bigint, nfiles bigint, size bigint"
 )
 REGISTRATION_SCHEMA = "inst string, block_id bigint, declared_files bigint, file_id bigint, created bigint"
 COMPLETION_SCHEMA = (
-    "inst string, block_id bigint, declared_files bigint, seen_files bigint, state string, completed_at bigint"
+    "inst string, block_id bigint, declared_files bigint, seen_files bigint, state string, completed_at bigint, "
+    "batch bigint"
 )
 
 BURST_GAP_SECONDS = 21_600
 
-# Stored rows are cut into ranges of time or id, as new registrations crowd into the newest range.
+# Registrations are stored by range of block ids, as new ones crowd into the newest ranges.
 # The ranges take turns among a fixed number of parts.
-TABLE_PARTS = 32
-SECONDS_PER_RANGE = 365 * SECONDS_PER_DAY
-BLOCKS_PER_RANGE = 10_000_000
-
-
-def _part_by_range(column: str, width: int) -> Column:
-    return F.pmod(quotient(column, width), F.lit(TABLE_PARTS))
+BLOCKS_PER_RANGE = 1_000_000
+REGISTRATION_PARTS = 4096
 
 
 def _once(files: DataFrame, *columns: str) -> DataFrame:
@@ -53,18 +51,21 @@ def stream_valid_campaign_sizes(
 ) -> DataFrame:
     """Keep valid files, events and bytes per campaign and tier current in ``<out>/valid_campaign_sizes``.
 
-    The stream totals files per dataset, and datasets are looked up afterwards. So a huge dataset meets the
-    join as one row, and one that has turned valid since the last run brings all its files along.
+    Each batch stores the file totals of the datasets that it changes, and a run ends by looking those up. So a
+    huge dataset meets the join as one row, and one that has turned valid since the last run brings all its files.
     """
-    table = VersionedTable(spark, f"{output_folder(spark, out, 'stream')}/valid_campaign_sizes", SIZES_SCHEMA)
-    valid = with_tier(with_campaign(Catalog(spark, root).valid_datasets))
-
-    def commit(version: int, per_dataset: DataFrame) -> None:
-        pairs = valid.join(per_dataset, DATASET_KEY).groupBy("campaign", "tier").agg(*summed(*FILE_MEASURES))
-        table.replace(version, pairs.fillna(0).withColumnRenamed("size", "catalog_size"))
-
+    out = output_folder(spark, out, "stream")
+    # A dataset's number of files only grows, so its greatest row is its latest.
+    latest = partial(keep_greatest, key=DATASET_KEY, precedence=FILE_MEASURES)
+    totals = LayeredTable(spark, f"{out}/dataset_file_totals", DATASET_SCHEMA, latest)
     files = _once(stream_table(for_large_state(spark), root, FILES, files_per_batch), "dataset_id", "events", "size")
-    return catch_up(file_totals(files, *DATASET_KEY), "complete", table, commit)
+    per_dataset = catch_up(file_totals(files, *DATASET_KEY), "update", totals, totals.merge)
+
+    valid = with_tier(with_campaign(Catalog(spark, root).valid_datasets))
+    pairs = valid.join(per_dataset, DATASET_KEY).groupBy("campaign", "tier").agg(*summed(*FILE_MEASURES))
+    table = VersionedTable(spark, f"{out}/valid_campaign_sizes", SIZES_SCHEMA)
+    table.replace(table.next_version(), pairs.fillna(0).withColumnRenamed("size", "catalog_size"))
+    return table.read()
 
 
 def _file_activity(files: DataFrame) -> DataFrame:
@@ -99,13 +100,9 @@ def stream_production_bursts(
     so bursts are runs of slots, and a dataset has four slots a day however many files it gets.
     """
     folder = f"{output_folder(spark, out, 'stream')}/production_activity"
-    table = PartitionedTable(spark, folder, ACTIVITY_SCHEMA, _part_by_range("slot", SECONDS_PER_RANGE))
-
-    def commit(version: int, activity: DataFrame) -> None:
-        table.merge(version, activity, lambda stored, new: _fused(stored.unionByName(new), "slot"))
-
+    table = LayeredTable(spark, folder, ACTIVITY_SCHEMA, partial(_fused, key="slot"))
     files = stream_table(for_large_state(spark), root, FILES, files_per_batch)
-    slots = catch_up(_file_activity(files), "append", table, commit)
+    slots = catch_up(_file_activity(files), "append", table, table.merge)
 
     in_time = Window.partitionBy(*DATASET_KEY).orderBy("slot")
     paused = slots.withColumn("paused", F.col("first_time") - F.lag("last_time").over(in_time) > BURST_GAP_SECONDS)
@@ -145,26 +142,29 @@ def stream_block_completion(
     """Keep in ``<out>/block_completion`` whether, and since when, each block has all its declared files.
 
     Blocks and files may arrive in any order. Which file completed a block can change with any late file, so
-    all are kept, in ``<out>/block_registrations``. Only the blocks that a batch touches are assessed again.
+    all are kept, in ``<out>/block_registrations``. A batch reads only the ranges of block ids that it touches,
+    and assesses and writes only its own blocks.
     """
     out = output_folder(spark, out, "stream")
-    log = PartitionedTable(spark, f"{out}/block_registrations", REGISTRATION_SCHEMA, F.col("batch"))
-    part = _part_by_range("block_id", BLOCKS_PER_RANGE)
-    table = PartitionedTable(spark, f"{out}/block_completion", COMPLETION_SCHEMA, part)
+    id_range = F.pmod(quotient("block_id", BLOCKS_PER_RANGE), F.lit(REGISTRATION_PARTS))
+    log = LayeredTable(spark, f"{out}/block_registrations", REGISTRATION_SCHEMA, lambda rows: rows.distinct(), id_range)
+    newest_first = ["batch", "declared_files", "seen_files", "state", "completed_at"]
+    latest = partial(keep_greatest, key=BLOCK_KEY, precedence=newest_first)
+    table = LayeredTable(spark, f"{out}/block_completion", COMPLETION_SCHEMA, latest, id_range)
 
     def commit(version: int, arrived: DataFrame) -> None:
-        log.replace(version, arrived.distinct().withColumn("batch", F.lit(version)))
-        history = log.read([version])
-        if version > 0:
-            touched = broadcast_if_small(history.select(*BLOCK_KEY).distinct())
-            earlier = salted_join(log.read(range(version)), touched, BLOCK_KEY, "file_id")
-            history = history.unionByName(earlier).distinct()
-        changed = pin(block_completion(history))
-        table.merge(version, changed, lambda stored, new: stored.join(new, BLOCK_KEY, "left_anti").unionByName(new))
+        log.merge(version, arrived)
+        if version == 0:
+            history = log.read()
+        else:
+            touched = broadcast_if_small(arrived.select(*BLOCK_KEY).distinct())
+            history = salted_join(log.read_unresolved(log.parts_of(touched)), touched, BLOCK_KEY, "file_id")
+            history = pin(history.distinct())
+        table.merge(version, pin(block_completion(history).withColumn("batch", F.lit(version).cast("bigint"))))
 
     blocks = stream_table(spark, root, BLOCKS, files_per_batch).where("declared_files >= 1")
     files = having(stream_table(spark, root, FILES, files_per_batch), "block_id", "created")
     arrivals = blocks.select(*BLOCK_KEY, "declared_files").unionByName(
         files.select(*BLOCK_KEY, "file_id", "created"), allowMissingColumns=True
     )
-    return catch_up(arrivals, "append", table, commit, stateless=True)
+    return catch_up(arrivals, "append", table, commit, stateless=True).drop("batch")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from stowage.functions.times import is_late
 from stowage.operators.copies import keep_greatest
 from stowage.operators.filters import having
 from stowage.plans.replicas.base import snapshot_calendar
-from stowage.sinks.versions import PartitionedTable, VersionedTable
+from stowage.sinks.versions import LayeredTable, VersionedTable
 from stowage.sources.schemas import REPLICAS
 from stowage.sources.tables import stream_table
 from stowage.streaming.runner import FILES_PER_BATCH, catch_up, for_small_state
@@ -80,9 +78,13 @@ def stream_site_drop_alerts(
     return catch_up(daily_site_totals(rows), "complete", table, commit)
 
 
-def clean_replica_table(spark: SparkSession, out: str) -> PartitionedTable:
+def _corrected(rows: DataFrame) -> DataFrame:
+    return keep_greatest(rows, ["snapshot_date", "site", "block_name"], CORRECTION_ORDER)
+
+
+def clean_replica_table(spark: SparkSession, out: str) -> LayeredTable:
     """The table that ``stream_replica_dedup`` maintains: one row per day, site and block, a part per day."""
-    return PartitionedTable(spark, f"{out}/clean_replicas", CLEAN_SCHEMA, part=F.unix_date("snapshot_date"))
+    return LayeredTable(spark, f"{out}/clean_replicas", CLEAN_SCHEMA, _corrected, part=F.unix_date("snapshot_date"))
 
 
 def stream_replica_dedup(
@@ -90,14 +92,10 @@ def stream_replica_dedup(
 ) -> DataFrame:
     """Keep one row per day, site and block in ``<out>/clean_replicas``, and total those per day and site.
 
-    The kept rows are as many as the input, so the table itself is the state: a batch is merged into the
-    days that it touches, corrections replacing earlier versions.
+    The kept rows are as many as the input, so the table itself is the state. A batch adds only its own winners;
+    corrections replace earlier versions when a day is read.
     """
     table = clean_replica_table(spark, output_folder(spark, out, "stream"))
-
-    def correct(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return keep_greatest(stored.unionByName(arrived), ["snapshot_date", "site", "block_name"], CORRECTION_ORDER)
-
     rows = having(stream_table(spark, root, REPLICAS, files_per_batch), "site", "block_name")
-    kept = catch_up(rows, "append", table, partial(table.merge, combine=correct), stateless=True)
+    kept = catch_up(rows, "append", table, table.merge, stateless=True)
     return kept.groupBy("snapshot_date", "site").agg(F.count("*").alias("replicas"), total("size").alias("size"))

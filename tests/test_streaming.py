@@ -1,14 +1,15 @@
 """Streams reach the batch result however their input is cut up, and wherever they are stopped."""
 
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stowage.commands import COMMANDS
 from stowage.sinks.versions import VersionedTable
-from stowage.streaming.catalog import stream_block_completion, stream_production_bursts
+from stowage.streaming.catalog import stream_block_completion, stream_production_bursts, stream_valid_campaign_sizes
 from stowage.streaming.replicas import (
     clean_replica_table,
     stream_replica_dedup,
@@ -17,8 +18,8 @@ from stowage.streaming.replicas import (
 )
 from stowage.streaming.runner import LARGE_STATE_DEFAULTS
 from tests.awkward import awkward_rows
-from tests.checking import assert_matches_sql, rows_of
-from tests.tables import DAY, block, file, replica, write_tables
+from tests.checking import assert_matches_sql, rows_of, stored_rows
+from tests.tables import DAY, access_type, block, dataset, file, replica, write_tables
 
 STATIC_TABLES = ("catalog_datasets", "access_types", "storage_streams")
 
@@ -54,6 +55,42 @@ def test_a_stream_survives_crashes_before_and_after_it_writes(feed, tmp_path, mo
     assert_matches_sql(feed(query), query, tmp_path / "in")
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_block_completion",
+        "stream_production_bursts",
+        "stream_replica_dedup",
+        "stream_valid_campaign_sizes",
+        "replica_state_upsert",
+    ],
+)
+def test_a_stored_table_grows_only_by_what_a_batch_brings(spark, feed, tmp_path, name):
+    rows = [replica(block=f"b{n}") for n in range(2000)] + [block(n, declared_files=2) for n in range(2000)]
+    feed(COMMANDS[name], *rows, *(file(n, n, block_id=n, created=n) for n in range(2000)))
+    before = stored_rows(tmp_path / "out")
+
+    late = replica(block="b7", loaded_at=datetime(2017, 3, 9)), file(2000, 7, block_id=7, created=8)
+    options = {} if name.startswith("stream_") else {"loaded_from": "20170309"}
+    feed(partial(COMMANDS[name], **options), *late)
+    assert before >= 2000 and 1 <= stored_rows(tmp_path / "out") - before <= 2
+
+
+def test_a_batch_reads_only_the_registrations_in_its_own_range_of_blocks(feed, tmp_path):
+    far = 5_000_000
+    feed(stream_block_completion, block(1, declared_files=1), block(far, declared_files=1))
+    # Made-up garbage in the other range, which would fail the batch if it were opened.
+    for part in (tmp_path / "out/block_registrations").glob("version=0/part=0/*/part-*"):
+        part.write_text("not parquet")
+    states = feed(stream_block_completion, file(1, block_id=far, created=5))
+    assert rows_of(states, "block_id", "state") == [(1, "open"), (far, "complete")]
+
+
+def test_a_dataset_that_turns_valid_brings_its_earlier_files(feed):
+    assert rows_of(feed(stream_valid_campaign_sizes, dataset(1), file(1, size=4))) == []
+    assert rows_of(feed(stream_valid_campaign_sizes, access_type())) == [("c", "RAW", 1, 0, 4)]
+
+
 def test_a_backlog_is_taken_in_small_batches_including_files_with_old_time_stamps(spark, feed, tmp_path):
     feed(stream_site_daily_totals, replica(size=1))
     for size in (2, 4):
