@@ -88,14 +88,6 @@ def with_running_total(frame: DataFrame, value: str, order_by: Ordering, group_b
     )
 
 
-def with_running_min(frame: DataFrame, value: str, order_by: Ordering, group_by: Sequence[str] = ()) -> DataFrame:
-    """Add ``running_min``: the least non-null ``value`` of the group up to and including the row."""
-    slices = _Slices(frame, order_by, group_by)
-    rows = slices.carry([F.min(value).alias("_min")], {"_min_before": F.min("_min").over(slices.earlier_pieces)})
-    least = F.least("_min_before", F.min(value).over(slices.piece_so_far))
-    return rows.select(*frame.columns, least.alias("running_min"))
-
-
 def ranked_values(frame: DataFrame, value: str, group_by: Sequence[str]) -> DataFrame:
     """Each group's distinct non-null values with their ranks, to aggregate with ``nth_smallest`` or ``quantile``."""
     counted = frame.where(F.col(value).isNotNull()).groupBy(*group_by, value).count()

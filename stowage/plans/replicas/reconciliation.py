@@ -11,7 +11,7 @@ from stowage.functions.numbers import or_zero, total
 from stowage.functions.times import day_start
 from stowage.operators.filters import having
 from stowage.operators.joins import salted_join
-from stowage.operators.ranking import quantile, ranked_values, with_running_min
+from stowage.operators.ranking import quantile, ranked_values
 from stowage.plans.replicas.base import distinct_sized
 from stowage.sources.catalog import ACCESS_TYPE_KEY, BLOCK_KEY, DATASET_KEY, Catalog
 from stowage.sources.schemas import REPLICAS
@@ -53,7 +53,7 @@ def orphan_replicas(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> D
     known = Catalog(spark, root).blocks.select("block_name", F.lit(True).alias("known")).distinct()
     orphan = F.col("known").isNull()
     return (
-        salted_join(replicas, known, ["block_name"], "dataset", "left", like=rows)
+        salted_join(replicas, known, ["block_name"], F.struct("dataset", "site"), "left", like=rows)
         .groupBy("site", "dataset")
         .agg(
             F.count("*").alias("blocks"),
@@ -134,16 +134,16 @@ def dataset_site_completeness(spark: SparkSession, root: str, day: str = DEFAULT
 def tape_waits(blocks: DataFrame, rows: DataFrame) -> DataFrame:
     """The blocks that reached tape, with the ``wait`` until their first copy that is not older than they are.
 
-    This is an as-of join. Blocks and copies share one timeline per name, which is read backwards with a
-    copy before a block of the same second. So repeated names neither multiply nor crowd into one task.
+    The snapshots are reduced to each name's distinct copy times first, which are a few per tape site.
     """
-    copies = having(rows, "block_name", "created").where(is_tape()).select("block_name", "created").distinct()
-    timeline = blocks.select(*BLOCK_KEY, "dataset_id", "block_name", "created").unionByName(
-        copies.withColumn("copied", F.col("created")), allowMissingColumns=True
+    on_tape = having(rows, "block_name", "created").where(is_tape())
+    copies = on_tape.selectExpr("block_name", "created AS copied").distinct()
+    return (
+        salted_join(blocks, copies, ["block_name"], "block_id")
+        .where("copied >= created")
+        .groupBy("block_name", *BLOCK_KEY, "dataset_id")
+        .agg(F.min(F.col("copied") - F.col("created")).alias("wait"))
     )
-    backwards = [F.desc("created"), F.asc_nulls_first("block_id")]
-    next_copies = with_running_min(timeline, "copied", backwards, ["block_name"])
-    return having(next_copies.withColumn("wait", F.col("running_min") - F.col("created")), "block_id", "wait")
 
 
 def tape_archival_latency(spark: SparkSession, root: str, instance: str = DEFAULT_INSTANCE) -> DataFrame:

@@ -8,10 +8,11 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from stowage.operators import joins
 from stowage.operators.bounded import broadcast_if_small, collect_bounded, local_frame
 from stowage.operators.components import connected_components
 from stowage.operators.joins import salted_join
-from stowage.operators.ranking import quantile, ranked_values, top, with_position, with_running_min, with_running_total
+from stowage.operators.ranking import quantile, ranked_values, top, with_position, with_running_total
 from tests.brute_force import components_of
 from tests.checking import in_order, plan_of, rows_of
 
@@ -43,16 +44,6 @@ def test_running_totals_carry_across_slices(spark, skewed):
     assert rows_of(with_running_total(frame_of(spark, skewed), "value", ["id"], ["group"])) == expected
 
 
-def test_a_running_minimum_carries_over_slices_without_a_value(spark, skewed):
-    rows = [(group, number, 500 - number if number % 170 in range(20, 24) else None) for group, number, _ in skewed]
-    expected = [
-        (*row, min((value for *_, value in members[: index + 1] if value), default=None))
-        for members in by_group(rows)
-        for index, row in enumerate(members)
-    ]
-    assert rows_of(with_running_min(frame_of(spark, rows), "value", ["id"], ["group"])) == expected
-
-
 def test_positions_split_a_hot_group_over_tasks(spark, skewed):
     numbered = with_position(frame_of(spark, skewed), [F.desc("id")], ["group"])
     expected = [(*row, len(members) - index) for members in by_group(skewed) for index, row in enumerate(members)]
@@ -99,6 +90,12 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, skewed):
     assert max(per_task) < sum(per_task) / 2
 
 
+def test_each_heavy_key_is_salted_by_its_own_size_however_many_there_are(spark):
+    rows = spark.range(20_000).selectExpr("if(id < 8000, -1, id % 1200) AS key")
+    salts = [count for (count,) in rows_of(joins._heavy_keys(rows, ["key"], per_salt=5), "_salts")]
+    assert salts == [2] * 1200 + [1600]
+
+
 def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     rng = random.Random(5)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(150)] + [("hub", f"spoke{n}") for n in range(150)]
