@@ -32,9 +32,13 @@ def with_stream(files: DataFrame, streams: DataFrame) -> DataFrame:
 
 
 def stream_footprint(files: DataFrame, streams: DataFrame) -> DataFrame:
-    """Each stream's bytes, largest first, and then their total; ``is_total`` marks that last row."""
+    """``ranked_footprint`` of the streams according to a listing of files."""
     used = with_stream(files, streams).groupBy("stream").agg(F.sum("size").alias("bytes"))
-    sizes = pin(streams.select("stream").join(used, "stream", "left").fillna(0))
+    return ranked_footprint(pin(streams.select("stream").join(used, "stream", "left").fillna(0)))
+
+
+def ranked_footprint(sizes: DataFrame) -> DataFrame:
+    """Each ``stream`` with its ``bytes``, largest first, and then their total; ``is_total`` marks that last row."""
     grand_total = sizes.agg(F.lit(TOTAL_LABEL).alias("stream"), total("bytes").alias("bytes"))
     position = F.row_number().over(Window.orderBy("is_total", F.desc("bytes"), "stream"))
     return (

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage import filesystem
 from stowage.functions.formatting import markdown_row
-from stowage.operators.bounded import distinct_values
-from stowage.plans.storage.footprint import MAX_STREAMS, stream_footprint
+from stowage.operators.bounded import collect_bounded, local_frame
+from stowage.plans.storage.footprint import MAX_STREAMS, ranked_footprint, stream_footprint
 from stowage.sinks.markdown import Section, ordered_lines, write_report
-from stowage.sources.listing import list_files
 from stowage.sources.schemas import STORAGE_FILES, STORAGE_STREAMS
 from stowage.sources.tables import read_table
 from stowage.workspace import output_folder
@@ -42,7 +42,7 @@ def storage_footprint(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def live_storage_footprint(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """``storage_footprint`` measured on the file system itself, for clusters that keep no file listing."""
-    streams = read_table(spark, root, STORAGE_STREAMS)
-    files = list_files(spark, distinct_values(streams, "folder", MAX_STREAMS))
-    return _publish(spark, stream_footprint(files, streams), out)
+    """``storage_footprint`` as the file system itself sums up each folder, for clusters that keep no file listing."""
+    streams = collect_bounded(read_table(spark, root, STORAGE_STREAMS), MAX_STREAMS, "storage streams")
+    sizes = [(name, filesystem.size(spark, path) if filesystem.exists(spark, path) else 0) for name, path in streams]
+    return _publish(spark, ranked_footprint(local_frame(spark, sizes, "stream string, bytes bigint")), out)

@@ -49,6 +49,14 @@ def test_footprint_of_real_folders(spark, tmp_path):
     assert rows_of(live_storage_footprint(spark, root), "position", "stream", "bytes") == expected
 
 
+def test_footprint_of_real_folders_counts_hidden_files(spark, tmp_path):
+    for name in ("a", "_b", ".c", "_tmp/d"):
+        (tmp_path / "logs" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "logs" / name).write_bytes(b"." * 1000)
+    root = write_tables(tmp_path, storage_stream("Logs", f"{tmp_path}/logs"))
+    assert rows_of(live_storage_footprint(spark, root), "stream", "bytes") == [("Logs", 4000), ("Total", 4000)]
+
+
 def test_footprint_when_no_folder_exists(spark, tmp_path):
     footprint = live_storage_footprint(spark, write_tables(tmp_path, storage_stream("Gone", f"{tmp_path}/gone")))
     assert rows_of(footprint) == [(1, "Gone", 0, "0.0 B"), (2, "Total", 0, "0.0 B")]
