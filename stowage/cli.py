@@ -10,12 +10,17 @@ from collections.abc import Callable, Sequence
 
 from stowage.commands import COMMANDS
 from stowage.session import build_session
+from stowage.sources.catalog import dataset_filter
 
 log = logging.getLogger("stowage")
 
 
 def _options(command: Callable) -> list[inspect.Parameter]:
-    return list(inspect.signature(command).parameters.values())[2:]
+    """A command's parameters after the session and the root, with ``**selection`` spelt out as its criteria."""
+    options = dict(inspect.signature(command).parameters)
+    if options.pop("selection", None):
+        options |= inspect.signature(dataset_filter).parameters
+    return list(options.values())[2:]
 
 
 def build_parser() -> argparse.ArgumentParser:

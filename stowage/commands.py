@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from stowage.jobs import campaigns as campaign_jobs
 from stowage.jobs import catalog as catalog_jobs
-from stowage.jobs import dumps, state, summaries
+from stowage.jobs import catalog_load, dumps, ingest, standing, state, summaries
 from stowage.jobs import replicas as replica_jobs
 from stowage.jobs import tiers as tier_jobs
 from stowage.models import file_sizes as file_size_models
@@ -35,12 +35,19 @@ COMMANDS = {
         campaign_jobs.site_campaign_count,
         campaign_jobs.campaign_tier_top,
         campaign_jobs.campaign_jobs_run,
-        campaign_jobs.campaign_jobs_month_start,
+        campaign_jobs.selected_jobs_run,
         campaign_jobs.campaign_site_matrix,
+        catalog_load.load_catalog_exports,
+        ingest.snapshot_ingest_run,
         dumps.replica_dump_load,
         dumps.csv_parts_merge,
         state.replica_state_upsert,
         summaries.approx_weekly_blocks,
+        # Standing orders
+        standing.recent_analysis_datasets,
+        standing.sixth_series_releases,
+        standing.sixth_series_jobs,
+        standing.march_campaign_jobs,
         # Reports
         tier_jobs.report_tiers,
         campaign_reports.report_campaigns,
@@ -78,7 +85,9 @@ COMMANDS = {
         redundancy.replication_factor,
         redundancy.site_loss_impact,
         redundancy.disk_cleanup_candidates,
+        rebalancing.site_fill_levels,
         rebalancing.disk_rebalance_plan,
+        rebalancing.capacity_rebalance_plan,
         reconciliation.catalog_replica_reconciliation,
         reconciliation.orphan_replicas,
         reconciliation.unreplicated_blocks,

@@ -1,15 +1,19 @@
-"""The campaign job with its three outputs, the campaign-tier job, and the campaign by site matrix."""
+"""The campaign job with its three outputs, the campaign-tier job, and the campaign by site matrix.
+
+A ``selection`` is any of the criteria of ``dataset_filter``. Without one, a job covers its whole input.
+"""
 
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.arguments import DEFAULT_DAY, DEFAULT_INSTANCE, parse_day, parse_instance
 from stowage.functions.numbers import array_total, total
+from stowage.jobs.catalog import DATASET_TOTALS_FOLDER
 from stowage.jobs.together import run_together
 from stowage.plans.campaigns.sites import CampaignTables, size_vectors
 from stowage.plans.campaigns.sizes import (
@@ -19,12 +23,13 @@ from stowage.plans.campaigns.sizes import (
     largest_campaign_tiers,
     largest_campaigns,
 )
+from stowage.plans.catalog.totals import declared_dataset_totals
 from stowage.reports.campaigns import site_count_lines, site_count_section
 from stowage.sinks.csv import through_csv, write_csv
 from stowage.sinks.markdown import write_report
-from stowage.sources.catalog import Catalog
+from stowage.sources.catalog import Catalog, dataset_filter
 from stowage.sources.tables import read_snapshot
-from stowage.workspace import output_folder
+from stowage.workspace import output_folder, pin
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +65,7 @@ def _report_common_campaigns(tables: CampaignTables) -> None:
 
 def _write_ranking(tables: CampaignTables, ranking: str, out: str) -> DataFrame:
     leaders = largest_campaigns(tables.sizes, ranking, RANKING_LENGTH)
-    vectors = size_vectors(tables.site_sizes_of(leaders), tables.sites)
-    in_order = tables.with_leading_sites(leaders).join(vectors, "campaign").coalesce(1).sortWithinPartitions("position")
+    in_order = tables.with_leading_sites(leaders).coalesce(1).sortWithinPartitions("position")
     written = through_csv(with_site_columns(in_order, RANKING_COLUMNS, tables.sites), f"{out}/by_{ranking}")
     return written.select(*RANKING_COLUMNS)
 
@@ -70,35 +74,53 @@ def _write_site_counts(tables: CampaignTables, out: str) -> DataFrame:
     return through_csv(tables.site_counts(RANKING_LENGTH), f"{out}/site_campaign_count")
 
 
+def _write_all(tables: CampaignTables, out: str) -> dict[str, DataFrame]:
+    _report_common_campaigns(tables)
+    rankings = {f"by_{ranking}": _write_ranking(tables, ranking, out) for ranking in RANKINGS}
+    return {**rankings, "site_campaign_count": _write_site_counts(tables, out)}
+
+
 def campaigns_by_replica_size(
-    spark: SparkSession, root: str, out: str | None = None, day: str = DEFAULT_DAY, instances: str = ""
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    day: str = DEFAULT_DAY,
+    instances: str = "",
+    **selection: str | None,
 ) -> DataFrame:
     """The 100 campaigns with most replicated bytes, with their catalog size and two most significant sites.
 
     Writes them to ``<out>/by_replica`` with a column per site, and logs how many campaigns competed.
     """
-    tables = CampaignTables(spark, root, day, instances)
+    tables = CampaignTables(spark, root, day, instances, **selection)
     _report_common_campaigns(tables)
     return _write_ranking(tables, "replica", output_folder(spark, out, "campaigns"))
 
 
 def campaigns_by_catalog_size(
-    spark: SparkSession, root: str, out: str | None = None, day: str = DEFAULT_DAY, instances: str = ""
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    day: str = DEFAULT_DAY,
+    instances: str = "",
+    **selection: str | None,
 ) -> DataFrame:
     """The 100 campaigns with most valid catalog bytes, with their replicated size and two most significant sites.
 
     Writes them to ``<out>/by_catalog`` with a column per site.
     """
-    tables = CampaignTables(spark, root, day, instances)
+    tables = CampaignTables(spark, root, day, instances, **selection)
     return _write_ranking(tables, "catalog", output_folder(spark, out, "campaigns"))
 
 
-def site_campaign_count(spark: SparkSession, root: str, out: str | None = None, day: str = DEFAULT_DAY) -> DataFrame:
+def site_campaign_count(
+    spark: SparkSession, root: str, out: str | None = None, day: str = DEFAULT_DAY, **selection: str | None
+) -> DataFrame:
     """The 100 sites that hold the most campaigns.
 
     Writes them to ``<out>/site_campaign_count``, and the first ten to ``<out>/site_campaign_count.md``.
     """
-    tables = CampaignTables(spark, root, day)
+    tables = CampaignTables(spark, root, day, **selection)
     out = output_folder(spark, out, "campaigns")
     counts = _write_site_counts(tables, out)
     title = f"Campaigns per site on {parse_day(day)}"
@@ -107,19 +129,29 @@ def site_campaign_count(spark: SparkSession, root: str, out: str | None = None,
 
 
 def campaign_tier_top(
-    spark: SparkSession, root: str, out: str | None = None, day: str = DEFAULT_DAY, instance: str = DEFAULT_INSTANCE
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    day: str = DEFAULT_DAY,
+    instance: str = DEFAULT_INSTANCE,
+    **selection: str | None,
 ) -> DataFrame:
     """The 100 largest campaign and tier pairs, comparing catalogued, replicated and on-disk bytes.
 
     Writes ``<out>/campaign_tier`` only if ``out`` is given.
     """
-    sizes = campaign_tier_sizes(read_snapshot(spark, root, day), Catalog.of_instance(spark, root, instance))
-    pairs = largest_campaign_tiers(sizes, RANKING_LENGTH)
+    catalog = Catalog.of_instance(spark, root, instance, **selection)
+    pairs = largest_campaign_tiers(campaign_tier_sizes(read_snapshot(spark, root, day), catalog), RANKING_LENGTH)
     return through_csv(pairs, f"{out}/campaign_tier") if out else pairs
 
 
 def campaign_jobs_run(
-    spark: SparkSession, root: str, out: str | None = None, day: str = DEFAULT_DAY, instance: str = DEFAULT_INSTANCE
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    day: str = DEFAULT_DAY,
+    instance: str = DEFAULT_INSTANCE,
+    **selection: str | None,
 ) -> DataFrame:
     """Run the campaign job and the campaign-tier job side by side, and account for their four CSV folders.
 
@@ -128,16 +160,14 @@ def campaign_jobs_run(
     """
     parse_day(day)
     parse_instance(instance)
+    dataset_filter(**selection)
     out = output_folder(spark, out, "campaigns")
 
     def campaign_job() -> dict[str, DataFrame]:
-        tables = CampaignTables(spark, root, day)
-        _report_common_campaigns(tables)
-        rankings = {f"by_{ranking}": _write_ranking(tables, ranking, out) for ranking in RANKINGS}
-        return {**rankings, "site_campaign_count": _write_site_counts(tables, out)}
+        return _write_all(CampaignTables(spark, root, day, **selection), out)
 
     def campaign_tier_job() -> dict[str, DataFrame]:
-        return {"campaign_tier": campaign_tier_top(spark, root, out, day, instance)}
+        return {"campaign_tier": campaign_tier_top(spark, root, out, day, instance, **selection)}
 
     jobs = run_together(spark, {"campaign job": campaign_job, "campaign-tier job": campaign_tier_job})
     accounts = [
@@ -152,11 +182,36 @@ def campaign_jobs_run(
     return reduce(DataFrame.unionByName, accounts)
 
 
-def campaign_jobs_month_start(
-    spark: SparkSession, root: str, out: str | None = None, month: str = "201703"
+def selected_jobs_run(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    day: str = DEFAULT_DAY,
+    instance: str = DEFAULT_INSTANCE,
+    **selection: str | None,
 ) -> DataFrame:
-    """The monthly run of both campaign jobs: ``campaign_jobs_run`` on the first day of ``month`` (``YYYYMM``)."""
-    return campaign_jobs_run(spark, root, out, f"{month}01")
+    """Run the catalog, campaign and campaign-tier jobs side by side on the selected datasets, and list their entries.
+
+    Writes ``<out>/datasets`` and the four folders of ``campaign_jobs_run``. The result has the written datasets,
+    the campaigns ranked by replicated bytes, and the pairs as ``campaign/tier``, by which their ties go here.
+    """
+    catalog = Catalog.of_instance(spark, root, instance, **selection)
+    tables = CampaignTables(spark, root, day, **selection)
+    pair = F.concat_ws("/", "campaign", "tier")
+    pairs = largest_campaign_tiers(campaign_tier_sizes(read_snapshot(spark, root, day), catalog), RANKING_LENGTH, [pair])
+    out = output_folder(spark, out, "selected_jobs")
+    jobs = {
+        "catalog job": partial(through_csv, declared_dataset_totals(catalog), f"{out}/{DATASET_TOTALS_FOLDER}"),
+        "campaign job": partial(_write_all, tables, out),
+        "campaign-tier job": partial(through_csv, pairs, f"{out}/campaign_tier"),
+    }
+    datasets, campaigns, pairs = run_together(spark, jobs).values()
+    sizes = ["catalog_size", "replica_size"]
+    return (
+        datasets.selectExpr("'dataset' AS job", "dataset AS entry", "size AS catalog_size", "NULL AS replica_size")
+        .union(campaigns["by_replica"].select(F.lit("campaign"), "campaign", *sizes))
+        .union(pairs.select(F.lit("campaign_tier"), pair, *sizes))
+    )
 
 
 def campaign_site_matrix(spark: SparkSession, root: str, out: str | None = None, day: str = DEFAULT_DAY) -> DataFrame:
@@ -165,7 +220,7 @@ def campaign_site_matrix(spark: SparkSession, root: str, out: str | None = None,
     Writes ``<out>/campaign_site_matrix`` with a column per site.
     """
     tables = CampaignTables(spark, root, day)
-    matrix = size_vectors(tables.site_sizes, tables.sites)
+    matrix = pin(size_vectors(tables.site_sizes, tables.sites))
     folder = f"{output_folder(spark, out, 'campaigns')}/campaign_site_matrix"
     write_csv(with_site_columns(matrix, ["campaign"], tables.sites), folder)
     return matrix.withColumn("total", array_total("sizes"))

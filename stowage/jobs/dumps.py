@@ -4,60 +4,45 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage import filesystem
+from stowage.functions.csv_lines import ANY_FIELD, consists_of, field_text, split_fields
 from stowage.jobs.together import run_together
 from stowage.operators.bounded import MAX_DAYS, distinct_values
 from stowage.operators.ranking import with_position
 from stowage.sinks.folders import replacing
 from stowage.sources.dumps import read_dump_lines
 from stowage.sources.schemas import REPLICAS
-from stowage.workspace import output_folder
+from stowage.workspace import output_folder, pin
 
 TEXT_FIELDS = ("node_name", "dataset_name", "block_name")
 NUMBER_FIELDS = ("block_bytes", "replica_time_create", "br_user_group_id")
 FIELDS = (*TEXT_FIELDS, *NUMBER_FIELDS)
 HEADER = ",".join(FIELDS)
 
-# Possessive quantifiers keep matching linear and off the stack, however long or broken a line is.
-_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _NUMBER_FIELD = r'(?:[0-9]{0,18}|null|"(?:[0-9]{0,18}|null)")'
-
-
-def _consists_of(fields: list[str]) -> Column:
-    return F.col("line").rlike(rf"\A{','.join(fields)}\z")
-
-
-def _field_value(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_null = field.isin("", "null", '""', '"null"')
-    return F.when(is_null, None).when(field.startswith('"'), inner).otherwise(field)
+_NULLS = ("", "null", '""', '"null"')
 
 
 def parse_dump_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``status`` and, where that is ``ok``, its six typed fields.
-
-    Every line is parsed by itself, so an open quote cannot swallow the lines after it.
-    """
+    """Add each line's ``status`` and, where that is ``ok``, its six typed fields."""
     line = F.col("line")
     status = (
         F.when(line == "", "blank")
         .when(line == HEADER, "header")
-        .when(_consists_of([_ANY_FIELD] * len(TEXT_FIELDS) + [_NUMBER_FIELD] * len(NUMBER_FIELDS)), "ok")
-        .when(_consists_of([_ANY_FIELD] * len(FIELDS)), "bad_number")
+        .when(consists_of(line, [ANY_FIELD] * len(TEXT_FIELDS) + [_NUMBER_FIELD] * len(NUMBER_FIELDS)), "ok")
+        .when(consists_of(line, [ANY_FIELD] * len(FIELDS)), "bad_number")
         .otherwise("bad_fields")
     )
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
-    fields = F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
     values = [
-        _field_value(F.get("fields", index)).cast("bigint" if name in NUMBER_FIELDS else "string").alias(name)
+        field_text(F.get("fields", index), _NULLS).cast("bigint" if name in NUMBER_FIELDS else "string").alias(name)
         for index, name in enumerate(FIELDS)
     ]
     return (
         lines.withColumn("status", status)
-        .withColumn("fields", F.when(F.col("status") == "ok", fields))
+        .withColumn("fields", F.when(F.col("status") == "ok", split_fields(line)))
         .select(*lines.columns, "status", *values)
     )
 
@@ -79,7 +64,7 @@ def replica_dump_load(spark: SparkSession, root: str, out: str | None = None) ->
     Bad lines go to ``<out>/quarantine`` with their text and reason. Lines loaded before are not added again.
     """
     out = output_folder(spark, out, "replica_dump_load")
-    parsed = parse_dump_lines(read_dump_lines(spark, root))
+    parsed = pin(parse_dump_lines(read_dump_lines(spark, root)))
     records = parsed.where("status = 'ok'").selectExpr(
         "dump_date AS snapshot_date",
         *FIELDS,

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage import filesystem
 from stowage.arguments import DEFAULT_DAY, format_day, parse_day, parse_list
 from stowage.functions.names import is_disk, site_class
 from stowage.functions.numbers import total
 from stowage.jobs.together import run_together
-from stowage.operators.bounded import MAX_DAYS, distinct_values
+from stowage.operators.bounded import MAX_DAYS, collect_bounded
 from stowage.plans.replicas.base import ENTRY_SCHEMA, replica_entries
 from stowage.plans.replicas.usage import disk_replica_filter
 from stowage.sinks.csv import through_csv, write_csv
-from stowage.sinks.folders import dated_folder, is_complete
-from stowage.sources.csv import read_csv
+from stowage.sinks.folders import dated_folder
+from stowage.sources.csv import MULTILINE_MARKER, read_csv
 from stowage.sources.schemas import REPLICAS
 from stowage.sources.tables import read_snapshot, read_table
 from stowage.workspace import output_folder
 
+SOURCE_STAMP = "_SOURCE"
+
 
 def replica_daily(spark: SparkSession, root: str, out: str | None = None, day: str = DEFAULT_DAY) -> DataFrame:
     """Bytes on disk per site, dataset, creation time and group in one snapshot. Writes only if ``out`` is given."""
@@ -37,19 +42,35 @@ def site_totals(spark: SparkSession, root: str, out: str | None = None, day: str
     return written.groupBy("site").agg(F.count("*").alias("row_count"), total("size").alias("sum_size"))
 
 
+def refresh_daily_folders(
+    spark: SparkSession, root: str, out: str, concerned: Column, redo: Collection[date] = ()
+) -> DataFrame:
+    """Bring the folder of every day with ``concerned`` rows up to date, and read all their entries back.
+
+    A finished folder is stamped with the number and latest arrival of the rows behind it. Days whose stamp is
+    missing or no longer true are written again. Each commits by itself, so a stop loses only those in progress.
+    """
+    days = read_table(spark, root, REPLICAS).where(concerned).groupBy("snapshot_date")
+    stamps = dict(collect_bounded(days.agg(F.concat_ws(" ", F.count("*"), F.max("loaded_at"))), MAX_DAYS, "days"))
+
+    def refresh(day: date) -> None:
+        stamp = f"{dated_folder(out, day)}/{SOURCE_STAMP}"
+        if day in redo or not filesystem.exists(spark, stamp) or filesystem.read_text(spark, stamp) != stamps[day]:
+            replica_daily(spark, root, out, format_day(day))
+            filesystem.write_text(spark, stamp, stamps[day])
+
+    run_together(spark, {format_day(day): partial(refresh, day) for day in sorted(stamps)})
+    return read_csv(spark, [dated_folder(out, day) for day in stamps], ENTRY_SCHEMA)
+
+
 def replica_daily_backfill(spark: SparkSession, root: str, out: str | None = None, redo: str = "") -> DataFrame:
-    """Run ``replica_daily`` for every snapshot day that has no complete folder, and account for all days' folders.
+    """Run ``replica_daily`` for every day that is unfinished or has got late rows, and account for all days' folders.
 
-    Each day commits by itself, so a stopped run loses only the days in progress. ``redo`` lists days to
-    write again although they are complete, for instance because late rows have come in.
+    ``redo`` lists days to write again in any case.
     """
-    stale = {parse_day(day) for day in parse_list(redo)}
-    out = output_folder(spark, out, "replica_daily")
-    days = distinct_values(read_table(spark, root, REPLICAS).where(is_disk()), "snapshot_date", MAX_DAYS)
-    pending = [format_day(day) for day in days if day in stale or not is_complete(spark, dated_folder(out, day))]
-    run_together(spark, {day: partial(replica_daily, spark, root, out, day) for day in pending})
+    forced = {parse_day(day) for day in parse_list(redo)}
     return (
-        read_csv(spark, [dated_folder(out, day) for day in days], ENTRY_SCHEMA)
+        refresh_daily_folders(spark, root, output_folder(spark, out, "replica_daily"), is_disk(), forced)
         .groupBy("date")
         .agg(F.count("*").alias("entries"), F.count_distinct("site").alias("sites"), total("size").alias("size"))
     )
@@ -62,9 +83,10 @@ def csv_roundtrip_totals(spark: SparkSession, root: str, out: str | None = None,
     """
     rows = read_snapshot(spark, root, day)
     folder = f"{output_folder(spark, out, 'snapshot_export')}/{REPLICAS.name}.csv"
+    exported = through_csv(rows.toDF(*REPLICAS.stored_names), folder)
+    filesystem.write_text(spark, f"{folder}/{MULTILINE_MARKER}", "")
     return (
-        through_csv(rows.toDF(*REPLICAS.stored_names), folder)
-        .toDF(*rows.columns)
+        exported.toDF(*rows.columns)
         .groupBy(site_class().alias("site_class"))
         .agg(
             F.count("*").alias("row_count"),

@@ -6,6 +6,7 @@ no more such rows than there are sites, so windows and lists per campaign stay s
 
 from __future__ import annotations
 
+import json
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,13 +27,13 @@ CHARTED_CAMPAIGNS = 6
 MIN_CHARTED_PERCENT = 1
 
 
+def _site_sizes(rows: DataFrame) -> DataFrame:
+    return with_campaign(having(rows, "site")).groupBy("campaign", "site").agg(F.sum("size").alias("size"))
+
+
 def campaign_site_sizes(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Replicated bytes of every campaign at every site that holds it; null if no row there has a size."""
-    return (
-        with_campaign(having(read_snapshot(spark, root, day), "site"))
-        .groupBy("campaign", "site")
-        .agg(F.sum("size").alias("size"))
-    )
+    return _site_sizes(read_snapshot(spark, root, day))
 
 
 def size_vectors(site_sizes: DataFrame, sites: list[str]) -> DataFrame:
@@ -86,11 +87,21 @@ def campaign_top_sites(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -
 
 
 class CampaignTables:
-    """What the campaign rankings, charts and reports of one day share. Each table is computed once, on first use."""
-
-    def __init__(self, spark: SparkSession, root: str, day: str = DEFAULT_DAY, instances: str = ""):
-        self._catalog = Catalog(spark, root, instances)
-        self._site_sizes = campaign_site_sizes(spark, root, day)
+    """What the campaign rankings, charts and reports of one day share. Each table is computed once, on first use.
+
+    With a ``selection``, only the replicas of the selected dataset names count; without one, all do.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, day: str = DEFAULT_DAY, instances: str = "", **selection: str | None
+    ):
+        self._catalog = Catalog(spark, root, instances, **selection)
+        rows = read_snapshot(spark, root, day)
+        if self._catalog.is_narrowed:
+            # Totalled first, a dataset meets the join with no more rows than there are sites.
+            per_dataset = rows.groupBy("dataset", "site").agg(F.sum("size").alias("size"))
+            rows = per_dataset.join(self._catalog.datasets, "dataset", "left_semi")
+        self._site_sizes = _site_sizes(rows)
 
     @cached_property
     def site_sizes(self) -> DataFrame:
@@ -113,18 +124,27 @@ class CampaignTables:
         counts = self.site_sizes.groupBy("site").agg(F.count("*").alias("campaign_count"))
         return top(counts, limit, [F.desc("campaign_count"), "site"])
 
-    def site_sizes_of(self, leaders: DataFrame) -> DataFrame:
-        """The rows of ``site_sizes`` that belong to a top list of campaigns."""
-        return self.site_sizes.join(F.broadcast(leaders), "campaign", "left_semi")
-
     def with_leading_sites(self, leaders: DataFrame) -> DataFrame:
-        """Add to a top list of campaigns their number of sites and the two largest.
+        """Add to a top list of campaigns their number of sites, the two largest, and their ``sizes`` at all ``sites``.
 
         All sites compete, with 0 bytes where a campaign is absent, and ties go by name. So the runner-up of
         a campaign with a single site holds none of it; ``campaign_top_sites`` names only real holders.
         """
-        holders = leading_holders(self.site_sizes_of(leaders))
-        return _filled_with_idle_sites(holders, self.sites).join(F.broadcast(leaders), "campaign")
+        holder = F.when(F.col("size") > 0, F.struct((-F.col("size")).alias("order"), "site", "size"))
+        theirs = self.site_sizes.join(F.broadcast(leaders), "campaign")
+        held = theirs.groupBy(*leaders.columns).agg(F.sort_array(F.collect_list(holder)).alias("holders"))
+        first, second, by_site = F.get("holders", 0), F.get("holders", 1), F.map_from_arrays("holders.site", "holders.size")
+        every_site = F.from_json(F.lit(json.dumps(self.sites)), "array<string>")
+        described = held.select(
+            *leaders.columns,
+            F.size("holders").alias("sites"),
+            first["site"].alias("mss_name"),
+            first["size"].alias("mss"),
+            second["site"].alias("second_mss_name"),
+            second["size"].alias("second_mss"),
+            F.transform(every_site, lambda site: or_zero(by_site[site])).alias("sizes"),
+        )
+        return _filled_with_idle_sites(described, self.sites)
 
     def site_shares(self, limit: int) -> DataFrame:
         """For the first ``limit`` campaigns of both rankings, the sites that hold enough to show in a pie chart."""

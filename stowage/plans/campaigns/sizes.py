@@ -9,7 +9,7 @@ from stowage.arguments import DEFAULT_DAY
 from stowage.functions.names import with_campaign, with_tier
 from stowage.functions.numbers import total, wide
 from stowage.operators.filters import having
-from stowage.operators.ranking import top, with_position
+from stowage.operators.ranking import Ordering, top, with_position
 from stowage.plans.catalog.totals import file_totals, summed, valid_file_totals
 from stowage.plans.replicas.base import snapshot_calendar
 from stowage.plans.replicas.usage import replicated_dataset_sizes
@@ -56,9 +56,9 @@ def campaign_tier_sizes(rows: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def largest_campaign_tiers(sizes: DataFrame, limit: int) -> DataFrame:
+def largest_campaign_tiers(sizes: DataFrame, limit: int, ties_by: Ordering = ("campaign", "tier")) -> DataFrame:
     """The ``limit`` campaign and tier pairs with most catalogued plus replicated bytes, with their ``position``."""
-    return top(sizes, limit, [(wide("catalog_size") + F.col("replica_size")).desc(), "campaign", "tier"])
+    return top(sizes, limit, [(wide("catalog_size") + F.col("replica_size")).desc(), *ties_by])
 
 
 def campaign_catalog_sizes_scoped(spark: SparkSession, root: str, instances: str = "") -> DataFrame:

@@ -2,52 +2,20 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.arguments import DEFAULT_INSTANCE, parse_day, parse_list
+from stowage.arguments import DEFAULT_INSTANCE
 from stowage.functions.names import CAMPAIGN, PRIMARY, TIER, is_well_formed, name_piece
-from stowage.functions.times import day_start
+from stowage.operators.filters import having
 from stowage.plans.catalog.totals import FILE_MEASURES, file_totals, summed
 from stowage.sources.catalog import DATASET_KEY, Catalog
 
 
-def dataset_filter(
-    tiers: str = "",
-    patterns: str = "",
-    antipatterns: str = "",
-    era: str | None = None,
-    release: str | None = None,
-    created_from: str | None = None,
-) -> Column:
-    """The condition that a dataset meets all given criteria; an empty one does not restrict.
-
-    ``tiers``, ``patterns`` and ``antipatterns`` are comma-separated. The name must contain a match of some
-    pattern and of no antipattern, both regular expressions. ``release`` is a literal prefix, and
-    ``created_from`` the earliest creation day as ``YYYYMMDD``.
-    """
-    name = F.col("dataset")
-    conditions = [~name.rlike(antipattern) for antipattern in parse_list(antipatterns)]
-    if wanted_tiers := parse_list(tiers):
-        conditions.append(name_piece(TIER).isin(wanted_tiers))
-    if wanted_patterns := parse_list(patterns):
-        conditions.append(reduce(operator.or_, map(name.rlike, wanted_patterns)))
-    if era:
-        conditions.append(F.col("era") == era)
-    if release:
-        conditions.append(F.col("release").startswith(release))
-    if created_from:
-        conditions.append(F.col("created") >= day_start(parse_day(created_from)))
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
-def selected_totals(catalog: Catalog, condition: Column) -> DataFrame:
-    """The datasets that meet ``condition`` with the totals of their file rows, 0 where they have none."""
+def selected_totals(catalog: Catalog) -> DataFrame:
+    """The catalog's selected datasets with the totals of their file rows, 0 where they have none."""
     totals = file_totals(catalog.files, *DATASET_KEY)
-    return catalog.datasets.where(condition).join(totals, DATASET_KEY, "left").fillna(0, FILE_MEASURES)
+    return catalog.datasets.join(totals, DATASET_KEY, "left").fillna(0, FILE_MEASURES)
 
 
 def dataset_parts(spark: SparkSession, root: str, instances: str = "") -> DataFrame:
@@ -62,34 +30,19 @@ def dataset_parts(spark: SparkSession, root: str, instances: str = "") -> DataFr
 
 
 def dataset_selection(
-    spark: SparkSession,
-    root: str,
-    tiers: str = "SUMMARY,COMPACT,SIM-SUMMARY,SIM-COMPACT",
-    patterns: str = "Thaw1[5-7],-(Redo|Legacy)",
-    antipatterns: str = "_test,backfill",
-    instance: str = DEFAULT_INSTANCE,
+    spark: SparkSession, root: str, instance: str = DEFAULT_INSTANCE, **selection: str | None
 ) -> DataFrame:
-    """Named datasets chosen by tier and name patterns, with their files and bytes.
-
-    The defaults pick the recent or reprocessed analysis data, without trial runs.
-    """
-    condition = F.col("dataset").isNotNull() & dataset_filter(tiers, patterns, antipatterns)
-    selected = selected_totals(Catalog.of_instance(spark, root, instance), condition)
-    return selected.select("dataset_id", "dataset", "nfiles", "size")
+    """The named datasets that meet the criteria of ``selection``, with their files and bytes."""
+    selected = selected_totals(Catalog.of_instance(spark, root, instance, **selection))
+    return having(selected, "dataset").select("dataset_id", "dataset", "nfiles", "size")
 
 
 def era_release_selection(
-    spark: SparkSession,
-    root: str,
-    era: str | None = "Thaw15",
-    release: str | None = "REL_6_",
-    created_from: str | None = "20150401",
-    instance: str = DEFAULT_INSTANCE,
+    spark: SparkSession, root: str, instance: str = DEFAULT_INSTANCE, **selection: str | None
 ) -> DataFrame:
-    """Datasets of an era and release series, created on or after a day, totalled per release."""
-    condition = dataset_filter(era=era, release=release, created_from=created_from)
+    """The datasets that meet the criteria of ``selection``, totalled per release."""
     return (
-        selected_totals(Catalog.of_instance(spark, root, instance), condition)
+        selected_totals(Catalog.of_instance(spark, root, instance, **selection))
         .groupBy("release")
         .agg(F.count("*").alias("datasets"), *summed(*FILE_MEASURES))
     )

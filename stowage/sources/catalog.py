@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.arguments import parse_instance, parse_list
+from stowage.arguments import parse_day, parse_instance, parse_list
+from stowage.functions.names import TIER, name_piece
+from stowage.functions.times import day_start
 from stowage.sources.schemas import ACCESS_TYPES, BLOCKS, DATASETS, FILES, Table
 from stowage.sources.tables import read_table, stored_bytes
 
@@ -22,19 +25,57 @@ VALID = "VALID"
 MAX_BROADCAST_BYTES = 1024**2
 
 
+def dataset_filter(
+    tiers: str = "",
+    patterns: str = "",
+    antipatterns: str = "",
+    era: str | None = None,
+    release: str | None = None,
+    created_from: str | None = None,
+) -> Column | None:
+    """The condition that a dataset meets all given criteria; an empty one does not restrict, and none give None.
+
+    ``tiers``, ``patterns`` and ``antipatterns`` are comma-separated. The name must contain a match of some
+    pattern and of no antipattern, both regular expressions. ``release`` is a literal prefix, and
+    ``created_from`` the earliest creation day as ``YYYYMMDD``.
+    """
+    name = F.col("dataset")
+    conditions = [~name.rlike(antipattern) for antipattern in parse_list(antipatterns)]
+    if wanted_tiers := parse_list(tiers):
+        conditions.append(name_piece(TIER).isin(wanted_tiers))
+    if wanted_patterns := parse_list(patterns):
+        conditions.append(reduce(operator.or_, map(name.rlike, wanted_patterns)))
+    if era:
+        conditions.append(F.col("era") == era)
+    if release:
+        conditions.append(F.col("release").startswith(release))
+    if created_from:
+        conditions.append(F.col("created") >= day_start(parse_day(created_from)))
+    return reduce(operator.and_, conditions) if conditions else None
+
+
 class Catalog:
-    """The catalog's tables under ``root``, for the listed instances or, by default, all of them."""
+    """The catalog's tables under ``root``, for the listed instances or, by default, all of them.
 
-    def __init__(self, spark: SparkSession, root: str, instances: str | Iterable[str] = ()):
+    ``selection`` holds criteria of ``dataset_filter``, which narrow ``datasets`` and all that is joined to them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, instances: str | Iterable[str] = (), **selection: str | None):
         self._spark = spark
         self._root = root
         self._instances = [parse_instance(name) for name in parse_list(instances)]
+        self._condition = dataset_filter(**selection)
 
     @classmethod
-    def of_instance(cls, spark: SparkSession, root: str, instance: str) -> Catalog:
+    def of_instance(cls, spark: SparkSession, root: str, instance: str, **selection: str | None) -> Catalog:
         """The catalog of exactly one instance."""
         parse_instance(instance)
-        return cls(spark, root, [instance])
+        return cls(spark, root, [instance], **selection)
+
+    @property
+    def is_narrowed(self) -> bool:
+        """Whether any criterion restricts the datasets."""
+        return self._condition is not None
 
     def read(self, table: Table) -> DataFrame:
         """The chosen instances' rows of one catalog table."""
@@ -43,8 +84,8 @@ class Catalog:
 
     @cached_property
     def datasets(self) -> DataFrame:
-        """One row per dataset."""
-        return self.read(DATASETS)
+        """One row per selected dataset."""
+        return self.read(DATASETS).where(self._condition) if self.is_narrowed else self.read(DATASETS)
 
     @cached_property
     def blocks(self) -> DataFrame:

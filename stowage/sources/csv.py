@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stowage import filesystem
+
+# The file in a table's folder that says that its records may hold quoted line breaks.
+MULTILINE_MARKER = "_MULTILINE"
 READ_OPTIONS = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     # An empty field is null whatever the marker is. A marker that no text holds (a Unicode noncharacter)
     # keeps the quoted empty text "" from becoming null as well.
     "nullValue": "\uffff",
@@ -16,6 +19,12 @@ READ_OPTIONS = {
 }
 
 
+def table_options(spark: SparkSession, path: str) -> dict:
+    """How to read a CSV input table. Unless it is marked, a line is a record and a large file is read in splits."""
+    multiline = not filesystem.is_file(spark, path) and filesystem.exists(spark, f"{path}/{MULTILINE_MARKER}")
+    return {**READ_OPTIONS, "multiLine": multiline}
+
+
 def read_csv(spark: SparkSession, folders: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read all parts of one or more CSV folders as one table. No part's header counts as data."""
-    return spark.read.schema(schema).options(**READ_OPTIONS, lineSep="\n").csv(folders)
+    """Read CSV folders that this library wrote, whose parts are bounded, as one table. No header counts as data."""
+    return spark.read.schema(schema).options(**READ_OPTIONS, multiLine=True, lineSep="\n").csv(folders)

@@ -3,45 +3,82 @@
 A table is ``<root>/<name>.parquet`` or, failing that, ``<root>/<name>.csv`` with a header. Either may be
 one file or a folder, and a folder may be partitioned (``snapshot_date=...``, ``inst=...``), in which case
 day and instance filters skip whole partitions.
+
+A root may extend another one. Its tables are then its own rows together with those of the other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage import filesystem
 from stowage.arguments import parse_day
-from stowage.sources.csv import READ_OPTIONS
+from stowage.sources.csv import table_options
 from stowage.sources.schemas import REPLICAS, TABLES, Table
 
-_FORMAT_OPTIONS = {"parquet": {}, "csv": READ_OPTIONS}
+# The file in a root that names the root which it extends.
+BASE_POINTER = "_EXTENDS"
+
+
+def _own_locations(spark: SparkSession, root: str, table: Table) -> list[dict]:
+    for kind in ("parquet", "csv"):
+        if filesystem.exists(spark, path := f"{root}/{table.name}.{kind}"):
+            options = table_options(spark, path) if kind == "csv" else {}
+            return [{"path": path, "format": kind, "schema": table.schema, **options}]
+    return []
+
+
+def _base_of(spark: SparkSession, root: str) -> str:
+    pointer = f"{root}/{BASE_POINTER}"
+    return filesystem.read_text(spark, pointer) if filesystem.exists(spark, pointer) else ""
 
 
-def _stored_format(spark: SparkSession, root: str, table: Table) -> str | None:
-    return next((name for name in _FORMAT_OPTIONS if filesystem.exists(spark, f"{root}/{table.name}.{name}")), None)
+def _lineage(spark: SparkSession, root: str) -> list[str]:
+    """A root and all that it extends, the oldest first."""
+    return [*_lineage(spark, base), root] if (base := _base_of(spark, root)) else [root]
 
 
-def _location(spark: SparkSession, root: str, table: Table) -> dict:
-    """The arguments with which a batch or stream reader loads the table."""
-    kind = _stored_format(spark, root, table)
-    if kind is None:
+def _locations(spark: SparkSession, root: str, table: Table) -> list[dict]:
+    """The arguments with which batch or stream readers load the table's rows."""
+    found = [location for layer in _lineage(spark, root) for location in _own_locations(spark, layer, table)]
+    if not found:
         raise FileNotFoundError(f"{root} holds neither {table.name}.parquet nor {table.name}.csv")
-    return {"path": f"{root}/{table.name}.{kind}", "format": kind, "schema": table.schema, **_FORMAT_OPTIONS[kind]}
+    return found
 
 
-def _with_working_names(stored: DataFrame, table: Table) -> DataFrame:
-    return stored.selectExpr(*(f"{field.stored_name} AS {field.name}" for field in table.fields))
+def _with_working_names(stored: Iterable[DataFrame], table: Table) -> DataFrame:
+    names = [f"{field.stored_name} AS {field.name}" for field in table.fields]
+    return reduce(DataFrame.union, (rows.selectExpr(*names) for rows in stored))
+
+
+def extend_root(spark: SparkSession, root: str, base: str) -> None:
+    """Make ``root`` show the tables of ``base`` together with its own rows. Nothing is copied."""
+    base = filesystem.qualified(spark, base)
+    if filesystem.qualified(spark, root) in _lineage(spark, base):
+        raise ValueError(f"{root} cannot extend itself; choose another output folder")
+    if (current := _base_of(spark, root)) not in ("", base):
+        raise ValueError(f"{root} already extends {current}")
+    if not current:
+        filesystem.write_text(spark, f"{root}/{BASE_POINTER}", base)
 
 
 def read_table(spark: SparkSession, root: str, table: Table) -> DataFrame:
     """All rows of a table, under the library's column names."""
-    return _with_working_names(spark.read.load(**_location(spark, root, table)), table)
+    return _with_working_names((spark.read.load(**location) for location in _locations(spark, root, table)), table)
+
+
+def read_own_rows(spark: SparkSession, root: str, table: Table) -> DataFrame:
+    """The rows of a table that ``root`` holds itself, without those of the root that it extends."""
+    return _with_working_names((spark.read.load(**location) for location in _own_locations(spark, root, table)), table)
 
 
 def stored_bytes(spark: SparkSession, root: str, table: Table) -> int:
     """The size of a table's files."""
-    return filesystem.size(spark, _location(spark, root, table)["path"])
+    return sum(filesystem.size(spark, location["path"]) for location in _locations(spark, root, table))
 
 
 def read_snapshot(spark: SparkSession, root: str, day: str) -> DataFrame:
@@ -52,19 +89,22 @@ def read_snapshot(spark: SparkSession, root: str, day: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, root: str, table: Table, files_per_batch: int) -> DataFrame:
     """The rows of a table as a stream that picks up each of its files once."""
-    location = _location(spark, root, table)
-    if filesystem.is_file(spark, location["path"]):
-        # A file stream accepts folders and patterns only, so a lone file is given as a pattern.
-        folder, name = location["path"].rsplit("/", 1)
-        location["path"] = f"{folder}/{{{name}}}"
-    # By default Spark ignores a new file whose time stamp is a week older than the newest one's.
-    stream = spark.readStream.load(**location, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _with_working_names(stream, table)
+
+    def stream(path: str, **options) -> DataFrame:
+        if filesystem.is_file(spark, path):
+            # A file stream accepts folders and patterns only, so a lone file is given as a pattern.
+            folder, name = path.rsplit("/", 1)
+            path = f"{folder}/{{{name}}}"
+        # By default Spark ignores a new file whose time stamp is a week older than the newest one's.
+        return spark.readStream.load(path, **options, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+    return _with_working_names((stream(**location) for location in _locations(spark, root, table)), table)
 
 
 def register_views(spark: SparkSession, root: str) -> list[str]:
     """Offer each table found under ``root`` to ``spark.sql`` as it is stored, and return the view names."""
-    found = [table for table in TABLES if _stored_format(spark, root, table)]
+    layers = _lineage(spark, root)
+    found = [table for table in TABLES if any(_own_locations(spark, layer, table) for layer in layers)]
     for table in found:
-        spark.read.load(**_location(spark, root, table)).createOrReplaceTempView(table.name)
+        read_table(spark, root, table).toDF(*table.stored_names).createOrReplaceTempView(table.name)
     return [table.name for table in found]

@@ -25,6 +25,11 @@ def test_a_command_gets_its_options_and_saves_its_result(spark, tmp_path, capsys
     assert rows_of(spark.read.parquet(str(tmp_path / "saved")), "campaign") == [("large",)]
 
 
+def test_the_selection_criteria_are_options_of_the_jobs():
+    arguments = cli.build_parser().parse_args(["campaign_tier_top", "tables", "--era", "E", "--created-from", "20150101"])
+    assert (arguments.era, arguments.created_from, arguments.tiers) == ("E", "20150101", "")
+
+
 def test_a_wrong_day_ends_with_a_message(empty_root, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main(["replica_daily", empty_root, "--day", "yesterday"])

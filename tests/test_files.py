@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from stowage.operators.bounded import local_frame
 from stowage.session import derive_session
 from stowage.sinks.csv import through_csv
-from stowage.sinks.versions import PartitionedTable, VersionedTable
+from stowage.sinks.versions import LayeredTable, VersionedTable
 from stowage.sources.dumps import read_dump_lines
-from stowage.sources.schemas import REPLICAS, TABLES
+from stowage.sources.schemas import ACCESS_TYPES, REPLICAS, TABLES
 from stowage.sources.tables import read_snapshot, read_table, register_views
 from stowage.workspace import output_folder, shared_folder
-from tests.checking import csv_parts, rows_of
+from tests.checking import csv_parts, rows_of, stored_rows
 from tests.tables import DAY, replica, write_tables
 
 TEXTS = [
@@ -89,14 +89,28 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
-def test_a_merge_rewrites_only_its_parts_and_only_once(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), "id bigint", part=F.col("id") % 2)
+def test_layers_add_up_once_each_and_are_folded_without_touching_a_large_base(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = LayeredTable(spark, str(tmp_path), "id bigint, n bigint", add_up, part=F.col("id") % 2)
     assert rows_of(table.read()) == []
-    for version, rows in [(0, spark.range(2)), (1, spark.range(3, 4)), (1, spark.range(3, 4))]:
-        table.merge(version, rows, lambda stored, new: stored.union(new))
-    assert rows_of(table.read()) == [(0,), (1,), (3,)]
-    assert [part.name for part in (tmp_path / "version=1").glob("part=*")] == ["part=1"]
-    assert table.superseded() == [f"file:{tmp_path}/version=0/part=1"]
+    table.merge(0, spark.range(20_000).withColumn("n", F.lit(1)))
+    for version in (1, 1, 2, 3, 4, 5):
+        table.merge(version, spark.range(3, 4).withColumn("n", F.lit(10**version)))
+    assert rows_of(table.read().where("id IN (2, 3)")) == [(2, 1), (3, 111_111)]
+    assert table.read([1]).count() == 10_000 and stored_rows(tmp_path) == 20_005
+    folded = {Path(folder).parent.parent.name for folder in table.superseded()}
+    assert {"version=1", "version=2"} <= folded and not folded & {"version=0", "version=5"}
+
+
+def test_one_large_csv_input_file_is_read_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    lines = [",".join(ACCESS_TYPES.stored_names), *(f'{number},GLOBAL,"a,""b"""' for number in range(500))]
+    (tmp_path / "access_types.csv").write_text("\n".join(lines))
+    rows = read_table(spark, str(tmp_path), ACCESS_TYPES)
+    assert len(set(rows_of(rows, F.spark_partition_id()))) > 3
+    assert rows_of(rows) == [(number, "GLOBAL", 'a,"b"') for number in range(500)]
 
 
 def test_a_failed_or_half_moved_version_is_invisible_and_can_be_redone(spark, tmp_path):

@@ -20,7 +20,7 @@ from tests.tables import DAY, access_type, block, dataset, dump_line, file, repl
 NEXT_DAY = date(2017, 3, 1)
 
 
-def fail(*_):
+def fail(*_, **__):
     raise OSError("stopped on purpose")
 
 
@@ -83,9 +83,11 @@ def test_a_stopped_backfill_keeps_finished_days_and_redoes_the_rest(spark, small
     resumed = replicas.replica_daily_backfill(spark, small_root, str(out))
     assert rows_of(resumed) == [("20170228", 2, 2, 4), ("20170301", 1, 1, 3)]
     write_tables(small_root, replica(size=10, day=NEXT_DAY))
-    redone = replicas.replica_daily_backfill(spark, small_root, str(out), redo="20170301")
+    redone = replicas.replica_daily_backfill(spark, small_root, str(out))
     assert rows_of(redone) == [("20170228", 2, 2, 4), ("20170301", 2, 2, 13)]
     assert sorted((out / "2017/02/28").iterdir()) == finished
+    replicas.replica_daily_backfill(spark, small_root, str(out), redo="20170228")
+    assert sorted((out / "2017/02/28").iterdir()) != finished
 
 
 def test_an_exported_snapshot_reads_back_as_a_table(spark, awkward_root, out):
@@ -187,3 +189,48 @@ def test_the_order_and_repetition_of_loads_change_no_state(spark, awkward_root,
     merge_load(state_table(spark, str(out)), rows.where("snapshot_date >= '2017-02-27' OR size = 5"))
     state = replica_state_upsert(spark, awkward_root, str(out), days_per_load=11)
     assert_matches_sql(state, replica_state_upsert, awkward_root)
+
+
+@pytest.mark.parametrize("order", ["ab", "ba"])
+def test_presence_follows_the_latest_day_of_all_loads_in_any_order(spark, tmp_path, out, order):
+    write_tables(tmp_path / "a", replica(block="current"))
+    write_tables(tmp_path / "b", replica(block="old", day=DAY - timedelta(days=3)))
+    for folder in order:
+        state = replica_state_upsert(spark, str(tmp_path / folder), str(out))
+    assert rows_of(state, "block_name", "present") == [("current", True), ("old", False)]
+    state = replica_state_upsert(spark, write_tables(tmp_path / "c", replica(None, day=NEXT_DAY)), str(out))
+    assert rows_of(state, "block_name", "present") == [("current", False), ("old", False)]
+
+
+@pytest.fixture
+def selectable_root(tmp_path):
+    """Dataset 1 meets all six criteria, each of the next six fails one, and a further one is unknown to the catalog."""
+    fitting = {"era": "E", "release": "R_1", "created": 86_400}
+    names = {1: "/in/c1/RAW", 2: "/in/c2/USER", 3: "/out/c3/RAW", 4: "/in_test/c4/RAW"}
+    rows = [dataset(number, name, **fitting) for number, name in names.items()]
+    for number, misfit in enumerate([{"era": None}, {"release": "RX1"}, {"created": 86_399}], start=5):
+        names[number] = f"/in/c{number}/RAW"
+        rows.append(dataset(number, names[number], **fitting | misfit))
+    for n, name in names.items():
+        rows += [block(n, n), file(n, n, size=n, block_id=n), replica(dataset=name, size=10 * n)]
+    return write_tables(tmp_path / "in", access_type(), replica("T2_B", "/in/c1/OTHER", size=500), *rows)
+
+
+def test_the_three_jobs_cover_only_the_selected_datasets(spark, selectable_root, out):
+    criteria = {"tiers": "RAW,X", "patterns": "^/in", "antipatterns": "_test", "era": "E", "release": "R_"}
+    entries = campaigns.selected_jobs_run(spark, selectable_root, str(out), created_from="19700102", **criteria)
+    expected = [("campaign", "c1", 1, 10), ("campaign_tier", "c1/RAW", 1, 10), ("dataset", "/in/c1/RAW", 1, None)]
+    assert rows_of(entries) == expected
+    assert csv_parts(out / "site_campaign_count")[1] == [["T2_A", "1", "1"]]
+    assert len(list(out.glob("*/_SUCCESS"))) == 5
+
+    everything = rows_of(campaigns.selected_jobs_run(spark, selectable_root, str(out), tiers="", era=None))
+    assert len(everything) == 21 and ("campaign", "c1", 1, 510) in everything
+
+
+@pytest.mark.parametrize("name", ["dataset_file_totals", "campaigns_by_catalog_size", "campaign_tier_top"])
+def test_each_job_takes_a_criterion_by_itself_and_rejects_a_wrong_day(spark, selectable_root, out, name):
+    with pytest.raises(ValueError):
+        COMMANDS[name](spark, selectable_root, str(out), created_from="1970-01-02")
+    assert not out.exists()
+    assert COMMANDS[name](spark, selectable_root, str(out), release="R_").count() == 6

@@ -4,18 +4,9 @@ from datetime import date, timedelta
 
 import pytest
 
-from stowage.commands import COMMANDS
-from tests.checking import rows_of
-from tests.tables import DAY, access_type, block, dataset, file, replica, write_tables
-
-
-@pytest.fixture
-def result(spark, tmp_path_factory):
-    def run(name, rows, *columns, **options):
-        root = write_tables(tmp_path_factory.mktemp("tables"), *rows)
-        return rows_of(COMMANDS[name](spark, root, **options), *columns)
-
-    return run
+from stowage.plans.catalog.selection import era_release_selection
+from tests.checking import ask, rows_of
+from tests.tables import DAY, access_type, block, dataset, file, replica
 
 
 def test_declared_files_count_once_per_file_except_in_the_exact_totals(result):
@@ -63,13 +54,20 @@ def test_exactly_one_percent_is_not_charted(result):
 def test_empty_criteria_do_not_restrict_a_selection(result):
     rows = [dataset(1, "/a/x/RAW", release="R1"), dataset(2, "/b_test/x/USER", release="R1"), dataset(3, None)]
     assert result("dataset_selection", rows, "dataset_id", tiers="", patterns="", antipatterns="") == [(1,), (2,)]
-    assert result("dataset_selection", rows, "dataset_id", tiers="RAW,USER", patterns="^/[ab]") == [(1,)]
+    assert result("dataset_selection", rows, "dataset_id") == [(1,), (2,)]
+    assert result("dataset_selection", rows, "dataset_id", tiers="RAW,USER", patterns="^/[ab]") == [(1,), (2,)]
+    assert result("dataset_selection", rows, "dataset_id", patterns="^/[ab]", antipatterns="_test") == [(1,)]
     unrestricted = {"era": None, "release": None, "created_from": None}
     assert result("era_release_selection", rows, "release", "datasets", **unrestricted) == [("R1", 2), (None, 1)]
     with pytest.raises(ValueError):
         result("era_release_selection", rows, created_from="2015-04-01")
 
 
+def test_a_criterion_that_is_left_out_does_not_restrict(spark, large_root):
+    expected = ask(large_root, "SELECT count(*) FROM catalog_datasets WHERE inst = 'GLOBAL' AND d_era = 'Thaw16'")
+    assert rows_of(era_release_selection(spark, large_root, era="Thaw16").groupBy().sum("datasets")) == expected
+
+
 def test_a_range_includes_both_ends_and_days_without_a_snapshot(result):
     rows = [replica(day=DAY + timedelta(days=offset)) for offset in (-1, 0, 2, 3)]
     period = {"first_day": "20170228", "last_day": "20170302"}
