@@ -94,18 +94,18 @@ def _seed_rows(texts: DataFrame, key: str, hasher: _WordHasher, bitmap: Broadcas
     # Documents and items are padded differently, so that what lies beyond their ends never agrees.
     padding = 0 if bitmap is None else 2
 
+    def seed_batch(keys: pa.Array, starts: np.ndarray, words: np.ndarray, places: np.ndarray, seeds: np.ndarray):
+        rows = np.searchsorted(starts, places, side="right") - 1
+        around = words.view(np.int32)[places[:, None] + np.arange(-LEAD, WINDOW)].ravel()
+        lists = pa.FixedSizeListArray.from_arrays(around, LEAD + WINDOW).cast(pa.list_(pa.int32()))
+        return pa.record_batch([keys.take(rows), seeds, places - starts[rows], lists], schema.names)
+
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, starts, words in _word_packs(batch["text"], hasher, padding):
-                for mask in MASKS:
-                    places, seeds = _seeds(words, mask, bitmap and bitmap.value)
-                    for done in range(0, len(places), WORDS_PER_PACK):
-                        at = places[done : done + WORDS_PER_PACK]
-                        rows = np.searchsorted(starts, at, side="right") - 1
-                        around = words.view(np.int32)[at[:, None] + np.arange(-LEAD, WINDOW)].ravel()
-                        lists = pa.FixedSizeListArray.from_arrays(around, LEAD + WINDOW).cast(pa.list_(pa.int32()))
-                        columns = [batch[key].take(first + rows), seeds[done : done + len(at)], at - starts[rows], lists]
-                        yield pa.record_batch(columns, schema.names)
+                found = np.hstack([_seeds(words, mask, bitmap and bitmap.value) for mask in MASKS])
+                for done in range(0, found.shape[1], WORDS_PER_PACK):
+                    yield seed_batch(batch[key][first:], starts, words, *found[:, done : done + WORDS_PER_PACK])
 
     schema = StructType([texts.schema[key], *StructType.fromDDL("seed bigint, word bigint, around array<int>")])
     return texts.select(key, "text").mapInArrow(emit, schema)

@@ -20,7 +20,8 @@ from stowage.workspace import pin
 def _half_precision_units(embeddings: pa.Array) -> pa.Array:
     vectors = (embedding.values.to_numpy().astype(np.float64) for embedding in embeddings)
     scaled = (vector / np.abs(vector).max() for vector in vectors)
-    return pa.array([(vector / np.sqrt(vector @ vector)).astype(np.float16).tobytes() for vector in scaled], pa.binary())
+    units = (vector / np.sqrt(vector @ vector) for vector in scaled)
+    return pa.array([unit.astype(np.float16).tobytes() for unit in units], pa.binary())
 
 
 def _dot(left: str, right: str) -> Column:

@@ -60,13 +60,15 @@ def _parents(level: DataFrame, fanout: int) -> DataFrame:
 def _with_both(pairs: DataFrame, level: DataFrame, column: str) -> DataFrame:
     """Pairs of nodes ``a`` and ``b``, with ``column`` of each as ``<column>_a`` and ``<column>_b``."""
     for end in "ab":
-        pairs = pairs.join(level.selectExpr("swapped", f"node AS {end}", f"{column} AS {column}_{end}"), ["swapped", end])
+        nodes = level.selectExpr("swapped", f"node AS {end}", f"{column} AS {column}_{end}")
+        pairs = pairs.join(nodes, ["swapped", end])
     return pairs
 
 
 def _may_link(a: Column, b: Column, distance: int) -> Column:
     differences = a["bits"].bitwiseXOR(b["bits"]).bitwiseAND(a["mask"]).bitwiseAND(b["mask"])
-    return (F.bit_count(differences) <= distance) & (F.bit_count(F.shiftrightunsigned(differences, 32)) <= distance // 2)
+    in_front = F.shiftrightunsigned(differences, 32)
+    return (F.bit_count(differences) <= distance) & (F.bit_count(in_front) <= distance // 2)
 
 
 def _block_pairs(blocks: DataFrame, block_count: int, distance: int, fanout: int) -> DataFrame:

@@ -34,8 +34,8 @@ FURNITURE_WORDS = frozenset(
 )
 # The marks among those that stand for an article's own title block when they occur inside it.
 TITLE_MARKS = frozenset({"header"})
-# Words that turn a class into a description of the layout, as in "has-sidebar".
-LAYOUT_WORDS = frozenset("has layout no with without".split())
+# Words that turn a class into a description of the layout or the topic, as in "has-sidebar" or "tag-social".
+LAYOUT_WORDS = frozenset("category has layout no tag with without".split())
 # How closely an element or role encloses the article.
 CONTAINERS = {"main": 1, "article": 2}
 
@@ -79,6 +79,7 @@ class _Flattener(HTMLParser):
         super().__init__()
         self.blocks: list[tuple] = []
         self._scopes, self._open = [_Scope()], Counter()
+        self._has_article = False
         self._parts: list[str] = []
         self._linked: list[str] = []
 
@@ -90,9 +91,16 @@ class _Flattener(HTMLParser):
             return
         while is_block and ((block := self._scopes[-1].block) == "p" or block in ENDS.get(tag, ())):
             self._close(block)
+        if tag == "h1" and self._scopes[-1].furniture and self._is_in_lead_article():
+            self._scopes = [scope._replace(furniture=False) for scope in self._scopes]
         self._scopes.append(self._inside(tag, dict(attrs), is_block))
         self._open[tag] += 1
 
+    def _is_in_lead_article(self) -> bool:
+        """Whether a top heading here titles the page's article, so that all that wraps it is mere layout."""
+        set_aside = any(self._open[tag] for tag in ("aside", "footer", "nav"))
+        return bool(self._open["article"]) and not set_aside and not self._has_article
+
     def _inside(self, tag: str, attributes: dict[str, str | None], is_block: bool) -> _Scope:
         _, block, unshown, link, heading, furniture, container = self._scopes[-1]
         unshown = unshown or tag in UNSHOWN or "hidden" in attributes
@@ -136,6 +144,7 @@ class _Flattener(HTMLParser):
         if words := "".join(self._parts).split():
             scope, density = self._scopes[-1], min(len(" ".join(self._linked).split()) / len(words), 1.0)
             self.blocks.append((" ".join(words), len(words), density, *map(int, scope[-3:])))
+            self._has_article |= scope.container == CONTAINERS["article"] and not scope.furniture
         self._parts, self._linked = [], []
 
 

@@ -31,7 +31,8 @@ PAGE_SEPARATOR = "<!-- page -->"
 def _with_blocks(pages: DataFrame) -> DataFrame:
     """Each page with its ``blocks``, and the ``closest`` kind of article container that holds text on it."""
     enclosures = F.transform("blocks", lambda block: block["container"] * (1 - block["furniture"]))
-    return pages.select(packed_row(), text_blocks("html").alias("blocks")).withColumn("closest", F.array_max(enclosures))
+    flattened = pages.select(packed_row(), text_blocks("html").alias("blocks"))
+    return flattened.withColumn("closest", F.array_max(enclosures))
 
 
 def _features(block: Column, place: Column) -> dict[str, Column]:
@@ -71,7 +72,8 @@ def _is_content(node, features: list[Column]) -> Column:
     if node.numDescendants() == 0:
         return F.lit(node.prediction() == 1)
     goes_left = features[node.split().featureIndex()] <= node.split().threshold()
-    return F.when(goes_left, _is_content(node.leftChild(), features)).otherwise(_is_content(node.rightChild(), features))
+    left, right = (_is_content(child, features) for child in (node.leftChild(), node.rightChild()))
+    return F.when(goes_left, left).otherwise(right)
 
 
 def extract_main_text(pages: DataFrame, classifier: DecisionTreeClassificationModel | None = None) -> DataFrame:

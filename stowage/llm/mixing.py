@@ -48,12 +48,12 @@ def _queue() -> Column:
 
 def _integrals(weights: Column) -> Column:
     """The area under a schedule up to each of its points, which are one unit apart."""
-    total = F.lit(0.0)
-    return F.transform(weights, lambda w, i: F.aggregate(F.slice(weights, 1, i + 1), total, _add) - (weights[0] + w) / 2)
 
+    def area(weight: Column, point: Column) -> Column:
+        total = F.aggregate(F.slice(weights, 1, point + 1), F.lit(0.0), lambda so_far, value: so_far + value)
+        return total - (weights[0] + weight) / 2
 
-def _add(left: Column, right: Column) -> Column:
-    return left + right
+    return F.transform(weights, area)
 
 
 def _position(share: Column) -> Column:

@@ -99,9 +99,8 @@ def _neighbour_meetings(graph: DataFrame, lists: DataFrame, floor: float, tile:
     return (
         members.join(crowded, "hub", "left")
         .selectExpr("*", "pmod(hash(node), nvl(tiles, 1)) AS own", "explode(sequence(0, nvl(tiles, 1) - 1)) AS met")
-        .selectExpr(
-            "xxhash64(hub, least(own, met), greatest(own, met)) AS meeting", "node", "int(sign(own - met)) AS side", "fresh"
-        )
+        .withColumn("meeting", F.expr("xxhash64(hub, least(own, met), greatest(own, met))"))
+        .selectExpr("meeting", "node", "int(sign(own - met)) AS side", "fresh")
     )
 
 
@@ -161,9 +160,14 @@ def _refine(graph: DataFrame | None, meetings: DataFrame, members: DataFrame, fl
         .mapInArrow(lambda batches: _local_joins(batches, floor, neighbours), "node bigint, other bigint, cosine float")
         .withColumn("fresh", F.lit(True))
     )
-    merged = (entries if graph is None else entries.unionByName(graph.withColumn("fresh", F.lit(False)))).repartition("node")
-    distinct = merged.groupBy("node", "other").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
-    ranked = distinct.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "other")))
+    if graph is not None:
+        entries = entries.unionByName(graph.withColumn("fresh", F.lit(False)))
+    ranked = (
+        entries.repartition("node")
+        .groupBy("node", "other")
+        .agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "other")))
+    )
     # An entry beyond the usual length that still reaches the threshold means the list was saturated: it grows.
     return pin(ranked.where((F.col("rank") <= neighbours) | (F.col("cosine") >= floor)).drop("rank"))
 
@@ -186,8 +190,9 @@ def _true_links(vectors: DataFrame, threshold: float, query_count: int) -> DataF
 
 def _recall(truth: DataFrame, links: DataFrame) -> float:
     """The mean share of its links that a query has found, so that one large group cannot hide missed pairs."""
-    found = truth.join(links, ["node", "other"], "left").groupBy("node").agg(F.expr("count(cosine) / count(*) AS share"))
-    return found.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+    found = truth.join(links, ["node", "other"], "left")
+    shares = found.groupBy("node").agg(F.expr("count(cosine) / count(*) AS share"))
+    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
 
 
 def threshold_search(

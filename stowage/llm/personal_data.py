@@ -88,7 +88,7 @@ def _once_per_row(value: Column) -> Column:
 def _matches(docs: DataFrame) -> DataFrame:
     """Every valid seed and every mention: ``document``, ``kind``, ``start``, ``end``, ``value`` and ``patterns``."""
     words = F.col("words")
-    places = F.filter(F.transform(words, lambda word, place: F.when(word == PLACEHOLDER, place)), lambda p: p.isNotNull())
+    places = F.array_compact(F.transform(words, lambda word, place: F.when(word == PLACEHOLDER, place)))
 
     def matches(kind: str, expression: str) -> Column:
         patterns = F.transform(places, lambda place: _patterns(words, place)) if kind == DISCOVERED else F.array()
@@ -113,7 +113,7 @@ def _matches(docs: DataFrame) -> DataFrame:
     )
     # Matches and the gaps between them make up the whole text, so their running length is a match's end.
     end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("document", "kind").orderBy("number"))
-    placed = found.select("document", "kind", (end - F.length("value")).alias("start"), end.alias("end"), "value", "patterns")
+    placed = found.withColumns({"start": end - F.length("value"), "end": end}).drop("number", "gap")
     return placed.where(_is_valid(F.col("kind"), F.col("value")))
 
 
@@ -147,7 +147,7 @@ def _pattern_reach(docs: DataFrame, edges: DataFrame, min_support: int) -> DataF
 
 
 def _bootstrap(graph: DataFrame, min_confidence: float, min_support: int, rounds: int) -> DataFrame:
-    """The ``confidence`` of each trusted ``pattern``, from rows of pattern, instance, ``per_instance`` and ``seeded``."""
+    """The ``confidence`` of each trusted ``pattern``, from the edges between patterns and instances."""
     seeds = graph.where("seeded").select("instance", F.lit(1.0).alias("trust"))
     votes, known = seeds, 0
     for _ in range(rounds):

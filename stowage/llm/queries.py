@@ -72,7 +72,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, root, "documents"), _in_fold(2, 4)
     model = train_toxicity_model(docs, read_corpus_table(spark, root, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def shard_assignment(spark: SparkSession, root: str, shards: int = SHARDS) -> DataFrame:

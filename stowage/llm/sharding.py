@@ -53,8 +53,11 @@ def _count_up_to(bounds: Sequence[int], key: Column) -> Column:
     if not bounds:
         return F.lit(0)
     steps = F.lit([1 << power for power in reversed(range(len(bounds).bit_length()))])
-    array = _array(bounds)
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(array, n + step - 1) <= key, n + step).otherwise(n))
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(_array(bounds), count + step - 1) <= key, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _histogram(keys: DataFrame, probes: set[int]) -> dict[str, list[int]]:

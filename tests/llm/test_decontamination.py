@@ -88,5 +88,6 @@ def test_each_odd_row_is_judged_by_its_own_whole_text(spark):
 
 def test_empty_tables_contaminate_nothing(spark):
     text = prose("item", 15)
-    assert rows_of(flag_contamination(documents(spark, [(1, text)]), benchmark(spark, [])), "contaminated") == [(False,)]
+    flagged = flag_contamination(documents(spark, [(1, text)]), benchmark(spark, []))
+    assert rows_of(flagged, "contaminated") == [(False,)]
     assert rows_of(flag_contamination(documents(spark, []), benchmark(spark, [text]))) == []

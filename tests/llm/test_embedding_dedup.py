@@ -57,7 +57,8 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_is_sharp(spark):
 
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]] * 2
     rows = [(100 + number, vector, 0) for number, vector in enumerate(unusable)]
-    rows += [(1, [1.0, 0.0], 0), (2, [3e38, 0.0], 0), (3, [1.0, 0.0, 0.0], 0), (4, [1.0, 0.0], None), (5, [1.0, 0.0], None)]
+    rows += [(1, [1.0, 0.0], 0), (2, [3e38, 0.0], 0), (3, [1.0, 0.0, 0.0], 0)]
+    rows += [(4, [1.0, 0.0], None), (5, [1.0, 0.0], None)]
     rows += [(6, [1.0, 0.0], 1), (7, turned(0.980001), 1), (8, [1.0, 0.0], 2), (9, turned(0.979999), 2)]
     rows += [(10, [0.0, 1.0], 3), (10, [0.0, 1.0], 3), (None, [0.0, 1e-40], 3)]
     assert rows_of(embedding_duplicates(with_clashes(embeddings(spark, rows))), *COLUMNS) == [

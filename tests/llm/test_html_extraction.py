@@ -18,7 +18,8 @@ LAYOUTS = [
     "<header><h1>Site</h1></header><nav>{menu}</nav><main><article>{story}</article><aside>{noise}</aside></main>",
     '<div class="cookieBanner">{noise}</div><div id="post">{story}</div><div id="comments"><p>{noise}<p>{noise}</div>',
     '<body class="has-sidebar"><form><div role="main">{story}<div class="ad_slot">{noise}</div></div>{noise}</form>',
-    '<p>{noise}<article>{story}<form>{noise}</form></article><p>{noise}<div class="comments"><article>{noise}</article>',
+    '<p>{noise}<article>{story}<form>{noise}</form></article><p>{noise}<div id=comments><article>{noise}',
+    '<div class="content-sidebar"><article>{story}</article></div><div class="related"><article><h1>{noise}</h1>',
     '<ul>{menu}</ul><div>{story}</div><ul>{menu}</ul><div>&copy; Somebody</div><script>"<p>{noise}"</script>',
 ]
 
@@ -49,7 +50,8 @@ def test_the_article_is_found_in_unseen_layouts(spark):
 def test_blocks_follow_the_rules_of_html():
     page = (
         "<title>no</title><p>a<b>b</b> &amp;lt; &#x41;&nbsp;\n c<br>d<!-- <p>no --><p class=ad>e<p>f<![x]> 1 < 2"
-        '<span hidden>no</span><svg><text>no</text></svg></i><div style="display: none">no</div><td><a href=x>g</a> h<a href="'
+        '<span hidden>no</span><svg><text>no</text></svg></i><div style="display: none">no</div>'
+        '<td><a href=x>g</a> h<a href="'
     )
     blocks = [(text, density, furniture) for text, _, density, _, furniture, _ in flatten(page)]
     assert blocks == [("ab &lt; A c", 0, 0), ("d", 0, 0), ("e", 0, 1), ("f 1 < 2", 0, 0), ("g h", 0.5, 0)]

@@ -61,11 +61,11 @@ def test_odd_rows_get_a_language_or_none_also_from_a_pruned_model(spark, trainin
     docs = with_clashes(documents(spark, [*ODD_ROWS, (1, prose(9, 30, **NORTHERN)), (2, "12 + 3 = ½")]))
     model = trained(spark, training, max_grams=max_grams)
     identified = identify_language(docs, model)
-    found = {doc_id: (lang, round(score, 3)) for doc_id, lang, score in rows_of(identified, "doc_id", "lang_pred", "score")}
+    found = {row.doc_id: (row.lang_pred, round(row.score, 3)) for row in identified.collect()}
     assert [found[n] for n in (1, 905, 906)] == [("north", 1), ("south", 1), ("south", 1)]
     assert {found[n] for n in (2, 901, 902, 903)} == {("und", 0)}
     assert_keeps_other_columns(identified, docs, "lang_pred", "score")
-    assert [doc_id for (doc_id,) in rows_of(drop_unidentified(docs, model), "doc_id")] == [1, 904, 905, 906, 906, 906, None]
+    assert [n for (n,) in rows_of(drop_unidentified(docs, model), "doc_id")] == [1, 904, 905, 906, 906, 906, None]
 
 
 def test_a_tie_goes_to_the_first_language_and_may_be_too_unclear_to_keep(spark):

@@ -55,8 +55,8 @@ def test_the_sample_corpus_has_its_seeds_and_nothing_else(spark, sample_root):
 
 def test_seeds_in_random_and_odd_texts_match_the_plain_rules(spark, many_tasks):
     rng = random.Random(1)
-    parts = ["a", "@", ".", "-", "_", "+", " ", "(", "é", "\U0001d518", "\n", "0", "25", "256", "a@b.c", "1.2.3.4", "+1"]
-    parts += ["4111 1111 1111 1111", "00000000000000", "555 0100 123"]
+    parts = ["a", "@", ".", "-", "_", "+", " ", "(", "é", "\U0001d518", "\n", "0", "25", "256"]
+    parts += ["a@b.c", "1.2.3.4", "+1", "4111 1111 1111 1111", "00000000000000", "555 0100 123"]
     rows = [*ODD_ROWS, *((n, "".join(rng.choices(parts, k=14))) for n in range(400))]
     rows += [(None, "a@b.c"), *[(906, "x 1.2.3.4")] * 2, (1, "1.2.3.4, " * 20_000)]
     docs = with_clashes(documents(spark, rows))
@@ -74,7 +74,8 @@ def test_very_long_runs_take_neither_the_stack_nor_square_time(spark):
 
 
 def test_patterns_discover_unseen_identifiers_and_those_further_patterns(spark):
-    sentences = [f"reach me on user{n}@example.org," for n in range(12)] + [f"Reach me on: handle_{n}." for n in range(6)]
+    sentences = [f"reach me on user{n}@example.org," for n in range(12)]
+    sentences += [f"Reach me on: handle_{n}." for n in range(6)]
     sentences += [f"signed handle_{n}" for n in range(6)] + ["signed 555 0100-99", "reach me on Mondays"]
     sentences += [f"the 10.0.0.{n}" for n in range(9)] + ["the part_7781", "order 4471-22"] + ["the end"] * 80
     sentences += ["copied 10.1.1.1"] * 30 + ["copied serial_1"]

@@ -26,7 +26,7 @@ def assert_even_and_gapless(sharded, shards, tolerance=0.01):
 
 
 def test_the_sample_corpus_arrives_whole_after_one_exchange(spark, sample_root):
-    texts = {doc_id: text.encode() for doc_id, text in ask(sample_root, "SELECT doc_id, text FROM documents ORDER BY 1")}
+    texts = {n: text.encode() for n, text in ask(sample_root, "SELECT doc_id, text FROM documents ORDER BY 1")}
     sharded = shard_assignment(spark, sample_root)
     assert plan_of(sharded).count("Exchange") == 1
     expected = [(doc_id, len(text) + 8, zlib.crc32(text), "bytes", None) for doc_id, text in texts.items()]

@@ -71,10 +71,9 @@ def test_any_limit_and_quantile_is_answered_from_the_histogram(spark, many_tasks
     lengths = sorted([0, 64, *[7] * 100, *(rng.randrange(900) for _ in range(298))])
     histogram = length_histogram(local_frame(spark, [(length or None,) for length in lengths], "n_tokens bigint"))
     limits = [0, 6, 7, 8, 500, 10**12]
-    assert rows_of(truncated_totals(histogram, limits)) == [
-        (limit, sum(n > limit for n in lengths), sum(min(n, limit) for n in lengths), sum(max(n - limit, 0) for n in lengths))
-        for limit in limits
-    ]
+    lost = {limit: [length - limit for length in lengths if length > limit] for limit in limits}
+    expected = [(limit, len(cuts), sum(lengths) - sum(cuts), sum(cuts)) for limit, cuts in lost.items()]
+    assert rows_of(truncated_totals(histogram, limits)) == expected
     expected = [(0.0, 0), (0.25, lengths[99]), (0.5, lengths[199]), (1.0, lengths[-1])]
     assert rows_of(length_quantiles(histogram, [0, 0.25, 0.5, 1])) == expected
 
