@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from stowage.commands import COMMANDS
 from stowage.session import build_session
@@ -23,11 +23,11 @@ def _options(command: Callable) -> list[inspect.Parameter]:
     return list(options.values())[2:]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """A parser with one subcommand per query or job."""
-    parser = argparse.ArgumentParser(prog="stowage", description="Analytics of a storage catalog and its replicas.")
+    parser = argparse.ArgumentParser(prog="stowage", description="Run a query or job on the tables in a folder.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, command in COMMANDS.items():
+    for name, command in commands.items():
         description = inspect.getdoc(command).replace("``", "")
         sub = subcommands.add_parser(
             name,
@@ -45,11 +45,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Callable] = COMMANDS) -> None:
     """Run one command and print the first rows of its result."""
-    parser = build_parser()
+    parser = build_parser(commands)
     arguments = parser.parse_args(argv)
-    command = COMMANDS[arguments.command]
+    command = commands[arguments.command]
     options = {option.name: getattr(arguments, option.name) for option in _options(command)}
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)

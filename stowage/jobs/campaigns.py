@@ -198,7 +198,8 @@ def selected_jobs_run(
     catalog = Catalog.of_instance(spark, root, instance, **selection)
     tables = CampaignTables(spark, root, day, **selection)
     pair = F.concat_ws("/", "campaign", "tier")
-    pairs = largest_campaign_tiers(campaign_tier_sizes(read_snapshot(spark, root, day), catalog), RANKING_LENGTH, [pair])
+    pair_sizes = campaign_tier_sizes(read_snapshot(spark, root, day), catalog)
+    pairs = largest_campaign_tiers(pair_sizes, RANKING_LENGTH, ties_by=[pair])
     out = output_folder(spark, out, "selected_jobs")
     jobs = {
         "catalog job": partial(through_csv, declared_dataset_totals(catalog), f"{out}/{DATASET_TOTALS_FOLDER}"),

@@ -25,7 +25,7 @@ ID_COLUMNS = {DATASETS: "dataset_id", BLOCKS: "block_id", FILES: "file_id", ACCE
 def dataset_file_totals(
     spark: SparkSession, root: str, out: str | None = None, instance: str = DEFAULT_INSTANCE, **selection: str | None
 ) -> DataFrame:
-    """Declared files, events and bytes per selected dataset name. Writes ``<out>/datasets`` only if ``out`` is given."""
+    """Declared files, events and bytes per selected dataset name. Writes ``<out>/datasets`` if ``out`` is given."""
     totals = declared_dataset_totals(Catalog.of_instance(spark, root, instance, **selection))
     if out:
         write_csv(totals, f"{out}/{DATASET_TOTALS_FOLDER}")

@@ -13,7 +13,8 @@ WITH selected AS (
 ), replicated AS (
     SELECT dataset_name AS d_dataset, string_split(dataset_name, '/')[3] AS campaign, sum(block_bytes) AS replica_size
     FROM block_replicas
-    WHERE snapshot_date = DATE '2017-02-28' AND node_name IS NOT NULL AND dataset_name IN (SELECT d_dataset FROM selected)
+    WHERE snapshot_date = DATE '2017-02-28' AND node_name IS NOT NULL
+      AND dataset_name IN (SELECT d_dataset FROM selected)
     GROUP BY ALL
 ), datasets AS (
     SELECT 'dataset' AS job, d_dataset AS entry, sum(f_file_size) AS catalog_size, NULL AS replica_size

@@ -1,6 +1,7 @@
 WITH matched AS (
     SELECT dump_date, regexp_extract(
-        line, '\A' || repeat('("(?:[^"]|"")*"|[^,"]*),', 5) || '("(?:[^"]|"")*"|[^,"]*)\z', ['a', 'b', 'c', 'd', 'e', 'f']
+        line, '\A' || repeat('("(?:[^"]|"")*"|[^,"]*),', 5) || '("(?:[^"]|"")*"|[^,"]*)\z',
+        ['a', 'b', 'c', 'd', 'e', 'f']
     ) AS found
     FROM replica_dump_lines
     WHERE regexp_full_match(line, '("(?:[^"]|"")*"|[^,"]*)(,("(?:[^"]|"")*"|[^,"]*)){5}')

@@ -10,8 +10,8 @@ from stowage.plans.catalog.selection import dataset_selection, era_release_selec
 
 def recent_analysis_datasets(spark: SparkSession, root: str) -> DataFrame:
     """``dataset_selection`` of the recent or reprocessed analysis data, without trial runs."""
-    tiers = "SUMMARY,COMPACT,SIM-SUMMARY,SIM-COMPACT"
-    return dataset_selection(spark, root, tiers=tiers, patterns="Thaw1[5-7],-(Redo|Legacy)", antipatterns="_test,backfill")
+    tiers, patterns = "SUMMARY,COMPACT,SIM-SUMMARY,SIM-COMPACT", "Thaw1[5-7],-(Redo|Legacy)"
+    return dataset_selection(spark, root, tiers=tiers, patterns=patterns, antipatterns="_test,backfill")
 
 
 def sixth_series_releases(spark: SparkSession, root: str) -> DataFrame:

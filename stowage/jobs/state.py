@@ -47,7 +47,8 @@ def merge_load(state: LayeredTable, rows: DataFrame) -> None:
 def current_state(state: LayeredTable) -> DataFrame:
     """Every replica's state; it is ``present`` if it was seen on the latest day that any load has brought."""
     latest_snapshot = state.read([CALENDAR_PART]).agg(F.max("last_seen")).first()[0]
-    return state.read([REPLICA_PART]).drop("loaded_at").withColumn("present", F.col("last_seen") == F.lit(latest_snapshot))
+    present = F.col("last_seen") == F.lit(latest_snapshot)
+    return state.read([REPLICA_PART]).drop("loaded_at").withColumn("present", present)
 
 
 def _arrivals(rows: DataFrame) -> list[Row]:

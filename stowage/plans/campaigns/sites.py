@@ -133,7 +133,8 @@ class CampaignTables:
         holder = F.when(F.col("size") > 0, F.struct((-F.col("size")).alias("order"), "site", "size"))
         theirs = self.site_sizes.join(F.broadcast(leaders), "campaign")
         held = theirs.groupBy(*leaders.columns).agg(F.sort_array(F.collect_list(holder)).alias("holders"))
-        first, second, by_site = F.get("holders", 0), F.get("holders", 1), F.map_from_arrays("holders.site", "holders.size")
+        first, second = F.get("holders", 0), F.get("holders", 1)
+        by_site = F.map_from_arrays("holders.site", "holders.size")
         every_site = F.from_json(F.lit(json.dumps(self.sites)), "array<string>")
         described = held.select(
             *leaders.columns,

@@ -131,7 +131,7 @@ def plan_moves(
 def disk_rebalance_plan(
     spark: SparkSession, root: str, day: str = DEFAULT_DAY, offers_per_task: int = OFFERS_PER_TASK
 ) -> DataFrame:
-    """Block moves that bring the disk sites close to their mean load, moving few bytes and keeping campaigns together."""
+    """Block moves that bring the disk sites near their mean load, moving few bytes and keeping campaigns together."""
 
     def mean_load(loads: SiteBytes) -> SiteBytes:
         return dict.fromkeys(loads, sum(loads.values()) // max(len(loads), 1))

@@ -30,7 +30,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def derive_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

@@ -26,7 +26,7 @@ def test_a_command_gets_its_options_and_saves_its_result(spark, tmp_path, capsys
 
 
 def test_the_selection_criteria_are_options_of_the_jobs():
-    arguments = cli.build_parser().parse_args(["campaign_tier_top", "tables", "--era", "E", "--created-from", "20150101"])
+    arguments = cli.build_parser().parse_args("campaign_tier_top tables --era E --created-from 20150101".split())
     assert (arguments.era, arguments.created_from, arguments.tiers) == ("E", "20150101", "")
 
 

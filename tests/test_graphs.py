@@ -94,6 +94,6 @@ def test_rare_matches_just_above_the_threshold_are_found(spark, seed):
     for number in range(20):
         own = held[f"c{number}"]
         held[f"twin{number}"] = own[:42] + rng.sample(sorted(set(sites) - set(own)), 18)
-    members = local_frame(spark, [(name, sorted(own)) for name, own in held.items()], "name string, sites array<string>")
+    members = local_frame(spark, zip(held, map(sorted, held.values())), "name string, sites array<string>")
     found = {name for name, *_ in rows_of(neighbours.nearest_sets(pin(members), sites, 0.5))}
     assert len(found & {f"{kind}{number}" for kind in ("c", "twin") for number in range(20)}) >= 36

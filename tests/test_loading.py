@@ -19,7 +19,8 @@ TYPE_HEADER = ",".join(ACCESS_TYPES.stored_names)
 
 
 def test_text_survives_a_catalog_load_and_broken_lines_are_set_aside(spark, tmp_path):
-    sound = ["1,GLOBAL,", '2,GLOBAL,""', '3,GLOBAL,"a,""b"""', '"-4",PHYS01, \\é\U0001d518 ', f"{2**63 - 1},GLOBAL,null"]
+    sound = ["1,GLOBAL,", '2,GLOBAL,""', '3,GLOBAL,"a,""b"""', '"-4",PHYS01, \\é\U0001d518 ']
+    sound.append(f"{2**63 - 1},GLOBAL,null")
     broken = ['5,GLOBAL,"open', "6,PHYS01", f"{2**63},GLOBAL,x", "1.0,GLOBAL,x", " 7,GLOBAL,x", "junk"]
     (tmp_path / "access_types.csv").write_text("\n".join([TYPE_HEADER, *broken, TYPE_HEADER, *sound]), encoding="utf-8")
     out = str(tmp_path / "out")
@@ -46,7 +47,8 @@ def test_one_large_export_is_loaded_by_several_tasks_and_a_rerun_replaces_it(spa
     assert len(list(out.glob("access_types.parquet/inst=GLOBAL/part-*"))) > 3
 
     export.write_text("1,PHYS02,VALID")
-    assert rows_of(load_catalog_exports(spark, str(tmp_path), str(out))) == [("access_types", "PHYS02", "ok", 1, 0, 1, 5)]
+    totals = load_catalog_exports(spark, str(tmp_path), str(out))
+    assert rows_of(totals) == [("access_types", "PHYS02", "ok", 1, 0, 1, 5)]
 
 
 @pytest.fixture

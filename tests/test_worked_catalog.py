@@ -8,7 +8,8 @@ FEBRUARY_1970 = 31 * 86_400
 
 
 def test_references_hold_only_within_an_instance_and_null_ones_are_broken(result):
-    rows = [access_type(), dataset(1), dataset(2, access_type_id=None), block(1), block(2, None), block(1, inst="PHYS01")]
+    rows = [access_type(), dataset(1), dataset(2, access_type_id=None)]
+    rows += [block(1), block(2, None), block(1, inst="PHYS01")]
     rows += [file(1, block_id=1), *[file(2, 2, block_id=1)] * 3, file(3, None), file(4, block_id=2)]
     assert result("catalog_integrity_checks", rows) == [
         ("block_without_dataset", "GLOBAL", 2),

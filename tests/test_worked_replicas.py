@@ -19,8 +19,8 @@ def test_site_totals_count_entries_but_add_every_row(result):
 
 
 def test_tiers_of_a_site_class_rank_by_entries_then_name(result):
-    rows = [replica(dataset="/p/c/b", size=10**12)] * 2 + [replica(dataset="/p/c/B", size=None), replica(dataset="/p/c")]
-    rows += [replica(dataset="/p/c/z", groupid=group) for group in (None, 1)]
+    rows = [replica(dataset="/p/c/b", size=10**12)] * 2 + [replica(dataset="/p/c/B", size=None)]
+    rows += [replica(dataset="/p/c")] + [replica(dataset="/p/c/z", groupid=group) for group in (None, 1)]
     rows += [replica("T1_A", "/p/c/"), replica("T0_A"), replica("T1_A_Buffer"), replica("t2_a")]
     assert result("tier_by_site_class", rows) == [
         ("T1", "", 1, 1, 1e-12, 1),
@@ -71,8 +71,9 @@ def test_age_bands_change_at_midnight(result):
 
 def test_sites_share_the_smaller_size_of_each_common_block(result):
     rows = [replica("a", size=2), replica("a", size=7), replica("B", size=5), replica("C", block="alone")]
-    rows += [replica("a", block="y", size=None), replica("B", block="y"), replica("B", block="z"), replica("C", block=None)]
-    assert result("site_overlap", [*rows, replica("B", block=None)]) == [("B", "a", 2, 5, 2 / 3)]
+    rows += [replica("a", block="y", size=None), replica("B", block="y"), replica("B", block="z")]
+    rows += [replica("B", block=None), replica("C", block=None)]
+    assert result("site_overlap", rows) == [("B", "a", 2, 5, 2 / 3)]
 
 
 def test_concentration_breaks_ties_by_name(result):
@@ -82,7 +83,8 @@ def test_concentration_breaks_ties_by_name(result):
 
 
 def test_a_move_needs_exactly_one_loser_and_one_gainer(result):
-    before = [replica(site, block=name, day=day(-3)) for name, sites in {"m": "AK", "two": "AB", "t": "A"}.items() for site in sites]
+    holders = {"m": "AK", "two": "AB", "t": "A"}
+    before = [replica(site, block=name, day=day(-3)) for name in holders for site in holders[name]]
     after = [replica("B", block="m", size=4), replica("B", block="m", size=6), replica("K", block="m", size=9)]
     after += [replica("C", block="two"), replica("C_MSS", block="t")]
     assert result("replica_moves", before + after) == [(DAY, "A", "B", 1, 6)]
@@ -111,13 +113,14 @@ def test_reconciliation_holds_one_copy_against_the_largest_catalog_entry(result)
 
 def test_a_block_that_any_instance_knows_is_no_orphan(result):
     rows = [block(1, inst=inst, block_name="known") for inst in ("PHYS01", "PHYS02")] + [block(2)]
-    rows += [replica(block="known"), replica(size=3), replica(size=4), replica(block="x", size=None), replica(block=None)]
+    rows += [replica(block="known"), replica(size=3), replica(size=4)]
+    rows += [replica(block="x", size=None), replica(block=None)]
     assert result("orphan_replicas", [*rows, replica("B", block="known")]) == [("T2_A", "/p/c/RAW", 3, 2, 4)]
 
 
 def test_unreplicated_blocks_ignore_later_days_and_rows_without_a_site(result):
-    created = {"gone": MIDNIGHT - 1, "never": 1, "held": 1, "too new": MIDNIGHT}
-    rows = [block(n, block_name=name, created=time, declared_bytes=n or None) for n, (name, time) in enumerate(created.items())]
+    made = {"gone": MIDNIGHT - 1, "never": 1, "held": 1, "too new": MIDNIGHT}
+    rows = [block(n, block_name=name, created=made[name], declared_bytes=n or None) for n, name in enumerate(made)]
     rows += [replica(block="gone", day=day(offset)) for offset in (-5, -2, 1)] + [replica(None, block="never")]
     rows += [replica("T1_MSS", block="held"), access_type(), dataset(1), block(9, 2, block_name="x", created=1)]
     expected = [("GLOBAL", 0, "/p/c/RAW", None, day(-2)), ("GLOBAL", 1, "/p/c/RAW", 1, None)]
@@ -141,13 +144,15 @@ def test_completeness_counts_distinct_expected_blocks_of_all_instances(result):
 def test_the_wait_for_tape_skips_copies_that_are_older_than_the_block(result):
     copies = {"at once": [100, 500], "recopied": [99, 130, 130], "slow": [1100], "only older": [50], "never": []}
     rows = [dataset(1), dataset(2, "/p/c/USER"), block(9, 2, block_name="user", created=1), block(8, block_name="slow")]
-    rows += [block(n, block_name=name, created=100) for n, name in enumerate(copies)] + [replica(block="never", created=101)]
+    rows += [block(n, block_name=name, created=100) for n, name in enumerate(copies)]
+    rows += [replica(block="never", created=101)]
     rows += [replica("T1_MSS", block=name, created=time, day=day(-9)) for name in copies for time in copies[name]]
     assert result("tape_archival_latency", rows) == [("RAW", 5, 3, 30, 1000, 1000), ("USER", 1, 0, None, None, None)]
 
 
 def test_folders_are_not_normalised_and_small_means_under_a_mebibyte(result):
-    rows = [stored_file("/top", 0), stored_file("/a/x", 2**20), stored_file("/a//y", 2**20 - 1, datetime(2017, 2, 1, 23, 59))]
+    rows = [stored_file("/top", 0), stored_file("/a/x", 2**20)]
+    rows += [stored_file("/a//y", 2**20 - 1, datetime(2017, 2, 1, 23, 59))]
     assert result("storage_directory_usage", rows) == [
         ("/", 0, 3, 2**21 - 1, 2, date(2017, 2, 1)),
         ("/a", 1, 2, 2**21 - 1, 1, date(2017, 2, 1)),
