@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from stowage.functions.numbers import or_zero
 
+# A Bloom filter has at most this many cells of 64 bits, which is enough for some ten million keys.
+FILTER_CELLS = 1 << 21
+
 
 def packed_row() -> Column:
     """All columns as one struct named ``row``, where no working column can clash with them."""
@@ -26,6 +29,20 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("document")
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, key_hash: Column) -> DataFrame:
+    """All ``rows`` whose 64-bit ``key_hash`` occurs in ``wanted``, and few others, without shuffling them.
+
+    This goes before a join or an aggregation that would drop most rows. Only a Bloom filter of bounded size is
+    broadcast; the more keys are wanted, the more other rows pass.
+    """
+    cell = key_hash.bitwiseAND(FILTER_CELLS - 1)
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (32, 40))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = first.bitwiseOR(second)
+    cells = F.broadcast(wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("known")))
+    return rows.join(cells, (cell == cells["cell"]) & (bits.bitwiseAND(cells["known"]) == bits), "left_semi")
+
+
 def with_sums_before(rows: DataFrame, subtotals: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``<value>_before``, the sum over the group's earlier rows, without sorting a group in one task.
 

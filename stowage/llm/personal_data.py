@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowage.llm.frames import document_key, packed_row, unpack_row
+from stowage.llm.frames import document_key, packed_row, possibly_among, unpack_row
 from stowage.operators.joins import salted_join
 from stowage.workspace import pin
 
@@ -44,7 +44,6 @@ INSTANCE_LENGTHS = (5, 256)
 SHAPES = ((-1,), (-2, -1), (-1, 1))
 # The share of a pattern's confidence that its instances inherit, so that trust fades along long chains.
 DAMPING = 0.9
-MAX_BROADCAST_PATTERNS = 2_000_000
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -140,9 +139,7 @@ def _pattern_reach(docs: DataFrame, edges: DataFrame, min_support: int) -> DataF
         .select("words", F.posexplode("words").alias("place", "word"))
         .select(F.explode_outer(_patterns(F.col("words"), F.col("place"))).alias("pattern"))
     )
-    if supported.count() <= MAX_BROADCAST_PATTERNS:
-        slots = slots.join(F.broadcast(supported.select("pattern")), "pattern", "left_semi")
-    counted = supported.join(slots.groupBy("pattern").count(), "pattern")
+    counted = supported.join(possibly_among(slots, supported, F.col("pattern")).groupBy("pattern").count(), "pattern")
     return counted.selectExpr("pattern", "instances", "mentions / count / (instances + 1) AS per_instance")
 
 

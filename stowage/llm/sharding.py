@@ -27,8 +27,7 @@ from stowage.workspace import output_folder, pin
 
 RECORD_OVERHEAD_BYTES = 8
 PIECE_BYTES = 1 << 30
-PROBES_PER_ROUND = 4096
-MIN_PROBES_PER_CELL = 4
+MIN_PROBES, PROBES_PER_PIECE = 4096, 4
 # In the default order, the key's lowest bits only tell apart the copies of one text.
 COPY_BITS = 22
 ROW_INDEX_BITS = 32
@@ -106,7 +105,7 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float, group_bits: i
         if not coarse:
             rows, edges = [0, *accumulate(cells["rows"])], [edge for edge in edges if edge < len(low)]
             return Splitters([low[edge] for edge in edges], [0, *(rows[edge] for edge in edges)], pieces // shards)
-        count = max(MIN_PROBES_PER_CELL, PROBES_PER_ROUND // len(coarse))
+        count = max(MIN_PROBES, PROBES_PER_PIECE * pieces) // len(coarse)
         for cell, unit_bits in coarse.items():
             probes.update(_probes_between(low[cell], high[cell], count, unit_bits))
         cells = _histogram(keys, probes)

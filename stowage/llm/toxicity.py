@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from stowage.llm.batches import code_points, pieces_between_words, texts_of
+from stowage.llm.frames import possibly_among
 from stowage.operators.bounded import broadcast_if_small
 from stowage.workspace import pin
 
@@ -141,7 +142,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, penalty: float = 1.
     every text the smoothed share of toxic examples, and 0 if there is no toxic example.
     """
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-    examples = pin(docs.select("doc_id", "text").join(broadcast_if_small(verdicts), "doc_id").drop("doc_id"))
+    texts = possibly_among(docs.select("doc_id", "text"), verdicts, F.xxhash64(F.col("doc_id").cast("string")))
+    examples = pin(texts.join(broadcast_if_small(verdicts), "doc_id").drop("doc_id"))
     count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     grams, ratios = log_count_ratios(examples)
     if not len(grams):
