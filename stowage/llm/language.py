@@ -183,7 +183,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     guess = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model.trees:
-        # Marked so that a later filter on the result is not pushed down as a second round of scoring.
+        # Marked so that a later filter on the result is not pushed down as a second scoring.
         best = F.arrow_udf(best_language, "lang_pred string, score double").asNondeterministic()
         guess = F.when(_has_letter(), best("text")).otherwise(guess)
     return unpack_row(docs.select(packed_row(), guess.alias("guess")).select("row", "guess.*"), "lang_pred", "score")

@@ -5,7 +5,8 @@ for tokens, and the whole integral sets its target. The source's documents queue
 epoch after epoch, and each is placed at the position where the demand reaches its middle. Sorting all documents
 by position gives a stream whose composition follows the schedule everywhere. Tokens are words here.
 
-Only built-in functions are used. Nothing is random: a rerun, or a retried task, gives the same mix.
+Only built-in functions are used. A source's queue is cut into bands, so a huge source spreads over all tasks, and
+only the table of one row per source is sorted in one. Nothing is random: a rerun, or a retried task, gives the same mix.
 """
 
 from __future__ import annotations

@@ -1,11 +1,11 @@
 """Finding all pairs of vectors above a cosine by NN-descent (Dong, Charikar and Li, 2011).
 
 Every vector keeps a list of the nearest ones found so far. The lists start from random projections and are
-refined in rounds, on the principle that a neighbour's neighbour is likely to be a neighbour: the vectors that a
+refined in passes, on the principle that a neighbour's neighbour is likely to be a neighbour: the vectors that a
 node lists, or that list it, meet in one task and are compared with each other. A list whose entries all reach
 the threshold is saturated, and is enlarged to hold every candidate that reaches it, so no link is pushed out.
 
-After each round the links are audited against an exhaustive search for a bounded set of queries. Rounds go on
+After each pass the links are audited against an exhaustive search for a bounded set of queries. Passes go on
 until they add hardly any link and the audit is met; where it is not, fresh projections join in.
 
 The search runs on unit vectors in half precision, a quarter of the bytes to shuffle. A meeting of more than
@@ -34,18 +34,18 @@ log = logging.getLogger(__name__)
 ROUNDING_ERROR = 0.002
 TILE = 512
 PROJECTION_WINDOW = 256
-PROJECTIONS_PER_ROUND = 6
+PROJECTIONS_PER_PASS = 6
 ROWS_PER_STEP = 1 << 16
-# The search has settled when a round adds links to no more than this share of the linked vectors.
+# The search has settled when a pass adds links to no more than this share of the linked vectors.
 SETTLED = 0.002
 
 
 class Search(NamedTuple):
-    """The ``links`` (``a < b`` with their rounded ``cosine``), the audited ``recall`` and the number of ``rounds``."""
+    """The ``links`` (``a < b`` with their rounded ``cosine``), the audited ``recall`` and the number of ``passes``."""
 
     links: DataFrame
     recall: float
-    rounds: int
+    passes: int
 
 
 def _matrix(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -73,9 +73,9 @@ def _signatures(batches: Iterable[pa.RecordBatch], projections: range) -> Iterat
                 yield pa.record_batch({"ordering": ordering, "signature": signature, "node": nodes})
 
 
-def _projection_meetings(vectors: DataFrame, round_number: int) -> DataFrame:
+def _projection_meetings(vectors: DataFrame, pass_number: int) -> DataFrame:
     """Meetings of vectors that are adjacent when sorted by their sides of random planes."""
-    projections = range(round_number * PROJECTIONS_PER_ROUND, (round_number + 1) * PROJECTIONS_PER_ROUND)
+    projections = range(pass_number * PROJECTIONS_PER_PASS, (pass_number + 1) * PROJECTIONS_PER_PASS)
     schema = "ordering bigint, signature bigint, node bigint"
     signed = vectors.mapInArrow(lambda batches: _signatures(batches, projections), schema)
     window = F.xxhash64("ordering", quotient("position", PROJECTION_WINDOW))
@@ -201,20 +201,20 @@ def threshold_search(
     neighbours: int = 8,
     target_recall: float = 0.98,
     audit_queries: int = 2048,
-    max_rounds: int = 20,
+    max_passes: int = 20,
     tile: int = TILE,
 ) -> Search:
     """Link rows of ``node`` (a unique hash), ``space`` and ``unit`` (half-precision bytes) within each space.
 
     Links reach ``threshold`` less the ``ROUNDING_ERROR``; the caller settles those in doubt. Lists that are not
-    saturated have ``neighbours`` entries. Fails if ``max_rounds`` do not reach ``target_recall``.
+    saturated have ``neighbours`` entries. Fails if ``max_passes`` do not reach ``target_recall``.
     """
     floor = threshold - ROUNDING_ERROR
     is_link, unbeaten = F.col("cosine") >= floor, F.lit(-2.0).cast("float")
     truth = _true_links(vectors, threshold, audit_queries)
     graph = _refine(None, _projection_meetings(vectors, 0), vectors.withColumn("worst", unbeaten), floor, neighbours)
 
-    for rounds in range(max_rounds + 1):
+    for passes in range(max_passes + 1):
         lists = pin(
             graph.groupBy("node").agg(
                 F.when(F.count("*") >= neighbours, F.min("cosine")).alias("worst"),
@@ -225,15 +225,15 @@ def threshold_search(
         )
         linked, gained = lists.agg(F.count_if("linked"), F.count_if("gained")).first()
         recall = _recall(truth, graph.where(is_link))
-        log.info("round %d: %d of %d linked vectors gained a link; audited recall %.4f", rounds, gained, linked, recall)
-        settled = rounds > 0 and gained <= SETTLED * linked
-        if recall >= target_recall and (settled or rounds == max_rounds):
+        log.info("pass %d: %d of %d linked vectors gained a link; audited recall %.4f", passes, gained, linked, recall)
+        settled = passes > 0 and gained <= SETTLED * linked
+        if recall >= target_recall and (settled or passes == max_passes):
             links = graph.where(is_link & (F.col("node") < F.col("other")))
-            return Search(links.selectExpr("node AS a", "other AS b", "cosine"), recall, rounds)
-        if rounds < max_rounds:
+            return Search(links.selectExpr("node AS a", "other AS b", "cosine"), recall, passes)
+        if passes < max_passes:
             meetings = _neighbour_meetings(graph, lists, floor, tile)
             if recall < target_recall:
-                meetings = meetings.unionByName(_projection_meetings(vectors, rounds + 1))
+                meetings = meetings.unionByName(_projection_meetings(vectors, passes + 1))
             members = vectors.join(lists, "node", "left").withColumn("worst", F.coalesce("worst", unbeaten))
             graph = _refine(graph, meetings, members, floor, neighbours)
-    raise RuntimeError(f"recall is {recall:.3f} after {max_rounds} rounds; allow more rounds or more neighbours")
+    raise RuntimeError(f"recall is {recall:.3f} after {max_passes} passes; allow more passes or more neighbours")

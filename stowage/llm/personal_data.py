@@ -143,11 +143,11 @@ def _pattern_reach(docs: DataFrame, edges: DataFrame, min_support: int) -> DataF
     return counted.selectExpr("pattern", "instances", "mentions / count / (instances + 1) AS per_instance")
 
 
-def _bootstrap(graph: DataFrame, min_confidence: float, min_support: int, rounds: int) -> DataFrame:
+def _bootstrap(graph: DataFrame, min_confidence: float, min_support: int, passes: int) -> DataFrame:
     """The ``confidence`` of each trusted ``pattern``, from the edges between patterns and instances."""
     seeds = graph.where("seeded").select("instance", F.lit(1.0).alias("trust"))
     votes, known = seeds, 0
-    for _ in range(rounds):
+    for _ in range(passes):
         instances = votes.groupBy("instance").agg(F.max("trust").alias("trust"))
         scored = salted_join(graph, instances, ["instance"], "pattern").groupBy("pattern")
         patterns = pin(
@@ -164,7 +164,7 @@ def _bootstrap(graph: DataFrame, min_confidence: float, min_support: int, rounds
 
 
 def personal_data_spans(
-    docs: DataFrame, min_confidence: float = 0.3, min_support: int = 3, rounds: int = 4
+    docs: DataFrame, min_confidence: float = 0.3, min_support: int = 3, passes: int = 4
 ) -> DataFrame:
     """One row per span: ``document`` (a struct with its ``doc_id``), ``kind``, ``start`` and ``end``.
 
@@ -172,10 +172,10 @@ def personal_data_spans(
     do not overlap each other, less those that fail its check: parts up to 255, the Luhn digit and 14 to 19 digits,
     or 10 to 15 digits. Spans of kind ``identifier`` are the mentions in trusted patterns that overlap no seed.
     A trusted pattern has ``min_confidence`` and ``min_support`` different trusted instances. Scoring ends when a
-    round trusts no further pattern, or after ``rounds`` of them, which limits how far meanings can drift.
+    pass trusts no further pattern, or after ``passes`` of them, which limits how far meanings can drift.
     """
-    if rounds < 1:
-        raise ValueError("rounds must be at least 1")
+    if passes < 1:
+        raise ValueError("passes must be at least 1")
     candidates = pin(_candidates(docs))
     span = ["document", "kind", "start", "end"]
     mentions = candidates.where(F.col("kind") == DISCOVERED).withColumn("pattern", F.explode("patterns"))
@@ -185,7 +185,7 @@ def personal_data_spans(
     reach = _pattern_reach(docs, edges, min_support)
     promising = reach.where(F.col("per_instance") * F.col("instances") >= min_confidence)
     graph = pin(salted_join(edges, promising, ["pattern"], "instance"))
-    trusted = _bootstrap(graph, min_confidence, min_support, rounds)
+    trusted = _bootstrap(graph, min_confidence, min_support, passes)
     discovered = salted_join(mentions.where("NOT seeded"), trusted, ["pattern"], "document", "left_semi")
     return candidates.where(F.col("kind") != DISCOVERED).select(span).unionByName(discovered.select(span).distinct())
 

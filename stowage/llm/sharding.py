@@ -1,7 +1,7 @@
 """Cutting an ordered corpus into shards of near-equal bytes with a histogram sort.
 
 Every task counts the exact bytes that lie between candidate key boundaries, the probes. Wherever no probe is yet
-close enough to a wanted cut, finer probes are tried. These rounds read a table of keys and sizes only. The texts
+close enough to a wanted cut, finer probes are tried. These passes read a table of keys and sizes only. The texts
 move once, when the splitters are known, and the same counts give every row its slot.
 
 Nothing is sampled, so the shards depend on the rows alone and a retried task sends them to the same place. A large

@@ -86,7 +86,7 @@ def _count_texts_per_gram(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.record_batch({"gram": grams, "clean": counts[0, grams], "toxic": counts[1, grams]})
 
 
-def log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def log_count_ratios(examples: DataFrame, max_features: int = MAX_FEATURES) -> tuple[np.ndarray, np.ndarray]:
     """The telling n-gram hashes of rows of ``text`` and ``label``, ascending, and their log-count ratios."""
     counts = pin(
         examples.mapInArrow(_count_texts_per_gram, "gram bigint, clean int, toxic int")
@@ -104,7 +104,7 @@ def log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         counts.select("gram", ratio.alias("ratio"), evidence.alias("evidence"))
         .where(F.abs("ratio") >= MIN_RATIO)
         .orderBy(F.desc("evidence"), "gram")
-        .limit(MAX_FEATURES)
+        .limit(max_features)
         .toArrow()
         .sort_by("gram")
     )
@@ -134,18 +134,21 @@ def _feature_vectors(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray)
     return examples.mapInArrow(sparse_vectors, StructType().add("label", "integer").add("features", VectorUDT()))
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, penalty: float = 1.0) -> ToxicityModel:
+def train_toxicity_model(
+    docs: DataFrame, labels: DataFrame, penalty: float = 1.0, max_features: int = MAX_FEATURES
+) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``; other rows teach nothing.
 
     A document with both labels is toxic, and repeated documents count again. ``penalty`` weighs the squared
-    coefficients against the summed loss. If one class is missing or no n-gram tells them apart, the model gives
-    every text the smoothed share of toxic examples, and 0 if there is no toxic example.
+    coefficients against the summed loss. All n-grams are counted, and the ``max_features`` with most evidence make
+    up the model. If one class is missing or no n-gram tells them apart, the model gives every text the smoothed
+    share of toxic examples, and 0 if there is no toxic example.
     """
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     texts = possibly_among(docs.select("doc_id", "text"), verdicts, F.xxhash64(F.col("doc_id").cast("string")))
     examples = pin(texts.join(broadcast_if_small(verdicts), "doc_id").drop("doc_id"))
     count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    grams, ratios = log_count_ratios(examples)
+    grams, ratios = log_count_ratios(examples, max_features)
     if not len(grams):
         return ToxicityModel(grams, ratios, math.log(toxic / (count - toxic + 1)) if toxic else -math.inf)
 

@@ -42,10 +42,10 @@ def test_saturated_lists_grow_until_large_groups_have_all_their_links(spark):
 
 def test_descent_recovers_from_a_poor_start_and_the_audit_knows(spark, monkeypatch):
     monkeypatch.setattr(nn_descent, "PROJECTION_WINDOW", 8)
-    monkeypatch.setattr(nn_descent, "PROJECTIONS_PER_ROUND", 2)
+    monkeypatch.setattr(nn_descent, "PROJECTIONS_PER_PASS", 2)
     rows = clustered([30] * 10)
     with pytest.raises(RuntimeError, match="recall"):
-        embedding_duplicates(embeddings(spark, rows), max_rounds=0)
+        embedding_duplicates(embeddings(spark, rows), max_passes=0)
     found = rows_of(embedding_duplicates(embeddings(spark, rows)), "n_links", "audited_recall")
     assert sum(links for links, _ in found) >= 0.98 * sum(row[1] for row in brute_force(rows))
     assert found[0][1] >= 0.98

@@ -86,7 +86,7 @@ def test_patterns_discover_unseen_identifiers_and_those_further_patterns(spark):
         return sorted(text[start:end] for text, spans in found for kind, start, end in spans if kind == "identifier")
 
     handles = [f"handle_{n}" for n in range(6)]
-    assert discovered(rounds=1) == handles
+    assert discovered(passes=1) == handles
     assert discovered() == sorted(["555 0100-99", *handles, *handles])
 
 
