@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from stowage.operators.bounded import broadcast_if_small
 from stowage.workspace import pin
 
-MAX_PLACEMENTS_PER_TASK = 100_000
+# A group is solved in one task once its placements name no more sites than this in all.
+MAX_OFFERS_PER_TASK = 500_000
 
 
 def _solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +62,7 @@ def _best_sites(placements: DataFrame) -> DataFrame:
     return gains.groupBy("group").agg(best.alias("site"), F.max("gain").alias("new_items"))
 
 
-def greedy_cover(holdings: DataFrame, max_placements: int = MAX_PLACEMENTS_PER_TASK) -> DataFrame:
+def greedy_cover(holdings: DataFrame, max_offers: int = MAX_OFFERS_PER_TASK) -> DataFrame:
     """Per ``group``, keep choosing the ``site`` that holds most uncovered ``item`` values, ties by name.
 
     Returns one row per choice: ``group``, ``step`` from 1, ``site``, ``new_items`` and ``remaining_items``.
@@ -74,10 +75,10 @@ def greedy_cover(holdings: DataFrame, max_placements: int = MAX_PLACEMENTS_PER_T
     )
     choices = []
     while True:
-        large = pin(placements.groupBy("group").count().where(F.col("count") > max_placements))
+        offers = placements.groupBy("group").agg(F.sum(F.size("sites")).alias("offers"))
+        large = broadcast_if_small(offers.where(F.col("offers") > max_offers))
         if large.isEmpty():
             break
-        large = broadcast_if_small(large)
         best = pin(_best_sites(placements.join(large, "group", "left_semi")))
         choices += [best, _solve_in_tasks(placements.join(large, "group", "left_anti"))]
         uncovered = placements.join(broadcast_if_small(best), "group").where("NOT array_contains(sites, site)")

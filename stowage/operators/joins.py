@@ -12,6 +12,8 @@ ROWS_PER_SALT_SETTING = "spark.stowage.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 100_000
 # Key sizes are estimated from about this many rows for each salt's worth.
 PROBES_PER_SALT = 100
+# An input whose files are no larger than this many bytes per row of one salt is not examined for heavy keys.
+BYTES_PER_ROW = 64
 
 
 def _heavy_keys(rows: DataFrame, on: list[str], per_salt: int) -> DataFrame | None:
@@ -20,6 +22,8 @@ def _heavy_keys(rows: DataFrame, on: list[str], per_salt: int) -> DataFrame | No
     A salt's worth is never less than one part in ``MAX_BROADCAST_ROWS`` of the heavy keys' rows, so no more
     keys than that can be heavy.
     """
+    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= per_salt * BYTES_PER_ROW:
+        return None
     probes = min(PROBES_PER_SALT, per_salt)
     sample = rows.select(F.xxhash64(*on).alias("_key")).sample(probes / per_salt, seed=0)
     heavy = pin(sample.groupBy("_key").count().where(F.col("count") > probes))

@@ -3,7 +3,7 @@
 Every site has a target load. Blocks go only from sites above it to sites below it, and no site crosses it: every
 byte moved removes a byte of surplus, which is the least that any plan needs for the same gain. Campaigns are kept
 together at both ends. A site gives up its smallest campaign fragments first, and these go where the campaign
-already is, or else together to one site. Planning goes on in rounds until no such move is left.
+already is, or else together to one site. Planning goes on in passes until no such move is left.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def _site_table(spark: SparkSession, amounts: SiteBytes, name: str) -> DataFrame
     return F.broadcast(local_frame(spark, rows, f"site string, {name} bigint, rank int"))
 
 
-class _Round:
+class _Pass:
     """What can still move, given each site's ``excess`` over its target and the ``moves`` planned so far."""
 
     def __init__(self, replicas: DataFrame, fragments: DataFrame, moves: DataFrame, excess: SiteBytes):
@@ -120,7 +120,7 @@ def plan_moves(
     excess.subtract(targets(dict(excess)))
 
     moves = local_frame(replicas.sparkSession, [], MOVE_SCHEMA)
-    while not (current := _Round(replicas, fragments, moves, excess)).movable.isEmpty():
+    while not (current := _Pass(replicas, fragments, moves, excess)).movable.isEmpty():
         made = current.moves(offers_per_task)
         changes = made.selectExpr("stack(2, from_site, -size, to_site, size) AS (site, size)")
         excess.update(_per_site(changes, "size"))

@@ -20,13 +20,13 @@ def test_site_cover_is_the_greedy_one(spark, root):
     assert rows_of(campaign_site_cover(spark, root)) == greedy_cover_of(row for row in holdings if None not in row)
 
 
-@pytest.mark.parametrize("max_placements", [0, 6])
-def test_groups_too_large_for_a_task_get_the_same_cover(spark, max_placements):
+@pytest.mark.parametrize("max_offers", [0, 6])
+def test_groups_too_large_for_a_task_get_the_same_cover(spark, max_offers):
     rng = random.Random(2)
     holdings = [("large", rng.choice("ABCDE"), str(rng.randrange(40))) for _ in range(90)]
     holdings += [("tied", "B", "x"), ("tied", "A", "x"), ("tied", "C", "y")]
     frame = local_frame(spark, holdings, "group string, site string, item string")
-    assert rows_of(greedy_cover(frame, max_placements)) == greedy_cover_of(holdings)
+    assert rows_of(greedy_cover(frame, max_offers)) == greedy_cover_of(holdings)
 
 
 def test_families_are_the_connected_campaigns(spark, root):
