@@ -2,8 +2,9 @@
 
 Each task joins up a bounded share of the edges, and names a root for each of its nodes. Where tasks
 name different roots for one node, those roots are linked, and these links are the next, smaller graph.
-A node is reported once per task however many edges it has, so hubs cause no skew. Roots are chosen by a
-fresh hash at each level, which shrinks even a long chain by a constant factor.
+Shares are ranges of the sorted edges, so a star collapses in one step and only a huge one spans tasks. A node
+is reported once per task however many edges it has, so hubs cause no skew. Roots are chosen by a fresh hash at
+each level, which shrinks even a long chain by a constant factor. The last level is a single share.
 """
 
 from __future__ import annotations
@@ -48,31 +49,28 @@ def _local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from pa.table({"node": nodes, "root": roots}).to_batches(ROWS_PER_BATCH)
 
 
-def _contract(edges: DataFrame, level: int) -> DataFrame:
-    """Each node with the distinct ``roots`` that tasks gave it, lowest rank first."""
+def _rank(node: str, level: int) -> Column:
+    return F.xxhash64(F.lit(level), node)
 
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(level), node)
 
-    kind = edges.schema["a"].dataType.simpleString()
-    return (
-        edges.select("a", "b", rank("a").alias("rank_a"), rank("b").alias("rank_b"))
-        .mapInArrow(_local_roots, f"node {kind}, root {kind}")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_set(F.struct(rank("root"), "root")))["root"].alias("roots"))
-    )
+def _roots(shares: DataFrame, level: int) -> DataFrame:
+    """Each ``node`` with the ``root`` that it has in each partition of the edges."""
+    kind = shares.schema["a"].dataType.simpleString()
+    ranked = shares.select("a", "b", _rank("a", level).alias("rank_a"), _rank("b", level).alias("rank_b"))
+    return ranked.mapInArrow(_local_roots, f"node {kind}, root {kind}")
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` of the distinct undirected edges ``a`` to ``b`` (never null), with its ``component``'s label."""
-    levels, edge_count = [], edges.count()
-    while edge_count or not levels:
-        nodes = pin(_contract(edges.repartition(edge_count // edges_per_task + 1, "a", "b"), len(levels)))
+    levels = []
+    while (edge_count := edges.count()) > edges_per_task:
+        level, shares = len(levels), edges.repartitionByRange(edge_count // edges_per_task + 1, "a", "b")
+        by_rank = F.sort_array(F.collect_set(F.struct(_rank("root", level), "root")))["root"]
+        nodes = pin(_roots(shares, level).groupBy("node").agg(by_rank.alias("roots")))
         levels.append(nodes.selectExpr("node", "roots[0] AS component"))
         edges = nodes.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b").distinct()
-        edge_count = edges.count()
 
-    labels = levels.pop()
+    labels = pin(_roots(edges.repartition(1), len(levels))).withColumnRenamed("root", "component")
     while levels:
         finer = levels.pop()
         coarser = labels.selectExpr("node AS component", "component AS merged_into")
