@@ -120,9 +120,16 @@ def _bitmap(seeds: DataFrame, count: int) -> np.ndarray:
     return bitmap
 
 
-def _agreement() -> Column:
-    """A bit for each place around a hit where the document and the item have the same word."""
-    return F.expr(" + ".join(f"if(around[{i}] = expected[{i}], {1 << i}, 0)" for i in range(LEAD + WINDOW)))
+def _matching_words() -> Column:
+    """The most places in any window around a hit where the document and the item have the same word."""
+    agreement = F.expr(" + ".join(f"if(around[{i}] = expected[{i}], {1 << i}, 0)" for i in range(LEAD + WINDOW)))
+    windows = [((1 << WINDOW) - 1) << start for start in range(LEAD + 1)]
+
+    def best(bits: Column) -> Column:
+        return F.greatest(*(F.bit_count(bits.bitwiseAND(window)) for window in windows))
+
+    # As the argument of a lambda the agreement is computed once, where a column would be inlined for each window.
+    return F.transform(F.array(agreement), best)[0]
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, max_broadcast_seeds: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -149,10 +156,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, max_broadcast_seeds: in
     else:
         hits = salted_join(pin(candidates), passages, ["seed"], "document")
 
-    windows = (F.col("agreement").bitwiseAND(((1 << WINDOW) - 1) << start) for start in range(LEAD + 1))
     return (
-        hits.withColumn("agreement", _agreement())
-        .withColumn("matching_words", F.greatest(*map(F.bit_count, windows)))
+        hits.withColumn("matching_words", _matching_words())
         .where("matching_words >= needed")
         .groupBy("document")
         .agg(
