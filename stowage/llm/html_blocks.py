@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,9 +18,7 @@ INLINE = frozenset(
     "s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSHOWN = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
-)
+UNSHOWN = frozenset("audio button canvas datalist iframe noscript object select svg template video".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, because their own end tag may be left out. Any block ends a paragraph.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -45,6 +43,17 @@ BLOCKS = pa.list_(
         + [(name, pa.int32()) for name in ("heading", "furniture", "container")]
     )
 )
+# Every kind of markup may also end with the page, so a match never fails after a long search.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (?P<raw>script|style|textarea|title)(?=[\s>])(?![^>]*/>).*?(?:</(?P=raw)\s*>|\Z)
+           | (?P<end>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+           | [!?/][^>]*+>? )""",
+    re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))["']?)?""")
+# Python refuses to read a number of thousands of digits, and no character has one.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
@@ -61,29 +70,30 @@ class _Scope(NamedTuple):
     container: int = 0
 
 
-def _marks(tag: str, attributes: dict[str, str | None]) -> set[str]:
+def _marks(tag: str, attributes: dict[str, str]) -> set[str]:
     """The signs that an element is furniture."""
     marks = {tag} & FURNITURE_ELEMENTS
     if attributes and tag not in ("html", "body", "main"):
         # A heading's id is usually made from its words, and so says nothing about its part in the page.
         sources = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-        for name in " ".join(attributes.get(source) or "" for source in sources).split():
+        for name in " ".join(attributes.get(source, "") for source in sources).split():
             parts = {part.lower() for part in _NAME_PART.findall(name)}
             if not parts & LAYOUT_WORDS:
                 marks |= parts & FURNITURE_WORDS
     return marks
 
 
-class _Flattener(HTMLParser):
+class _Flattener:
+    """Follows the open elements of a page, and gathers the text between them into blocks."""
+
     def __init__(self):
-        super().__init__()
         self.blocks: list[tuple] = []
         self._scopes, self._open = [_Scope()], Counter()
         self._has_article = False
         self._parts: list[str] = []
         self._linked: list[str] = []
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         is_block = tag not in INLINE and tag not in UNSHOWN
         if is_block and not self._scopes[-1].unshown:
             self.end_block()
@@ -93,7 +103,7 @@ class _Flattener(HTMLParser):
             self._close(block)
         if tag == "h1" and self._scopes[-1].furniture and self._is_in_lead_article():
             self._scopes = [scope._replace(furniture=False) for scope in self._scopes]
-        self._scopes.append(self._inside(tag, dict(attrs), is_block))
+        self._scopes.append(self._inside(tag, attributes, is_block))
         self._open[tag] += 1
 
     def _is_in_lead_article(self) -> bool:
@@ -101,7 +111,7 @@ class _Flattener(HTMLParser):
         set_aside = any(self._open[tag] for tag in ("aside", "footer", "nav"))
         return bool(self._open["article"]) and not set_aside and not self._has_article
 
-    def _inside(self, tag: str, attributes: dict[str, str | None], is_block: bool) -> _Scope:
+    def _inside(self, tag: str, attributes: dict[str, str], is_block: bool) -> _Scope:
         _, block, unshown, link, heading, furniture, container = self._scopes[-1]
         unshown = unshown or tag in UNSHOWN or "hidden" in attributes
         if style := attributes.get("style"):
@@ -115,7 +125,7 @@ class _Flattener(HTMLParser):
         link = link or tag == "a" and "href" in attributes
         return _Scope(tag, block if tag in INLINE else tag, unshown, link, heading, furniture, container)
 
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str) -> None:
         if tag not in INLINE and tag not in UNSHOWN and not self._scopes[-1].unshown:
             self.end_block()
         if self._open[tag]:
@@ -127,16 +137,12 @@ class _Flattener(HTMLParser):
             closed = self._scopes.pop().tag
             self._open[closed] -= 1
 
-    def handle_data(self, data):
+    def add_text(self, encoded: str) -> None:
         scope = self._scopes[-1]
-        if not scope.unshown:
-            self._parts.append(data)
+        if encoded and not scope.unshown:
+            self._parts.append(text := unescape(encoded))
             if scope.link:
-                self._linked.append(data)
-
-    def parse_marked_section(self, i, report=1):
-        """Browsers read ``<![...>`` as a comment, where the base class would fail on most of them."""
-        return self.parse_bogus_comment(i, report)
+                self._linked.append(text)
 
     def end_block(self) -> None:
         if not self._parts:
@@ -154,12 +160,19 @@ def flatten(html: str) -> list[tuple]:
     Any element that is not inline ends a block, and so does a line break. Broken markup is read as far as it goes;
     a tag or comment that the page breaks off in is left out.
     """
-    parser = _Flattener()
-    parser.feed(html)
-    if not re.match("<[A-Za-z/!?]", parser.rawdata):
-        parser.close()
-    parser.end_block()
-    return parser.blocks
+    html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
+    page, done = _Flattener(), 0
+    for markup in _MARKUP.finditer(html):
+        page.add_text(html[done : markup.start()])
+        done, (_, end, tag, rest) = markup.end(), markup.groups()
+        if tag and not end:
+            attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(rest)} if rest else {}
+            page.start_tag(tag.lower(), attributes)
+        if end or tag and rest.endswith("/") and tag.lower() not in INLINE:
+            page.end_tag(tag.lower())
+    page.add_text(html[done:])
+    page.end_block()
+    return page.blocks
 
 
 def text_blocks(html: str) -> Column:

@@ -3,6 +3,7 @@
 import html
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from stowage.llm.html_blocks import flatten
@@ -57,9 +58,15 @@ def test_blocks_follow_the_rules_of_html():
     assert blocks == [("ab &lt; A c", 0, 0), ("d", 0, 0), ("e", 0, 1), ("f 1 < 2", 0, 0), ("g h", 0.5, 0)]
 
 
+@pytest.mark.parametrize("broken", ["<!--", "<script>", "<a ", "<a b='", "</", "<", "&#9", "<b x  "])
+def test_markup_that_never_ends_takes_linear_time(broken):
+    assert flatten("<p title='a>b'>text</P><SCRIPT>'</p>'</script>" + broken * 200_000)[0][0] == "text"
+
+
 def test_odd_pages_have_a_text_too(spark):
     pages = {None: "", "": "", "<<>></p></html>": "", f"<nav>{MENU}</nav>": "", "<article>R&D": "R&D"}
     pages |= {f"<article><p>{LONG_TEXT}": LONG_TEXT, "<article>" + "<div><b>x" * 20_000: "\n".join("x" * 20_000)}
+    pages |= {f"<article>&#{'9' * 5000};": "\ufffd", "<title/><script src=x /><article>a<br/>b": "a\nb"}
     assert extracted(spark, [*pages] * 2) == [*pages.values()] * 2
     assert extracted(spark, []) == []
 
