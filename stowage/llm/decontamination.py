@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from stowage.functions.numbers import or_zero
 from stowage.llm.batches import code_points, pieces_between_words, texts_of
-from stowage.llm.frames import document_key, packed_row, unpack_row
+from stowage.llm.frames import document_key, restore, set_aside
 from stowage.operators.bounded import MAX_BROADCAST_ROWS, broadcast_if_small
 from stowage.operators.joins import salted_join
 from stowage.workspace import pin
@@ -175,12 +175,12 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     text, whether or not its ``doc_id`` is null or repeated.
     """
     overlaps = broadcast_if_small(find_overlaps(docs, benchmark))
-    flagged = docs.select(packed_row(), document_key()).join(overlaps, "document", "left")
+    flagged = set_aside(docs, document_key()).join(overlaps, "document", "left")
     verdict = {"contaminated": F.col("matching_words").isNotNull(), "matching_words": or_zero("matching_words")}
-    return unpack_row(flagged.withColumns(verdict), "contaminated", "item_id", "first_word", "matching_words")
+    return restore(flagged.withColumns(verdict), "contaminated", "item_id", "first_word", "matching_words")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``flag_contamination`` finds clean."""
-    flagged = flag_contamination(docs.select(packed_row(), "doc_id", "text"), benchmark)
-    return unpack_row(flagged.where("NOT contaminated"))
+    flagged = flag_contamination(set_aside(docs, "doc_id", "text"), benchmark)
+    return restore(flagged.where("NOT contaminated"))

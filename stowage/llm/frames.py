@@ -9,19 +9,27 @@ from pyspark.sql import functions as F
 
 from stowage.functions.numbers import or_zero
 
+GIVEN = "given_"
 # A Bloom filter has at most this many cells of 64 bits, which is enough for some ten million keys.
 FILTER_CELLS = 1 << 21
 
 
-def packed_row() -> Column:
-    """All columns as one struct named ``row``, where no working column can clash with them."""
-    return F.struct("*").alias("row")
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
-def unpack_row(frame: DataFrame, *added: str) -> DataFrame:
-    """The columns that ``packed_row`` packed, then the ``added`` ones, which replace any of the same name."""
-    kept = [name for name in frame.schema["row"].dataType.names if name.lower() not in added]
-    return frame.select(*(F.col("row")[name].alias(name) for name in kept), *added)
+def set_aside(docs: DataFrame, *working: Column | str) -> DataFrame:
+    """The ``working`` columns, beside all given ones under a prefix where nothing can clash with them.
+
+    They stay separate columns, so that Spark neither reads nor shuffles those that the caller ends up dropping.
+    """
+    return docs.select(*(_column(name).alias(GIVEN + name) for name in docs.columns), *working)
+
+
+def restore(frame: DataFrame, *added: str) -> DataFrame:
+    """The columns that were set aside, then the ``added`` ones, which replace any of the same name."""
+    given = (name.removeprefix(GIVEN) for name in frame.columns if name.startswith(GIVEN))
+    return frame.select(*(_column(GIVEN + name).alias(name) for name in given if name.lower() not in added), *added)
 
 
 def document_key() -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.numbers import or_zero
-from stowage.llm.frames import packed_row, unpack_row
+from stowage.llm.frames import restore, set_aside
 from stowage.llm.html_blocks import text_blocks
 from stowage.operators.bounded import local_frame
 
@@ -31,7 +31,7 @@ PAGE_SEPARATOR = "<!-- page -->"
 def _with_blocks(pages: DataFrame) -> DataFrame:
     """Each page with its ``blocks``, and the ``closest`` kind of article container that holds text on it."""
     enclosures = F.transform("blocks", lambda block: block["container"] * (1 - block["furniture"]))
-    flattened = pages.select(packed_row(), text_blocks("html").alias("blocks"))
+    flattened = set_aside(pages, text_blocks("html").alias("blocks"))
     return flattened.withColumn("closest", F.array_max(enclosures))
 
 
@@ -86,4 +86,4 @@ def extract_main_text(pages: DataFrame, classifier: DecisionTreeClassificationMo
     classifier = classifier or train_block_classifier(labelled_blocks(example_pages(pages.sparkSession)))
     root = classifier._call_java("rootNode")
     content = F.filter("blocks", lambda block, place: _is_content(root, list(_features(block, place).values())))
-    return unpack_row(_with_blocks(pages).withColumn("text", F.array_join(content["text"], "\n")), "text")
+    return restore(_with_blocks(pages).withColumn("text", F.array_join(content["text"], "\n")), "text")

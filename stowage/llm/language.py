@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.llm.batches import overlapping_pieces, texts_of
-from stowage.llm.frames import packed_row, unpack_row
+from stowage.llm.frames import restore, set_aside
 
 UNDETERMINED = "und"
 ALPHABET = 256
@@ -186,7 +186,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         # Marked so that a later filter on the result is not pushed down as a second scoring.
         best = F.arrow_udf(best_language, "lang_pred string, score double").asNondeterministic()
         guess = F.when(_has_letter(), best("text")).otherwise(guess)
-    return unpack_row(docs.select(packed_row(), guess.alias("guess")).select("row", "guess.*"), "lang_pred", "score")
+    return restore(set_aside(docs, guess.alias("guess")).select("*", "guess.*"), "lang_pred", "score")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -196,5 +196,5 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     """
     if not model.trees:
         return docs.where(_has_letter())
-    scored = identify_language(docs.select(packed_row(), "text"), model)
-    return unpack_row(scored.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))
+    scored = identify_language(set_aside(docs, "text"), model)
+    return restore(scored.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))

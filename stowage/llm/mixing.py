@@ -6,7 +6,7 @@ epoch after epoch, and each is placed at the position where the demand reaches i
 by position gives a stream whose composition follows the schedule everywhere. Tokens are words here.
 
 Only built-in functions are used. A source's queue is cut into bands, so a huge source spreads over all tasks, and
-only the table of one row per source is sorted in one. Nothing is random: a rerun, or a retried task, gives the same mix.
+only the table of one row per source is sorted in one. Nothing is random: a rerun gives the same mix.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.functions.numbers import or_zero
-from stowage.llm.frames import packed_row, unpack_row, with_sums_before
+from stowage.llm.frames import restore, set_aside, with_sums_before
 from stowage.operators.bounded import broadcast_if_small
 from stowage.workspace import pin
 
@@ -110,7 +110,7 @@ def mix_by_curriculum(
     """
     shuffled = F.xxhash64(F.lit(seed), "doc_id", "text")
     band_bits = (4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-    rows = docs.select(packed_row(), _queue(), word_count("text").alias("size"), shuffled.alias("ticket"))
+    rows = set_aside(docs, _queue(), word_count("text").alias("size"), shuffled.alias("ticket"))
     rows = rows.withColumn("band", F.shiftright("ticket", 64 - band_bits))
 
     bands = pin(rows.groupBy("queue", "band").agg(F.sum("size").alias("size")))
@@ -129,4 +129,4 @@ def mix_by_curriculum(
         .withColumn("position", F.when(F.col("showings") > 0, _position(F.least("share", F.lit(1.0)))))
         .orderBy(F.asc_nulls_last("position"), "queue", "ticket")
     )
-    return unpack_row(stream, "size", "source_size", "target", "showings", "epoch", "position")
+    return restore(stream, "size", "source_size", "target", "showings", "epoch", "position")

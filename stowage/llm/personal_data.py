@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowage.llm.frames import document_key, packed_row, possibly_among, unpack_row
+from stowage.llm.frames import document_key, possibly_among, restore, set_aside
 from stowage.operators.joins import salted_join
 from stowage.workspace import pin
 
@@ -200,5 +200,5 @@ def find_personal_data(docs: DataFrame, **options) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("start", precedence.alias("precedence"), "kind", "end")))
     spans = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     lists = personal_data_spans(docs, **options).groupBy("document").agg(spans.alias("spans"))
-    found = docs.select(packed_row(), document_key()).join(lists, "document", "left")
-    return unpack_row(found.withColumn("spans", F.coalesce("spans", F.array())), "spans")
+    found = set_aside(docs, document_key()).join(lists, "document", "left")
+    return restore(found.withColumn("spans", F.coalesce("spans", F.array())), "spans")

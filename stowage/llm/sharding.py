@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.functions.numbers import or_zero
-from stowage.llm.frames import packed_row, unpack_row
+from stowage.llm.frames import GIVEN, restore, set_aside
 from stowage.workspace import output_folder, pin
 
 RECORD_OVERHEAD_BYTES = 8
@@ -134,19 +134,19 @@ def shard_by_bytes(
         raise ValueError("shards must be at least 1")
     key = _text_order() if order is None else or_zero(order.cast("bigint"))
     size = or_zero(F.octet_length("text")).cast("bigint") + RECORD_OVERHEAD_BYTES
-    rows = docs.select(packed_row(), key.alias("key"), size.alias("size"))
+    rows = set_aside(docs, key.alias("key"), size.alias("size"))
     group_bits = COPY_BITS if order is None else 0
     splitters = find_splitters(pin(rows.select("key", "size")), shards, tolerance, group_bits, piece_bytes)
 
     piece, per_shard, rows_before = F.col("piece"), splitters.pieces_per_shard, _array(splitters.rows_before)
-    in_piece = F.row_number().over(Window.partitionBy(piece).orderBy("key", "row.doc_id")) - 1
+    in_piece = F.row_number().over(Window.partitionBy(piece).orderBy("key", f"{GIVEN}doc_id")) - 1
     placed = (
         rows.withColumn("piece", _count_up_to(splitters.keys, F.col("key")))
         .repartitionById(shards * per_shard, piece)
         .withColumn("shard", F.floor(piece / per_shard).cast("int"))
         .withColumn("slot", rows_before[piece] - rows_before[piece - piece % per_shard] + in_piece)
     )
-    return unpack_row(placed, "size", "shard", "slot")
+    return restore(placed, "size", "shard", "slot")
 
 
 def with_stored_order(docs: DataFrame) -> DataFrame:

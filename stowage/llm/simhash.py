@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.llm.batches import pieces_between_words, texts_of
-from stowage.llm.frames import document_key, packed_row, unpack_row
+from stowage.llm.frames import document_key, restore, set_aside
 from stowage.llm.gray_index import spanning_links
 from stowage.operators.components import connected_components
 from stowage.operators.joins import salted_join
@@ -99,5 +99,5 @@ def drop_near_duplicates(
     A null id is chosen last. Of rows that share both id and text, any one stays.
     """
     leaders = _leaders(_fingerprints(docs, shingle_words), max_distance).where("first = leader")
-    rows = docs.select(packed_row(), document_key()).dropDuplicates(["document"])
-    return unpack_row(rows.join(leaders.select("leader.document"), "document", "left_semi"))
+    rows = set_aside(docs, document_key()).dropDuplicates(["document"])
+    return restore(rows.join(leaders.select("leader.document"), "document", "left_semi"))

@@ -7,8 +7,8 @@ from stowage.operators.bounded import local_frame
 
 # Names that the operators add or work with.
 CLASHING = (
-    "row size score shard slot key piece position epoch target band queue ticket document fingerprint component_id "
-    "spans contaminated item_id lang_pred n_tokens label node blocks closest count _salt"
+    "given_text size score shard slot key piece position epoch target band queue ticket document fingerprint "
+    "component_id spans contaminated item_id lang_pred n_tokens label node blocks closest count _salt"
 ).split()
 
 
