@@ -1,7 +1,8 @@
 """Preparing text corpora for training language models: cleaning, deduplicating, mixing and sharding.
 
-Document operators take a frame with ``doc_id`` and ``text``. Unless one says otherwise, it keeps every row
-and every other column, treats a null text as empty, and lets a column that it adds replace one of that name.
+Document operators take a frame with ``doc_id`` and ``text``. Unless one says otherwise, it works on whole texts of
+any length, treats a null text as empty, keeps every row, repeats included, and gives no rows for none. All other
+columns pass through, whatever their names, except that a column which it adds replaces one of the same name.
 """
 
 import sys

@@ -55,7 +55,7 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, **searc
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or has a null or non-finite
     component. Repeated rows are copies of each other. A null id takes part, but names no group that has another.
-    ``search_options`` are those of ``threshold_search``.
+    No vectors give no rows. ``search_options`` are those of ``threshold_search``.
     """
     rows = embeddings.select("vec_id", "embedding", "label", _node())
     distinct = pin(

@@ -108,8 +108,8 @@ class _Flattener:
 
     def _is_in_lead_article(self) -> bool:
         """Whether a top heading here titles the page's article, so that all that wraps it is mere layout."""
-        set_aside = any(self._open[tag] for tag in ("aside", "footer", "nav"))
-        return bool(self._open["article"]) and not set_aside and not self._has_article
+        is_peripheral = any(self._open[tag] for tag in ("aside", "footer", "nav"))
+        return bool(self._open["article"]) and not is_peripheral and not self._has_article
 
     def _inside(self, tag: str, attributes: dict[str, str], is_block: bool) -> _Scope:
         _, block, unshown, link, heading, furniture, container = self._scopes[-1]

@@ -151,7 +151,9 @@ def _local_joins(batches: Iterable[pa.RecordBatch], floor: float, neighbours: in
         yield gathered()
 
 
-def _refine(graph: DataFrame | None, meetings: DataFrame, members: DataFrame, floor: float, neighbours: int):
+def _refine(
+    graph: DataFrame | None, meetings: DataFrame, members: DataFrame, floor: float, neighbours: int
+) -> DataFrame:
     """The lists after the meetings, as rows of ``node``, ``other``, ``cosine`` and whether the entry is ``fresh``."""
     entries = (
         meetings.join(members.select("node", "unit", "worst"), "node")
@@ -207,7 +209,8 @@ def threshold_search(
     """Link rows of ``node`` (a unique hash), ``space`` and ``unit`` (half-precision bytes) within each space.
 
     Links reach ``threshold`` less the ``ROUNDING_ERROR``; the caller settles those in doubt. Lists that are not
-    saturated have ``neighbours`` entries. Fails if ``max_passes`` do not reach ``target_recall``.
+    saturated have ``neighbours`` entries. The recall is 1 if no audited query has a link. Fails if ``max_passes``
+    do not reach ``target_recall``.
     """
     floor = threshold - ROUNDING_ERROR
     is_link, unbeaten = F.col("cosine") >= floor, F.lit(-2.0).cast("float")

@@ -126,7 +126,7 @@ def shard_by_bytes(
     text, which keeps equal texts in one shard unless they are too many for that. A shard's bytes differ from the
     mean by at most the share ``tolerance`` or the largest document, whichever is more. Rows of the same order,
     such as repeats of a whole row, stay together and count as one document for this; their slots follow
-    ``doc_id``. Shards stay empty if there are too few documents.
+    ``doc_id``. A null text has no bytes, and shards stay empty if there are too few documents or none.
 
     The result is partitioned and sorted by shard and slot, ready for ``write_shards``.
     """

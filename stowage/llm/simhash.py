@@ -84,6 +84,7 @@ def near_duplicate_groups(
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits. All texts without words have
     fingerprint zero and link like any others. Null ids take part; a group with no other id is named null.
+    Texts count whole however long they are, repeated rows each get their row, and no documents give no rows.
     """
     prints = _fingerprints(docs, shingle_words)
     groups = _leaders(prints, max_distance).selectExpr("fingerprint", "leader.document.doc_id AS component_id")

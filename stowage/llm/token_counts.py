@@ -74,7 +74,7 @@ def default_tokenizer() -> str:
 
 
 def with_token_count(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Add ``n_tokens``, the encoded length of the whole text; 0 if it is null or empty.
+    """Add ``n_tokens``, the encoded length of the whole text however long it is; 0 if it is null or empty.
 
     ``tokenizer`` is the local path of a ``.tiktoken``, ``.json`` or SentencePiece ``.model`` file, which is sent
     to the executors. No special token is added, and their spellings in a text are ordinary text.

@@ -160,7 +160,10 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that the whole text is toxic. Null and empty texts get the intercept's."""
+    """Add ``score``, the probability that the whole text is toxic, to every row.
+
+    Null and empty texts get the intercept's probability. A passage counts the same in a text of any length.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
