@@ -10,6 +10,7 @@ passage cannot hide in a long one. Counting and fitting are distributed and use
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -36,6 +37,8 @@ MIN_EVIDENCE, MIN_RATIO = 8.0, 1.0
 MAX_FEATURES = 1 << 17
 SMOOTHING = 2.0
 EXAMPLES_PER_TASK = 20_000
+# Tasks exchange their counts as compressed blocks of this many hashes; a row per hash takes ten times the bytes.
+HASHES_PER_BLOCK = 1 << 14
 
 
 class ToxicityModel(NamedTuple):
@@ -82,17 +85,27 @@ def _count_texts_per_gram(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         for text, label in zip(texts_of(batch["text"]), batch["label"].to_pylist()):
             counts[label][hashed_grams(text)[0]] += 1
     if counts is not None:
-        grams = np.flatnonzero(counts[0] | counts[1])
-        yield pa.record_batch({"gram": grams, "clean": counts[0, grams], "toxic": counts[1, grams]})
+        firsts = range(0, 1 << HASH_BITS, HASHES_PER_BLOCK)
+        blocks = (counts[:, first : first + HASHES_PER_BLOCK].tobytes() for first in firsts)
+        packed = [pa.compress(block, "zstd", asbytes=True) for block in blocks]
+        yield pa.record_batch({"first": list(firsts), "packed": packed})
+
+
+def _add_up_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(lambda: np.zeros((2, HASHES_PER_BLOCK), np.int64))
+    for batch in batches:
+        for first, packed in zip(batch["first"].to_pylist(), batch["packed"]):
+            block = pa.decompress(packed.as_buffer(), 2 * HASHES_PER_BLOCK * np.dtype(np.int32).itemsize, "zstd")
+            totals[first] += np.frombuffer(block, np.int32).reshape(2, -1)
+    for first, (clean, toxic) in totals.items():
+        seen = np.flatnonzero(clean | toxic)
+        yield pa.record_batch({"gram": first + seen, "clean": clean[seen], "toxic": toxic[seen]})
 
 
 def log_count_ratios(examples: DataFrame, max_features: int = MAX_FEATURES) -> tuple[np.ndarray, np.ndarray]:
     """The telling n-gram hashes of rows of ``text`` and ``label``, ascending, and their log-count ratios."""
-    counts = pin(
-        examples.mapInArrow(_count_texts_per_gram, "gram bigint, clean int, toxic int")
-        .groupBy("gram")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    )
+    blocks = examples.mapInArrow(_count_texts_per_gram, "first bigint, packed binary").repartition("first")
+    counts = pin(blocks.mapInArrow(_add_up_blocks, "gram bigint, clean bigint, toxic bigint"))
     totals = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).first().asDict()
     if not all(totals.values()):
         return np.empty(0, np.uint32), np.empty(0)
@@ -100,18 +113,12 @@ def log_count_ratios(examples: DataFrame, max_features: int = MAX_FEATURES) -> t
     both = F.col("clean") + F.col("toxic")
     ratio = F.log((F.col("toxic") / shares["toxic"] + SMOOTHING) / (F.col("clean") / shares["clean"] + SMOOTHING))
     evidence = 2 * sum(F.col(name) * F.log(F.greatest(name, F.lit(1)) / (both * s)) for name, s in shares.items())
-    best = (
-        counts.select("gram", ratio.alias("ratio"), evidence.alias("evidence"))
-        .where(F.abs("ratio") >= MIN_RATIO)
-        .orderBy(F.desc("evidence"), "gram")
-        .limit(max_features)
-        .toArrow()
-        .sort_by("gram")
-    )
-    grams, ratios, strength = (best[name].to_numpy() for name in ("gram", "ratio", "evidence"))
+    rated = counts.select("gram", ratio.alias("ratio"), evidence.alias("evidence")).where(F.abs("ratio") >= MIN_RATIO)
     # A handful of examples proves nothing, but its best n-grams are still better than none.
-    telling = strength >= min(MIN_EVIDENCE, strength.max(initial=0) / 2)
-    return grams[telling].astype(np.uint32), ratios[telling]
+    needed = min(MIN_EVIDENCE, (rated.agg(F.max("evidence")).first()[0] or 0) / 2)
+    telling = rated.where(F.col("evidence") >= needed).orderBy(F.desc("evidence"), "gram")
+    best = telling.limit(max_features).toArrow().sort_by("gram")
+    return best["gram"].to_numpy().astype(np.uint32), best["ratio"].to_numpy()
 
 
 def _feature_vectors(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray) -> DataFrame:
