@@ -36,7 +36,7 @@ HASH_FACTOR = np.uint32(0x9E3779B1)
 MIN_EVIDENCE, MIN_RATIO = 8.0, 1.0
 MAX_FEATURES = 1 << 17
 SMOOTHING = 2.0
-EXAMPLES_PER_TASK = 20_000
+EXAMPLES_PER_TASK = 125_000
 # Tasks exchange their counts as compressed blocks of this many hashes; a row per hash takes ten times the bytes.
 HASHES_PER_BLOCK = 1 << 14
 
@@ -159,7 +159,7 @@ def train_toxicity_model(
     if not len(grams):
         return ToxicityModel(grams, ratios, math.log(toxic / (count - toxic + 1)) if toxic else -math.inf)
 
-    # The vectors are far smaller than the texts, and each step of the fit starts one task per partition.
+    # Every partition sends a dense gradient at every step of the fit, so small ones would send more than they hold.
     vectors = pin(_feature_vectors(examples, grams, ratios)).coalesce(count // EXAMPLES_PER_TASK + 1)
     # Standardising the features would undo their scaling.
     fitted = LogisticRegression(regParam=penalty / count, standardization=False, maxIter=60, tol=1e-4).fit(vectors)
