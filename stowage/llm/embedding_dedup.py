@@ -1,6 +1,7 @@
 """Near-duplicate embeddings: links by cosine, found with NN-descent, and the groups that they form.
 
-Equal vectors are merged first and only counted, so copies are never expanded into pairs.
+Equal vectors are merged first, and large groups of near copies are set apart as crowds. The links of both are only
+counted, so no large group is expanded into pairs.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.numbers import or_zero
+from stowage.llm.crowds import CROWD_TILE, cosine, crowd_links
 from stowage.llm.nn_descent import ROUNDING_ERROR, threshold_search
 from stowage.operators.components import connected_components
 from stowage.operators.joins import salted_join
@@ -24,19 +26,14 @@ def _half_precision_units(embeddings: pa.Array) -> pa.Array:
     return pa.array([unit.astype(np.float16).tobytes() for unit in units], pa.binary())
 
 
-def _dot(left: str, right: str) -> Column:
-    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y.cast("double"))
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
 def _confirmed(links: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
     """The links that reach the threshold in double precision. Only those that rounding leaves in doubt are redone."""
     certain = F.col("cosine") >= threshold + ROUNDING_ERROR
     doubtful = links.where(~certain)
     for end, name in (("a", "x"), ("b", "y")):
         doubtful = doubtful.join(distinct.selectExpr(f"node AS {end}", f"embedding AS {name}"), end)
-    cosine = F.try_divide(_dot("x", "y"), F.sqrt(_dot("x", "x")) * F.sqrt(_dot("y", "y")))
-    return links.where(certain).select("a", "b").unionByName(doubtful.where(cosine >= threshold).select("a", "b"))
+    confirmed = doubtful.where(cosine("x", "y") >= threshold)
+    return links.where(certain).select("a", "b").unionByName(confirmed.select("a", "b"))
 
 
 def _node() -> Column:
@@ -46,7 +43,9 @@ def _node() -> Column:
     return F.when(usable, F.xxhash64("label", "embedding")).alias("node")
 
 
-def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, **search_options) -> DataFrame:
+def embedding_duplicates(
+    embeddings: DataFrame, threshold: float = 0.98, crowd_tile: int = CROWD_TILE, **search_options
+) -> DataFrame:
     """For each row of ``vec_id``, ``embedding`` and ``label``, its place among its near-duplicates.
 
     Vectors link if their labels and lengths are equal and their cosine, in double precision, is at least
@@ -55,7 +54,8 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, **searc
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or has a null or non-finite
     component. Repeated rows are copies of each other. A null id takes part, but names no group that has another.
-    No vectors give no rows. ``search_options`` are those of ``threshold_search``.
+    No vectors give no rows. ``search_options`` are those of ``threshold_search``, and a task compares about
+    ``crowd_tile`` vectors of a crowd with as many others.
     """
     rows = embeddings.select("vec_id", "embedding", "label", _node())
     distinct = pin(
@@ -69,10 +69,14 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.98, **searc
 
     nodes = distinct.select("node", "first_id", "copies")
     ends = links.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-    partners = ends.join(nodes.selectExpr("node AS other", "copies"), "other").groupBy("node")
-    members = pin(
-        partners.agg(F.sum("copies").alias("partners")).join(connected_components(links), "node").join(nodes, "node")
-    )
+    partners = ends.join(nodes.selectExpr("node AS other", "copies AS partners"), "other").drop("other")
+    if search.crowds is not None:
+        crowds = pin(search.crowds.join(distinct.select("node", "embedding", "copies"), "node"))
+        counted = pin(crowd_links(crowds, threshold, crowd_tile))
+        partners = partners.unionByName(counted.drop("root"))
+        links = links.unionByName(counted.selectExpr("root AS a", "node AS b"))
+    degrees = partners.groupBy("node").agg(F.sum("partners").alias("partners"))
+    members = pin(degrees.join(connected_components(links), "node").join(nodes, "node"))
     names = members.groupBy("component").agg(F.min("first_id").alias("least_id"))
     linked = salted_join(members, names, ["component"], "node").select("node", "partners", "least_id")
 

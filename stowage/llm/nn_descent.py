@@ -5,6 +5,10 @@ refined in passes, on the principle that a neighbour's neighbour is likely to be
 node lists, or that list it, meet in one task and are compared with each other. A list whose entries all reach
 the threshold is saturated, and is enlarged to hold every candidate that reaches it, so no link is pushed out.
 
+Lists would make a large group of near copies quadratic. A node that outgrows even the enlarged list is therefore
+marked as crowded, and from then on keeps only ties, which record what it is connected with. Crowded nodes and
+those close to them are handed back as crowds, whose inner links the caller counts exactly.
+
 After each pass the links are audited against an exhaustive search for a bounded set of queries. Passes go on
 until they add hardly any link and the audit is met; where it is not, fresh projections join in.
 
@@ -15,6 +19,7 @@ The search runs on unit vectors in half precision, a quarter of the bytes to shu
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -24,7 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowage.functions.numbers import quotient
+from stowage.functions.numbers import or_zero, quotient
+from stowage.operators.components import connected_components, least_connected
+from stowage.operators.joins import salted_join
 from stowage.operators.ranking import with_position
 from stowage.workspace import pin
 
@@ -38,16 +45,33 @@ PROJECTIONS_PER_PASS = 6
 ROWS_PER_STEP = 1 << 16
 # The search has settled when a pass adds links to no more than this share of the linked vectors.
 SETTLED = 0.002
+# What a tie has in place of a cosine.
+TIE = 2.0
+# Two products of the same rounded vectors differ by less than this, whatever the order of summing.
+SUMMING_ERROR = 1e-6
 
 
 class Search(NamedTuple):
-    """The ``links`` (``a < b`` with their rounded ``cosine``), the audited ``recall`` and the number of ``passes``."""
+    """What a search has found, with its audited ``recall`` and the number of ``passes``.
+
+    ``crowds`` has each ``node`` of a ``crowd``, and is None if there is none. ``links`` are all those that do not
+    lie within a crowd, as ``a < b`` with their rounded ``cosine``.
+    """
 
     links: DataFrame
+    crowds: DataFrame | None
     recall: float
     passes: int
 
 
+class _ListRule(NamedTuple):
+    """Lists have ``neighbours`` entries, and grow by those that reach ``floor`` until they pass ``max_neighbours``."""
+
+    floor: float
+    neighbours: int
+    max_neighbours: int
+
+
 def _matrix(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(units.to_pylist()), np.float16).reshape(len(units), -1).astype(np.float32)
 
@@ -88,16 +112,16 @@ def _neighbour_meetings(graph: DataFrame, lists: DataFrame, floor: float, tile:
     """Meetings of each node's neighbours, in both directions.
 
     The nodes of a tight group all list each other. Their lists are pooled at the least node among them, the hub,
-    so that the group meets once and not once per member.
+    so that the group meets once and not once per member. Nodes of a crowd are not pooled, so it never meets whole.
     """
-    forward = graph.join(lists.select("node", "hub"), "node").selectExpr(
-        "hub", "explode(array(node, other)) AS node", "fresh"
-    )
-    backward = graph.where(F.col("cosine") < floor).selectExpr("other AS hub", "node", "fresh")
+    entries = graph.join(lists.where("NOT crowded").select("node", "hub", "in_crowd"), "node")
+    forward = entries.selectExpr("if(in_crowd, node, hub) AS hub", "explode(array(node, other)) AS node", "fresh")
+    distant = entries.where((F.col("cosine") < floor) & ~F.col("in_crowd"))
+    backward = distant.selectExpr("other AS hub", "node", "fresh")
     members = pin(forward.unionByName(backward).groupBy("hub", "node").agg(F.max("fresh").alias("fresh")))
-    crowded = members.groupBy("hub").agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles")).where("tiles > 1")
+    tiled = members.groupBy("hub").agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles")).where("tiles > 1")
     return (
-        members.join(crowded, "hub", "left")
+        members.join(tiled, "hub", "left")
         .selectExpr("*", "pmod(hash(node), nvl(tiles, 1)) AS own", "explode(sequence(0, nvl(tiles, 1) - 1)) AS met")
         .withColumn("meeting", F.expr("xxhash64(hub, least(own, met), greatest(own, met))"))
         .selectExpr("meeting", "node", "int(sign(own - met)) AS side", "fresh")
@@ -119,8 +143,16 @@ def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarra
         yield held
 
 
-def _proposals(meeting: dict[str, np.ndarray], floor: float, neighbours: int) -> tuple[np.ndarray, ...]:
-    """For each member of a meeting, the others that would enter its list, with their cosines."""
+def _ties(nodes: np.ndarray, linked: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Entries that tie each crowded node to the first that it is connected with; to itself only if not ``known``."""
+    roots = nodes[least_connected(len(nodes), *np.nonzero(linked))]
+    needed = (roots != nodes) | ~known
+    return nodes[needed], roots[needed], np.full(needed.sum(), TIE, np.float32)
+
+
+def _proposals(meeting: dict[str, np.ndarray], rule: _ListRule) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each member of a meeting, the others that would enter its list, with their cosines; or else its tie."""
+    floor, neighbours, max_neighbours = rule
     nodes, side, fresh = meeting["node"], meeting["side"], meeting["fresh"]
     vectors = np.frombuffer(b"".join(meeting["unit"]), np.float16).reshape(len(nodes), -1).astype(np.float32)
     cosines = vectors @ vectors.T
@@ -130,20 +162,24 @@ def _proposals(meeting: dict[str, np.ndarray], floor: float, neighbours: int) ->
     bar = np.nextafter(meeting["worst"], np.float32(np.inf))
     if len(nodes) > neighbours:
         bar = np.maximum(bar, np.partition(cosines, -neighbours, axis=1)[:, -neighbours])
-    own, other = np.nonzero(cosines >= np.minimum(bar, floor)[:, None])
-    return nodes[own], nodes[other], cosines[own, other]
+    linked = cosines >= floor
+    crowded = meeting["crowded"] | (linked.sum(axis=1) > max_neighbours)
+    own, other = np.nonzero(cosines >= np.where(crowded, np.inf, np.minimum(bar, floor))[:, None])
+    yield nodes[own], nodes[other], cosines[own, other]
+    if crowded.any():
+        yield _ties(nodes[crowded], linked[np.ix_(crowded, crowded)], meeting["crowded"][crowded])
 
 
-def _local_joins(batches: Iterable[pa.RecordBatch], floor: float, neighbours: int) -> Iterator[pa.RecordBatch]:
+def _local_joins(batches: Iterable[pa.RecordBatch], rule: _ListRule) -> Iterator[pa.RecordBatch]:
     found, count = [], 0
 
     def gathered() -> pa.RecordBatch:
         return pa.record_batch([np.concatenate(column) for column in zip(*found)], ["node", "other", "cosine"])
 
     for meeting in _meetings(batches):
-        if meeting["fresh"].any():
-            found.append(_proposals(meeting, floor, neighbours))
-            count += len(found[-1][0])
+        for entries in _proposals(meeting, rule) if meeting["fresh"].any() else ():
+            found.append(entries)
+            count += len(entries[0])
         if count + len(found) >= ROWS_PER_STEP:
             yield gathered()
             found, count = [], 0
@@ -151,15 +187,13 @@ def _local_joins(batches: Iterable[pa.RecordBatch], floor: float, neighbours: in
         yield gathered()
 
 
-def _refine(
-    graph: DataFrame | None, meetings: DataFrame, members: DataFrame, floor: float, neighbours: int
-) -> DataFrame:
+def _refine(graph: DataFrame | None, meetings: DataFrame, members: DataFrame, rule: _ListRule) -> DataFrame:
     """The lists after the meetings, as rows of ``node``, ``other``, ``cosine`` and whether the entry is ``fresh``."""
     entries = (
-        meetings.join(members.select("node", "unit", "worst"), "node")
+        meetings.join(members.select("node", "unit", "worst", "crowded"), "node")
         .repartition("meeting")
         .sortWithinPartitions("meeting", "node")
-        .mapInArrow(lambda batches: _local_joins(batches, floor, neighbours), "node bigint, other bigint, cosine float")
+        .mapInArrow(lambda batches: _local_joins(batches, rule), "node bigint, other bigint, cosine float")
         .withColumn("fresh", F.lit(True))
     )
     if graph is not None:
@@ -171,36 +205,82 @@ def _refine(
         .withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "other")))
     )
     # An entry beyond the usual length that still reaches the threshold means the list was saturated: it grows.
-    return pin(ranked.where((F.col("rank") <= neighbours) | (F.col("cosine") >= floor)).drop("rank"))
+    return pin(ranked.where((F.col("rank") <= rule.neighbours) | (F.col("cosine") >= rule.floor)).drop("rank"))
+
+
+def _summaries(graph: DataFrame, threshold: float, rule: _ListRule) -> DataFrame:
+    """One row per list. So far only the ``crowded`` nodes are ``in_crowd``."""
+    is_link = F.col("cosine") >= rule.floor
+    crowded = (F.max("cosine") == TIE) | (F.count_if(is_link) > rule.max_neighbours)
+    return graph.groupBy("node").agg(
+        F.when(F.count("*") >= rule.neighbours, F.min("cosine")).alias("worst"),
+        F.least("node", F.min(F.when(is_link, F.col("other")))).alias("hub"),
+        F.count_if(F.col("cosine") >= threshold - SUMMING_ERROR).alias("found"),
+        (F.max(is_link) & ~crowded).alias("linked"),
+        (F.max(is_link & F.col("fresh")) & ~crowded).alias("gained"),
+        crowded.alias("crowded"),
+        crowded.alias("in_crowd"),
+    )
+
+
+def _within_two_links(graph: DataFrame, floor: float) -> DataFrame:
+    """The ties, and the entries close enough for both ends to link with one vector."""
+    return graph.where(F.col("cosine") >= math.cos(2 * math.acos(max(floor, 0))))
+
+
+def _with_fringe(lists: DataFrame, graph: DataFrame, floor: float) -> DataFrame:
+    """Also put ``in_crowd`` the nodes that may link with what a crowded node no longer lists."""
+    crowded = lists.where("crowded").selectExpr("node AS other")
+    close = salted_join(_within_two_links(graph, floor), crowded, ["other"], "node", "left_semi")
+    fringe = close.select("node", F.lit(True).alias("fringe")).distinct()
+    return lists.join(fringe, "node", "left").withColumn("in_crowd", F.nvl("fringe", "crowded")).drop("fringe")
+
+
+def _links(entries: DataFrame, floor: float) -> DataFrame:
+    """Each link once, whichever of its ends lists it."""
+    ends = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
+    return entries.where(F.col("cosine") >= floor).groupBy(*ends).agg(F.max("cosine").alias("cosine"))
+
+
+def _links_and_crowds(graph: DataFrame, lists: DataFrame, floor: float) -> tuple[DataFrame, DataFrame]:
+    own = _within_two_links(graph, floor).join(lists.select("node", "in_crowd"), "node")
+    both = salted_join(own, lists.selectExpr("node AS other", "in_crowd AS other_in_crowd"), ["other"], "node", "left")
+    entries = pin(both.selectExpr("node", "other", "cosine", "in_crowd AND other_in_crowd <=> true AS inside"))
+    crowds = connected_components(entries.where("inside").selectExpr("other AS a", "node AS b"))
+    return _links(entries.where("NOT inside"), floor), crowds.withColumnRenamed("component", "crowd")
 
 
-def _true_links(vectors: DataFrame, threshold: float, query_count: int) -> DataFrame:
-    """All links of ``query_count`` nodes, by comparing them with every vector. Node ids are hashes, so unbiased."""
+def _true_degrees(vectors: DataFrame, threshold: float, query_count: int) -> DataFrame:
+    """How many ``links`` each of ``query_count`` nodes has among all vectors. Node ids are hashes, so unbiased."""
     chosen = vectors.orderBy("node").limit(query_count).toArrow()
     shared = vectors.sparkSession.sparkContext.broadcast({space: rest for space, *rest in _spaces(chosen)})
 
     def exhaustive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for space, nodes, matrix in _spaces(batch):
-                for start in range(0, len(nodes), TILE) if space in shared.value else ():
+                if space in shared.value:
                     queries, query_matrix = shared.value[space]
-                    query, other = np.nonzero(query_matrix @ matrix[start : start + TILE].T >= threshold)
-                    yield pa.record_batch({"node": queries[query], "other": nodes[start + other]})
+                    links = -np.isin(queries, nodes).astype(np.int64)
+                    for start in range(0, len(nodes), TILE):
+                        links += (query_matrix @ matrix[start : start + TILE].T >= threshold).sum(axis=1)
+                    yield pa.record_batch({"node": queries[links > 0], "links": links[links > 0]})
 
-    return pin(vectors.mapInArrow(exhaustive, "node bigint, other bigint").where("node != other"))
+    counts = vectors.mapInArrow(exhaustive, "node bigint, links bigint")
+    return pin(counts.groupBy("node").agg(F.sum("links").alias("links")))
 
 
-def _recall(truth: DataFrame, links: DataFrame) -> float:
-    """The mean share of its links that a query has found, so that one large group cannot hide missed pairs."""
-    found = truth.join(links, ["node", "other"], "left")
-    shares = found.groupBy("node").agg(F.expr("count(cosine) / count(*) AS share"))
-    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+def _recall(truth: DataFrame, lists: DataFrame) -> float:
+    """The mean share of its links that a query outside the crowds has found, so no large group hides missed pairs."""
+    audited = truth.join(lists, "node", "left").where("in_crowd IS NOT TRUE")
+    share = F.least(or_zero("found") / F.col("links"), F.lit(1.0))
+    return audited.agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
 
 
 def threshold_search(
     vectors: DataFrame,
     threshold: float,
     neighbours: int = 8,
+    max_neighbours: int = 64,
     target_recall: float = 0.98,
     audit_queries: int = 2048,
     max_passes: int = 20,
@@ -209,34 +289,30 @@ def threshold_search(
     """Link rows of ``node`` (a unique hash), ``space`` and ``unit`` (half-precision bytes) within each space.
 
     Links reach ``threshold`` less the ``ROUNDING_ERROR``; the caller settles those in doubt. Lists that are not
-    saturated have ``neighbours`` entries. The recall is 1 if no audited query has a link. Fails if ``max_passes``
-    do not reach ``target_recall``.
+    saturated have ``neighbours`` entries, and a node with over ``max_neighbours`` links is crowded. The recall is 1
+    if no audited query has a link. Fails if ``max_passes`` do not reach ``target_recall``.
     """
     floor = threshold - ROUNDING_ERROR
-    is_link, unbeaten = F.col("cosine") >= floor, F.lit(-2.0).cast("float")
-    truth = _true_links(vectors, threshold, audit_queries)
-    graph = _refine(None, _projection_meetings(vectors, 0), vectors.withColumn("worst", unbeaten), floor, neighbours)
+    rule = _ListRule(floor, neighbours, max_neighbours)
+    unlisted = {"worst": F.lit(-2.0).cast("float"), "crowded": F.lit(False)}
+    truth = _true_degrees(vectors, threshold, audit_queries)
+    graph = _refine(None, _projection_meetings(vectors, 0), vectors.withColumns(unlisted), rule)
 
     for passes in range(max_passes + 1):
-        lists = pin(
-            graph.groupBy("node").agg(
-                F.when(F.count("*") >= neighbours, F.min("cosine")).alias("worst"),
-                F.least("node", F.min(F.when(is_link, F.col("other")))).alias("hub"),
-                F.max(is_link).alias("linked"),
-                F.max(is_link & F.col("fresh")).alias("gained"),
-            )
-        )
-        linked, gained = lists.agg(F.count_if("linked"), F.count_if("gained")).first()
-        recall = _recall(truth, graph.where(is_link))
+        lists = pin(_summaries(graph, threshold, rule))
+        linked, gained, crowded = lists.agg(*map(F.count_if, ("linked", "gained", "crowded"))).first()
+        if crowded:
+            lists = pin(_with_fringe(lists, graph, floor))
+        recall = _recall(truth, lists)
         log.info("pass %d: %d of %d linked vectors gained a link; audited recall %.4f", passes, gained, linked, recall)
         settled = passes > 0 and gained <= SETTLED * linked
         if recall >= target_recall and (settled or passes == max_passes):
-            links = graph.where(is_link & (F.col("node") < F.col("other")))
-            return Search(links.selectExpr("node AS a", "other AS b", "cosine"), recall, passes)
+            links, crowds = _links_and_crowds(graph, lists, floor) if crowded else (_links(graph, floor), None)
+            return Search(links, crowds, recall, passes)
         if passes < max_passes:
             meetings = _neighbour_meetings(graph, lists, floor, tile)
             if recall < target_recall:
                 meetings = meetings.unionByName(_projection_meetings(vectors, passes + 1))
-            members = vectors.join(lists, "node", "left").withColumn("worst", F.coalesce("worst", unbeaten))
-            graph = _refine(graph, meetings, members, floor, neighbours)
+            filled = {name: F.coalesce(name, default) for name, default in unlisted.items()}
+            graph = _refine(graph, meetings, vectors.join(lists, "node", "left").withColumns(filled), rule)
     raise RuntimeError(f"recall is {recall:.3f} after {max_passes} passes; allow more passes or more neighbours")

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from stowage.llm import nn_descent
+from stowage.llm.crowds import crowd_links
 from stowage.llm.embedding_dedup import embedding_duplicates
 from stowage.llm.tables import SCHEMAS
 from stowage.operators.bounded import local_frame
@@ -40,6 +41,27 @@ def test_saturated_lists_grow_until_large_groups_have_all_their_links(spark):
     assert rows_of(embedding_duplicates(embeddings(spark, rows), tile=200), *COLUMNS) == brute_force(rows)
 
 
+def test_crowds_are_counted_exactly_whether_tight_loose_touching_or_star_shaped(spark):
+    rng = np.random.default_rng(1)
+    tight, loose, pair, star = 32**0.5 * np.eye(32)[:4]
+    clouds = [(tight, 0.01, 400), (tight, 0.1, 100), (loose, 0.13, 400), (star, 0, 1), (star, 0.135, 300)]
+    clouds += [(pair, 0.005, 150), (pair + 0.2, 0.005, 150), (0, 1, 300)]
+    vectors = np.vstack([centre + spread * rng.standard_normal((size, 32)) for centre, spread, size in clouds])
+    rows = [(n, vector, 0) for n, vector in enumerate(np.vstack([vectors, vectors[::7]]).astype(np.float32).tolist())]
+    assert rows_of(embedding_duplicates(embeddings(spark, rows), crowd_tile=100), *COLUMNS) == brute_force(rows)
+
+
+def test_a_large_group_of_near_copies_costs_one_row_a_vector(spark):
+    vectors = np.eye(32)[0] + 0.005 * np.random.default_rng(2).standard_normal((3000, 32))
+    units = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float16)
+    rows = [(n, 0, unit.tobytes(), unit.tolist(), 1) for n, unit in enumerate(units)]
+    nodes = local_frame(spark, rows, "node bigint, space bigint, unit binary, embedding array<float>, copies bigint")
+    search = nn_descent.threshold_search(nodes.select("node", "space", "unit"), 0.98)
+    assert rows_of(search.links) == []
+    counted = crowd_links(search.crowds.join(nodes, "node"), 0.98, tile=100)
+    assert rows_of(counted) == [(n, 2999, 0) for n in range(3000)]
+
+
 def test_descent_recovers_from_a_poor_start_and_the_audit_knows(spark, monkeypatch):
     monkeypatch.setattr(nn_descent, "PROJECTION_WINDOW", 8)
     monkeypatch.setattr(nn_descent, "PROJECTIONS_PER_PASS", 2)
