@@ -6,19 +6,20 @@ epoch after epoch, and each is placed at the position where the demand reaches i
 by position gives a stream whose composition follows the schedule everywhere. Tokens are words here.
 
 Only built-in functions are used. A source's queue is cut into bands, so a huge source spreads over all tasks, and
-only the table of one row per source is sorted in one. Nothing is random: a rerun gives the same mix.
+there may be any number of sources. Nothing is random: a rerun gives the same mix.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.numbers import or_zero
 from stowage.llm.frames import restore, set_aside, with_sums_before
 from stowage.operators.bounded import broadcast_if_small
+from stowage.operators.ranking import with_position
 from stowage.workspace import pin
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -35,10 +36,12 @@ def ramp_schedule(docs: DataFrame, weights: Sequence[float], flattening: float =
     Training starts on a more even mix, with each weight moved towards the mean weight by the share
     ``flattening``, and ends on a sharper one. Averaged over the run, each source has exactly its dealt weight.
     """
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(weights)
-    sources = docs.select("source").distinct().withColumn("weight", F.lit([float(w) for w in weights])[turn])
-    weight = F.col("weight")
-    shift = F.least(flattening * (F.avg(weight).over(Window.partitionBy()) - weight), weight)
+    sources = with_position(docs.select("source").distinct(), [F.asc_nulls_last("source")])
+    count = max(sources.count(), 1)
+    rotations, rest = divmod(count, len(weights))
+    mean = (rotations * sum(weights) + sum(weights[:rest])) / count
+    weight = F.lit([float(w) for w in weights])[((F.col("position") - 1) % len(weights)).cast("int")]
+    shift = F.least(flattening * (mean - weight), weight)
     return sources.select("source", F.array(weight + shift, weight - shift).alias("weights"))
 
 
@@ -67,12 +70,26 @@ def _position(share: Column) -> Column:
     return (segment + within) / (F.size(weights) - 1)
 
 
-def _targets(sizes: DataFrame, schedule: DataFrame, budget: float, max_epochs: int) -> DataFrame:
-    """Each source's schedule and ``target``: its share by weight, but no more than ``max_epochs`` of it.
+def _rate(sources: DataFrame, budget: float) -> float:
+    """The tokens per unit of ``weight`` once all that sources cannot take beyond their ``cap`` is reshared.
 
-    Resharing what capped sources cannot take ends at one rate of tokens per unit of weight. Sources reach their
-    cap in the order of cap over weight, and the rate is the highest that capping some prefix of them allows.
+    Each step can only raise the rate and cap further sources. Weights are added as decimals, whose sum does not
+    depend on the order of the tasks.
     """
+    rate = 0.0
+    while True:
+        capped = F.col("cap") <= F.col("weight") * rate
+        left, open_weight = sources.agg(
+            budget * F.sum("source_size") - or_zero(F.sum(F.when(capped, F.col("cap")))),
+            F.sum(F.when(~capped, F.col("weight").cast("decimal(38, 18)"))).cast("double"),
+        ).first()
+        if not open_weight or left / open_weight <= rate:
+            return rate
+        rate = left / open_weight
+
+
+def _targets(sizes: DataFrame, schedule: DataFrame, budget: float, max_epochs: int) -> DataFrame:
+    """Each source's schedule and ``target``: its share by weight, but no more than ``max_epochs`` of it."""
     given = F.col("weights").cast("array<double>")
     valid = (F.size(given) >= 2) & F.forall(given, lambda weight: weight >= 0)
     checked = F.when(valid, given).otherwise(F.raise_error("a schedule needs two or more weights, none negative"))
@@ -81,12 +98,8 @@ def _targets(sizes: DataFrame, schedule: DataFrame, budget: float, max_epochs: i
 
     weight = or_zero(F.element_at("areas", -1) / (F.size("weights") - 1))
     cap = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
-    order = Window.orderBy(F.try_divide(cap, weight), "queue")
-    reverse = Window.orderBy(F.try_divide(cap, weight).desc(), F.desc("queue"))
-    everything = Window.partitionBy()
-    left = budget * F.sum("source_size").over(everything) - (F.sum(cap).over(order) - cap)
-    rates = sources.withColumn("rate", F.try_divide(left, F.sum(weight).over(reverse)))
-    return rates.withColumn("target", F.least(cap, weight * F.max("rate").over(everything))).drop("rate")
+    sources = pin(sources.withColumns({"weight": weight, "cap": cap}))
+    return sources.withColumn("target", F.least("cap", F.col("weight") * _rate(sources, budget))).drop("weight", "cap")
 
 
 def mix_by_curriculum(
