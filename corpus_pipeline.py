@@ -23,7 +23,7 @@ COLUMNS = columns_of("documents")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those whose language is unclear to a model of all the labelled ones."""
+    """Drop texts without a letter, and those whose language is unclear or foreign to a model of the labelled ones."""
     return drop_unidentified(docs.select(COLUMNS), train_language_model(docs))
 
 

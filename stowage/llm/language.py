@@ -30,6 +30,8 @@ MAX_ORDER = 6
 START = b"\xff"
 GRAMS_PER_PACK = 1 << 20
 MAX_MODEL_GRAMS = 2_000_000
+# The price of declaring a text foreign and storing its bytes as they are. It spares short texts with a rare letter.
+FOREIGN_BITS = 64
 
 
 class Level(NamedTuple):
@@ -170,15 +172,19 @@ def _has_letter() -> Column:
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the language that codes the whole text in the fewest bits, and its ``score``.
 
-    The score is that language's probability if all are equally likely beforehand. A tie goes to the first language
-    by code point. A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    has learnt no language.
+    The score is that language's probability if all are equally likely beforehand. The text's plain bytes compete
+    as well, so a text that no language can compress, such as one in an unknown script, scores near 0. A tie goes to
+    the first language by code point. A text that is null or has no letter is ``und`` with score 0, as is every text
+    if the model has learnt no language.
     """
 
     def best_language(texts: pa.Array) -> pa.Array:
         bits = code_lengths(model, texts)
         names = pa.array(list(model.trees)).take(bits.argmin(axis=1))
-        score = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+        plain = 8.0 * pc.binary_length(texts).fill_null(0).to_numpy() + FOREIGN_BITS
+        rivals = np.column_stack([bits, plain])
+        odds = np.exp2(rivals.min(axis=1, keepdims=True) - rivals)
+        score = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
     guess = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))

@@ -64,8 +64,15 @@ def test_odd_rows_get_a_language_or_none_also_from_a_pruned_model(spark, trainin
     found = {row.doc_id: (row.lang_pred, round(row.score, 3)) for row in identified.collect()}
     assert [found[n] for n in (1, 905, 906)] == [("north", 1), ("south", 1), ("south", 1)]
     assert {found[n] for n in (2, 901, 902, 903)} == {("und", 0)}
+    assert found[904][0] in training and found[904][1] == 0
     assert_keeps_other_columns(identified, docs, "lang_pred", "score")
-    assert [n for (n,) in rows_of(drop_unidentified(docs, model), "doc_id")] == [1, 904, 905, 906, 906, 906, None]
+    assert [n for (n,) in rows_of(drop_unidentified(docs, model), "doc_id")] == [1, 905, 906, 906, 906, None]
+
+
+def test_an_unknown_script_is_rejected_but_a_quotation_or_a_rare_letter_is_not(spark, training):
+    foreign = "Αυτό το κείμενο είναι γραμμένο σε άλλη γλώσσα."
+    docs = documents(spark, [(1, foreign * 5), (2, f"{prose(9, 200)} {foreign}"), (3, "Q.")])
+    assert rows_of(drop_unidentified(docs, trained(spark, training)), "doc_id") == [(2,), (3,)]
 
 
 def test_a_tie_goes_to_the_first_language_and_may_be_too_unclear_to_keep(spark):
