@@ -7,7 +7,8 @@ the threshold is saturated, and is enlarged to hold every candidate that reaches
 
 Lists would make a large group of near copies quadratic. A node that outgrows even the enlarged list is therefore
 marked as crowded, and from then on keeps only ties, which record what it is connected with. Crowded nodes and
-those close to them are handed back as crowds, whose inner links the caller counts exactly.
+those close to them are handed back as crowds, whose inner links the caller counts exactly. Each crowd is covered
+with balls, and takes in every vector and crowd within a link of one, so its links never depend on who happened to meet.
 
 After each pass the links are audited against an exhaustive search for a bounded set of queries. Passes go on
 until they add hardly any link and the audit is met; where it is not, fresh projections join in.
@@ -20,7 +21,8 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -43,6 +45,7 @@ TILE = 512
 PROJECTION_WINDOW = 256
 PROJECTIONS_PER_PASS = 6
 ROWS_PER_STEP = 1 << 16
+PROBES_PER_BLOCK = 4096
 # The search has settled when a pass adds links to no more than this share of the linked vectors.
 SETTLED = 0.002
 # What a tie has in place of a cosine.
@@ -242,12 +245,96 @@ def _links(entries: DataFrame, floor: float) -> DataFrame:
     return entries.where(F.col("cosine") >= floor).groupBy(*ends).agg(F.max("cosine").alias("cosine"))
 
 
-def _links_and_crowds(graph: DataFrame, lists: DataFrame, floor: float) -> tuple[DataFrame, DataFrame]:
-    own = _within_two_links(graph, floor).join(lists.select("node", "in_crowd"), "node")
-    both = salted_join(own, lists.selectExpr("node AS other", "in_crowd AS other_in_crowd"), ["other"], "node", "left")
-    entries = pin(both.selectExpr("node", "other", "cosine", "in_crowd AND other_in_crowd <=> true AS inside"))
-    crowds = connected_components(entries.where("inside").selectExpr("other AS a", "node AS b"))
-    return _links(entries.where("NOT inside"), floor), crowds.withColumnRenamed("component", "crowd")
+def _against_all(probes: DataFrame, vectors: DataFrame, compare: Callable, schema: str) -> DataFrame:
+    """What ``compare(probes, nodes, matrix)`` yields when each probe meets all vectors of its ``space``.
+
+    The probes are broadcast in blocks, and a task holds one of them.
+    """
+    probes = pin(probes)
+    blocks = probes.count() // PROBES_PER_BLOCK + 1
+
+    def scan(block: int) -> DataFrame:
+        chosen = probes.where(F.pmod(F.hash(*probes.columns), F.lit(blocks)) == block)
+        shared = vectors.sparkSession.sparkContext.broadcast(chosen.toArrow())
+
+        def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            spaces = shared.value["space"].to_numpy()
+            for batch in batches:
+                for space, nodes, matrix in _spaces(batch):
+                    if (own := spaces == space).any():
+                        yield from compare(shared.value.filter(own), nodes, matrix)
+
+        return vectors.mapInArrow(meet, schema)
+
+    return reduce(DataFrame.unionByName, map(scan, range(blocks)))
+
+
+def _directions(matrix: np.ndarray) -> np.ndarray:
+    precise = matrix.astype(np.float64)
+    return precise / np.linalg.norm(precise, axis=-1, keepdims=True)
+
+
+def _balls(batches: Iterable[pa.RecordBatch], angle: float) -> Iterator[pa.RecordBatch]:
+    """Balls that cover each crowd. Whatever is within ``angle`` of a member has the cosine ``reach`` to a centre."""
+    for batch in batches:
+        balls = []
+        crowds, starts = np.unique(batch["crowd"].to_numpy(), return_index=True)
+        for crowd, (start, end) in zip(crowds.tolist(), pairwise([*starts, batch.num_rows])):
+            space, pending = batch["space"][start].as_py(), [_directions(_matrix(batch["unit"][start:end]))]
+            while pending:
+                members = pending.pop()
+                total = members.sum(axis=0)
+                centre = _directions(total) if total.any() else members[0]
+                cosines = members @ centre
+                radius = math.acos(np.clip(cosines.min(), -1, 1))
+                if radius <= angle:
+                    reach = math.cos(min(radius + angle, math.pi)) - SUMMING_ERROR
+                    balls.append({"crowd": crowd, "space": space, "centre": centre.tobytes(), "reach": reach})
+                else:
+                    # One ball around a drawn-out crowd would take in much that is far from all its members.
+                    far = members[cosines.argmin()]
+                    side = members @ (far - members[(members @ far).argmin()]) > 0
+                    pending += [members[side], members[~side]]
+        yield pa.RecordBatch.from_pylist(balls)
+
+
+def _completed(crowds: DataFrame, vectors: DataFrame, floor: float) -> DataFrame:
+    """The crowds, joined with every vector and crowd that the triangle inequality allows a member to link with."""
+    angle = math.acos(max(floor, -1))
+    balls = (
+        pin(crowds.join(vectors, "node"))
+        .repartitionByRange("crowd", "node")
+        .sortWithinPartitions("crowd", "node")
+        .mapInArrow(lambda batches: _balls(batches, angle), "crowd bigint, space bigint, centre binary, reach double")
+    )
+
+    def reached(balls: pa.Table, nodes: np.ndarray, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
+        balls = balls.sort_by("crowd")
+        names, firsts = np.unique(balls["crowd"].to_numpy(), return_index=True)
+        centres = np.frombuffer(b"".join(balls["centre"].to_pylist())).reshape(balls.num_rows, -1)
+        for start in range(0, len(nodes), TILE):
+            close = centres @ _directions(matrix[start : start + TILE]).T >= balls["reach"].to_numpy()[:, None]
+            crowd, node = np.nonzero(np.logical_or.reduceat(close, firsts))
+            yield pa.record_batch({"a": names[crowd], "b": nodes[start + node]})
+
+    edges = pin(_against_all(balls, vectors, reached, "a bigint, b bigint").distinct())
+    return connected_components(edges).withColumnRenamed("component", "crowd")
+
+
+def _links_and_crowds(
+    graph: DataFrame, lists: DataFrame, vectors: DataFrame, floor: float
+) -> tuple[DataFrame, DataFrame]:
+    members = lists.where("in_crowd").select("node")
+    own = _within_two_links(graph, floor).join(members, "node")
+    inside = salted_join(own, members.selectExpr("node AS other"), ["other"], "node", "left_semi")
+    edges = inside.where("node != other").selectExpr("other AS a", "node AS b")
+    seen = connected_components(pin(edges.unionByName(members.selectExpr("node AS a", "node AS b"))))
+    crowds = _completed(seen.withColumnRenamed("component", "crowd"), vectors, floor)
+
+    entries = graph.where(F.col("cosine") >= floor).join(crowds, "node", "left")
+    others = crowds.selectExpr("node AS other", "crowd AS other_crowd")
+    both = salted_join(entries.where(F.col("cosine") != TIE), others, ["other"], "node", "left")
+    return _links(both.where("(crowd = other_crowd) IS NOT TRUE"), floor), crowds
 
 
 def _true_degrees(vectors: DataFrame, threshold: float, query_count: int) -> DataFrame:
@@ -270,7 +357,10 @@ def _true_degrees(vectors: DataFrame, threshold: float, query_count: int) -> Dat
 
 
 def _recall(truth: DataFrame, lists: DataFrame) -> float:
-    """The mean share of its links that a query outside the crowds has found, so no large group hides missed pairs."""
+    """The mean share of its links that a query outside the crowds has found.
+
+    Members of crowds get all their links from ``_completed``. Counting them here would hide pairs missed elsewhere.
+    """
     audited = truth.join(lists, "node", "left").where("in_crowd IS NOT TRUE")
     share = F.least(or_zero("found") / F.col("links"), F.lit(1.0))
     return audited.agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
@@ -307,8 +397,9 @@ def threshold_search(
         log.info("pass %d: %d of %d linked vectors gained a link; audited recall %.4f", passes, gained, linked, recall)
         settled = passes > 0 and gained <= SETTLED * linked
         if recall >= target_recall and (settled or passes == max_passes):
-            links, crowds = _links_and_crowds(graph, lists, floor) if crowded else (_links(graph, floor), None)
-            return Search(links, crowds, recall, passes)
+            if crowded:
+                return Search(*_links_and_crowds(graph, lists, vectors, floor), recall, passes)
+            return Search(_links(graph, floor), None, recall, passes)
         if passes < max_passes:
             meetings = _neighbour_meetings(graph, lists, floor, tile)
             if recall < target_recall:

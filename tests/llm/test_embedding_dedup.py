@@ -51,6 +51,21 @@ def test_crowds_are_counted_exactly_whether_tight_loose_touching_or_star_shaped(
     assert rows_of(embedding_duplicates(embeddings(spark, rows), crowd_tile=100), *COLUMNS) == brute_force(rows)
 
 
+def test_crowds_that_never_meet_are_still_linked(spark, monkeypatch):
+    def one_window_a_group(vectors, pass_number):
+        return vectors.selectExpr("node DIV 100 AS meeting", "node", "0 AS side", "true AS fresh")
+
+    monkeypatch.setattr(nn_descent, "_projection_meetings", one_window_a_group)
+    turns = np.repeat(np.arccos(0.981) * np.array([0, 1, 6]), 100)
+    vectors = np.column_stack([np.cos(turns), np.sin(turns), 1e-3 * np.random.default_rng(3).standard_normal((300, 6))])
+    rows = [(n, 0, vector.astype(np.float16).tobytes(), vector.tolist(), 1) for n, vector in enumerate(vectors)]
+    nodes = local_frame(spark, rows, "node bigint, space bigint, unit binary, embedding array<float>, copies bigint")
+    search = nn_descent.threshold_search(nodes.select("node", "space", "unit"), 0.98)
+    counted = crowd_links(search.crowds.join(nodes, "node"), 0.98).groupBy("node").sum("partners")
+    assert rows_of(search.links) == []
+    assert rows_of(counted) == [(n, 199 if n < 200 else 99) for n in range(300)]
+
+
 def test_a_large_group_of_near_copies_costs_one_row_a_vector(spark):
     vectors = np.eye(32)[0] + 0.005 * np.random.default_rng(2).standard_normal((3000, 32))
     units = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float16)
