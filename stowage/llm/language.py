@@ -6,30 +6,39 @@ follow method C, with exclusion (Moffat, "Implementing the PPM data compression
 frozen while scoring, so a text has an exact code length under each language, and the shortest one wins.
 
 A gram is a byte with the bytes before it, packed in an integer whose lowest byte is the latest.
+
+No gram is ever dropped. A model too large for one task is dealt into parts, each of which reads all texts. A large
+tree is divided between its branches, the contexts that end in the same byte: a prediction needs only its own branch
+and the root, so the bits that the branches give a text add up to its code length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.llm.batches import overlapping_pieces, texts_of
 from stowage.llm.frames import restore, set_aside
+from stowage.operators.bounded import broadcast_if_small, local_frame
+from stowage.workspace import pin
 
 UNDETERMINED = "und"
+GUESS = "lang_pred string, score double"
 ALPHABET = 256
 MAX_ORDER = 6
 # No UTF-8 text holds this byte, so it can stand for the context before a text's beginning.
 START = b"\xff"
 GRAMS_PER_PACK = 1 << 20
-MAX_MODEL_GRAMS = 2_000_000
+GRAMS_PER_PART = 2_000_000
 # The price of declaring a text foreign and storing its bytes as they are. It spares short texts with a rare letter.
 FOREIGN_BITS = 64
 
@@ -46,11 +55,24 @@ class Level(NamedTuple):
     excluded: np.ndarray
 
 
+class Subtree(NamedTuple):
+    """The root of one language's tree with its branches from byte ``start`` to before ``end``, level by level."""
+
+    start: int
+    end: int
+    levels: list[Level]
+
+
 class LanguageModel(NamedTuple):
-    """A context tree per language, as its levels from the empty context to those of ``order`` bytes."""
+    """A tree of contexts of up to ``order`` bytes for each of the ``languages``, in ascending order.
+
+    Each of the ``parts`` is a list of subtrees. ``firsts`` says where each language begins among all subtrees.
+    """
 
     order: int
-    trees: dict[str, list[Level]]
+    languages: list[str]
+    firsts: list[int]
+    parts: list[Broadcast]
 
 
 def _last_bytes(count: int) -> int:
@@ -98,12 +120,46 @@ def _tree(depths: np.ndarray, all_grams: np.ndarray, all_counts: np.ndarray) ->
     return levels
 
 
-def train_language_model(docs: DataFrame, order: int = 3, max_grams: int = MAX_MODEL_GRAMS) -> LanguageModel:
+def _runs(sizes: Iterable[int], room: int) -> Iterator[slice]:
+    """Consecutive runs of the sizes that each fit the room. What is too large for it gets a run of its own."""
+    start = end = filled = 0
+    for size in sizes:
+        if filled and filled + size > room:
+            yield slice(start, end)
+            start, filled = end, 0
+        end, filled = end + 1, filled + size
+    if end:
+        yield slice(start, end)
+
+
+def _subtree_bounds(grams: DataFrame, max_grams: int) -> Iterator[tuple[str, int, int, int]]:
+    """The language, start, end and size of each subtree. Equal trees are divided alike, so their ties stay exact."""
+    branch = F.expr(f"if(depth = 0, {ALPHABET}, shiftright(gram, 8) & 255)").alias("branch")
+    branches = grams.groupBy("lang", branch).count().groupBy("lang").agg(F.collect_list(F.array("branch", "count")))
+    for lang, counted in sorted(branches.collect()):
+        known = dict(counted)
+        root, sizes = known[ALPHABET], [known.get(byte, 0) for byte in range(ALPHABET)]
+        for run in _runs(sizes, max(max_grams - root, *sizes)):
+            yield lang, run.start, run.stop, root + sum(sizes[run])
+
+
+def _part(grams: DataFrame, bounds: list[tuple[str, int, int, int]]) -> Broadcast:
+    wanted = F.broadcast(local_frame(grams.sparkSession, bounds, "lang string, start int, end int, size bigint"))
+    held = grams.join(wanted, "lang").where("depth = 0 OR (shiftright(gram, 8) & 255) BETWEEN start AND end - 1")
+    rows = held.drop("end", "size").toArrow()
+    subtrees = []
+    for lang, start, end, _ in bounds:
+        own = rows.filter(pc.and_(pc.equal(rows["lang"], lang), pc.equal(rows["start"], start))).sort_by("gram")
+        subtrees.append(Subtree(start, end, _tree(*(own[name].to_numpy() for name in ("depth", "gram", "count")))))
+    return grams.sparkSession.sparkContext.broadcast(subtrees)
+
+
+def train_language_model(docs: DataFrame, order: int = 3, max_grams: int = GRAMS_PER_PART) -> LanguageModel:
     """Count every byte of every ``text`` in its contexts of up to ``order`` bytes, per ``lang``.
 
     The counts cover all rows; those without a language or a text teach nothing, and repeated rows count again.
-    The trees keep the ``max_grams`` most frequent grams, which bounds the model that every task receives. Where
-    a long context is too rare for that, prediction escapes to a shorter one, as it does for unseen ones.
+    Every tree is kept whole. It is gathered and broadcast in parts of ``max_grams`` grams, or of one branch where
+    that is larger, which bounds what a task holds and changes no result. The model lasts as long as its session.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
@@ -115,21 +171,15 @@ def train_language_model(docs: DataFrame, order: int = 3, max_grams: int = MAX_M
         .agg(F.sum("count").alias("count"))
     )
     masks = F.array(*(F.lit(_last_bytes(depth + 1)).cast("bigint") for depth in range(order + 1)))
-    # A gram is never more frequent than its suffix, so this order keeps each gram's whole path to the root.
-    grams = (
+    grams = pin(
         longest.select("*", F.posexplode(masks).alias("depth", "mask"))
         .groupBy("lang", "depth", F.expr("gram & mask").alias("gram"))
         .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "depth", "lang", "gram")
-        .limit(max_grams)
-        .toArrow()
-        .sort_by("gram")
     )
-    trees = {}
-    for lang in sorted(grams["lang"].unique().to_pylist()):
-        own = grams.filter(pc.equal(grams["lang"], lang))
-        trees[lang] = _tree(*(own[name].to_numpy() for name in ("depth", "gram", "count")))
-    return LanguageModel(order, trees)
+    bounds = list(_subtree_bounds(grams, max_grams))
+    firsts = {lang: place for place, (lang, start, _, _) in enumerate(bounds) if start == 0}
+    parts = [_part(grams, bounds[run]) for run in _runs((size for *_, size in bounds), max_grams)]
+    return LanguageModel(order, list(firsts), list(firsts.values()), parts)
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,18 +203,65 @@ def gram_probabilities(tree: list[Level], grams: np.ndarray) -> np.ndarray:
     return probability
 
 
-def code_lengths(model: LanguageModel, texts: pa.Array) -> np.ndarray:
-    """The bits that each text (row) takes under each language (column)."""
-    bits = np.zeros((len(texts), len(model.trees)))
-    for rows, starts, grams in _gram_packs(texts, model.order):
+def _subtree_bits(subtrees: list[Subtree], order: int, texts: pa.Array) -> np.ndarray:
+    """The bits of each text (row) for the bytes that each subtree (column) predicts."""
+    bits = np.zeros((len(texts), len(subtrees)))
+    for rows, starts, grams in _gram_packs(texts, order):
         codes, distinct = pd.factorize(grams)
-        ascending, costs = np.argsort(distinct), np.empty(len(distinct))
-        for column, tree in enumerate(model.trees.values()):
-            costs[ascending] = -np.log2(gram_probabilities(tree, distinct[ascending]))
+        ascending = np.argsort(distinct)
+        branches = distinct[ascending] >> 8 & 255
+        for column, (start, end, levels) in enumerate(subtrees):
+            own, costs = ascending[(start <= branches) & (branches < end)], np.zeros(len(distinct))
+            costs[own] = -np.log2(gram_probabilities(levels, distinct[own]))
             np.add.at(bits[:, column], rows, np.add.reduceat(costs[codes], starts))
     return bits
 
 
+def code_lengths(model: LanguageModel, texts: pa.Array) -> np.ndarray:
+    """The bits that each text (row) takes under each language (column), with the whole model in this process."""
+    bits = (_subtree_bits(part.value, model.order, texts) for part in model.parts)
+    return np.add.reduceat(np.hstack([np.empty((len(texts), 0)), *bits]), model.firsts, axis=1)
+
+
+def _guesses(languages: list[str], bits: np.ndarray, sizes: pa.Array) -> pa.Array:
+    """The best language and its score, for texts of the given code lengths and ``sizes`` in bytes."""
+    names = pa.array(languages).take(bits.argmin(axis=1))
+    rivals = np.column_stack([bits, 8.0 * sizes.fill_null(0).to_numpy() + FOREIGN_BITS])
+    odds = np.exp2(rivals.min(axis=1, keepdims=True) - rivals)
+    score = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
+    return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
+
+
+def _guesses_by_parts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``guess`` for the ``digest`` of each text with a letter. A task holds one part, and only bits are moved."""
+    order, languages, firsts, parts = model
+
+    def scored(number: int, part: Broadcast) -> DataFrame:
+        def part_bits(texts: pa.Array) -> pa.Array:
+            bits = _subtree_bits(part.value, order, texts)
+            return pa.FixedSizeListArray.from_arrays(bits.ravel(), bits.shape[1]).cast(pa.list_(pa.float64()))
+
+        bits, size = F.arrow_udf(part_bits, "array<double>")("text"), F.octet_length("text")
+        return lettered.select(_digest(), size.alias("size"), F.lit(number).alias("part"), bits.alias("bits"))
+
+    def best_language(bits: pa.Array, sizes: pa.Array) -> pa.Array:
+        by_subtree = pc.list_flatten(bits).to_numpy().reshape(len(bits), -1)
+        return _guesses(languages, np.add.reduceat(by_subtree, firsts, axis=1), sizes)
+
+    lettered = docs.where(_has_letter())
+    return (
+        reduce(DataFrame.unionByName, (scored(number, part) for number, part in enumerate(parts)))
+        .dropDuplicates(["digest", "part"])
+        .groupBy("digest", "size")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("part", "bits")))["bits"]).alias("bits"))
+        .select("digest", F.arrow_udf(best_language, GUESS)("bits", "size").alias("guess"))
+    )
+
+
 def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
@@ -179,20 +276,20 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def best_language(texts: pa.Array) -> pa.Array:
-        bits = code_lengths(model, texts)
-        names = pa.array(list(model.trees)).take(bits.argmin(axis=1))
-        plain = 8.0 * pc.binary_length(texts).fill_null(0).to_numpy() + FOREIGN_BITS
-        rivals = np.column_stack([bits, plain])
-        odds = np.exp2(rivals.min(axis=1, keepdims=True) - rivals)
-        score = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
-        return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
+        return _guesses(model.languages, code_lengths(model, texts), pc.binary_length(texts))
 
     guess = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    if model.trees:
-        # Marked so that a later filter on the result is not pushed down as a second scoring.
-        best = F.arrow_udf(best_language, "lang_pred string, score double").asNondeterministic()
-        guess = F.when(_has_letter(), best("text")).otherwise(guess)
-    return restore(set_aside(docs, guess.alias("guess")).select("*", "guess.*"), "lang_pred", "score")
+    if len(model.parts) > 1:
+        guesses = broadcast_if_small(_guesses_by_parts(docs, model))
+        guessed = set_aside(docs, _digest()).join(guesses, "digest", "left")
+        guessed = guessed.withColumn("guess", F.coalesce("guess", guess))
+    else:
+        if model.parts:
+            # Marked so that a later filter on the result is not pushed down as a second scoring.
+            best = F.arrow_udf(best_language, GUESS).asNondeterministic()
+            guess = F.when(_has_letter(), best("text")).otherwise(guess)
+        guessed = set_aside(docs, guess.alias("guess"))
+    return restore(guessed.select("*", "guess.*"), "lang_pred", "score")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -200,7 +297,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
 
     A model without languages can tell nothing, so with it only the texts without a letter go.
     """
-    if not model.trees:
+    if not model.languages:
         return docs.where(_has_letter())
     scored = identify_language(set_aside(docs, "text"), model)
     return restore(scored.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))

@@ -57,7 +57,7 @@ def test_code_lengths_are_exact(spark, training, order):
 
 
 @pytest.mark.parametrize("max_grams", [10**6, 120])
-def test_odd_rows_get_a_language_or_none_also_from_a_pruned_model(spark, training, max_grams):
+def test_odd_rows_get_a_language_or_none_also_from_a_model_in_parts(spark, training, max_grams):
     docs = with_clashes(documents(spark, [*ODD_ROWS, (1, prose(9, 30, **NORTHERN)), (2, "12 + 3 = ½")]))
     model = trained(spark, training, max_grams=max_grams)
     identified = identify_language(docs, model)
@@ -69,6 +69,20 @@ def test_odd_rows_get_a_language_or_none_also_from_a_pruned_model(spark, trainin
     assert [n for (n,) in rows_of(drop_unidentified(docs, model), "doc_id")] == [1, 905, 906, 906, 906, None]
 
 
+def test_a_model_in_parts_keeps_a_small_language_and_exact_code_lengths(spark, training):
+    skewed = {lang: texts * 20 for lang, texts in training.items()} | {"tiny": ["μικρή γλώσσα"]}
+    texts = ["μικρή γλώσσα", "ka", "never seen", prose(9, 40), prose(9, 40, **NORTHERN)]
+    docs, model = documents(spark, list(enumerate(texts))), trained(spark, skewed, max_grams=400)
+    found = rows_of(identify_language(docs, model), "doc_id", "lang_pred", "score")
+    assert found[0][1] == "tiny"
+    whole = rows_of(identify_language(docs, trained(spark, skewed)), "doc_id", "lang_pred", "score")
+    assert found == [(n, lang, pytest.approx(score, rel=1e-9)) for n, lang, score in whole]
+    expected = [plain_code_length(skewed[lang], text, 3) for text in texts for lang in skewed]
+    assert code_lengths(model, pa.array(texts)).ravel().tolist() == pytest.approx(expected, rel=1e-9)
+    sizes = [sum(len(level.grams) for subtree in part.value for level in subtree.levels) for part in model.parts]
+    assert len(sizes) > len(skewed) and max(sizes) <= 400
+
+
 def test_an_unknown_script_is_rejected_but_a_quotation_or_a_rare_letter_is_not(spark, training):
     foreign = "Αυτό το κείμενο είναι γραμμένο σε άλλη γλώσσα."
     docs = documents(spark, [(1, foreign * 5), (2, f"{prose(9, 200)} {foreign}"), (3, "Q.")])
