@@ -51,6 +51,7 @@ def embedding_duplicates(
     Vectors link if their labels and lengths are equal and their cosine, in double precision, is at least
     ``threshold``. The result has ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least
     id that links can reach), ``kept`` (the row has that id) and the search's ``audited_recall``; no other column.
+    The recall is null if the audited sample had no link to measure it by.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or has a null or non-finite
     component. Repeated rows are copies of each other. A null id takes part, but names no group that has another.

@@ -10,8 +10,9 @@ marked as crowded, and from then on keeps only ties, which record what it is con
 those close to them are handed back as crowds, whose inner links the caller counts exactly. Each crowd is covered
 with balls, and takes in every vector and crowd within a link of one, so its links never depend on who happened to meet.
 
-After each pass the links are audited against an exhaustive search for a bounded set of queries. Passes go on
-until they add hardly any link and the audit is met; where it is not, fresh projections join in.
+After each pass the links are audited against an exhaustive search for at least one vector in a hundred. Passes go on
+until they add hardly any link and the audit is met; where it is not, fresh projections join in. An audit says little
+where links are rare, so there projections go on until their number promises the target recall for the largest space.
 
 The search runs on unit vectors in half precision, a quarter of the bytes to shuffle. A meeting of more than
 ``TILE`` vectors is dealt out in tiles, so no task holds more than a few of those.
@@ -46,6 +47,10 @@ PROJECTION_WINDOW = 256
 PROJECTIONS_PER_PASS = 6
 ROWS_PER_STEP = 1 << 16
 PROBES_PER_BLOCK = 4096
+# However many vectors there are, one in so many is audited.
+AUDIT_STRIDE = 100
+# An audit is conclusive if a search that just meets the target would be expected to fail so many of its queries.
+CONCLUSIVE_MISSES = 3
 # The search has settled when a pass adds links to no more than this share of the linked vectors.
 SETTLED = 0.002
 # What a tie has in place of a cosine.
@@ -63,7 +68,7 @@ class Search(NamedTuple):
 
     links: DataFrame
     crowds: DataFrame | None
-    recall: float
+    recall: float | None
     passes: int
 
 
@@ -337,33 +342,39 @@ def _links_and_crowds(
     return _links(both.where("(crowd = other_crowd) IS NOT TRUE"), floor), crowds
 
 
-def _true_degrees(vectors: DataFrame, threshold: float, query_count: int) -> DataFrame:
-    """How many ``links`` each of ``query_count`` nodes has among all vectors. Node ids are hashes, so unbiased."""
-    chosen = vectors.orderBy("node").limit(query_count).toArrow()
-    shared = vectors.sparkSession.sparkContext.broadcast({space: rest for space, *rest in _spaces(chosen)})
+def _true_degrees(vectors: DataFrame, threshold: float, stride: int) -> DataFrame:
+    """How many ``links`` one node in ``stride`` has among all vectors, if any. Node ids are hashes, so unbiased."""
 
-    def exhaustive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for space, nodes, matrix in _spaces(batch):
-                if space in shared.value:
-                    queries, query_matrix = shared.value[space]
-                    links = -np.isin(queries, nodes).astype(np.int64)
-                    for start in range(0, len(nodes), TILE):
-                        links += (query_matrix @ matrix[start : start + TILE].T >= threshold).sum(axis=1)
-                    yield pa.record_batch({"node": queries[links > 0], "links": links[links > 0]})
+    def exhaustive(chosen: pa.Table, nodes: np.ndarray, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
+        queries, query_matrix = chosen["node"].to_numpy(), _matrix(chosen["unit"])
+        links = -np.isin(queries, nodes).astype(np.int64)
+        for start in range(0, len(nodes), TILE):
+            links += (query_matrix @ matrix[start : start + TILE].T >= threshold).sum(axis=1)
+        yield pa.record_batch({"node": queries[links > 0], "links": links[links > 0]})
 
-    counts = vectors.mapInArrow(exhaustive, "node bigint, links bigint")
+    counts = _against_all(vectors.where(F.col("node") % stride == 0), vectors, exhaustive, "node bigint, links bigint")
     return pin(counts.groupBy("node").agg(F.sum("links").alias("links")))
 
 
-def _recall(truth: DataFrame, lists: DataFrame) -> float:
-    """The mean share of its links that a query outside the crowds has found.
+def _chance_to_meet(size: int, threshold: float) -> float:
+    """How often one projection puts a pair at the threshold in one window, among ``size`` evenly spread vectors.
+
+    The pair must be on the same side of the first planes, and no window may end between the two within their cell.
+    """
+    planes = np.arange(65)
+    same_cell = (1 - math.acos(np.clip(threshold, -1, 1)) / math.pi) ** planes
+    rows_apart = 1 + size / 2.0**planes / 3
+    return float(np.max(same_cell * (1 - rows_apart / PROJECTION_WINDOW)))
+
+
+def _recall(truth: DataFrame, lists: DataFrame) -> tuple[float | None, int]:
+    """The mean share of its links that a linked query outside the crowds has found, and the number of such queries.
 
     Members of crowds get all their links from ``_completed``. Counting them here would hide pairs missed elsewhere.
     """
     audited = truth.join(lists, "node", "left").where("in_crowd IS NOT TRUE")
     share = F.least(or_zero("found") / F.col("links"), F.lit(1.0))
-    return audited.agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+    return audited.agg(F.avg(share), F.count("*")).first()
 
 
 def threshold_search(
@@ -379,13 +390,17 @@ def threshold_search(
     """Link rows of ``node`` (a unique hash), ``space`` and ``unit`` (half-precision bytes) within each space.
 
     Links reach ``threshold`` less the ``ROUNDING_ERROR``; the caller settles those in doubt. Lists that are not
-    saturated have ``neighbours`` entries, and a node with over ``max_neighbours`` links is crowded. The recall is 1
-    if no audited query has a link. Fails if ``max_passes`` do not reach ``target_recall``.
+    saturated have ``neighbours`` entries, and a node with over ``max_neighbours`` links is crowded. About
+    ``audit_queries`` nodes are audited, or one in ``AUDIT_STRIDE`` if that is more. If none of them has a link outside
+    the crowds, the recall is None, unless they are all nodes. Fails if ``max_passes`` do not reach ``target_recall``.
     """
     floor = threshold - ROUNDING_ERROR
     rule = _ListRule(floor, neighbours, max_neighbours)
     unlisted = {"worst": F.lit(-2.0).cast("float"), "crowded": F.lit(False)}
-    truth = _true_degrees(vectors, threshold, audit_queries)
+    total, largest = vectors.groupBy("space").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    stride = min(max(total // max(audit_queries, 1), 1), AUDIT_STRIDE)
+    truth = _true_degrees(vectors, threshold, stride)
+    missed, projections = 1 - _chance_to_meet(largest, threshold), PROJECTIONS_PER_PASS
     graph = _refine(None, _projection_meetings(vectors, 0), vectors.withColumns(unlisted), rule)
 
     for passes in range(max_passes + 1):
@@ -393,17 +408,23 @@ def threshold_search(
         linked, gained, crowded = lists.agg(*map(F.count_if, ("linked", "gained", "crowded"))).first()
         if crowded:
             lists = pin(_with_fringe(lists, graph, floor))
-        recall = _recall(truth, lists)
-        log.info("pass %d: %d of %d linked vectors gained a link; audited recall %.4f", passes, gained, linked, recall)
+        recall, audited = _recall(truth, lists)
+        if recall is None and stride == 1:
+            recall = 1.0
+        log.info("pass %d: %d of %d linked vectors gained a link; audited recall %s", passes, gained, linked, recall)
+        conclusive = stride == 1 or audited * (1 - target_recall) >= CONCLUSIVE_MISSES
+        expected = 1.0 if conclusive else 1 - missed**projections
+        assured = expected if recall is None else min(recall, expected)
         settled = passes > 0 and gained <= SETTLED * linked
-        if recall >= target_recall and (settled or passes == max_passes):
+        if assured >= target_recall and (settled or passes == max_passes):
             if crowded:
                 return Search(*_links_and_crowds(graph, lists, vectors, floor), recall, passes)
             return Search(_links(graph, floor), None, recall, passes)
         if passes < max_passes:
             meetings = _neighbour_meetings(graph, lists, floor, tile)
-            if recall < target_recall:
+            if assured < target_recall:
+                projections += PROJECTIONS_PER_PASS
                 meetings = meetings.unionByName(_projection_meetings(vectors, passes + 1))
             filled = {name: F.coalesce(name, default) for name, default in unlisted.items()}
             graph = _refine(graph, meetings, vectors.join(lists, "node", "left").withColumns(filled), rule)
-    raise RuntimeError(f"recall is {recall:.3f} after {max_passes} passes; allow more passes or more neighbours")
+    raise RuntimeError(f"recall is {assured:.3f} after {max_passes} passes; allow more passes or more neighbours")

@@ -88,6 +88,35 @@ def test_descent_recovers_from_a_poor_start_and_the_audit_knows(spark, monkeypat
     assert found[0][1] >= 0.98
 
 
+def rare_pairs(spark, size, firsts):
+    """Scattered unit vectors, where only each of ``firsts`` links with the next, at cosine 0.985."""
+    vectors = np.random.default_rng(4).standard_normal((size, 32)) * (np.arange(32) > 0)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for first in firsts:
+        vectors[first + 1] = 0.985 * vectors[first] + np.sqrt(1 - 0.985**2) * np.eye(32)[0]
+    rows = [(n, 0, vector.astype(np.float16).tobytes()) for n, vector in enumerate(vectors)]
+    return local_frame(spark, rows, "node bigint, space bigint, unit binary")
+
+
+def test_the_audit_grows_with_the_table(spark, monkeypatch):
+    def nobody_meets(vectors, pass_number):
+        return vectors.selectExpr("node AS meeting", "node", "0 AS side", "true AS fresh")
+
+    monkeypatch.setattr(nn_descent, "_projection_meetings", nobody_meets)
+    monkeypatch.setattr(nn_descent, "PROBES_PER_BLOCK", 4, raising=False)
+    with pytest.raises(RuntimeError, match="recall is 0.000"):
+        nn_descent.threshold_search(rare_pairs(spark, 1000, [900]), 0.98, audit_queries=2, max_passes=0)
+
+
+def test_an_audit_without_links_measures_nothing_and_projections_go_on(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "PROJECTION_WINDOW", 4)
+    monkeypatch.setattr(nn_descent, "PROJECTIONS_PER_PASS", 4)
+    vectors = rare_pairs(spark, 2000, range(5, 2000, 10))
+    search = nn_descent.threshold_search(vectors, 0.98, neighbours=1, audit_queries=2)
+    assert search.links.count() >= 0.98 * 200
+    assert search.recall is None
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_is_sharp(spark):
     def turned(cosine):
         return [cosine, float(np.sqrt(1 - cosine**2))]
