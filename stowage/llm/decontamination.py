@@ -1,19 +1,21 @@
 """Finding benchmark passages in training documents with spaced seeds, also where some words were replaced.
 
-Words are runs of letters, marks and digits, in lower case. A document overlaps a benchmark item if 13 consecutive
-words of it line up with the item in all but 2 places. An item of fewer than 11 words must be found whole, and
-one of fewer than 8 is ignored, since it cannot be told from a common phrase.
+Words are runs of letters, marks and digits, in lower case; in scripts without spaces, each letter with its marks is a
+word. A document overlaps a benchmark item if 13 consecutive words of it line up with the item in all but 2 places.
+An item of fewer than 11 words must be found whole, however short it is.
 
 A seed is the hash of the words under a mask's ones. Wherever two substitutions fall in a window, one of the masks
 fits into it with zeros over both, so no overlap is missed. Documents and items are joined on their seeds, and each
 hit is verified on the words around it. A bitmap of the items' seeds, of bounded size, stops almost all other seeds
-where they are made, so the join receives little more than the true hits and no text is shuffled.
+where they are made, so the join receives little more than the true hits and no text is shuffled. An item
+that is too short for the masks has one seed, the hash of all its words.
 """
 
 from __future__ import annotations
 
+import logging
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +31,19 @@ from stowage.operators.bounded import MAX_BROADCAST_ROWS, broadcast_if_small
 from stowage.operators.joins import salted_join
 from stowage.workspace import pin
 
-WINDOW, MAX_SUBSTITUTIONS, SHORTEST_ITEM = 13, 2, 8
-# Together these masks hit every window with at most MAX_SUBSTITUTIONS, and the first fits the shortest item.
+log = logging.getLogger(__name__)
+
+WINDOW, MAX_SUBSTITUTIONS = 13, 2
+# Together these masks hit every window with at most MAX_SUBSTITUTIONS.
 MASKS = ("1011111", "1110001101")
+SHORTEST_MASK = min(map(len, MASKS))
 # The words that a window can hold before a seed's first one.
-LEAD = WINDOW - min(map(len, MASKS))
+LEAD = WINDOW - SHORTEST_MASK
+# How the Unicode names of letters begin in the scripts that put no spaces between words.
+UNSPACED_SCRIPTS = (
+    *("CJK ", "IDEOGRAPHIC ", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO ", "YI "),
+    *("THAI ", "LAO ", "KHMER ", "MYANMAR ", "TAI ", "NEW TAI ", "JAVANESE ", "BALINESE "),
+)
 WORDS_PER_PACK = 1 << 16
 BITS_PER_SEED, MAX_BITMAP_BITS = 1024, 29
 # 2^64 over the golden ratio, the usual factor of multiplicative hashing.
@@ -44,8 +54,14 @@ class _WordHasher:
     """Turns a text into one odd 32-bit hash per word. Even values are left free for padding."""
 
     def __init__(self):
-        plane = [chr(point) for point in range(1 << 16)]
-        self._folded = np.array([ord(c.lower()[0]) * (unicodedata.category(c)[0] in "LMN") for c in plane], np.uint16)
+        # Unicode has no letter or digit beyond its first four planes.
+        self._folded = np.zeros(4 << 16, np.uint32)
+        self._unspaced, self._marks = np.zeros((2, len(self._folded)), bool)
+        for point, character in enumerate(map(chr, range(len(self._folded)))):
+            if (category := unicodedata.category(character)[0]) in "LMN":
+                self._folded[point], self._marks[point] = ord(character.lower()[0]), category == "M"
+                self._unspaced[point] = unicodedata.name(character, "").startswith(UNSPACED_SCRIPTS)
+        self._first_unspaced = self._unspaced.argmax()
         self._powers = self._inverses = np.empty(0, np.uint64)
 
     def __call__(self, text: str) -> np.ndarray:
@@ -54,7 +70,11 @@ class _WordHasher:
             factors = (HASH_FACTOR, pow(int(HASH_FACTOR), -1, 1 << 64))
             self._powers, self._inverses = (np.cumprod(np.full(2 * len(letters), f, np.uint64)) for f in factors)
         inside = letters != 0
-        starts = np.flatnonzero(inside[1:] > inside[:-1]) + 1
+        begins = inside[1:] > inside[:-1]
+        if letters.max() >= self._first_unspaced:
+            unspaced = self._unspaced.take(letters)
+            begins |= inside[1:] & (unspaced[1:] | unspaced[:-1]) & ~self._marks.take(letters[1:])
+        starts = np.flatnonzero(begins) + 1
         # A polynomial of each word's letters, shifted back to the same power wherever the word stands.
         sums = np.add.reduceat(letters * self._powers[: len(letters)], starts) * self._inverses[starts]
         return ((sums ^ (sums >> 29)) * HASH_FACTOR >> 32).astype(np.uint32) | 1
@@ -89,7 +109,18 @@ def _seeds(words: np.ndarray, mask: str, bitmap: np.ndarray | None) -> tuple[np.
     return places, seeds[places]
 
 
-def _seed_rows(texts: DataFrame, key: str, hasher: _WordHasher, bitmap: Broadcast | None = None) -> DataFrame:
+def _short_item_seeds(words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The start and the one seed of each text that no spaced mask fits."""
+    lengths = np.diff(starts, append=len(words)) - WINDOW
+    for length in np.intersect1d(lengths, range(1, SHORTEST_MASK)):
+        places, seeds = _seeds(words, "1" * length, None)
+        whole = np.isin(places, starts[lengths == length])
+        yield places[whole], seeds[whole]
+
+
+def _seed_rows(
+    texts: DataFrame, key: str, hasher: _WordHasher, bitmap: Broadcast | None = None, masks: Sequence[str] = MASKS
+) -> DataFrame:
     """Each ``seed`` of each text, with the text's ``key``, the ``word`` where it starts and the words ``around`` it."""
     # Documents and items are padded differently, so that what lies beyond their ends never agrees.
     padding = 0 if bitmap is None else 2
@@ -103,7 +134,8 @@ def _seed_rows(texts: DataFrame, key: str, hasher: _WordHasher, bitmap: Broadcas
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, starts, words in _word_packs(batch["text"], hasher, padding):
-                found = np.hstack([_seeds(words, mask, bitmap and bitmap.value) for mask in MASKS])
+                short = _short_item_seeds(words, starts) if bitmap is None else ()
+                found = np.hstack([*(_seeds(words, mask, bitmap and bitmap.value) for mask in masks), *short])
                 for done in range(0, found.shape[1], WORDS_PER_PACK):
                     yield seed_batch(batch[key][first:], starts, words, *found[:, done : done + WORDS_PER_PACK])
 
@@ -137,8 +169,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, max_broadcast_seeds: in
 
     ``item_id`` is the least item that it overlaps, ``first_word`` (from 0) is where its first verified seed
     starts, and ``matching_words`` is the most words that agree in one window. A larger benchmark than
-    ``max_broadcast_seeds`` is joined by a shuffle, with frequent seeds salted.
+    ``max_broadcast_seeds`` is joined by a shuffle, with frequent seeds salted. Items without a word cannot be
+    searched for; a warning gives their number.
     """
+    if wordless := benchmark.where(~F.col("text").rlike(r"[\p{L}\p{M}\p{N}]").eqNullSafe(True)).count():
+        log.warning("%d benchmark items have no word and cannot be searched for", wordless)
     hasher = _WordHasher()
     item_seeds = _seed_rows(benchmark, "item_id", hasher).withColumnRenamed("around", "expected")
     # Items that share a passage are checked once for it.
@@ -146,11 +181,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, max_broadcast_seeds: in
     words = F.size(F.filter("expected", lambda word: word != 0))
     whole_item = (F.element_at("expected", 1) == 0) & (F.element_at("expected", -1) == 0)
     needed = F.least(F.when(whole_item, words), F.lit(WINDOW - MAX_SUBSTITUTIONS))
-    passages = pin(passages.withColumn("needed", needed).where(F.col("needed") >= SHORTEST_ITEM))
+    passages = pin(passages.withColumn("needed", needed))
 
-    count = passages.count()
+    count, lengths = passages.agg(F.count("*"), F.collect_set("needed")).first()
+    masks = [*MASKS, *("1" * length for length in sorted(lengths) if length < SHORTEST_MASK)]
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(passages, count))
-    candidates = _seed_rows(docs.select(document_key(), "text"), "document", hasher, bitmap)
+    candidates = _seed_rows(docs.select(document_key(), "text"), "document", hasher, bitmap, masks)
     if count <= max_broadcast_seeds:
         hits = candidates.join(F.broadcast(passages), "seed")
     else:

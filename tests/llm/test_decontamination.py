@@ -51,7 +51,7 @@ def test_damaged_passages_are_found_exactly_where_brute_force_finds_them(spark,
 
     expected = []
     for doc_id, text in enumerate(texts):
-        scores = {n: best_window(text, item) for n, item in enumerate(items) if len(item) >= 8}
+        scores = {n: best_window(text, item) for n, item in enumerate(items)}
         if found := {n: score for n, score in scores.items() if score >= min(11, len(items[n]))}:
             expected.append((doc_id, min(found), max(found.values())))
     docs = documents(spark, list(enumerate(map(" ".join, texts))))
@@ -86,6 +86,25 @@ def test_each_odd_row_is_judged_by_its_own_whole_text(spark):
     assert_keeps_other_columns(clean, docs)
 
 
+def test_short_items_are_found_whole_and_wordless_ones_are_counted(spark, caplog):
+    items = [" ".join(f"w{length}x{place}" for place in range(length)) for length in range(8)]
+    texts = [text for item in items[1:] for text in (item, f"so, {item.upper()}! and on", f"{item}x and on")]
+    flagged = flag_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, [*items, None, "?!"]))
+    expected = [(3 * (length - 1) + quoted, length, quoted, length) for length in range(1, 8) for quoted in (0, 1)]
+    assert rows_of(flagged.where("contaminated"), "doc_id", "item_id", "first_word", "matching_words") == expected
+    assert "3 benchmark items have no word" in caplog.text
+
+
+def test_items_in_scripts_without_spaces_are_found_within_a_clause(spark):
+    # These questions, and the damaged copies of them, are made up for the test.
+    items = ["小明有三个苹果又买了五个请问一共有几个", "いちばん高い山はどこ", "แมวกินปลา", "\U00020bb7田"]
+    texts = [f"问{item}答" for item in items]
+    texts += [items[0].replace("三", "四"), "いちばん低い山はどこ", "แมวกนปลา", "山田"]
+    flagged = flag_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, items))
+    expected = [(0, 0, 13), (1, 1, 10), (2, 2, 8), (3, 3, 2), (4, 0, 13)]
+    assert rows_of(flagged.where("contaminated"), "doc_id", "item_id", "matching_words") == expected
+
+
 def test_empty_tables_contaminate_nothing(spark):
     text = prose("item", 15)
     flagged = flag_contamination(documents(spark, [(1, text)]), benchmark(spark, []))
