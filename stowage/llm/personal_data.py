@@ -12,6 +12,8 @@ seed earn no trust. Only built-in functions are used, and no text is shuffled.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +46,8 @@ INSTANCE_LENGTHS = (5, 256)
 SHAPES = ((-1,), (-2, -1), (-1, 1))
 # The share of a pattern's confidence that its instances inherit, so that trust fades along long chains.
 DAMPING = 0.9
+# A sum of confidences that changes by less than this share differs by rounding only.
+SUMMING_ERROR = 1e-12
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -143,38 +147,52 @@ def _pattern_reach(docs: DataFrame, edges: DataFrame, min_support: int) -> DataF
     return counted.selectExpr("pattern", "instances", "mentions / count / (instances + 1) AS per_instance")
 
 
-def _bootstrap(graph: DataFrame, min_confidence: float, min_support: int, passes: int) -> DataFrame:
-    """The ``confidence`` of each trusted ``pattern``, from the edges between patterns and instances."""
+def _bootstrap(graph: DataFrame, min_confidence: float, min_support: int, passes: int | None) -> DataFrame:
+    """The ``confidence`` of each trusted ``pattern``, from the edges between patterns and instances.
+
+    Confidences only rise. While no pattern joins, each rise is at most ``DAMPING`` times the largest of the pass
+    before, so all that is still to come is bounded. Scoring ends when that cannot lift another pattern into trust.
+    """
     seeds = graph.where("seeded").select("instance", F.lit(1.0).alias("trust"))
-    votes, known = seeds, 0
-    for _ in range(passes):
+    confidence = F.col("confidence")
+    trusted = confidence >= min_confidence
+    votes, known, total = seeds, 0, 0.0
+    for done in count(1):
         instances = votes.groupBy("instance").agg(F.max("trust").alias("trust"))
         scored = salted_join(graph, instances, ["instance"], "pattern").groupBy("pattern")
-        patterns = pin(
+        supported = pin(
             scored.agg(F.expr("sum(trust * per_instance) AS confidence"), F.count("*").alias("support"))
-            .where((F.col("confidence") >= min_confidence) & (F.col("support") >= min_support))
+            .where(F.col("support") >= min_support)
             .drop("support")
         )
-        before, known = known, patterns.count()
-        if known == before:
+        patterns, known_before, total_before = supported.where(trusted), known, total
+        known, total, runner_up = supported.agg(
+            F.count_if(trusted), F.sum(F.when(trusted, confidence)), F.max(F.when(~trusted, confidence))
+        ).first()
+        if not known or done == passes:
             break
+        if known == known_before:
+            rise = total - total_before
+            within_reach = runner_up is not None and runner_up + rise * DAMPING / (1 - DAMPING) >= min_confidence
+            if not within_reach or rise <= SUMMING_ERROR * total:
+                break
         vouched = salted_join(graph, patterns, ["pattern"], "instance")
         votes = seeds.unionByName(vouched.select("instance", (DAMPING * F.col("confidence")).alias("trust")))
     return patterns
 
 
 def personal_data_spans(
-    docs: DataFrame, min_confidence: float = 0.3, min_support: int = 3, passes: int = 4
+    docs: DataFrame, min_confidence: float = 0.3, min_support: int = 3, passes: int | None = None
 ) -> DataFrame:
     """One row per span: ``document`` (a struct with its ``doc_id``), ``kind``, ``start`` and ``end``.
 
     Offsets count code points from 0, and the end is exclusive. Seeds are the leftmost matches of each format that
     do not overlap each other, less those that fail its check: parts up to 255, the Luhn digit and 14 to 19 digits,
     or 10 to 15 digits. Spans of kind ``identifier`` are the mentions in trusted patterns that overlap no seed.
-    A trusted pattern has ``min_confidence`` and ``min_support`` different trusted instances. Scoring ends when a
-    pass trusts no further pattern, or after ``passes`` of them, which limits how far meanings can drift.
+    A trusted pattern has ``min_confidence`` and ``min_support`` different trusted instances. Scoring goes on until
+    no further pattern can earn trust. To limit how far meanings can drift, a caller may give a number of ``passes``.
     """
-    if passes < 1:
+    if passes is not None and passes < 1:
         raise ValueError("passes must be at least 1")
     candidates = pin(_candidates(docs))
     span = ["document", "kind", "start", "end"]

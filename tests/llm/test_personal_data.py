@@ -90,6 +90,22 @@ def test_patterns_discover_unseen_identifiers_and_those_further_patterns(spark):
     assert discovered() == sorted(["555 0100-99", *handles, *handles])
 
 
+def test_a_long_chain_of_patterns_is_followed_to_its_end(spark):
+    cues = ["alpha", "bravo", "charlie", "delta", "echo", "foxtrot"]
+    groups = [[f"user{n}@example.org" for n in range(729)]]
+    groups += [[f"{cue}_{n}" for n in range(3 ** (5 - step))] for step, cue in enumerate(cues)]
+    texts = [f"{cue} {value}" for step, cue in enumerate(cues) for value in groups[step] + groups[step + 1]]
+    found = dict(spans_by_text(documents(spark, list(enumerate(texts))), min_confidence=0.05))
+    assert found["foxtrot foxtrot_0"] == [("identifier", 8, 17)]
+
+
+def test_scoring_goes_on_while_rising_confidences_can_still_lift_a_pattern(spark):
+    texts = [f"contact user{n}@example.org" for n in range(10)] + [f"contact handle_{n}" for n in range(19)]
+    texts += [f"signed handle_{n}" for n in range(5)] + [f"signed other_{n}" for n in range(4)]
+    found = dict(spans_by_text(documents(spark, list(enumerate(texts)))))
+    assert found["signed other_0"] == [("identifier", 7, 14)]
+
+
 def test_other_columns_stay_and_no_documents_give_no_rows(spark):
     docs = with_clashes(documents(spark, [(1, "a@b.c")]))
     assert_keeps_other_columns(find_personal_data(docs), docs, "spans")
