@@ -8,17 +8,48 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowage.operators.bounded import local_frame
+from stowage.operators.joins import looks_small
+
+ROWS_PER_TASK = 200_000
+# Row counts are estimated from about this many rows for each task's worth.
+PROBES_PER_TASK = 100
+
+
+def _floods_and_tasks(rows: DataFrame, key: list[str]) -> tuple[list[int], int]:
+    """The hashes of the keys that each fill a task, and the number of tasks that all other rows fill."""
+    sample = rows.select(*key).sample(PROBES_PER_TASK / ROWS_PER_TASK, seed=0)
+    per_key = sample.groupBy(F.xxhash64(*key).alias("_hash")).count()
+    flood = F.when(F.col("count") > PROBES_PER_TASK, F.col("_hash"))
+    probes = dict(per_key.groupBy(flood).sum("count").collect())
+    tasks = probes.pop(None, 0) // PROBES_PER_TASK + 1
+    return list(probes), tasks
+
 
 def keep_greatest(rows: DataFrame, key: list[str], precedence: list[str], *aggregates: Column) -> DataFrame:
     """Per key, the ``precedence`` columns of the row that is greatest in them (null is least), and ``aggregates``.
 
-    Unlike a window this picks a winner in every task first, so a flood of copies is gone before the shuffle.
+    Spark sorts to aggregate a struct, and a split of compressed files can hold millions of rows. So a large input
+    is first dealt by key into tasks of about ``ROWS_PER_TASK`` rows. Only a key with more rows than that gets a
+    winner wherever it is read, so that a flood of copies is gone before the shuffle. The sizes come from a sample,
+    which is taken at once and decides only where rows are sent.
     """
-    # Spark sorts to aggregate a struct. Leading with a hash settles nearly all comparisons without reading
-    # the long, similar names.
-    grouped = rows.groupBy(F.xxhash64(*key).alias("_hash"), *key)
-    winners = grouped.agg(F.max(F.struct(*precedence)).alias("_winner"), *aggregates)
-    return winners.select("*", "_winner.*").drop("_hash", "_winner")
+
+    def winners(candidates: DataFrame) -> DataFrame:
+        # Leading with a hash settles nearly all comparisons without reading the long, similar names.
+        best = candidates.groupBy("_hash", *key).agg(F.max(F.struct(*precedence)).alias("_winner"), *aggregates)
+        return best.select("*", "_winner.*").drop("_hash", "_winner")
+
+    spark, hashed = rows.sparkSession, rows.withColumn("_hash", F.xxhash64(*key))
+    floods, tasks = ([], 1) if looks_small(rows, ROWS_PER_TASK) else _floods_and_tasks(rows, key)
+    if tasks == 1:
+        return winners(hashed)
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    if not floods:
+        return winners(hashed.repartition(tasks, "_hash"))
+    flooded = F.broadcast(local_frame(spark, zip(floods), "_hash bigint"))
+    others = hashed.join(flooded, "_hash", "left_anti").repartition(tasks, "_hash")
+    return winners(others).unionByName(winners(hashed.join(flooded, "_hash", "left_semi")))
 
 
 def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,13 +16,18 @@ PROBES_PER_SALT = 100
 BYTES_PER_ROW = 64
 
 
+def looks_small(rows: DataFrame, max_rows: int) -> bool:
+    """Whether the size of the files behind ``rows`` suggests no more than about ``max_rows``. Nothing is read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max_rows * BYTES_PER_ROW
+
+
 def _heavy_keys(rows: DataFrame, on: list[str], per_salt: int) -> DataFrame | None:
     """The hash ``_key`` of each key that overfills a task, with the ``_salts`` it needs; None if there is none.
 
     A salt's worth is never less than one part in ``MAX_BROADCAST_ROWS`` of the heavy keys' rows, so no more
     keys than that can be heavy.
     """
-    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= per_salt * BYTES_PER_ROW:
+    if looks_small(rows, per_salt):
         return None
     probes = min(PROBES_PER_SALT, per_salt)
     sample = rows.select(F.xxhash64(*on).alias("_key")).sample(probes / per_salt, seed=0)
