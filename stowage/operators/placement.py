@@ -6,8 +6,11 @@ can fill their quotas greedily without asking each other, and together they neve
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
+from sys import intern
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stowage.operators.joins import salted_join
+
 MOVE_SCHEMA = "block_name string, campaign string, from_site string, to_site string, size bigint"
+# Rows are converted between Arrow and Python this many at a time.
+ROWS_PER_SLICE = 500
 
 
 class Offer(NamedTuple):
@@ -27,15 +34,15 @@ class Offer(NamedTuple):
     block_name: str
     campaign: str
     size: int
-    # The sites with room that have the block, and those that have its campaign, most of it first.
-    holders: list[str] | None
-    homes: list[str] | None
+    # The sites with room that have the block.
+    holders: tuple[str, ...]
 
 
-def _pack(offers: list[Offer], surplus: dict[str, int], room: dict[str, int]) -> Iterator[tuple]:
+def _pack(
+    offers: list[Offer], homes: dict[str, list[str]], surplus: dict[str, int], room: dict[str, int]
+) -> Iterator[tuple]:
     """Move offers until none fits. Each pass picks a surplus's worth per site and places the largest first."""
-    holders = {offer.block_name: set(offer.holders or ()) for offer in offers}
-    homes = {offer.campaign: list(offer.homes or ()) for offer in offers}
+    holders = {offer.block_name: offer.holders for offer in offers}
     while offers:
         unspoken, largest, picked, waiting = dict(surplus), max(room.values()), [], []
         for offer in (offer for offer in offers if offer.size <= min(surplus[offer.site], largest)):
@@ -43,30 +50,52 @@ def _pack(offers: list[Offer], surplus: dict[str, int], room: dict[str, int]) ->
             unspoken[offer.site] -= offer.size * fits
             (picked if fits else waiting).append(offer)
         for _, site, block, campaign, size, *_ in sorted(picked, key=lambda offer: -offer.size):
-            target = next((home for home in homes[campaign] if room[home] >= size and home not in holders[block]), None)
+            taken = set(holders[block])
+            target = next((home for home in homes[campaign] if room[home] >= size and home not in taken), None)
             if target is None:
-                space, target = max(((room[other], other) for other in room.keys() - holders[block]), default=(0, None))
+                space, target = max(((room[other], other) for other in room.keys() - taken), default=(0, None))
                 if space < size:
                     continue
                 homes[campaign].append(target)
             surplus[site] -= size
             room[target] -= size
-            holders[block].add(target)
+            holders[block] += (target,)
             yield block, campaign, site, target, size
         offers = waiting
 
 
+def _read_task(batches: Iterable[pa.RecordBatch]) -> tuple[list[Offer], dict[str, list[str]]]:
+    """A task's offers in order, and the homes of their campaigns. Each site's name is held only once."""
+    offers, homes = [], defaultdict(list)
+    slices = (batch.slice(at, ROWS_PER_SLICE) for batch in batches for at in range(0, len(batch), ROWS_PER_SLICE))
+    for row in (row for rows in slices for row in rows.to_pylist()):
+        if row["homes"] is not None:
+            homes[row["campaign"]] = list(map(intern, row["homes"]))
+        else:
+            site, holders = intern(row["site"]), tuple(map(intern, row["holders"] or ()))
+            offers.append(Offer(row["position"], site, row["block_name"], row["campaign"], row["size"], holders))
+    return sorted(offers), homes
+
+
 def _pack_task(
     surplus: dict[str, int], room: dict[str, int], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    offers = sorted(Offer(**row) for batch in batches for row in batch.to_pylist())
-    moves = [dict(zip(schema.names, move)) for move in _pack(offers, dict(surplus), dict(room))]
-    yield pa.RecordBatch.from_pylist(moves, schema)
+    moves = _pack(*_read_task(batches), dict(surplus), dict(room))
+    while rows := [dict(zip(schema.names, move)) for move in islice(moves, ROWS_PER_SLICE)]:
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
 
+def place_offers(
+    offers: DataFrame, homes: DataFrame, surplus: dict[str, int], room: dict[str, int], tasks: int
+) -> DataFrame:
+    """Moves for rows with the columns of ``Offer``. A single task leaves no offer that could still move.
 
-def place_offers(offers: DataFrame, surplus: dict[str, int], room: dict[str, int], tasks: int) -> DataFrame:
-    """Moves for rows with the columns of ``Offer``. A single task leaves no offer that could still move."""
+    ``homes`` lists for a ``campaign`` the sites with room that have it, most of it first. Such a list can name
+    nearly every site, so it reaches a task as one row of its own, however many offers the campaign has there.
+    """
     quotas = ({site: amount // tasks for site, amount in amounts.items()} for amounts in (surplus, room))
     schema = StructType.fromDDL(MOVE_SCHEMA)
-    dealt = offers.select(*Offer._fields).repartitionById(tasks, F.pmod(F.hash("block_name"), F.lit(tasks)))
+    offers = offers.select(*Offer._fields, F.pmod(F.hash("block_name"), F.lit(tasks)).alias("task"))
+    needed = salted_join(offers.select("campaign", "task").distinct(), homes, ["campaign"], "task")
+    dealt = offers.unionByName(needed, allowMissingColumns=True).repartitionById(tasks, "task").drop("task")
     return dealt.mapInArrow(partial(_pack_task, *quotas, to_arrow_schema(schema)), schema)

@@ -103,8 +103,8 @@ class _Pass:
             .groupBy("campaign")
             .agg(F.sort_array(F.collect_list(F.struct("fragment", "site")), asc=False)["site"].alias("homes"))
         )
-        informed = salted_join(offers, homes, ["campaign"], "block_name", "left")
-        return pin(place_offers(informed.join(self._holders, "block_name", "left"), self._surplus, self._room, tasks))
+        informed = offers.join(self._holders, "block_name", "left")
+        return pin(place_offers(informed, homes, self._surplus, self._room, tasks))
 
 
 def plan_moves(

@@ -1,7 +1,10 @@
 """A rebalancing plan is carried out on paper, and the outcome is inspected."""
 
+import tracemalloc
 from collections import Counter
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from stowage.plans.replicas.rebalancing import capacity_rebalance_plan, disk_rebalance_plan
 from tests.checking import ask, rows_of
 from tests.tables import disk_pool, replica, write_tables
@@ -85,3 +88,25 @@ def test_the_smaller_fragment_moves_to_where_its_campaign_is(spark, tmp_path):
     rows += [replica("T2_emptiest", "/p/other/RAW", "other0", 14), replica("T2_fixed", "/p/other/RAW", "other1", 40)]
     plan = disk_rebalance_plan(spark, write_tables(tmp_path, *rows, replica("T1_X_MSS", size=10**6)))
     assert rows_of(plan) == [("small0", "small", "T2_full", "T2_home", 10)]
+
+
+def test_a_campaign_at_many_sites_takes_little_memory_per_offer(spark, tmp_path, monkeypatch):
+    offers, map_in_arrow, peaks = 4000, DataFrame.mapInArrow, []
+
+    def measured(frame, pack, schema):
+        received = frame.toArrow()
+        tracemalloc.start()
+        try:
+            list(pack(received.to_batches()))
+            peaks.append(received.nbytes + tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+        return map_in_arrow(frame, pack, schema)
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", measured)
+    rows = [replica("T2_full", block=f"b{n}") for n in range(offers)]
+    rows += [replica(f"T3_{n}", block=f"b{n}") for n in range(200)]
+    before, after = carry_out(spark, write_tables(tmp_path, *rows))
+    assert_no_site_crosses_the_mean(loads(before), loads(after))
+    assert_no_move_is_left(after)
+    assert max(peaks) < 1000 * offers
