@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.arguments import parse_day
 from stowage.functions.times import loading_day
-from stowage.operators.bounded import MAX_DAYS, collect_bounded
+from stowage.operators.bounded import MAX_DAYS, collect_bounded, local_frame
 from stowage.operators.copies import keep_greatest
 from stowage.operators.filters import having
 from stowage.sinks.versions import LayeredTable
@@ -35,11 +37,17 @@ def state_table(spark: SparkSession, out: str) -> LayeredTable:
     return LayeredTable(spark, f"{out}/replica_state", STATE_SCHEMA, _latest_state, part)
 
 
-def merge_load(state: LayeredTable, rows: DataFrame) -> None:
-    """Merge a load of replica rows into the state. Loads may come in any order and any number of times."""
+def merge_load(state: LayeredTable, rows: DataFrame, last_snapshot: date | None = None) -> None:
+    """Merge a load of replica rows into the state. Loads may come in any order and any number of times.
+
+    A caller that knows the latest ``snapshot_date`` of ``rows`` passes it as ``last_snapshot``, which halves the scans.
+    """
     day = F.col("snapshot_date")
     sightings = having(rows, "site", "block_name").withColumns({"first_seen": day, "last_seen": day})
-    calendar = rows.agg(F.max(day).alias("last_seen"))
+    if last_snapshot is None:
+        calendar = rows.agg(F.max(day).alias("last_seen"))
+    else:
+        calendar = local_frame(rows.sparkSession, [(last_snapshot,)], "last_seen date")
     load = sightings.drop("snapshot_date", "created").unionByName(calendar, allowMissingColumns=True)
     state.merge(state.next_version(), load)
 
@@ -82,5 +90,6 @@ def replica_state_upsert(
 
     state = state_table(spark, output_folder(spark, out, "replica_state"))
     for offset in range(0, len(arrivals), days_per_load):
-        merge_load(state, rows.where(_arrived_in(arrivals[offset : offset + days_per_load])))
+        load = arrivals[offset : offset + days_per_load]
+        merge_load(state, rows.where(_arrived_in(load)), max(arrival.last_snapshot for arrival in load))
     return current_state(state)

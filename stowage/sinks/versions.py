@@ -125,8 +125,10 @@ class LayeredTable(VersionedTable):
 
     def merge(self, version: int, rows: DataFrame) -> None:
         """Add a batch of ``rows`` as ``version``, unless that is already complete."""
-        stacks = self._stacks(self.parts_of(rows)) if self.versions() else {}
-        folded = {part: layers for part, stack in stacks.items() if (layers := self._outgrown(stack))}
+        stacks = {part: stack for part, stack in self._stacks().items() if len(stack) > 1}
+        # Finding the batch's parts takes a pass over it, which is of use only if some part has layers to fold.
+        touched = self.parts_of(rows) & stacks.keys() if stacks else ()
+        folded = {part: layers for part in touched if (layers := self._outgrown(stacks[part]))}
         merged = self._resolve(self._read_layers(chain.from_iterable(folded.values())).unionByName(rows))
 
         since = F.lit(version)

@@ -5,6 +5,7 @@ import logging
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from stowage.commands import COMMANDS
 from stowage.jobs import campaigns, replicas
@@ -14,7 +15,7 @@ from stowage.jobs.state import merge_load, replica_state_upsert, state_table
 from stowage.plans.replicas.usage import dataset_disk_sizes
 from stowage.sources.schemas import FILES, REPLICAS
 from stowage.sources.tables import read_snapshot, read_table
-from tests.checking import assert_matches_sql, csv_parts, rows_of
+from tests.checking import assert_matches_sql, csv_parts, plan_of, rows_of
 from tests.tables import DAY, access_type, block, dataset, dump_line, file, replica, write_tables
 
 NEXT_DAY = date(2017, 3, 1)
@@ -36,6 +37,24 @@ def out(tmp_path):
     return tmp_path / "out"
 
 
+@pytest.fixture
+def replica_scans(monkeypatch, configure):
+    """Count the scans of a root's replica table in the plans that the test has collected or written."""
+    plans = []
+
+    def recorded(action):
+        def run(frame):
+            plans.append(plan_of(frame))
+            return action(frame)
+
+        return run
+
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    monkeypatch.setattr(DataFrame, "collect", recorded(DataFrame.collect))
+    monkeypatch.setattr(DataFrame, "write", property(recorded(DataFrame.write.fget)))
+    return lambda root: "".join(plans).count(f"{root}/{REPLICAS.name}.")
+
+
 @pytest.mark.parametrize(("option", "value"), [("day", "2017-02-28"), ("instance", "x"), ("instances", "global,x")])
 def test_every_command_rejects_a_wrong_argument_before_writing(spark, small_root, out, option, value):
     for command in COMMANDS.values():
@@ -202,6 +221,24 @@ def test_presence_follows_the_latest_day_of_all_loads_in_any_order(spark, tmp_pa
     assert rows_of(state, "block_name", "present") == [("current", False), ("old", False)]
 
 
+def test_a_small_load_is_scanned_only_to_be_written(spark, small_root, out, replica_scans):
+    state = replica_state_upsert(spark, small_root, str(out), days_per_load=1)
+    assert rows_of(state, "site", "present") == [("T1_A.b", True), ("T2_B ", False)]
+    # One scan lists the arrival days, and one writes each of the two loads.
+    assert replica_scans(small_root) == 3
+
+
+@pytest.mark.parametrize("days_per_load", [1, 3])
+def test_rows_without_a_key_move_the_latest_day_and_late_rows_do_not(result, days_per_load):
+    first, last = DAY - timedelta(days=1), NEXT_DAY
+    rows = [replica(dataset=None, size=None)] * 2 + [replica("", block="", day=first)]
+    rows += [replica(None, day=last), replica(block=None, day=last), replica(day=first, loaded_at=datetime(2017, 3, 9))]
+    assert result("replica_state_upsert", rows, days_per_load=days_per_load) == [
+        ("", "", "/p/c/RAW", 1, None, first, first, False),
+        ("T2_A", "b", None, None, None, first, DAY, False),
+    ]
+
+
 @pytest.fixture
 def selectable_root(tmp_path):
     """Dataset 1 meets all six criteria, each of the next six fails one, and a further one is unknown to the catalog."""
