Shuffle the snapshot rows once (replica_quality_profile)

Symptom: replica_quality_profile shuffled 488 MB for 80 MB of input.
Evidence: Rows were shuffled by all columns to find repeats (253 MB) and again by replica to find conflicts (235 MB). Nearly every row is a group of its own, so neither aggregation shrank them.
Fix: Deal the rows once by day and block into tasks of about 200,000 rows, and find repeats and conflicts in one sort. A block that would fill a task by itself keeps the two aggregations, which spread it. Nothing is broadcast.
Effect: at 1 GB of input CPU 442 -> 330 s, shuffle 5.45 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.15 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 805 -> 76 MB; at 6 GB of input CPU 2783 -> 1210 s, shuffle 31.16 -> 12.47 GB, spill 11.18 -> 0.00 GB, read 4.81 -> 6.92 GB, longest task 35 -> 9 s, peak JVM execution memory of a task 885 -> 872 MB; with hot keys, at 1 GB of input CPU 422 -> 411 s, shuffle 4.98 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.94 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 805 -> 185 MB.

@@ -1,4 +1,4 @@
-"""Keeping one version of each record."""
+"""Bringing the versions of each record together, and keeping one."""
 
 from __future__ import annotations
 
@@ -52,6 +52,18 @@ def keep_greatest(rows: DataFrame, key: list[str], precedence: list[str], *aggre
     return winners(others).unionByName(winners(hashed.join(flooded, "_hash", "left_semi")))
 
 
+def deal_by_key(rows: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, dealt by key into tasks of about ``ROWS_PER_TASK`` rows, and the rows of floods.
+
+    A flood is a key that would fill a task by itself; its rows stay where they are read. As in ``keep_greatest``,
+    the sizes come from a sample that is taken at once. Without floods, Spark drops the second frame from its plans.
+    """
+    floods, tasks = ([], 1) if looks_small(rows, ROWS_PER_TASK) else _floods_and_tasks(rows, key)
+    tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    flooded = F.xxhash64(*key).isin(floods)
+    return rows.where(~flooded).repartition(tasks, *key), rows.where(flooded)
+
+
 def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

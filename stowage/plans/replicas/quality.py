@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.arguments import parse_day_range
 from stowage.functions.names import is_well_formed
 from stowage.functions.numbers import total
 from stowage.functions.times import is_late, utc_day
+from stowage.operators.copies import deal_by_key
 from stowage.sources.schemas import REPLICAS
 from stowage.sources.tables import read_table
 
+REPLICA_KEY = ["snapshot_date", "site", "block_name"]
+
 
 def replica_snapshot_range(
     spark: SparkSession, root: str, first_day: str = "20170222", last_day: str = "20170301"
@@ -35,6 +38,34 @@ def replica_snapshot_range(
     return days.join(volumes, "snapshot_date", "left").fillna(0)
 
 
+def _faults_per_row(rows: DataFrame, counted: dict[str, Column]) -> DataFrame:
+    """What each row adds to the profile, found by one sort. A replica's first row reports its conflict."""
+    # Leading with a hash settles nearly all comparisons without reading the long, similar names.
+    versions = Window.partitionBy("_hash", *REPLICA_KEY).orderBy(*rows.drop(*REPLICA_KEY).columns)
+    whole = versions.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.row_number().over(versions)
+    return rows.withColumn("_hash", F.xxhash64(*REPLICA_KEY)).select(
+        *REPLICA_KEY,
+        *(applies.cast("bigint").alias(name) for name, applies in counted.items()),
+        (position > F.rank().over(versions)).cast("bigint").alias("repeated_rows"),
+        ((position == 1) & (F.min("size").over(whole) < F.max("size").over(whole))).alias("sizes_differ"),
+    )
+
+
+def _faults_per_replica(rows: DataFrame, counted: dict[str, Column]) -> DataFrame:
+    """What each replica adds to the profile. It takes two shuffles, but no task gets all rows of a replica."""
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .groupBy(*REPLICA_KEY)
+        .agg(
+            *(F.sum(F.when(applies, F.col("count"))).alias(name) for name, applies in counted.items()),
+            F.sum(F.col("count") - 1).alias("repeated_rows"),
+            (F.min("size") < F.max("size")).alias("sizes_differ"),
+        )
+    )
+
+
 def replica_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot, the rows with missing values, malformed names or impossible times, and repeats and conflicts."""
     plausible_time = (F.col("created") > 0) & (utc_day("created") <= F.col("snapshot_date"))
@@ -47,18 +78,11 @@ def replica_quality_profile(spark: SparkSession, root: str) -> DataFrame:
         "bad_time": ~F.coalesce(plausible_time, F.lit(False)),
     }
     rows = read_table(spark, root, REPLICAS)
-    per_replica = (
-        rows.groupBy(*rows.columns)
-        .count()
-        .groupBy("snapshot_date", "site", "block_name")
-        .agg(
-            *(F.sum(F.when(applies, F.col("count"))).alias(name) for name, applies in counted.items()),
-            F.sum(F.col("count") - 1).alias("repeated_rows"),
-            (F.min("size") < F.max("size")).alias("sizes_differ"),
-        )
-    )
+    # Without the site in the key, a block's replicas travel together, and their long names compress.
+    ordinary, floods = deal_by_key(rows, ["snapshot_date", "block_name"])
+    faults = _faults_per_row(ordinary, counted).unionByName(_faults_per_replica(floods, counted))
     conflicting = F.col("sizes_differ") & F.col("site").isNotNull() & F.col("block_name").isNotNull()
-    return per_replica.groupBy("snapshot_date").agg(
+    return faults.groupBy("snapshot_date").agg(
         *(total(name).alias(name) for name in [*counted, "repeated_rows"]),
         F.count_if(conflicting).alias("conflicting_replicas"),
     )

@@ -1,10 +1,12 @@
-"""Keeping one version per record, when one input split holds more rows than a task should sort."""
+"""Reducing the versions of each record, when one input split holds more rows than a task should sort."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from stowage.operators.copies import keep_greatest
-from tests.checking import plan_of, rows_of
+from stowage.operators import copies
+from stowage.operators.copies import deal_by_key, keep_greatest
+from stowage.plans.replicas.quality import replica_quality_profile
+from tests.checking import assert_matches_sql, plan_of, rows_of
 
 FLOOD = 600_000
 
@@ -34,3 +36,23 @@ def test_a_flood_gets_its_winner_apart_from_the_other_keys(spark, flooded):
     found = rows_of(kept, "key", "id", "first", "rows", F.spark_partition_id())
     assert [row[:-1] for row in found] == [*sorted(others), (flooded, FLOOD - 1, 0, FLOOD)]
     assert found[-1][-1] not in {row[-1] for row in found[:-1]}
+
+
+@pytest.mark.parametrize("flooded", ["x", None])
+def test_whole_keys_are_dealt_into_bounded_tasks_and_a_flood_is_set_aside(spark, flooded):
+    rows = versions(spark, 10 * FLOOD, "id % 1000")
+    rows = rows.withColumn("key", F.when(F.col("id") < FLOOD, flooded).otherwise(F.col("key")))
+    ordinary, floods = deal_by_key(rows, ["key"])
+    assert rows_of(floods.groupBy("key").count()) == [(flooded, FLOOD)]
+
+    placed = ordinary.groupBy("key", F.spark_partition_id().alias("task")).count().toPandas()
+    assert list(placed["count"]) == [9 * FLOOD // 1000] * 1000
+    assert placed.groupby("task")["count"].sum().max() <= 400_000
+
+
+def test_the_quality_profile_is_exact_where_some_blocks_are_floods(spark, awkward_root, many_tasks, monkeypatch):
+    monkeypatch.setattr(copies, "ROWS_PER_TASK", 3)
+    monkeypatch.setattr(copies, "PROBES_PER_TASK", 3)
+    profile = replica_quality_profile(spark, awkward_root)
+    assert "Union" in plan_of(profile)
+    assert_matches_sql(profile, replica_quality_profile, awkward_root)

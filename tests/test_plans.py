@@ -45,6 +45,11 @@ def test_the_snapshot_history_is_shuffled_once_for_churn(plan):
     assert by_block == ["block_name, site, span"]
 
 
+def test_the_snapshot_history_is_shuffled_and_sorted_once_for_its_quality_profile(plan):
+    text = plan("replica_quality_profile")
+    assert shuffle_keys(text) == ["snapshot_date", "snapshot_date, block_name"] and text.count("Sort [") == 1
+
+
 def test_site_overlap_joins_nothing(plan):
     assert "Join" not in plan("site_overlap")
 

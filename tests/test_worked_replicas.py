@@ -50,6 +50,15 @@ def test_the_quality_profile_counts_each_fault_at_its_boundary(result):
     assert result("replica_quality_profile", rows) == [(DAY, 7, 3, 1, 3, 1, 4, 1, 1)]
 
 
+def test_nulls_are_equal_in_repeats_but_never_conflict(result, many_tasks):
+    rows = [replica(None, None, None, None)] * 3 + [replica(block=None, size=size) for size in (1, 2)]
+    rows += [replica("", block="", size=size) for size in (1, 2, 2, 3)]
+    rows += [replica(dataset="/p/c/A"), replica(dataset="/p/c/B", size=2), replica("T2_B", size=3)]
+    rows += [replica(size=4, day=day(1), groupid=group) for group in (None, 0)]
+    found = result("replica_quality_profile", rows, "snapshot_date", "repeated_rows", "conflicting_replicas")
+    assert found == [(DAY, 3, 2), (day(1), 0, 0)]
+
+
 def test_copies_are_distinct_sites_and_buffers_count_for_nothing(result):
     rows = [replica("A", size=3), replica("A", size=5), replica("B"), replica("C_MSS"), replica("C_Export")]
     rows += [replica("C_Buffer", block=name, size=None) for name in "xy"] + [replica(dataset="/p/c"), replica(None)]
